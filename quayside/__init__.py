@@ -7,7 +7,7 @@ from pyspark import cloudpickle
 from quayside.operators.counts import reconcile_load, row_count
 from quayside.operators.landing import land_file, land_missing
 from quayside.operators.loading import load_file
-from quayside.operators.manifests import load_table
+from quayside.operators.manifest_loads import load_table
 from quayside.operators.preview import preview, preview_schema
 from quayside.operators.tables import replace_partitions, replace_table, scan_table
 from quayside.operators.unattended import load_with_retries

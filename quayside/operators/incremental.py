@@ -128,4 +128,4 @@ def publish_by_day(rows: DataFrame, table: str, warehouse_root: str, time: str,
     day. Rebalancing gathers each day instead, and splits a day that is too large for one task.
     """
     by_day = rows.withColumn(day, day_of(column(time))).hint("rebalance", day)
-    return publish_verified(by_day, table, warehouse_root, source_rows=rows.count(), partition_by=day)[1]
+    return publish_verified(by_day, table, warehouse_root, source_rows=rows.count(), partition_by=day).target_rows

@@ -2,11 +2,12 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.errors import StorageError
 from quayside.operators.counts import require_count
 from quayside.operators.landing import land_file
 from quayside.operators.preview import preview
@@ -22,12 +23,18 @@ log = logging.getLogger(__name__)
 # Turns the address of a landed file into rows.
 Scan = Callable[[SparkSession, str], DataFrame]
 
+LOADED = "loaded"
+
 SHOWN_ROWS = 5
 PREVIEW_ROWS = 10
 
 
-@dataclass(frozen=True)
-class LoadReport:
+class RowCounts(NamedTuple):
+    source_rows: int
+    target_rows: int
+
+
+class LoadReport(NamedTuple):
     land_status: str
     source_rows: int
     target_rows: int
@@ -38,19 +45,22 @@ def load_file(spark: SparkSession, settings: LoadSettings, fetch: Fetch | None =
 
     The key's existence alone decides whether the source is fetched, so a new source needs a new key.
     """
+    TableName.parse(settings.target)
     prepare_zones(spark, settings)
     status = land_file(spark, settings.source, settings.raw_zone, settings.key, fetch)
     return LoadReport(status, *load_landed_file(spark, settings))
 
 
 def prepare_zones(spark: SparkSession, settings: LoadSettings) -> None:
-    """Reject an illegal table name before any work is done, and create the zones if they are absent."""
-    TableName.parse(settings.target)
+    """Create the raw zone and the warehouse if they are absent."""
     for location in (settings.raw_zone, settings.warehouse):
-        open_zone(spark, location).create()
+        try:
+            open_zone(spark, location).create()
+        except OSError as error:
+            raise StorageError(f"{location} can be neither reached nor created: {error}") from error
 
 
-def load_landed_file(spark: SparkSession, settings: LoadSettings, scan: Scan = scan_parquet) -> tuple[int, int]:
+def load_landed_file(spark: SparkSession, settings: LoadSettings, scan: Scan = scan_parquet) -> RowCounts:
     """Replace the table with the file under the key, and give the row counts of both."""
     rows = scan(spark, open_zone(spark, settings.raw_zone).child(settings.key).uri)
     log.info("Schema of %s:\n%s", settings.key, rows.schema.treeString())
@@ -64,7 +74,7 @@ def publish_verified(
     *,
     source_rows: int | None = None,
     partition_by: str | None = None,
-) -> tuple[int, int]:
+) -> RowCounts:
     """Replace a table, and give the row counts of the source and of the table read by name.
 
     What was written is counted before it becomes visible, so a short load never replaces a good
@@ -77,7 +87,7 @@ def publish_verified(
     )
     found = require_count(scan_table(rows.sparkSession, table), expected, table)
     log.info("%s holds %s rows", table, f"{found:,}")
-    return expected, found
+    return RowCounts(expected, found)
 
 
 def promote_file(spark: SparkSession, path: str, table: str, warehouse_root: str) -> pd.DataFrame:
@@ -93,4 +103,4 @@ def promote_file(spark: SparkSession, path: str, table: str, warehouse_root: str
 def load_mixed_layouts(spark: SparkSession, paths: Sequence[str], table: str, warehouse_root: str) -> int:
     """Replace a table with several sources whose layouts differ, and give its row count."""
     rows = union_layouts(*(scan_parquet(spark, path) for path in paths))
-    return publish_verified(rows, table, warehouse_root)[1]
+    return publish_verified(rows, table, warehouse_root).target_rows

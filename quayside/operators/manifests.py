@@ -1,35 +1,28 @@
-"""Work on a manifest of load requests: checking it, planning it, loading it and auditing the result.
+"""Reports on a manifest of load requests: what is wrong with it, what it would do, and what it has left behind.
 
 A request has a ``request_id`` (lower is earlier), a ``source_uri``, the ``object_key`` to land
 it under, and the ``namespace_name`` and ``table_name`` of its target.
 """
 
-import logging
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.errors import BadFiles
 from quayside.functions.keys import is_safe_key, target_name
-from quayside.operators.counts import RECONCILIATION_SCHEMA
-from quayside.operators.landing import FAILED, Sources, land_keys
-from quayside.operators.loading import publish_verified
 from quayside.operators.skew import lookup_join
-from quayside.operators.tables import TableName
 from quayside.scratch import materialize
-from quayside.session import report_frame, run_concurrently
-from quayside.sources.decoding import READABLE
 from quayside.sources.publishers import available_bodies
-from quayside.sources.raw_files import inspect_files, read_files, united_layout
-from quayside.sources.zones import Zone, open_zone
-
-log = logging.getLogger(__name__)
 
-LOADED = "loaded"
 
-_TARGET_REPORT_SCHEMA = (
-    "target string, status string, file_count bigint, bad_files bigint, source_rows bigint, target_rows bigint"
-)
+def with_target_and_flaw(requests: DataFrame) -> DataFrame:
+    """Add each request's ``target`` table and its first ``flaw``: 'bad_source', 'bad_key', 'bad_name' or null."""
+    address = F.col("source_uri")
+    flaw = (
+        F.when(address.isNull() | ~address.startswith("https://") | address.contains(" "), "bad_source")
+        .when(~is_safe_key(F.col("object_key")), "bad_key")
+        .when(F.col("target").isNull(), "bad_name")
+    )
+    target = target_name(F.col("namespace_name"), F.col("table_name"))
+    return requests.withColumn("target", target).withColumn("flaw", flaw)
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -39,13 +32,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     a key owns it: a request with another source is a 'key_conflict', since it would be given the
     owner's file, and one that asks again for the same file and target is a 'repeat'.
     """
-    address, target = F.col("source_uri"), target_name(F.col("namespace_name"), F.col("table_name"))
-    flaw = (
-        F.when(address.isNull() | ~address.startswith("https://") | address.contains(" "), "bad_source")
-        .when(~is_safe_key(F.col("object_key")), "bad_key")
-        .when(F.col("target").isNull(), "bad_name")
-    )
-    checked = requests.withColumn("target", target).withColumn("flaw", flaw)
+    checked = with_target_and_flaw(requests)
     firsts = materialize(
         checked.where("flaw IS NULL")
         .groupBy("object_key", "source_uri", "target")
@@ -56,7 +43,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
     verdict = (
         F.when(F.col("flaw").isNotNull(), F.col("flaw"))
-        .when(address != F.col("owner_uri"), "key_conflict")
+        .when(F.col("source_uri") != F.col("owner_uri"), "key_conflict")
         .when(F.col("is_first"), "ok")
         .otherwise("repeat")
     )
@@ -95,76 +82,6 @@ def plan_landing(requests: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def load_table(
-    spark: SparkSession, manifest: DataFrame, raw_root: str, table: str, warehouse_root: str, sources: Sources = None
-) -> DataFrame:
-    """Land the ``source_uri`` and ``object_key`` pairs of a manifest and make their files one table.
-
-    Gives the reconciliation row. An unsafe key, a file that is absent or broken after the
-    landing, and a wrong count all raise and leave the table as it was.
-    """
-    TableName.parse(table)
-    key = F.col("object_key")
-    file_count, unsafe = manifest.select(key).distinct().agg(F.count("*"), F.count_if(~is_safe_key(key))).first()
-    if unsafe or not file_count:
-        raise ValueError(f"the manifest has {file_count} keys, of which {unsafe} are unsafe")
-    if "request_id" not in manifest.columns:
-        manifest = manifest.withColumn("request_id", F.xxhash64("source_uri"))
-    zone = open_zone(spark, raw_root)
-    files = inspect_files(land_keys(manifest, zone, sources), zone)
-    sound_files, source_rows = files.agg(F.count("row_count"), F.sum("row_count")).first()
-    if sound_files < file_count:
-        raise BadFiles(f"{file_count - sound_files} of the {file_count} files for {table} are absent or broken")
-    counts = _publish_files(files, zone, table, warehouse_root, source_rows)
-    return report_frame(spark, [(*counts, counts[0] == counts[1])], RECONCILIATION_SCHEMA)
-
-
-def load_targets(
-    requests: DataFrame, raw_root: str, warehouse_root: str, sources: Sources = None, catalog: str = ""
-) -> DataFrame:
-    """Land everything that is missing, then replace each target with the files requested for it.
-
-    Requests with an unsafe key or an illegal name are ignored. A target with an absent or broken
-    file, or whose write fails, is reported as 'failed' and left alone; the others still load.
-    """
-    spark = requests.sparkSession
-    zone = open_zone(spark, raw_root)
-    counted = requests.withColumn("target", target_name(F.col("namespace_name"), F.col("table_name"))).where(
-        F.col("target").isNotNull() & is_safe_key(F.col("object_key"))
-    )
-    wanted = materialize(
-        counted.groupBy("target", "object_key", "source_uri").agg(F.min("request_id").alias("request_id"))
-    )
-    inspected = inspect_files(land_keys(wanted, zone, sources), zone)
-    files = materialize(wanted.select("target", "object_key").distinct().join(inspected, "object_key", "left"))
-    targets = files.groupBy("target").agg(
-        F.count("*").alias("file_count"),
-        F.count_if(~F.col("status").eqNullSafe(READABLE)).alias("bad_files"),
-        F.sum("row_count").alias("source_rows"),
-    )
-
-    def load(target: Row) -> tuple:
-        status, counts = FAILED, (None, None)
-        table = f"{catalog}.{target.target}" if catalog else target.target
-        if target.bad_files:
-            log.warning("%s is left as it was: %d of its files are absent or broken", table, target.bad_files)
-        else:
-            try:
-                own_files = files.where(F.col("target") == target.target)
-                status, counts = LOADED, _publish_files(own_files, zone, table, warehouse_root, target.source_rows)
-            except Exception:
-                log.exception("%s could not be loaded", table)
-        return target.target, status, target.file_count, target.bad_files, *counts
-
-    # Each target needs catalog calls of its own, so one summary line per table is collected.
-    return report_frame(spark, run_concurrently(spark, load, targets.collect()), _TARGET_REPORT_SCHEMA)
-
-
-def _publish_files(files: DataFrame, zone: Zone, table: str, warehouse_root: str, source_rows: int) -> tuple[int, int]:
-    rows = read_files(files, zone, united_layout(files)).drop("object_key")
-    return publish_verified(rows, table, warehouse_root, source_rows=source_rows)
-
-
 def audit_landed(landed: DataFrame, requests: DataFrame, mirror: DataFrame) -> DataFrame:
     """Compare each file of an archived zone with the source that was last requested for its key.
 

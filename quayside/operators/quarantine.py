@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.errors import CountMismatch
 from quayside.functions.columns import all_quoted
 from quayside.functions.numbers import is_finite
-from quayside.operators.loading import publish_verified
+from quayside.operators.loading import LOADED, publish_verified
 from quayside.operators.tables import replace_table, scan_table
 from quayside.sources.decoding import READABLE
 from quayside.sources.raw_files import inspect_data_files, read_files, united_layout
@@ -18,8 +18,6 @@ from quayside.trips import DROPOFF, DROPOFF_ZONE, PICKUP, PICKUP_ZONE
 
 log = logging.getLogger(__name__)
 
-LOADED = "loaded"
-
 
 def load_sound_files(
     spark: SparkSession, raw_root: str, table: str, warehouse_root: str, quarantine_root: str

@@ -2,16 +2,16 @@
 
 import logging
 import threading
-import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import dataclass
 from itertools import count
+from time import sleep
 
 from pyspark.sql import SparkSession
 
-from quayside.errors import RunInProgress, StorageError
+from quayside.errors import RunInProgress
 from quayside.functions.keys import require_safe_key
 from quayside.operators.landing import LANDED, land_file
 from quayside.operators.loading import LoadReport, Scan, load_landed_file, prepare_zones
@@ -54,7 +54,6 @@ def load_with_retries(
             status = None
             try:
                 check_stores(spark, settings)
-                prepare_zones(spark, settings)
                 if not claimed:
                     claims = open_zone(spark, settings.warehouse).child(f"_runs/{name.namespace}.{name.table}")
                     run.enter_context(exclusive_run(claims))
@@ -66,19 +65,15 @@ def load_with_retries(
                 if number > settings.retries:
                     raise
                 log.warning("Attempt %d failed (%s) and will be repeated", number, type(error).__name__)
-                time.sleep(settings.retry_wait_seconds)
+                sleep(settings.retry_wait_seconds)
             else:
                 on_attempt(Attempt(number, status == LANDED))
                 return report
 
 
 def check_stores(spark: SparkSession, settings: LoadSettings) -> None:
-    """Raise if storage does not answer. A silent catalog only warns: it is not needed until the write."""
-    for location in (settings.raw_zone, settings.warehouse):
-        try:
-            open_zone(spark, location).exists("")
-        except OSError as error:
-            raise StorageError(f"{location} is unreachable") from error
+    """Raise unless the zones exist or can be made. A silent catalog only warns: the copy can go on without it."""
+    prepare_zones(spark, settings)
     try:
         table_exists(spark, settings.target)
     except Exception as error:

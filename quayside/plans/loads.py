@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from quayside.operators.counts import reconcile_load
 from quayside.operators.incremental import publish_by_day
 from quayside.operators.landing import land_file
-from quayside.operators.loading import load_file, load_mixed_layouts, promote_file, publish_verified
-from quayside.operators.quarantine import LOADED, load_valid_trips
+from quayside.operators.loading import LOADED, load_file, load_mixed_layouts, promote_file, publish_verified
+from quayside.operators.quarantine import load_valid_trips
 from quayside.operators.tables import replace_table, scan_table
 from quayside.operators.verification import verify_tables
 from quayside.plans.dataset import Workspace, read, table_path

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from quayside.operators import manifests
 from quayside.operators.landing import land_missing
+from quayside.operators.manifest_loads import load_latest_files, load_targets
 from quayside.operators.store_reports import latest_listing, listed_objects
-from quayside.plans.dataset import read, workspace_with_raw_zone
+from quayside.plans.dataset import Workspace, read, workspace_with_raw_zone
+from quayside.settings import environment_setting
 
 
 def validate_load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,11 +32,27 @@ def load_requested_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land what is missing and replace every requested table; one that fails does not stop the others."""
     workspace = workspace_with_raw_zone(spark, data_dir)
     requests, mirror = read(spark, data_dir, "load_requests"), read(spark, data_dir, "source_files")
-    return manifests.load_targets(requests, workspace.raw, workspace.warehouse, mirror)
+    return load_targets(requests, workspace.raw, workspace.warehouse, mirror)
+
+
+def load_remote_file_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry out the requests as deployed, leaving each table with the last file that was asked for and is sound.
+
+    With QUAYSIDE_RAW_ZONE and QUAYSIDE_WAREHOUSE set, sources are fetched over HTTPS into that
+    store with the session's credentials, and the tables go to QUAYSIDE_CATALOG. With neither set
+    the job is a rehearsal, in a new workspace and with the mirror in place of the network.
+    """
+    requests = read(spark, data_dir, "load_requests")
+    raw, warehouse = environment_setting("raw_zone"), environment_setting("warehouse")
+    if raw and warehouse:
+        return load_latest_files(requests, raw, warehouse, catalog=environment_setting("catalog"))
+    if raw or warehouse:
+        raise ValueError("a deployment needs both QUAYSIDE_RAW_ZONE and QUAYSIDE_WAREHOUSE")
+    workspace = Workspace.new(spark)
+    return load_latest_files(requests, workspace.raw, workspace.warehouse, read(spark, data_dir, "source_files"))
 
 
 def audit_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find landed files that no longer equal their source, which a landing would never notice."""
-    return manifests.audit_landed(
-        read(spark, data_dir, "raw_objects"), read(spark, data_dir, "load_requests"), read(spark, data_dir, "source_files")
-    )
+    requests, mirror = read(spark, data_dir, "load_requests"), read(spark, data_dir, "source_files")
+    return manifests.audit_landed(read(spark, data_dir, "raw_objects"), requests, mirror)

@@ -1,7 +1,6 @@
 """What a load is asked to do."""
 
 import os
-from collections.abc import Mapping
 from dataclasses import MISSING, dataclass, fields
 from typing import Self
 
@@ -12,6 +11,11 @@ def variable_name(setting: str) -> str:
     return ENVIRONMENT_PREFIX + setting.upper()
 
 
+def environment_setting(setting: str) -> str | None:
+    """The value of ``QUAYSIDE_<SETTING>``; None if it is unset or empty."""
+    return os.environ.get(variable_name(setting)) or None
+
+
 @dataclass(frozen=True)
 class LoadSettings:
     """One source, the key it lands under, and the table it replaces.
@@ -40,13 +44,13 @@ class LoadSettings:
         return f"{self.catalog}.{name}" if self.catalog else name
 
     @classmethod
-    def from_environment(cls, environment: Mapping[str, str] = os.environ, **overrides: object) -> Self:
+    def from_environment(cls, **overrides: object) -> Self:
         """Read each setting from ``QUAYSIDE_<NAME>``. Overrides that are not ``None`` win."""
         values = {}
         for field in fields(cls):
             value = overrides.get(field.name)
             if value is None:
-                value = environment.get(variable_name(field.name)) or None
+                value = environment_setting(field.name)
             if value is not None:
                 values[field.name] = field.type(value)
             elif field.default is MISSING:
