@@ -12,6 +12,7 @@ from quayside.operators.landing import FAILED, land_missing
 from quayside.operators.loading import load_file, promote_file
 from quayside.operators.manifest_loads import load_latest_files, load_targets
 from quayside.operators.preview import preview
+from quayside.operators.retention import table_storage
 from quayside.operators.unattended import load_with_retries
 from quayside.operators.verification import verify_tables, verify_zone
 from quayside.plans.registry import all_jobs
@@ -80,6 +81,11 @@ def check_tables(spark: SparkSession, arguments: Arguments) -> None:
     _fail_on(report.where("expected AND row_count IS NULL"), "expected tables cannot be read")
 
 
+def storage(spark: SparkSession, arguments: Arguments) -> None:
+    """List the folders of a table's loads, and say which of them it still reads."""
+    _deliver(table_storage(spark, arguments.table, arguments.warehouse), arguments)
+
+
 def show(spark: SparkSession, arguments: Arguments) -> None:
     """Print the schema and some rows of a Parquet file or folder."""
     rows = scan_parquet(spark, arguments.path)
@@ -141,6 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(inventory, "root")
     command(check_zone, "root").add_argument("--show", metavar="KEY", help="also print this file's first rows")
     command(check_tables, "namespace").add_argument("expected", nargs="*")
+    settings(command(storage, "table"), "warehouse", required=True)
     command(show, "path").add_argument("--order-by", nargs="+", metavar="COLUMN")
 
     options = command(run)

@@ -1,6 +1,7 @@
 """Helpers for code that works on whatever columns a file happens to carry."""
 
 from collections.abc import Iterable, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +32,15 @@ def other_columns(rows: DataFrame, *excluded: str) -> list[str]:
 def row_hash(names: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash of a row, in which NaN equals NaN and 0.0 equals -0.0.
 
-    Spark's hash skips nulls, so that (1, null) and (null, 1) would collide. Each value is
-    therefore preceded by a mark that says whether it is there.
+    Spark's hash skips nulls, so that (1, null) and (null, 1) would collide. The values are
+    therefore preceded by bit masks that say which of them are null.
     """
-    parts = ", ".join(f"{name} IS NULL, {name}" for name in all_quoted(names))
-    return F.expr(f"xxhash64({seed:d}L, {parts})")
+    values = all_quoted(names)
+    masks = [
+        " | ".join(f"if({value} IS NULL, {1 << bit}, 0)" for bit, value in enumerate(some))
+        for some in batched(values, 31)
+    ]
+    return F.expr(f"xxhash64({seed:d}L, {', '.join(masks + values)})")
 
 
 def is_one_of(value: Column, choices: Iterable[object]) -> Column:

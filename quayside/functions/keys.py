@@ -1,24 +1,26 @@
 """Rules for object keys and table names."""
 
-import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NAME_PATTERN = "[A-Za-z0-9_]+"
 
-# Searched for in the key with a slash added at both ends: an empty segment, or a hidden one.
-_UNSAFE_SEGMENT = "/[/._]"
+# Looked for in the key with a slash added at both ends: an empty segment, or a hidden one.
+_UNSAFE_MARKS = ("//", "/.", "/_")
 
 
 def is_safe_key(key: Column) -> Column:
     """True if a file may be landed under the key: it stays inside the zone and readers will see it."""
-    return key.isNotNull() & ~F.concat(F.lit("/"), key, F.lit("/")).rlike(_UNSAFE_SEGMENT)
+    framed = F.concat(F.lit("/"), key, F.lit("/"))
+    return key.isNotNull() & ~reduce(or_, map(framed.contains, _UNSAFE_MARKS))
 
 
 def require_safe_key(key: str) -> None:
     """The check of ``is_safe_key`` for one key given as a setting."""
-    if re.search(_UNSAFE_SEGMENT, f"/{key}/"):
+    if any(mark in f"/{key}/" for mark in _UNSAFE_MARKS):
         raise ValueError(f"unsafe key {key!r}: no segment may be empty or start with '.' or '_'")
 
 

@@ -33,7 +33,8 @@ def misfiled_trips(trips: DataFrame, broadcast_hashes: int = BROADCAST_HASHES) -
     return (
         misfiled.select(FILE_MONTH, month_of(F.col(PICKUP)).alias("pickup_month"), "_copies", whole_trip)
         .join(originals, "_trip", "left")
-        .groupBy(FILE_MONTH, "pickup_month", months_apart(F.col("pickup_month"), F.col(FILE_MONTH)).alias("months_late"))
+        .withColumn("months_late", months_apart(F.col("pickup_month"), F.col(FILE_MONTH)))
+        .groupBy(FILE_MONTH, "pickup_month", "months_late")
         .agg(F.sum("_copies").alias("row_count"), F.expr("sum(if(_found, _copies, 0))").alias("also_in_own_file"))
     )
 
@@ -47,7 +48,8 @@ def zone_usage(trips: DataFrame, zones: DataFrame) -> DataFrame:
         .agg(F.count_if(F.col("end") == 0).alias("pickups"), F.count_if(F.col("end") == 1).alias("dropoffs"))
     )
     status = F.when(F.isnull("known"), "unknown").when(F.isnull("pickups"), "unused").otherwise("used")
-    return counts.join(zones.select("locationid", "zone_name", F.lit(True).alias("known")), "locationid", "full").select(
+    known = zones.select("locationid", "zone_name", F.lit(True).alias("known"))
+    return counts.join(known, "locationid", "full").select(
         "locationid",
         "zone_name",
         status.alias("status"),

@@ -16,6 +16,14 @@ from quayside.functions.numbers import finite_or_null
 from quayside.scratch import materialize
 from quayside.session import report_frame
 
+_MOMENTS = """struct(
+    sum(count) AS n, sum(count * value) AS total, sum(count * value * value) AS squares,
+    min(value) AS least, max(value) AS greatest
+)"""
+_LIMITS_SCHEMA = """
+    column_name string, rounds int, low_limit double, high_limit double, kept_values bigint, dropped_values bigint
+"""
+
 
 def value_counts(rows: DataFrame, measures: Sequence[str], *groups: Column) -> DataFrame:
     """The ``count`` of each ``value`` of each ``measure``, by its number. Values that are not finite are null."""
@@ -134,16 +142,8 @@ def clipped_limits(rows: DataFrame, measures: Sequence[str], sigmas: float = 4.0
             if found.least < low or found.greatest > high:
                 state.floor, state.ceiling = max(state.floor, low), min(state.ceiling, high)
                 unfinished.add(measure)
-    return report_frame(
-        rows.sparkSession,
-        [(name, one.passes, *one.limits, one.kept, one.values - one.kept) for name, one in zip(measures, states)],
-        "column_name string, rounds int, low_limit double, high_limit double, kept_values bigint, dropped_values bigint",
-    )
-
-
-_MOMENTS = """struct(
-    sum(count) AS n, sum(count * value) AS total, sum(count * value * value) AS squares,
-    min(value) AS least, max(value) AS greatest)"""
+    report = [(name, one.passes, *one.limits, one.kept, one.values - one.kept) for name, one in zip(measures, states)]
+    return report_frame(rows.sparkSession, report, _LIMITS_SCHEMA)
 
 
 def _still_kept(counts: DataFrame, states: Sequence[_Clipping]) -> DataFrame:

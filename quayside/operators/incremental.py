@@ -5,6 +5,7 @@ only the months that a delivery touches, and all of those change in one step.
 """
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -15,7 +16,7 @@ from quayside.functions.columns import all_quoted, column, is_one_of, other_colu
 from quayside.functions.times import day_of
 from quayside.operators.counts import counts_per_date, require_counts_per_date
 from quayside.operators.loading import publish_verified
-from quayside.operators.skew import lookup_join
+from quayside.operators.skew import SMALLEST_SLICE_ROWS, lookup_join
 from quayside.operators.tables import (
     partition_column,
     partition_values,
@@ -28,6 +29,8 @@ from quayside.session import report_frame
 
 log = logging.getLogger(__name__)
 
+ROWS_PER_FILE = 10_000_000
+
 MonthCounts = Mapping[date | None, int]
 
 
@@ -121,11 +124,25 @@ def drop_repeats(spark: SparkSession, table: str, warehouse_root: str, month: st
     return before, after
 
 
-def publish_by_day(rows: DataFrame, table: str, warehouse_root: str, time: str, day: str) -> int:
+def publish_by_day(
+    rows: DataFrame, table: str, warehouse_root: str, time: str, day: str, rows_per_file: int = ROWS_PER_FILE
+) -> int:
     """Replace a table with ``rows`` and a new column ``day``, the date of ``time``, and store it by that.
 
     Late rows make every input file touch many days, which would give a tiny file per task and
-    day. Rebalancing gathers each day instead, and splits a day that is too large for one task.
+    day. So each day is gathered first, and a day that is too large for one task is salted.
     """
-    by_day = rows.withColumn(day, day_of(column(time))).hint("rebalance", day)
-    return publish_verified(by_day, table, warehouse_root, source_rows=rows.count(), partition_by=day).target_rows
+    dated = rows.withColumn(day, day_of(column(time)))
+    counts = counts_per_date(dated, day)
+    total, cores = sum(counts.values()), rows.sparkSession.sparkContext.defaultParallelism
+    slice_rows = min(rows_per_file, max(SMALLEST_SLICE_ROWS, total // (4 * cores)))
+    large = {value: math.ceil(count / slice_rows) for value, count in counts.items() if count > slice_rows}
+    slices = report_frame(rows.sparkSession, list(large.items()), "_day date, _slices int")
+    gathered = (
+        # At most one row per calendar day.
+        dated.join(F.broadcast(slices), column(day).eqNullSafe(F.col("_day")), "left")
+        .withColumn("_salt", F.pmod(F.hash(column(time), F.spark_partition_id()), "_slices"))
+        .repartition(max(cores, math.ceil(total / rows_per_file)), column(day), "_salt")
+        .select(all_quoted(dated.columns))
+    )
+    return publish_verified(gathered, table, warehouse_root, source_rows=total, partition_by=day).target_rows

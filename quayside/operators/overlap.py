@@ -78,7 +78,9 @@ def _neighbour_counts(members: DataFrame) -> DataFrame:
     steps = materialize(members.withColumns({"step": F.row_number().over(order), "path": path}))
     scouted = steps.where("step > 1").groupBy("path", "step", "circle").agg(F.min("object_key").alias("scout"))
     inherited = (
-        steps.withColumnRenamed("object_key", "scout").join(scouted, ["scout", "step"], "left_anti").select("scout", "circle")
+        steps.withColumnRenamed("object_key", "scout")
+        .join(scouted, ["scout", "step"], "left_anti")
+        .select("scout", "circle")
     )
     others = members.select("circle", F.col("object_key").alias("other"))
     met = scouted.join(others, "circle").groupBy("scout", "other").agg(F.min_by("path", "step").alias("path"))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import all_quoted, column, other_columns, row_hash
+from quayside.functions.columns import all_quoted, column, other_columns
 from quayside.session import report_frame
 
 
@@ -14,10 +14,15 @@ def preview(rows: DataFrame, n: int = 5, order_by: Sequence[str] | None = None)
     """Any ``n`` rows, or with ``order_by`` the first ``n``, numbered in a leading ``row_no``.
 
     Ties are broken by the remaining columns and nulls come last, so an ordered preview does not
-    depend on how the rows are stored. Each task keeps only its own first ``n``; nothing is sorted whole.
+    depend on how the rows are stored. Nothing is sorted whole. The leading column is read alone
+    first, and its ``n``-th value lets the scan skip most of the others.
     """
-    if order_by is None:
+    if not order_by:
         return rows.limit(n)
+    leading = column(order_by[0])
+    values = rows.select(leading).where(leading.isNotNull())
+    if len(values.take(n)) == n:
+        rows = rows.where(leading <= values.orderBy(leading).limit(n).agg(F.max(leading)).scalar())
     order = [column(name).asc_nulls_last() for name in (*order_by, *other_columns(rows, *order_by))]
     return rows.orderBy(order).limit(n).select(F.row_number().over(Window.orderBy(order)).alias("row_no"), "*")
 
@@ -31,14 +36,14 @@ def preview_schema(rows: DataFrame) -> DataFrame:
 def sample_per_month(rows: DataFrame, month: str, size: int = 1_000, seed: int = 0) -> DataFrame:
     """Exactly ``size`` rows of each month, drawn fairly without replacement, or all if it has fewer.
 
-    ``rows`` must be read straight from files. Each row's lot is a hash of its values and its
-    place in its file, so copies are drawn independently, and neither the number of tasks nor a
+    ``rows`` must be read straight from files. Each row's lot is a hash of its file and its
+    place in it, so copies are drawn independently, and neither the number of tasks nor a
     retry changes the sample. The lowest lots win. Lots that cannot win are discarded during the
     scan, with a margin of ten standard deviations, so little more than the sample is shuffled.
     """
     shortlist = size + 10 * math.sqrt(size) + 100
     cutoffs = rows.groupBy(column(month).alias("_month")).agg((shortlist / F.count("*")).alias("_cutoff"))
-    lot = F.xxhash64(row_hash(rows.columns, seed), "_metadata.file_name", "_metadata.row_index")
+    lot = F.xxhash64(F.lit(seed), column(month), "_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
     place = F.row_number().over(Window.partitionBy("_month").orderBy("_lot"))
     return (
         rows.withColumn("_lot", lot)

@@ -100,5 +100,6 @@ def estimate_quantiles(
         .agg(*tallies)
         .unpivot(quoted(by), all_quoted(measures), "column_name", "tally")
         .select("*", F.posexplode(F.lit(list(percents))).alias("place", "pct"))
-        .select(column(by), "column_name", "pct", "tally.value_count", F.get("tally.estimates", "place").alias("estimate"))
+        .withColumn("estimate", F.get("tally.estimates", "place"))
+        .select(column(by), "column_name", "pct", "tally.value_count", "estimate")
     )

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from quayside.functions.columns import all_quoted, column, is_one_of, other_columns, quoted, row_hash
 from quayside.functions.numbers import whole_cents
 from quayside.functions.times import day_of
-from quayside.operators.counts import counts_per_date
 
 _IN_SOURCE = "_in_source"
 
@@ -24,8 +23,9 @@ def _stacked(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def _stacked_shared_months(source: DataFrame, target: DataFrame, month: str) -> DataFrame:
     """Both sides' rows of the months that both have. The filter is a constant, so it reaches the files."""
-    shared = counts_per_date(source, month).keys() & counts_per_date(target, month).keys()
-    return _stacked(source, target).where(is_one_of(column(month), shared))
+    both = _stacked(source, target)
+    months = both.groupBy(column(month)).agg(F.min(_IN_SOURCE) != F.max(_IN_SOURCE)).collect()
+    return both.where(is_one_of(column(month), (value for value, is_shared in months if is_shared)))
 
 
 def _side_counts(source_name: str, target_name: str) -> list[Column]:
@@ -33,7 +33,10 @@ def _side_counts(source_name: str, target_name: str) -> list[Column]:
 
 
 def differing_rows(source: DataFrame, target: DataFrame, month: str) -> DataFrame:
-    """Each distinct row of the shared months whose ``source_copies`` and ``target_copies`` differ."""
+    """Each distinct row of the shared months whose ``source_copies`` and ``target_copies`` differ.
+
+    This shuffles the rows themselves. ``monthly_fingerprints`` tells without that which months need it.
+    """
     return (
         _stacked_shared_months(source, target, month)
         .groupBy(all_quoted(target.columns))
@@ -53,9 +56,9 @@ def monthly_fingerprints(rows: DataFrame, month: str) -> DataFrame:
     hashed = rows.select(column(month).alias("month"), row_hash(names, 1).alias("a"), row_hash(names, 2).alias("b"))
     # Halves of 32 bits cannot overflow a bigint within a task, which spares a decimal for every row.
     halves = ["a >> 32", "a & 4294967295", "b >> 32", "b & 4294967295"]
-    per_task = hashed.withColumn("task", F.spark_partition_id()).groupBy("month", "task").agg(
-        F.count("*").alias("row_count"), *(F.expr(f"sum({half}) AS sum_{number}") for number, half in enumerate(halves))
-    )
+    sums = [F.expr(f"sum({half}) AS sum_{number}") for number, half in enumerate(halves)]
+    tasks = hashed.withColumn("task", F.spark_partition_id())
+    per_task = tasks.groupBy("month", "task").agg(F.count("*").alias("row_count"), *sums)
     totals = [F.sum(F.col(f"sum_{number}").cast("decimal(28,0)")) for number in range(len(halves))]
     return per_task.groupBy(F.col("month").alias(month)).agg(
         F.sum("row_count").alias("row_count"),
@@ -104,7 +107,7 @@ def changed_columns(new: DataFrame, old: DataFrame, month: str, key: Sequence[st
     row a new one corrects. ``became_null`` and ``became_filled`` are parts of ``changed``.
     """
     names = other_columns(old, month, *key)
-    picks, tallies, lines = [], [], []
+    picks, tallies = [], []
     for number, name in enumerate(names):
         was, now = f"_old_{number}", f"_new_{number}"
         picks += [
@@ -116,7 +119,6 @@ def changed_columns(new: DataFrame, old: DataFrame, month: str, key: Sequence[st
             f" count_if({was} IS NOT NULL AND {now} IS NULL) AS became_null,"
             f" count_if({was} IS NULL AND {now} IS NOT NULL) AS became_filled) AS {quoted(name)}"
         )
-        lines.append(quoted(name))
     pairs = (
         _stacked_shared_months(new, old, month)
         .groupBy(all_quoted([month, *key]))
@@ -126,6 +128,6 @@ def changed_columns(new: DataFrame, old: DataFrame, month: str, key: Sequence[st
     return (
         pairs.groupBy(column(month))
         .agg(F.count("*").alias("pair_count"), *map(F.expr, tallies))
-        .unpivot([quoted(month), "pair_count"], lines, "column_name", "tally")
+        .unpivot([quoted(month), "pair_count"], all_quoted(names), "column_name", "tally")
         .select(column(month), "column_name", "pair_count", "tally.*")
     )

@@ -12,7 +12,7 @@ One writer per table is assumed.
 import json
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from itertools import batched
@@ -24,7 +24,7 @@ from pyspark.sql.types import DateType, IntegralType
 from quayside.errors import LayoutConflict, NameTaken
 from quayside.functions.columns import all_quoted, column, quoted, text_literal
 from quayside.functions.keys import NAME_PATTERN
-from quayside.sources.zones import open_zone
+from quayside.sources.zones import full_address
 
 # Is given the rows that are about to become visible, and raises to keep them from it.
 Audit = Callable[[DataFrame], object]
@@ -79,12 +79,13 @@ def list_tables(spark: SparkSession, namespace: str) -> list[str]:
     namespace_sql = TableName.parse(f"{namespace}._").namespace_sql
     if not spark.catalog.databaseExists(namespace_sql):
         return []
-    return sorted(row.tableName for row in spark.sql(f"SHOW TABLES IN {namespace_sql}").collect() if not row.isTemporary)
+    shown = spark.sql(f"SHOW TABLES IN {namespace_sql}").collect()
+    return sorted(line.tableName for line in shown if not line.isTemporary)
 
 
 def create_namespace(spark: SparkSession, name: TableName, warehouse_root: str) -> str:
     """Create a table's namespace if it is absent, and give the folder for the table's files."""
-    folder = open_zone(spark, warehouse_root).child(name.namespace).uri
+    folder = f"{full_address(warehouse_root)}/{name.namespace}"
     _create_namespace_at(spark, name, folder)
     return f"{folder}/{name.table}"
 
@@ -159,6 +160,17 @@ def partition_values(spark: SparkSession, table: str, partition_by: str) -> list
     return [None if text is None else parse(text) for text in _partitions(spark, _current_load(spark, name))]
 
 
+def folders_in_use(spark: SparkSession, table: str) -> list[str]:
+    """The folders that hold the current rows of a table in the session catalog: one, or one per partition."""
+    name = TableName.parse(table)
+    load = None if name.catalog else _current_load(spark, name)
+    if load is None:
+        raise ValueError(f"{table} is not a table of the session catalog")
+    if partition_by := partition_column(spark, table):
+        return list(_partition_folders(spark, load, partition_by, _partitions(spark, load)).values())
+    return [_describe(spark, load.sql)["location"]]
+
+
 def _create_namespace_at(spark: SparkSession, name: TableName, folder: str) -> None:
     if name.catalog:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.namespace_sql}")
@@ -203,18 +215,20 @@ def _partitions(spark: SparkSession, load: TableName) -> list[str | None]:
     return [None if text == _NULL_PARTITION else text for text in texts]
 
 
+def _partition_folders(
+    spark: SparkSession, load: TableName, partition_by: str, values: Iterable[str | None]
+) -> dict[str, str]:
+    """The folder of each of the given partitions, by the SQL clause that names it."""
+    clauses = (f"PARTITION ({quoted(partition_by)} = {text_literal(text) if text else 'null'})" for text in values)
+    return {clause: _describe(spark, f"{load.sql} {clause}")["location"] for clause in clauses}
+
+
 def _carry_over_partitions(spark: SparkSession, previous: TableName, load: TableName, partition_by: str) -> None:
-    written = set(_partitions(spark, load))
-    kept = [
-        f"PARTITION ({quoted(partition_by)} = {'null' if text is None else repr(text)})"
-        for text in _partitions(spark, previous)
-        if text not in written
-    ]
-    for partitions in batched(kept, PARTITIONS_PER_STATEMENT):
-        folders = {partition: _describe(spark, f"{previous.sql} {partition}")["location"] for partition in partitions}
+    kept = set(_partitions(spark, previous)) - set(_partitions(spark, load))
+    for some in batched(_partition_folders(spark, previous, partition_by, kept).items(), PARTITIONS_PER_STATEMENT):
         # Not positional parameters: Spark 4.1 binds those out of order when there are more than four.
-        clauses = (f"{partition} LOCATION {text_literal(folder)}" for partition, folder in folders.items())
-        spark.sql(f"ALTER TABLE {load.sql} ADD {' '.join(clauses)}")
+        additions = (f"{clause} LOCATION {text_literal(folder)}" for clause, folder in some)
+        spark.sql(f"ALTER TABLE {load.sql} ADD {' '.join(additions)}")
 
 
 def _switch(spark: SparkSession, name: TableName, load: TableName, columns: list[str], *, exists: bool) -> None:

@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.scratch import scratch_folder
 from quayside.sources.archives import restore_zone
 from quayside.sources.parquet import scan_parquet
-from quayside.sources.zones import open_zone
+from quayside.sources.zones import full_address
 
 
-def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str) -> str:
     """A dataset's table is ``<name>.parquet``: one file, or a folder of files."""
-    return open_zone(spark, data_dir).child(f"{name}.parquet").uri
+    return f"{full_address(data_dir)}/{name}.parquet"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return scan_parquet(spark, table_path(spark, data_dir, name))
+    return scan_parquet(spark, table_path(data_dir, name))
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,11 @@ from quayside.plans.dataset import read
 from quayside.trips import FILE_MONTH, MEASURES, PICKUP
 
 
+def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the trip file as it is, with the schema it carries."""
+    return read(spark, data_dir, "yellow_trips")
+
+
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the trips, without reading any column."""
     return counts.row_count(read(spark, data_dir, "yellow_trips"))

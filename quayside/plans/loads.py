@@ -5,7 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.counts import reconcile_load
+from quayside.functions.keys import is_safe_key
+from quayside.operators import counts, manifest_loads
 from quayside.operators.incremental import publish_by_day
 from quayside.operators.landing import land_file
 from quayside.operators.loading import LOADED, load_file, load_mixed_layouts, promote_file, publish_verified
@@ -15,13 +16,15 @@ from quayside.operators.verification import verify_tables
 from quayside.plans.dataset import Workspace, read, table_path
 from quayside.session import report_frame, run_concurrently
 from quayside.settings import LoadSettings
+from quayside.sources.listing import file_inventory
+from quayside.sources.zones import full_address
 from quayside.trips import FILE_MONTH, PICKUP
 
 
 def trip_file_settings(spark: SparkSession, data_dir: str) -> LoadSettings:
     """The default load, of the dataset's trip file into a new workspace."""
     workspace = Workspace.new(spark)
-    return LoadSettings(table_path(spark, data_dir, "yellow_trips"), workspace.raw, workspace.warehouse)
+    return LoadSettings(table_path(data_dir, "yellow_trips"), workspace.raw, workspace.warehouse)
 
 
 def load_trip_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +34,21 @@ def load_trip_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, settings.target)
 
 
-def load_and_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the trip file, and compare the table's row count with that of the source as it was published."""
-    return reconcile_load(read(spark, data_dir, "yellow_trips"), load_trip_file(spark, data_dir))
+    return counts.reconcile_load(read(spark, data_dir, "yellow_trips"), load_trip_file(spark, data_dir))
+
+
+def load_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every old and current trip file of the dataset under a key of its own, and load them as one table."""
+    workspace, key = Workspace.new(spark), F.col("object_key")
+    is_trip_file = F.substring_index(key, "/", 1).isin("legacy_trips.parquet", "yellow_trips.parquet")
+    manifest = (
+        file_inventory(spark, data_dir)
+        .where(is_trip_file & is_safe_key(key))
+        .select(F.concat(F.lit(f"{full_address(data_dir)}/"), key).alias("source_uri"), key)
+    )
+    return manifest_loads.load_table(spark, manifest, workspace.raw, workspace.table("trips"), workspace.warehouse)
 
 
 def load_trip_file_again(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +65,9 @@ def load_trip_file_again(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     lines = []
     for number, (source, key) in enumerate(runs, 1):
-        report = load_file(spark, replace(defaults, source=table_path(spark, data_dir, source), key=key))
+        report = load_file(spark, replace(defaults, source=table_path(data_dir, source), key=key))
         columns = len(scan_table(spark, defaults.target).columns)
-        counts = (report.source_rows, report.target_rows)
-        lines.append((number, report.land_status, *counts, columns, report.source_rows == report.target_rows))
+        lines.append((number, *report, columns, report.source_rows == report.target_rows))
     schema = """
         run_no int, land_status string, source_rows bigint, target_rows bigint,
         column_count int, counts_match boolean
@@ -64,7 +78,7 @@ def load_trip_file_again(spark: SparkSession, data_dir: str) -> DataFrame:
 def promote_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the trip file that lies in the bronze zone, then publish a copy of it as gold.yellowtrip."""
     workspace, key, table = Workspace.new(spark), "yellow_tripdata_2025-01.parquet", "gold.yellowtrip"
-    land_file(spark, table_path(spark, data_dir, "yellow_trips"), workspace.zone("bronze"), key)
+    land_file(spark, table_path(data_dir, "yellow_trips"), workspace.zone("bronze"), key)
     promote_file(spark, f"{workspace.zone('bronze')}/{key}", table, workspace.zone("gold"))
     return scan_table(spark, table)
 
@@ -82,7 +96,7 @@ def backfill_legacy_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the old and the current trip files into one table, widening the columns that changed type."""
     workspace = Workspace.new(spark)
     table = workspace.table("trips")
-    sources = [table_path(spark, data_dir, name) for name in ("legacy_trips", "yellow_trips")]
+    sources = [table_path(data_dir, name) for name in ("legacy_trips", "yellow_trips")]
     load_mixed_layouts(spark, sources, table, workspace.warehouse)
     return scan_table(spark, table)
 

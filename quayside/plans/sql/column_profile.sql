@@ -1,6 +1,8 @@
 WITH numbers AS (
-    FROM (SELECT COLUMNS(* EXCLUDE (tpep_pickup_datetime, tpep_dropoff_datetime, file_month, store_and_fwd_flag))::DOUBLE
-          FROM yellow_trips)
+    FROM (
+        SELECT COLUMNS(* EXCLUDE (tpep_pickup_datetime, tpep_dropoff_datetime, file_month, store_and_fwd_flag))::DOUBLE
+        FROM yellow_trips
+    )
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ), times AS (
     FROM (SELECT tpep_pickup_datetime, tpep_dropoff_datetime, file_month::TIMESTAMP AS file_month FROM yellow_trips)

@@ -1,0 +1,3 @@
+SELECT file_month, count(*) AS stored_copies, count(*) - 1 AS unused_copies
+FROM (SELECT DISTINCT file_month FROM yellow_trips UNION ALL SELECT DISTINCT file_month FROM reissued_trips)
+GROUP BY file_month

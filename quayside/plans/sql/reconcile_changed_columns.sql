@@ -1,6 +1,7 @@
 WITH singles AS (
     SELECT in_source, file_month,
-           [vendorid, epoch_us(tpep_pickup_datetime), epoch_us(tpep_dropoff_datetime), pulocationid, dolocationid]::VARCHAR AS trip,
+           [vendorid, epoch_us(tpep_pickup_datetime), epoch_us(tpep_dropoff_datetime),
+            pulocationid, dolocationid]::VARCHAR AS trip,
            store_and_fwd_flag,
            (COLUMNS('count|distance|ratecode|payment|amount|extra|tax|surcharge|fee') + 0)::VARCHAR
     FROM (SELECT *, true AS in_source FROM reissued_trips UNION ALL SELECT *, false FROM yellow_trips)

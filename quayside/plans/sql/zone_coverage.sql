@@ -9,6 +9,10 @@ WITH ids AS (
     FROM ids WHERE locationid IS NOT NULL
 )
 SELECT counted.locationid, zone_name,
-       CASE WHEN taxi_zones.locationid IS NULL THEN 'unknown' WHEN pickups + dropoffs = 0 THEN 'unused' ELSE 'used' END AS status,
+       CASE
+           WHEN taxi_zones.locationid IS NULL THEN 'unknown'
+           WHEN pickups + dropoffs = 0 THEN 'unused'
+           ELSE 'used'
+       END AS status,
        pickups, dropoffs
 FROM counted LEFT JOIN taxi_zones ON counted.locationid = taxi_zones.locationid

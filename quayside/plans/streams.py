@@ -48,7 +48,7 @@ def _drain(
 
 def stream_load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append arriving trip files to a table, each exactly once, and verify the final count."""
-    workspace, source = Workspace.new(spark), table_path(spark, data_dir, "yellow_trips")
+    workspace, source = Workspace.new(spark), table_path(data_dir, "yellow_trips")
     table = workspace.table("trips")
 
     def start(trips: DataFrame, checkpoint: str) -> StreamingQuery:
@@ -68,7 +68,7 @@ def stream_load_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame
     def start(trips: DataFrame, checkpoint: str) -> StreamingQuery:
         return append_unseen(trips.drop(FILE_MONTH), table, workspace.warehouse, checkpoint)
 
-    _drain(spark, table_path(spark, data_dir, "yellow_trips"), workspace, start)
+    _drain(spark, table_path(data_dir, "yellow_trips"), workspace, start)
     return scan_streamed_table(spark, table)
 
 
@@ -80,7 +80,7 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(trips: DataFrame, checkpoint: str) -> StreamingQuery:
         return maintain_hourly_counts(trips, table, workspace.warehouse, checkpoint)
 
-    _drain(spark, table_path(spark, data_dir, "yellow_trips"), workspace, start, (VENDOR, PICKUP, FILE_MONTH))
+    _drain(spark, table_path(data_dir, "yellow_trips"), workspace, start, (VENDOR, PICKUP, FILE_MONTH))
     return scan_table(spark, table)
 
 
@@ -92,7 +92,7 @@ def stream_load_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(files: DataFrame, checkpoint: str) -> StreamingQuery:
         return load_arriving_files(files, TRIP_LAYOUT, table, quarantine, workspace.warehouse, checkpoint)
 
-    _drain(spark, table_path(spark, data_dir, "raw_objects"), workspace, start, ("object_key", "content"))
+    _drain(spark, table_path(data_dir, "raw_objects"), workspace, start, ("object_key", "content"))
     trips, _ = scan_loaded_files(spark, table, quarantine)
     log.info("Files that could not be read are listed in %s", quarantine)
     return trips
@@ -107,7 +107,7 @@ def stream_land_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         return land_arriving_requests(requests, workspace.raw, journal, checkpoint, mirror)
 
     columns = ("request_id", "source_uri", "object_key")
-    _drain(spark, table_path(spark, data_dir, "load_requests"), workspace, start, columns)
+    _drain(spark, table_path(data_dir, "load_requests"), workspace, start, columns)
     return landing_outcomes(spark, workspace.raw, journal)
 
 
@@ -119,5 +119,5 @@ def stream_object_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(listings: DataFrame, checkpoint: str) -> StreamingQuery:
         return maintain_inventory(listings, table, workspace.warehouse, checkpoint)
 
-    _drain(spark, table_path(spark, data_dir, "object_listing"), workspace, start)
+    _drain(spark, table_path(data_dir, "object_listing"), workspace, start)
     return scan_inventory(spark, table)

@@ -163,21 +163,30 @@ def s3_arguments(spark: SparkSession) -> dict[str, str]:
     return arguments
 
 
-def resolve_zone(location: str, s3: Mapping[str, str]) -> Zone:
-    """The zone at an address, taken literally. A bare path means a mounted file system."""
+def _split_address(location: str) -> tuple[str, str, str]:
+    """Scheme, authority and path, taken literally. A bare path means a mounted file system."""
     address = _ADDRESS.fullmatch(location)
-    scheme = address["scheme"].lower() if address else "file"
-    path = ((address["path"] or "") if address else os.path.abspath(location)).rstrip("/")
+    if not address:
+        return "file", "", os.path.abspath(location).rstrip("/")
+    return address["scheme"].lower(), address["authority"] or "", (address["path"] or "").rstrip("/")
+
+
+def full_address(location: str) -> str:
+    """An address with its scheme, so that Spark and Arrow take it for the same place."""
+    scheme, authority, path = _split_address(location)
+    return f"file:{path}" if scheme == "file" else f"{scheme}://{authority}{path}"
+
+
+def resolve_zone(location: str, s3: Mapping[str, str]) -> Zone:
+    scheme, authority, path = _split_address(location)
     if scheme == "file":
-        uri, root, store = f"file:{path}", path, fs.LocalFileSystem()
+        store, top = fs.LocalFileSystem(), ""
     elif scheme in ("s3", "s3a"):
-        root = f"{address['authority']}{path}"
-        uri, store = f"{scheme}://{root}", fs.S3FileSystem(allow_bucket_creation=True, **s3)
+        store, top = fs.S3FileSystem(allow_bucket_creation=True, **s3), authority
     else:
-        server = f"{scheme}://{address['authority'] or ''}"
-        store, top = fs.FileSystem.from_uri(f"{server}/")
-        uri, root = server + path, top.rstrip("/") + path
-    return Zone(uri, root, f"{root}/{STAGING_FOLDER}", store)
+        store, top = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+    root = top.rstrip("/") + path
+    return Zone(full_address(location), root, f"{root}/{STAGING_FOLDER}", store)
 
 
 def open_zone(spark: SparkSession, location: str) -> Zone:

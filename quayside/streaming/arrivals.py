@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from quayside.operators.tables import TableName, create_namespace, scan_table
 from quayside.sources.parquet import literal_pattern
+from quayside.sources.zones import open_zone
 
 BATCH_BYTES_PER_CORE = 1024**3
 
@@ -30,6 +31,11 @@ def resumable(stream: DataFrame, checkpoint: str, every: str | None) -> DataStre
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
+def has_progress(spark: SparkSession, checkpoint: str) -> bool:
+    """True if a query has finished a batch with this checkpoint."""
+    return any(entry.key.rpartition("/")[2].isdigit() for entry in open_zone(spark, checkpoint).entries("commits"))
+
+
 def append_stream(
     stream: DataFrame, table: str, warehouse_root: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:

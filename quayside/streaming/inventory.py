@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.errors import LoadError
 from quayside.operators.tables import replace_partitions, replace_table, scan_table, table_exists
 from quayside.session import report_frame
-from quayside.streaming.arrivals import resumable
+from quayside.streaming.arrivals import has_progress, resumable
 
 # Listings arrive bucket by bucket, so a batch rewrites only the shards of its buckets.
 SHARDS = 64
@@ -55,6 +56,8 @@ def maintain_inventory(
     """Merge every batch of listing rows into the inventory table, creating it if absent."""
     spark = listings.sparkSession
     if not table_exists(spark, table):
+        if has_progress(spark, checkpoint):
+            raise LoadError(f"the catalog has lost {table}; a new one would lack the batches that are already done")
         replace_table(report_frame(spark, [], _INVENTORY_SCHEMA), table, warehouse_root, partition_by="shard")
     writer = resumable(listings, checkpoint, every)
     return writer.foreachBatch(lambda batch, _: merge_listing(batch, table, warehouse_root)).start()

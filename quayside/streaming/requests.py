@@ -8,7 +8,7 @@ from quayside.functions.keys import is_safe_key
 from quayside.operators.landing import FAILED, LANDED, Sources, copy_absent, probe_keys, with_digests
 from quayside.scratch import materialize
 from quayside.sources.parquet import literal_pattern
-from quayside.sources.zones import open_zone
+from quayside.sources.zones import full_address, open_zone
 from quayside.streaming.arrivals import resumable
 
 KEPT = "kept"
@@ -48,7 +48,7 @@ def land_arriving_requests(
 
 def landing_outcomes(spark: SparkSession, raw_root: str, journal_root: str) -> DataFrame:
     """Each requested key as 'kept', 'landed' or 'failed', with its ``request_count`` and its file's ``sha256``."""
-    entries = spark.read.schema(_JOURNAL_SCHEMA).parquet(literal_pattern(open_zone(spark, journal_root).uri))
+    entries = spark.read.schema(_JOURNAL_SCHEMA).parquet(literal_pattern(full_address(journal_root)))
     keys = (
         # A replayed batch is in the journal twice, and its requests count once.
         entries.groupBy("object_key", "batch_id")

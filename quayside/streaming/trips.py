@@ -4,9 +4,7 @@ Neither has a watermark. Trips arrive months late and with clocks that are years
 trip dated in the future would make a watermark discard every honest one after it.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,17 +35,20 @@ def append_unseen(
 
     A row is remembered by a 128-bit hash, so a batch costs the same however large the table is.
     """
-    marked = stream.withColumns({name: row_hash(stream.columns, seed) for seed, name in enumerate(_IDENTITY)})
-    unseen = marked.mapInArrow(_thin_out_copies, marked.schema).dropDuplicates(list(_IDENTITY)).drop(*_IDENTITY)
+    first_in_batch = F.pandas_udf(_first_in_batch, "boolean").asNondeterministic()
+    unseen = (
+        stream.withColumns({name: row_hash(stream.columns, seed) for seed, name in enumerate(_IDENTITY)})
+        .where(first_in_batch(*_IDENTITY))
+        .dropDuplicates(list(_IDENTITY))
+        .drop(*_IDENTITY)
+    )
     with session_settings(stream.sparkSession, _LARGE_STATE):
         return append_stream(unseen, table, warehouse_root, checkpoint, every)
 
 
-def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stateful deduplication has no step before its shuffle, so a much-repeated row would flood one task."""
-    for batch in batches:
-        is_copy = batch.select(_IDENTITY).to_pandas().duplicated().to_numpy()
-        yield batch.filter(~is_copy)
+def _first_in_batch(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Thin out copies before the shuffle, which stateful deduplication does not, lest they flood one task."""
+    return ~pd.DataFrame({"a": a, "b": b}).duplicated()
 
 
 def hourly_counts(trips: DataFrame) -> DataFrame:

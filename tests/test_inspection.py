@@ -15,12 +15,15 @@ def test_an_ordered_preview_breaks_ties_by_the_other_columns(spark, capsys):
     first = preview(rows, 6, order_by=["at"])
     assert bag(first) == bag((number, *row) for number, row in enumerate(ordered[:6], 1))
     assert "TakeOrderedAndProject" in plan_of(first, capsys)
-    assert bag(preview(rows, 50)) == bag(ordered)
+    assert bag(preview(rows, 2, order_by=["at"]).drop("row_no")) == bag(ordered[:2])
+    assert bag(preview(rows, 7, order_by=["at"]).drop("row_no")) == bag(preview(rows, 50)) == bag(ordered)
 
 
 def test_a_schema_is_described_in_stored_order(spark):
     rows = frame(spark, "Z decimal(18,4), a struct<Kind:string,seats:array<int>>")
-    assert bag(preview_schema(rows)) == bag([(1, "Z", "decimal(18,4)"), (2, "a", "struct<kind:string,seats:array<int>>")])
+    assert bag(preview_schema(rows)) == bag(
+        [(1, "Z", "decimal(18,4)"), (2, "a", "struct<kind:string,seats:array<int>>")]
+    )
 
 
 def test_a_sample_is_exact_in_size_fair_to_copies_and_repeatable(spark, tmp_path):

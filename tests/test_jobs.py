@@ -20,7 +20,8 @@ SQL = defining_sql()
 SPARK_TYPES = {"int32": "int", "int64": "bigint", "double": "double", "string": "string"}
 
 ROWS_FROM_EMPTY_TABLES = {
-    "load_and_reconcile": 1,
+    "reconcile_load": 1,
+    "load_table": 1,
     "load_trip_file_again": 3,
     "verify_catalog_tables": 6,
     "reconcile_counts": 1,
@@ -55,8 +56,8 @@ def data_files(zone):
 
 @pytest.fixture(scope="module")
 def served(records):
-    answers = records("source_files")
-    return {row["source_uri"]: row["content"] for row in answers if row["http_status"] == 200 and row["content"] is not None}
+    answers = [row for row in records("source_files") if row["http_status"] == 200]
+    return {row["source_uri"]: row["content"] for row in answers if row["content"] is not None}
 
 
 @pytest.fixture(scope="module")
@@ -97,7 +98,8 @@ def test_job_copes_with_empty_tables(name, spark, empty_data_dir):
 
 
 def test_file_inventory(run, zone):
-    assert bag(run("file_inventory")) == bag((key, len(body), round(len(body) / 2**20, 1)) for key, body in zone.items())
+    expected = [(key, len(content), round(len(content) / 2**20, 1)) for key, content in zone.items()]
+    assert bag(run("file_inventory")) == bag(expected)
 
 
 def test_verify_raw_zone(run, zone):

@@ -12,7 +12,8 @@ from tests import brute_force
 from tests.support import bag, frame, mirror_of, stored_files, write_files
 
 MANIFEST = "request_id bigint, source_uri string, object_key string"
-KEYS = ["a", "A", "a b/ñ%20.parquet", "x/y_z/w.", "line\n", "", "/a", "a/", "a//b", "../a", "a/./b", "_a", "a/.b", None]
+KEYS = ["a", "A", "a b/ñ%20.parquet", "x/y_z/w.", "line\n"]
+KEYS += ["", "/a", "a/", "a//b", "../a", "a/./b", "_a", "a/.b", None]
 
 
 def visible(files):

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from quayside import scan_table
+from quayside.errors import LoadError
 from quayside.streaming import requests
 from quayside.streaming.arrivals import append_stream, arriving_files, scan_streamed_table
 from quayside.streaming.inventory import maintain_inventory, scan_inventory
@@ -144,3 +145,11 @@ def test_an_older_listing_never_overwrites_a_newer_one(spark, table, feed_table)
             ("gold", "b", FEB, FEB, 1, EARLY, "e", False),
         ]
     )
+
+
+def test_an_inventory_does_not_start_over_behind_its_checkpoint(spark, table, feed_table):
+    feed = feed_table(LISTING_SCHEMA, maintain_inventory)
+    feed.deliver(listed("a"))
+    spark.sql(f"DROP VIEW {table}")
+    with pytest.raises(LoadError, match="has lost"):
+        feed.deliver(listed("b"))

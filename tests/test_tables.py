@@ -12,6 +12,7 @@ from quayside import reconcile_load, replace_partitions, replace_table, row_coun
 from quayside.errors import CountMismatch, LayoutConflict, NameTaken
 from quayside.operators import tables
 from quayside.operators.loading import publish_verified
+from quayside.operators.retention import table_storage
 from quayside.operators.tables import list_tables, partition_column, partition_values
 from quayside.operators.verification import verify_tables
 from tests.support import FEB, JAN, MAR, NAN, bag, frame, plan_of, stored_files
@@ -167,6 +168,26 @@ def test_old_loads_leave_the_catalog_but_not_the_store(spark, namespace, table,
     assert bag(scan_table(spark, table)) == bag((shard, shard) for shard in range(4))
 
 
+@pytest.mark.parametrize("partition_by", [None, "month"])
+def test_a_table_needs_exactly_the_folders_reported_in_use(spark, namespace, table, tmp_path, partition_by):
+    warehouse = str(tmp_path / "ware house%20")
+    rows = frame(spark, "month date, n int", (JAN, 1), (FEB, 2))
+    for _ in range(2):
+        replace_table(rows, table, warehouse, partition_by=partition_by)
+    if partition_by:
+        replace_partitions(rows.where("n = 2"), table, warehouse, partition_by)
+    report = table_storage(spark, table, warehouse).collect()
+    assert sum(line.in_use for line in report) == (2 if partition_by else 1)
+    assert sum(line.size_bytes for line in report) == sum(map(len, stored_files(warehouse).values()))
+    for line in report:
+        for file in Path(warehouse, namespace, "trips", line.folder).iterdir():
+            if file.is_file() and not line.in_use:
+                file.unlink()
+    assert bag(scan_table(spark, table)) == bag(rows)
+    with pytest.raises(ValueError, match="not stored below"):
+        table_storage(spark, table, str(tmp_path / "elsewhere"))
+
+
 def test_an_external_catalog_replaces_the_table_itself(warehouse):
     rows = MagicMock()
     replace_table(rows, "lake.nyc.Trips", warehouse)
