@@ -15,9 +15,11 @@ _ANY_AGE = "36500d"
 
 
 def arriving_files(spark: SparkSession, folder: str, schema: StructType, name_pattern: str = "*") -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder, in batches sized to the cluster."""
+    """The rows of the Parquet files that arrive at any depth below a folder, in batches sized to the cluster."""
     return (
         spark.readStream.schema(schema)
+        # Without this, Spark also reads a whole batch once more for each of its paths that has a bracket.
+        .option("recursiveFileLookup", True)
         .option("pathGlobFilter", name_pattern)
         .option("maxFileAge", _ANY_AGE)
         .option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from quayside import scan_table
 from quayside.plans import defining_sql
 from quayside.plans.registry import all_jobs
 from quayside.trips import MEASURES, PICKUP, TRIP_KEY
@@ -174,7 +175,7 @@ def test_load_requested_tables(run, spark, zone, served, requests):
         if bad := sum(one is None for one in stored):
             assert report[target] == ("failed", len(own_keys), bad, None, None)
         else:
-            rows, loaded = [row for one in stored for row in lower_cased_rows(one)], spark.table(target)
+            rows, loaded = [row for one in stored for row in lower_cased_rows(one)], scan_table(spark, target)
             assert report[target] == ("loaded", len(own_keys), 0, len(rows), len(rows))
             assert bag(loaded) == bag(tuple(row.get(name.lower()) for name in loaded.columns) for row in rows)
 
@@ -195,8 +196,8 @@ def test_load_remote_file_to_catalog_equals_one_run_per_request(run, spark, serv
     ]
     assert bag(run("load_remote_file_to_catalog")) == bag(expected)
     for target, (_, key, *_) in last.items():
-        assert spark.table(target).columns == try_read(files[key]).column_names
-        assert bag(spark.table(target)) == bag(try_read(files[key]))
+        assert scan_table(spark, target).columns == try_read(files[key]).column_names
+        assert bag(scan_table(spark, target)) == bag(try_read(files[key]))
 
 
 def test_stream_land_requests(run, zone, served, requests):

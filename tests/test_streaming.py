@@ -67,6 +67,14 @@ def test_each_file_is_appended_once_however_old_it_is(spark, table, feed_table):
     assert bag(scan_streamed_table(spark, table)) == bag([(1,), (1,), (1,), (2,), (None,)])
 
 
+def test_oddly_named_files_of_one_batch_are_each_read_once(spark, table, feed_table):
+    feed = feed_table("n bigint", append_stream)
+    keys = ["a [1].parquet", "b {2}.parquet", "n=7/c%20.parquet"]
+    write_files(feed.inbox, {key: parquet_bytes({"n": [n]}) for n, key in enumerate([*keys, "_landing/half.part"])})
+    feed.drain()
+    assert bag(scan_streamed_table(spark, table)) == bag([(0,), (1,), (2,)])
+
+
 def test_repeats_are_recognized_across_restarts(spark, table, feed_table):
     feed = feed_table("a double, b double, note string", append_unseen)
     first = [(NAN, 0.0, "N"), (1.0, None, None), (None, None, None)]
