@@ -172,6 +172,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quayside").setLevel(logging.INFO)
     spark = build_session(conf=dict(setting.split("=", 1) for setting in arguments.conf))
+    in_memory = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    if arguments.handler in (load, load_manifest) and in_memory and not arguments.catalog:
+        log.warning("No lasting catalog is configured: the files will stay, but table names end with this run")
     try:
         arguments.handler(spark, arguments)
     except LoadError as error:

@@ -27,7 +27,7 @@ def whole_cents(amount: Column) -> Column:
     """An amount in cents, halves away from zero; 0 if it is null, NaN or absurdly large.
 
     Sums of whole cents do not depend on the order of the rows, as sums of doubles do. Plain
-    arithmetic is used because Spark's own rounding builds a decimal for every value.
+    arithmetic is used because Spark's own function builds a decimal for every value.
     """
     cents = amount * 100
     whole = cents.cast("bigint")

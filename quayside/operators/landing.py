@@ -1,7 +1,7 @@
 """Copying sources into the raw zone. A key that exists is never fetched again or overwritten.
 
-All bytes move on executors. Every step with side effects is materialized, and outcomes are
-judged against a snapshot taken before any copy, so a task that runs twice changes no status.
+All bytes move on executors. Every step with side effects is materialized, and statuses come
+from a snapshot taken before any copy, so a task that runs twice changes no status.
 """
 
 import hashlib
@@ -34,41 +34,58 @@ Sources = DataFrame | Fetch | None
 
 _COPY_SCHEMA = "object_key string, size_bytes bigint, landed_by bigint"
 
+# Marks in a folder that was landed in an object store, written before its first file and after its last.
+_BEGUN = "_LANDING_BEGUN"
+_FINISHED = "_LANDING_FINISHED"
+
 
 def land_file(spark: SparkSession, source: str, raw_root: str, key: str, fetch: Fetch | None = None) -> str:
     """Copy one source to ``key`` byte for byte unless the key exists; give 'landed' or 'skipped'.
 
-    The source may be a folder of files, which are then copied in parallel and appear together.
-    An unavailable source raises, and leaves nothing under the key.
+    The source may be a folder of files, which are then copied in parallel. An unavailable source
+    raises, and a copy that was stopped never counts as landed.
     """
     require_safe_key(key)
     zone = open_zone(spark, raw_root)
-    if zone.exists(key):
+    if zone.exists(key) and (not zone.exists(f"{key}/{_BEGUN}") or zone.exists(f"{key}/{_FINISHED}")):
         log.info("%s is already in the raw zone", key)
         return SKIPPED
     fetch = fetch or default_fetcher(spark)
     zone.create()
     if not is_web_address(source) and (folder := open_zone(spark, source)).is_folder(""):
         _land_folder(spark, folder, zone, key, fetch)
+    elif zone.is_folder(key):
+        raise UnstorableKey(f"{key} holds an unfinished copy of a folder; use a new key")
     else:
         for_each_record(spark.range(1, numPartitions=1), lambda _: zone.put(key, fetch(source)))
     log.info("Landed %s", key)
     return LANDED
 
 
-def _land_folder(spark: SparkSession, folder: Zone, zone: Zone, key: str, fetch: Fetch) -> None:
-    if not zone.has_folders:
-        raise UnstorableKey(f"{zone.uri} cannot show a folder in one step; give its files to load_table instead")
-    files = list_files(spark, folder)
-    # Named after the source as it is now, so that a retry keeps finished files unless the source changed.
-    version = files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
-    name = hashlib.sha256(f"{key}\n{folder.uri}\n{version}".encode()).hexdigest()
-    staged = zone.child(f"{STAGING_FOLDER}/{name}")
-    if version is None:
-        raise SourceUnavailable(f"{folder.uri} holds no files")
+def _land_folder(spark: SparkSession, source: Zone, zone: Zone, key: str, fetch: Fetch) -> None:
+    """A retry keeps the files that are already copied, provided that the source is still the same."""
+    files = list_files(spark, source)
+    contents = files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
+    if contents is None:
+        raise SourceUnavailable(f"{source.uri} holds no files")
+    version = hashlib.sha256(f"{key}\n{source.uri}\n{contents}".encode()).hexdigest()
     parts = spread_files(files, F.col("size_bytes")).select("object_key")
-    for_each_record(parts, lambda part: staged.put(part, fetch(f"{folder.uri}/{part}")))
-    zone.adopt(staged.root, key)
+
+    def copy_to(folder: Zone) -> None:
+        for_each_record(parts, lambda part: folder.put(part, fetch(f"{source.uri}/{part}")))
+
+    if zone.has_folders:
+        staged = zone.child(f"{STAGING_FOLDER}/{version}")
+        copy_to(staged)
+        zone.adopt(staged.root, key)
+        return
+    # An object store cannot rename a folder, so the files go straight to the key, between two marks.
+    target = zone.child(key)
+    target.put(_BEGUN, [version.encode()])
+    if b"".join(target.chunks(_BEGUN)) != version.encode():
+        raise UnstorableKey(f"{key} holds an unfinished copy of another version of the source; use a new key")
+    copy_to(target)
+    target.put(_FINISHED, [])
 
 
 def land_missing(manifest: DataFrame, raw_root: str, sources: Sources = None) -> DataFrame:

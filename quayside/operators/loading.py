@@ -77,8 +77,8 @@ def publish_verified(
 ) -> RowCounts:
     """Replace a table, and give the row counts of the source and of the table read by name.
 
-    What was written is counted before it becomes visible, so a short load never replaces a good
-    one. Pass ``source_rows`` if it is known or if ``rows`` is more than a plain scan.
+    The new rows are also counted before they become visible, so a short load never replaces a
+    good one. Pass ``source_rows`` if it is known or if ``rows`` is more than a plain scan.
     """
     expected = rows.count() if source_rows is None else source_rows
     log.info("Loading %s rows into %s", f"{expected:,}", table)

@@ -9,6 +9,7 @@ from quayside.errors import CountMismatch
 from quayside.functions.columns import all_quoted
 from quayside.functions.numbers import is_finite
 from quayside.operators.loading import LOADED, publish_verified
+from quayside.operators.skew import lookup_join
 from quayside.operators.tables import replace_table, scan_table
 from quayside.sources.decoding import READABLE
 from quayside.sources.raw_files import inspect_data_files, read_files, united_layout
@@ -18,6 +19,8 @@ from quayside.trips import DROPOFF, DROPOFF_ZONE, PICKUP, PICKUP_ZONE
 
 log = logging.getLogger(__name__)
 
+BROADCAST_ZONES = 1_000_000
+
 
 def load_sound_files(
     spark: SparkSession, raw_root: str, table: str, warehouse_root: str, quarantine_root: str
@@ -47,15 +50,17 @@ def load_sound_files(
     return files.select("object_key", F.when(is_sound, LOADED).otherwise(F.col("status")).alias("status"))
 
 
-def judge_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def classify_trips(trips: DataFrame, zones: DataFrame, broadcast_zones: int = BROADCAST_ZONES) -> DataFrame:
     """Add an ``outcome`` to each trip: the first rule that it breaks, or 'loaded'.
 
-    Negative totals are refunds, and pass.
+    Negative totals are refunds, and pass. The trips are not shuffled unless there are too many
+    zones to broadcast.
     """
-    judged = trips
+    is_small = zones.count() <= broadcast_zones
+    checked = trips
     for end in (PICKUP_ZONE, DROPOFF_ZONE):
-        known = zones.select(F.col("locationid").alias(f"_known_{end}"))
-        judged = judged.join(known, F.col(end) == F.col(f"_known_{end}"), "left")
+        known = zones.select(F.col("locationid").alias(end), F.lit(True).alias(f"_known_{end}"))
+        checked = checked.join(F.broadcast(known), end, "left") if is_small else lookup_join(checked, known, [end])
     pickup, dropoff, distance = F.col(PICKUP), F.col(DROPOFF), F.col("trip_distance")
     outcome = (
         F.when(pickup.isNull() | dropoff.isNull(), "missing_time")
@@ -65,7 +70,7 @@ def judge_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
         .when(~is_finite(F.col("total_amount")), "bad_amount")
         .otherwise(LOADED)
     )
-    return judged.select(*all_quoted(trips.columns), outcome.alias("outcome"))
+    return checked.select(*all_quoted(trips.columns), outcome.alias("outcome"))
 
 
 def load_valid_trips(
@@ -77,10 +82,10 @@ def load_valid_trips(
     counts add up to the source's. The source is scanned once per table, which costs less than
     sorting or storing all of it to split it.
     """
-    judged = judge_trips(trips, zones)
+    checked = classify_trips(trips, zones)
     is_valid = F.col("outcome") == LOADED
-    replace_table(judged.where(~is_valid), quarantine_table, warehouse_root)
+    replace_table(checked.where(~is_valid), quarantine_table, warehouse_root)
     set_aside = scan_table(trips.sparkSession, quarantine_table).count()
-    valid = judged.where(is_valid).drop("outcome")
+    valid = checked.where(is_valid).drop("outcome")
     _, loaded = publish_verified(valid, table, warehouse_root, source_rows=trips.count() - set_aside)
     return loaded, set_aside

@@ -154,7 +154,7 @@ def changes_between_listings(listings: DataFrame) -> DataFrame:
 
 
 def stored_copies(listing: DataFrame) -> DataFrame:
-    """Every object whose content, judged by tag and size, was stored earlier elsewhere, with its original."""
+    """Every object whose content, going by tag and size, was stored earlier elsewhere, with its original."""
     filled = listing.where("size_bytes > 0")
     originals = (
         listed_objects(filled, "etag", "size_bytes", "last_modified")

@@ -26,7 +26,8 @@ from quayside.functions.columns import all_quoted, column, quoted, text_literal
 from quayside.functions.keys import NAME_PATTERN
 from quayside.sources.zones import full_address
 
-# Is given the rows that are about to become visible, and raises to keep them from it.
+# Is given the rows that are about to become visible, and raises to keep them from it. In the session
+# catalog these are the written files; another catalog writes and shows in one step, so it is asked before.
 Audit = Callable[[DataFrame], object]
 
 LOADS_KEPT_IN_CATALOG = 20

@@ -5,7 +5,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.keys import is_safe_key
 from quayside.operators import counts, manifest_loads
 from quayside.operators.incremental import publish_by_day
 from quayside.operators.landing import land_file
@@ -16,7 +15,7 @@ from quayside.operators.verification import verify_tables
 from quayside.plans.dataset import Workspace, read, table_path
 from quayside.session import report_frame, run_concurrently
 from quayside.settings import LoadSettings
-from quayside.sources.listing import file_inventory
+from quayside.sources.parquet import literal_pattern
 from quayside.sources.zones import full_address
 from quayside.trips import FILE_MONTH, PICKUP
 
@@ -41,12 +40,11 @@ def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every old and current trip file of the dataset under a key of its own, and load them as one table."""
-    workspace, key = Workspace.new(spark), F.col("object_key")
-    is_trip_file = F.substring_index(key, "/", 1).isin("legacy_trips.parquet", "yellow_trips.parquet")
-    manifest = (
-        file_inventory(spark, data_dir)
-        .where(is_trip_file & is_safe_key(key))
-        .select(F.concat(F.lit(f"{full_address(data_dir)}/"), key).alias("source_uri"), key)
+    workspace = Workspace.new(spark)
+    sources = [literal_pattern(table_path(data_dir, name)) for name in ("legacy_trips", "yellow_trips")]
+    manifest = spark.read.load(sources, "binaryFile").select(
+        F.col("path").alias("source_uri"),
+        F.substr("path", F.lit(len(f"{full_address(data_dir)}/") + 1)).alias("object_key"),
     )
     return manifest_loads.load_table(spark, manifest, workspace.raw, workspace.table("trips"), workspace.warehouse)
 

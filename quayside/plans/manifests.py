@@ -12,7 +12,7 @@ from quayside.settings import environment_setting
 
 
 def validate_load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each request before anything is copied: malformed, in conflict over its key, a repeat, or fine."""
+    """Check each request before anything is copied: malformed, in conflict over its key, a repeat, or fine."""
     return manifests.validate_requests(read(spark, data_dir, "load_requests"))
 
 

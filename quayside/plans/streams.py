@@ -6,7 +6,6 @@ its checkpoint for all the rest.
 
 import logging
 from collections.abc import Callable
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +14,7 @@ from quayside.operators.counts import require_count
 from quayside.operators.tables import scan_table
 from quayside.plans.dataset import Workspace, read, table_path, workspace_with_raw_zone
 from quayside.sources.parquet import literal_pattern, scan_parquet
+from quayside.sources.zones import open_zone
 from quayside.streaming.arrivals import append_stream, arriving_files, scan_streamed_table
 from quayside.streaming.inventory import maintain_inventory, scan_inventory
 from quayside.streaming.raw_files import load_arriving_files, scan_loaded_files
@@ -34,14 +34,12 @@ def _drain(
 ) -> None:
     """Feed the files at ``path`` to the query that ``start`` makes of a stream and a checkpoint folder."""
     rows = scan_parquet(spark, path).select(*columns)
-    files = rows.inputFiles()
-    if len(files) == 1:
+    if not open_zone(spark, path).is_folder(""):
         # A stream watches a folder, so a table kept as a single file is handed over in pieces.
         path = workspace.zone("arrivals")
         rows.repartition(max(2, spark.sparkContext.defaultParallelism)).write.parquet(path)
-        files = spark.read.schema(rows.schema).parquet(path).inputFiles()
-    first = literal_pattern(unquote(min(files).rpartition("/")[2]))
-    for name_pattern in (first, "*"):
+    one_file = spark.read.schema(rows.schema).parquet(literal_pattern(path)).select("_metadata.file_name").first()
+    for name_pattern in (literal_pattern(one_file.file_name) if one_file else "*", "*"):
         stream = arriving_files(spark, path, rows.schema, name_pattern)
         start(stream, workspace.zone("checkpoint")).awaitTermination()
 

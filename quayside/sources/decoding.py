@@ -80,7 +80,7 @@ def decode(parquet: pq.ParquetFile, part: int = 0, parts: int = 1) -> Iterator[p
 def examine(
     source: pa.NativeFile, part: int = 0, parts: int = 1, keep: list[pa.RecordBatch] | None = None
 ) -> Verdict:
-    """Judge a file, or a share of its row groups, by decoding it: a sound footer can hide broken pages.
+    """Check a file, or a share of its row groups, by decoding it: a sound footer can hide broken pages.
 
     The decoded batches are added to ``keep`` if it is given.
     """

@@ -57,7 +57,7 @@ class Zone:
     @property
     def has_folders(self) -> bool:
         """False for object stores, where a folder is only a shared beginning of keys."""
-        return self.store.type_name not in ("s3", "gcs")
+        return not self.store.type_name.endswith(("s3", "gcs"))
 
     def path(self, key: str) -> str:
         return f"{self.root}/{key}" if key else self.root or "/"

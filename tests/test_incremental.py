@@ -6,7 +6,7 @@ import pytest
 
 from quayside import replace_table, scan_table
 from quayside.operators import incremental
-from quayside.operators.quarantine import load_valid_trips
+from quayside.operators.quarantine import classify_trips, load_valid_trips
 from tests.support import APR, FEB, INF, JAN, MAR, NAN, bag, frame, stored_files, trip, trips
 
 SCHEMA = "month date, key int, amount double"
@@ -114,3 +114,4 @@ def test_each_trip_is_loaded_or_quarantined_for_its_first_fault(spark, table, wa
     assert load_valid_trips(rows, zones, table, f"{table}_bad", warehouse) == (len(valid), len(invalid))
     assert bag(scan_table(spark, table)) == bag(valid)
     assert bag(scan_table(spark, f"{table}_bad")) == bag((*row, reason) for row, reason in invalid)
+    assert bag(classify_trips(rows, zones, broadcast_zones=0)) == bag(classify_trips(rows, zones))

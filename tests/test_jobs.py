@@ -3,6 +3,7 @@
 import hashlib
 import re
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -38,6 +39,28 @@ def run(spark, data_dir):
     return lambda name: JOBS[name](spark, data_dir)
 
 
+def run_all(spark, names, data_dir):
+    """Finished futures of the jobs' results. The jobs of one module may share a table, and so run in turn."""
+    lanes = defaultdict(lambda: ThreadPoolExecutor(1))
+    results = {
+        name: lanes[JOBS[name].__module__].submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name])
+        for name in names
+    }
+    for lane in lanes.values():
+        lane.shutdown()
+    return results
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    return run_all(spark, SQL, data_dir)
+
+
+@pytest.fixture(scope="module")
+def results_from_empty_tables(spark, empty_data_dir):
+    return run_all(spark, JOBS, empty_data_dir)
+
+
 @pytest.fixture(scope="module")
 def records(data_dir):
     return lambda name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
@@ -87,15 +110,15 @@ def test_every_statement_belongs_to_a_job():
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_equals_its_sql(name, run, data_dir):
-    result, expected = run(name), run_sql(SQL[name], data_dir)
-    assert result.columns == expected.column_names
+def test_job_equals_its_sql(name, results, data_dir):
+    result, expected = results[name].result(), run_sql(SQL[name], data_dir)
+    assert result.column_names == expected.column_names
     assert bag(result) == bag(expected)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(name, spark, empty_data_dir):
-    assert len(JOBS[name](spark, empty_data_dir).collect()) == ROWS_FROM_EMPTY_TABLES.get(name, 0)
+def test_job_copes_with_empty_tables(name, results_from_empty_tables):
+    assert results_from_empty_tables[name].result().num_rows == ROWS_FROM_EMPTY_TABLES.get(name, 0)
 
 
 def test_file_inventory(run, zone):
