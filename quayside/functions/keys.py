@@ -1,12 +1,13 @@
 """Rules for object keys and table names."""
 
+import re
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NAME_PATTERN = "[A-Za-z0-9_]+"
+_NAME_PATTERN = "[A-Za-z0-9_]+"
 
 # Looked for in the key with a slash added at both ends: an empty segment, or a hidden one.
 _UNSAFE_MARKS = ("//", "/.", "/_")
@@ -31,7 +32,13 @@ def is_data_file(key: Column) -> Column:
 
 def is_legal_name(name: Column) -> Column:
     """True if every catalog accepts the name for a namespace or a table."""
-    return name.isNotNull() & name.rlike(rf"\A{NAME_PATTERN}\z")
+    return name.isNotNull() & name.rlike(rf"\A{_NAME_PATTERN}\z")
+
+
+def require_legal_name(name: str) -> None:
+    """The check of ``is_legal_name`` for one name, which makes it safe to put into SQL."""
+    if not re.fullmatch(_NAME_PATTERN, name):
+        raise ValueError(f"illegal name {name!r}: only letters, digits and underscores are allowed")
 
 
 def target_name(namespace: Column, table: Column) -> Column:

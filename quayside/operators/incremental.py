@@ -8,6 +8,7 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,19 +131,26 @@ def publish_by_day(
     """Replace a table with ``rows`` and a new column ``day``, the date of ``time``, and store it by that.
 
     Late rows make every input file touch many days, which would give a tiny file per task and
-    day. So each day is gathered first, and a day that is too large for one task is salted.
+    day. So the days are laid end to end and cut into equal shares, one per task. A small day
+    stays whole, and a large one is spread over as many shares as it fills.
     """
     dated = rows.withColumn(day, day_of(column(time)))
     counts = counts_per_date(dated, day)
-    total, cores = sum(counts.values()), rows.sparkSession.sparkContext.defaultParallelism
-    slice_rows = min(rows_per_file, max(SMALLEST_SLICE_ROWS, total // (4 * cores)))
-    large = {value: math.ceil(count / slice_rows) for value, count in counts.items() if count > slice_rows}
-    slices = report_frame(rows.sparkSession, list(large.items()), "_day date, _slices int")
+    total = sum(counts.values())
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / rows_per_file))
+    share = total // tasks + 1
+    largest_whole_day = min(rows_per_file, max(SMALLEST_SLICE_ROWS, share // 4))
+    stretches = [
+        (value, start, count if count > largest_whole_day else 1)
+        for (value, count), start in zip(counts.items(), accumulate(counts.values(), initial=0))
+    ]
+    # One row per calendar day.
+    places = F.broadcast(report_frame(rows.sparkSession, stretches, "_day date, _start bigint, _length bigint"))
+    place = F.col("_start") + F.pmod(F.xxhash64(column(time), F.spark_partition_id()), "_length")
     gathered = (
-        # At most one row per calendar day.
-        dated.join(F.broadcast(slices), column(day).eqNullSafe(F.col("_day")), "left")
-        .withColumn("_salt", F.pmod(F.hash(column(time), F.spark_partition_id()), "_slices"))
-        .repartition(max(cores, math.ceil(total / rows_per_file)), column(day), "_salt")
-        .select(all_quoted(dated.columns))
+        dated.join(places, column(day).eqNullSafe(F.col("_day")))
+        .select(*all_quoted(dated.columns), (place / share).cast("int").alias("_task"))
+        .repartitionById(tasks, "_task")
+        .drop("_task")
     )
     return publish_verified(gathered, table, warehouse_root, source_rows=total, partition_by=day).target_rows

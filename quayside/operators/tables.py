@@ -23,7 +23,7 @@ from pyspark.sql.types import DateType, IntegralType
 
 from quayside.errors import LayoutConflict, NameTaken
 from quayside.functions.columns import all_quoted, column, quoted, text_literal
-from quayside.functions.keys import NAME_PATTERN
+from quayside.functions.keys import require_legal_name
 from quayside.sources.zones import full_address
 
 # Is given the rows that are about to become visible, and raises to keep them from it. In the session
@@ -48,8 +48,10 @@ class TableName:
     @classmethod
     def parse(cls, name: str) -> Self:
         parts = name.split(".")
-        if len(parts) not in (2, 3) or not all(re.fullmatch(NAME_PATTERN, part) for part in parts):
-            raise ValueError(f"{name!r} is not [catalog.]namespace.table in letters, digits and underscores")
+        if len(parts) not in (2, 3):
+            raise ValueError(f"{name!r} is not of the form [catalog.]namespace.table")
+        for part in parts:
+            require_legal_name(part)
         if len(parts) == 3 and parts[0].lower() != "spark_catalog":
             return cls(*parts)
         return cls(None, parts[-2].lower(), parts[-1].lower())

@@ -12,10 +12,9 @@ from time import sleep
 from pyspark.sql import SparkSession
 
 from quayside.errors import RunInProgress
-from quayside.functions.keys import require_safe_key
 from quayside.operators.landing import LANDED, land_file
 from quayside.operators.loading import LoadReport, Scan, load_landed_file, prepare_zones
-from quayside.operators.tables import TableName, table_exists
+from quayside.operators.tables import table_exists
 from quayside.settings import LoadSettings
 from quayside.sources.parquet import scan_parquet
 from quayside.sources.publishers import Fetch
@@ -46,8 +45,6 @@ def load_with_retries(
     An attempt inherits nothing but what storage and the catalog hold, so a new process resumes
     just as a retry does. ``on_attempt`` is told how each attempt ended.
     """
-    name = TableName.parse(settings.target)
-    require_safe_key(settings.key)
     with ExitStack() as run:
         claimed = False
         for number in count(1):
@@ -55,7 +52,7 @@ def load_with_retries(
             try:
                 check_stores(spark, settings)
                 if not claimed:
-                    claims = open_zone(spark, settings.warehouse).child(f"_runs/{name.namespace}.{name.table}")
+                    claims = open_zone(spark, settings.warehouse).child(f"_runs/{settings.target.lower()}")
                     run.enter_context(exclusive_run(claims))
                     claimed = True
                 status = land_file(spark, settings.source, settings.raw_zone, settings.key, fetch)

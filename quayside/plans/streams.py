@@ -6,6 +6,7 @@ its checkpoint for all the rest.
 
 import logging
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -39,7 +40,7 @@ def _drain(
         path = workspace.zone("arrivals")
         rows.repartition(max(2, spark.sparkContext.defaultParallelism)).write.parquet(path)
     one_file = spark.read.schema(rows.schema).parquet(literal_pattern(path)).select("_metadata.file_name").first()
-    for name_pattern in (literal_pattern(one_file.file_name) if one_file else "*", "*"):
+    for name_pattern in (literal_pattern(unquote(one_file.file_name)) if one_file else "*", "*"):
         stream = arriving_files(spark, path, rows.schema, name_pattern)
         start(stream, workspace.zone("checkpoint")).awaitTermination()
 

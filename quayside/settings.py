@@ -4,6 +4,8 @@ import os
 from dataclasses import MISSING, dataclass, fields
 from typing import Self
 
+from quayside.functions.keys import require_legal_name, require_safe_key
+
 ENVIRONMENT_PREFIX = "QUAYSIDE_"
 
 
@@ -34,6 +36,11 @@ class LoadSettings:
     retry_wait_seconds: float = 180.0
 
     def __post_init__(self) -> None:
+        require_safe_key(self.key)
+        require_legal_name(self.namespace)
+        require_legal_name(self.table)
+        if self.catalog:
+            require_legal_name(self.catalog)
         if self.retries < 0 or self.retry_wait_seconds < 0:
             raise ValueError("retries and retry_wait_seconds cannot be negative")
 

@@ -45,7 +45,7 @@ def list_files(spark: SparkSession, zone: Zone, entries_per_walk: int = ENTRIES_
         if not unvisited:
             return reduce(DataFrame.union, passes)
         tasks = min(unvisited, 2 * spark.sparkContext.defaultParallelism)
-        folders = found.where("is_folder").select("object_key").repartition(tasks, "object_key")
+        folders = found.where("is_folder").select("object_key").repartition(tasks)
 
 
 def _walk(zone: Zone, top: str, budget: int) -> Iterator[Entry]:

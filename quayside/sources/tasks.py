@@ -1,15 +1,19 @@
 """Running work on files inside Spark tasks."""
 
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 
 import pyarrow as pa
+from pyspark.errors import PythonException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quayside import errors
+
 TASK_BYTES = 256 * 1024 * 1024
 OPEN_COST_BYTES = 64 * 1024
 BATCH_ROWS = 10_000
@@ -37,7 +41,14 @@ def for_each_record(rows: DataFrame, action: Callable[..., bool]) -> int:
     def work(records: Iterator[tuple]) -> Iterator[tuple]:
         yield (sum(action(*record) for record in records),)
 
-    return sum(task.done for task in map_records(rows, work, "done bigint").collect())
+    try:
+        return sum(task.done for task in map_records(rows, work, "done bigint").collect())
+    except PythonException as error:
+        # Spark hands a task's failure back as text. The library's own errors get their type again.
+        if own := re.findall(rf"^{errors.__name__}\.(\w+): (.*)$", str(error), re.MULTILINE):
+            name, message = own[-1]
+            raise getattr(errors, name)(message) from error
+        raise
 
 
 def spread_files(files: DataFrame, size_bytes: Column) -> DataFrame:
@@ -48,4 +59,4 @@ def spread_files(files: DataFrame, size_bytes: Column) -> DataFrame:
     """
     count, total = files.agg(F.count("*"), F.sum(size_bytes + OPEN_COST_BYTES)).first()
     wanted = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil((total or 0) / TASK_BYTES))
-    return files.repartition(max(1, min(count, wanted)), *files.columns)
+    return files.repartition(max(1, min(count, wanted)))

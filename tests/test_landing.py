@@ -6,6 +6,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from quayside import land_file, land_missing
+from quayside.errors import SourceUnavailable
 from quayside.functions.keys import is_data_file, is_safe_key, require_safe_key
 from quayside.sources.publishers import Fetcher
 from tests import brute_force
@@ -123,7 +124,7 @@ def test_files_of_an_older_version_of_a_folder_are_not_mixed_in(spark, tmp_path,
     def only_a(address):
         yield from Fetcher()(address.removesuffix("/b"))
 
-    with pytest.raises(Exception, match="SourceUnavailable"):
+    with pytest.raises(SourceUnavailable):
         land_file(spark, source, raw, "key", only_a)
     write_files(source, {"a": b"newer", "b": b"newer"})
     land_file(spark, source, raw, "key")

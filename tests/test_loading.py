@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from quayside import LoadSettings, load_file, load_with_retries, scan_parquet, scan_table
-from quayside.errors import LayoutConflict, RunInProgress, StorageError
+from quayside.errors import LayoutConflict, RunInProgress, SourceUnavailable, StorageError
 from quayside.operators import unattended
 from quayside.operators.loading import load_mixed_layouts, promote_file
 from quayside.operators.unattended import check_stores, exclusive_run
@@ -41,11 +41,14 @@ def test_the_key_decides_what_is_loaded(spark, settings, sources):
     assert stored_files(settings.raw_zone) == {settings.key: OLD, "other": NEW}
 
 
-@pytest.mark.parametrize("source", ["absent", "cut", "empty"])
-def test_a_bad_source_leaves_the_table_as_it_was(spark, settings, sources, source):
+@pytest.mark.parametrize(
+    ("source", "error", "message"),
+    [("absent", SourceUnavailable, "absent"), ("cut", Exception, "FOOTER"), ("empty", Exception, "FOOTER")],
+)
+def test_a_bad_source_leaves_the_table_as_it_was(spark, settings, sources, source, error, message):
     load_file(spark, settings)
     lenient = session_settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"})
-    with lenient, pytest.raises(Exception, match="SourceUnavailable|FOOTER|INFER_SCHEMA"):
+    with lenient, pytest.raises(error, match=message):
         load_file(spark, replace(settings, source=f"{sources}/{source}", key="other"))
     assert scan_table(spark, settings.target).count() == 3
 
@@ -142,3 +145,9 @@ def test_settings_come_from_the_environment(monkeypatch):
     settings = LoadSettings.from_environment(catalog="lake", retries=0, key=None)
     assert settings == LoadSettings("s", "r", "w", table="t", catalog="lake", retries=0)
     assert settings.target == "lake.nyc.t"
+
+
+@pytest.mark.parametrize("wrong", [{"key": "../x"}, {"table": "a;b"}, {"namespace": "a.b"}, {"retries": -1}])
+def test_wrong_settings_are_rejected_before_any_work(wrong):
+    with pytest.raises(ValueError):
+        LoadSettings("s", "r", "w", **wrong)
