@@ -103,7 +103,7 @@ def upsert_rows(delivery: DataFrame, table: str, warehouse_root: str, month: str
     merged = delivery
     if table_exists(spark, table):
         touched = scan_table(spark, table).where(is_one_of(column(month), counts_per_date(delivery, month)))
-        full_key = [month, *key]
+        full_key = [*key, month]
         kept = lookup_join(touched, delivery.select(all_quoted(full_key)).distinct(), full_key, "left_anti")
         merged = kept.unionByName(delivery)
     replace_partitions(merged, table, warehouse_root, month)

@@ -11,7 +11,7 @@ from quayside.operators.counts import RECONCILIATION_SCHEMA
 from quayside.operators.landing import FAILED, Sources, land_keys
 from quayside.operators.loading import LOADED, publish_verified
 from quayside.operators.manifests import with_target_and_flaw
-from quayside.operators.tables import TableName
+from quayside.operators.table_names import TableName
 from quayside.scratch import materialize
 from quayside.session import report_frame, run_concurrently
 from quayside.sources.raw_files import inspect_files, read_files, united_layout

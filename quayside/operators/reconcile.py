@@ -121,7 +121,7 @@ def changed_columns(new: DataFrame, old: DataFrame, month: str, key: Sequence[st
         )
     pairs = (
         _stacked_shared_months(new, old, month)
-        .groupBy(all_quoted([month, *key]))
+        .groupBy(all_quoted([*key, month]))
         .agg(*_side_counts("_new_rows", "_old_rows"), *map(F.expr, picks))
         .where("_new_rows = 1 AND _old_rows = 1")
     )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.keys import folder_at, key_depth
-from quayside.operators.tables import TableName, folders_in_use
+from quayside.operators.table_names import TableName
+from quayside.operators.tables import folders_in_use
 from quayside.sources.listing import list_files
 from quayside.sources.zones import open_zone
 
@@ -16,8 +17,7 @@ def table_storage(spark: SparkSession, table: str, warehouse_root: str) -> DataF
     files directly in a folder that is not in use may be removed once no load of the table is
     running and its earlier readers have finished.
     """
-    name = TableName.parse(table)
-    zone = open_zone(spark, warehouse_root).child(f"{name.namespace}/{name.table}")
+    zone = open_zone(spark, TableName.parse(table).folder(warehouse_root))
     files = list_files(spark, zone)
     # Asked after the listing, so that a load published meanwhile is not reported as unused.
     used = folders_in_use(spark, table)

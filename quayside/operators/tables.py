@@ -1,100 +1,37 @@
-"""Publishing rows under a table name, all or nothing.
+"""Publishing rows under a table name, all or nothing, and reading them back.
 
 A three-part name, ``catalog.namespace.table``, goes to that catalog, which commits atomically
-by itself. Spark's session catalog cannot: overwriting a table there destroys it before the new
-rows are written. So each load becomes a table of its own in the namespace ``<namespace>__loads``,
-stored in ``<warehouse>/<namespace>/<table>/load-<id>``, and the public name is a view that is
-switched to the load in one step once it is complete. No stored file is changed or removed.
-
-One writer per table is assumed.
+and places its files by itself. A two-part name goes to Spark's session catalog, with the help
+of ``session_catalog``. One writer per table is assumed.
 """
 
-import json
-import re
-import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
-from datetime import UTC, date, datetime
-from itertools import batched
-from typing import Self
+from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, IntegralType
+from pyspark.sql.types import DateType
 
-from quayside.errors import LayoutConflict, NameTaken
-from quayside.functions.columns import all_quoted, column, quoted, text_literal
-from quayside.functions.keys import require_legal_name
-from quayside.sources.zones import full_address
+from quayside.errors import LayoutConflict
+from quayside.functions.columns import all_quoted, column
+from quayside.operators import session_catalog
+from quayside.operators.table_names import TableName
 
 # Is given the rows that are about to become visible, and raises to keep them from it. In the session
 # catalog these are the written files; another catalog writes and shows in one step, so it is asked before.
 Audit = Callable[[DataFrame], object]
 
-LOADS_KEPT_IN_CATALOG = 20
-PARTITIONS_PER_STATEMENT = 100
-
-_LOAD_ID = r"\d{8}t\d{12}_[0-9a-f]{6}"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-@dataclass(frozen=True)
-class TableName:
-    """A name whose parts have been checked, so that it is safe to put into SQL."""
-
-    catalog: str | None
-    namespace: str
-    table: str
-
-    @classmethod
-    def parse(cls, name: str) -> Self:
-        parts = name.split(".")
-        if len(parts) not in (2, 3):
-            raise ValueError(f"{name!r} is not of the form [catalog.]namespace.table")
-        for part in parts:
-            require_legal_name(part)
-        if len(parts) == 3 and parts[0].lower() != "spark_catalog":
-            return cls(*parts)
-        return cls(None, parts[-2].lower(), parts[-1].lower())
-
-    @property
-    def namespace_sql(self) -> str:
-        return f"{quoted(self.catalog or 'spark_catalog')}.{quoted(self.namespace)}"
-
-    @property
-    def sql(self) -> str:
-        return f"{self.namespace_sql}.{quoted(self.table)}"
 
-    def load(self, load_id: str) -> "TableName":
-        return TableName(None, f"{self.namespace}__loads", f"{self.table}_{load_id}")
+def _accept_all(rows: DataFrame) -> None:
+    pass
 
 
 def scan_table(spark: SparkSession, table: str) -> DataFrame:
-    """A table's latest load. The DataFrame keeps showing that load if the table is replaced later."""
+    """A table's latest load. An unknown name is an error."""
     return spark.table(TableName.parse(table).sql)
 
 
-def table_exists(spark: SparkSession, table: str) -> bool:
-    return spark.catalog.tableExists(TableName.parse(table).sql)
-
-
-def list_tables(spark: SparkSession, namespace: str) -> list[str]:
-    """The tables that the catalog has in a namespace; none if the namespace is absent."""
-    namespace_sql = TableName.parse(f"{namespace}._").namespace_sql
-    if not spark.catalog.databaseExists(namespace_sql):
-        return []
-    shown = spark.sql(f"SHOW TABLES IN {namespace_sql}").collect()
-    return sorted(line.tableName for line in shown if not line.isTemporary)
-
-
-def create_namespace(spark: SparkSession, name: TableName, warehouse_root: str) -> str:
-    """Create a table's namespace if it is absent, and give the folder for the table's files."""
-    folder = f"{full_address(warehouse_root)}/{name.namespace}"
-    _create_namespace_at(spark, name, folder)
-    return f"{folder}/{name.table}"
-
-
 def replace_table(
-    rows: DataFrame, table: str, warehouse_root: str, *, partition_by: str | None = None, audit: Audit | None = None
+    rows: DataFrame, table: str, warehouse_root: str, *, partition_by: str | None = None, audit: Audit = _accept_all
 ) -> None:
     """Make ``rows`` the whole content and schema of ``table``, creating it and its namespace if absent.
 
@@ -103,23 +40,24 @@ def replace_table(
     """
     spark, name = rows.sparkSession, TableName.parse(table)
     if name.catalog:
-        if audit:
-            audit(rows)
+        audit(rows)
         create_namespace(spark, name, warehouse_root)
         writer = rows.writeTo(name.sql)
         (writer.partitionedBy(column(partition_by)) if partition_by else writer).createOrReplace()
-        return
-    previous = _current_load(spark, name)
-    load = _write_load(rows, name, warehouse_root, partition_by, audit)
-    _switch(spark, name, load, rows.columns, exists=previous is not None)
+    else:
+        # Raises, before anything is written, if the name belongs to somebody else's table.
+        session_catalog.current_load(spark, name)
+        load = session_catalog.write_load(rows, name, warehouse_root, partition_by)
+        audit(spark.table(load.sql))
+        session_catalog.switch_to(spark, name, load, rows.columns)
 
 
 def replace_partitions(
-    rows: DataFrame, table: str, warehouse_root: str, partition_by: str, *, audit: Audit | None = None
+    rows: DataFrame, table: str, warehouse_root: str, partition_by: str, *, audit: Audit = _accept_all
 ) -> None:
     """Replace or add the partitions that occur in ``rows``, all in one step.
 
-    The other partitions are neither read nor rewritten: the new load points at their files.
+    The other partitions are neither read nor rewritten.
     """
     spark, name = rows.sparkSession, TableName.parse(table)
     if not table_exists(spark, table):
@@ -128,27 +66,47 @@ def replace_partitions(
     current = scan_table(spark, table)
     if differing := set(rows.dtypes) ^ set(current.dtypes):
         raise LayoutConflict(f"the new rows and {table} differ in {sorted(differing)}")
-    rows = rows.select(all_quoted(current.columns))
     if partition_column(spark, table) != partition_by:
         raise ValueError(f"{table} is not stored by {partition_by}; replace it once with that partition_by")
+    rows = rows.select(all_quoted(current.columns))
     if name.catalog:
-        if audit:
-            audit(rows)
+        audit(rows)
         rows.writeTo(name.sql).overwritePartitions()
-        return
-    previous = _current_load(spark, name)
-    load = _write_load(rows, name, warehouse_root, partition_by, audit)
-    _carry_over_partitions(spark, previous, load, partition_by)
-    _switch(spark, name, load, rows.columns, exists=True)
+    else:
+        previous = session_catalog.current_load(spark, name)
+        load = session_catalog.write_load(rows, name, warehouse_root, partition_by)
+        audit(spark.table(load.sql))
+        session_catalog.carry_over_partitions(spark, previous, load, partition_by)
+        session_catalog.switch_to(spark, name, load, rows.columns)
+
+
+def create_namespace(spark: SparkSession, name: TableName, warehouse_root: str) -> None:
+    """Create a table's namespace if it is absent."""
+    if name.catalog:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.namespace_sql}")
+    else:
+        session_catalog.create_namespace(spark, name, name.namespace_folder(warehouse_root))
+
+
+def table_exists(spark: SparkSession, table: str) -> bool:
+    return spark.catalog.tableExists(TableName.parse(table).sql)
+
+
+def list_tables(spark: SparkSession, namespace: str) -> list[str]:
+    """The tables that the catalog has in a namespace; none if the namespace is absent."""
+    namespace_sql = ".".join(all_quoted(namespace.split(".")))
+    if not spark.catalog.databaseExists(namespace_sql):
+        return []
+    shown = spark.sql(f"SHOW TABLES IN {namespace_sql}").collect()
+    return sorted(line.tableName for line in shown if not line.isTemporary)
 
 
 def partition_column(spark: SparkSession, table: str) -> str | None:
-    """The column that a published table is stored by, if any."""
+    """The column that a published table is stored by, if it is stored by exactly one."""
     name = TableName.parse(table)
-    stored = name if name.catalog else _current_load(spark, name) or name
+    stored = name if name.catalog else session_catalog.current_load(spark, name) or name
     lines = [line.col_name for line in spark.sql(f"DESCRIBE TABLE {stored.sql}").collect()]
-    heading = "# Partition Information"
-    return lines[lines.index(heading) + 2] if heading in lines else None
+    return lines[-1] if lines[-3:-1] == ["# Partition Information", "# col_name"] else None
 
 
 def partition_values(spark: SparkSession, table: str, partition_by: str) -> list[date | int | None]:
@@ -160,94 +118,14 @@ def partition_values(spark: SparkSession, table: str, partition_by: str) -> list
     if name.catalog or partition_column(spark, table) != partition_by:
         return [value for (value,) in rows.select(column(partition_by)).distinct().collect()]
     parse = date.fromisoformat if rows.schema[partition_by].dataType == DateType() else int
-    return [None if text is None else parse(text) for text in _partitions(spark, _current_load(spark, name))]
+    texts = session_catalog.partitions(spark, session_catalog.current_load(spark, name))
+    return [None if text is None else parse(text) for text in texts]
 
 
 def folders_in_use(spark: SparkSession, table: str) -> list[str]:
-    """The folders that hold the current rows of a table in the session catalog: one, or one per partition."""
+    """The folders that hold the current rows of a table in the session catalog."""
     name = TableName.parse(table)
-    load = None if name.catalog else _current_load(spark, name)
+    load = None if name.catalog else session_catalog.current_load(spark, name)
     if load is None:
         raise ValueError(f"{table} is not a table of the session catalog")
-    if partition_by := partition_column(spark, table):
-        return list(_partition_folders(spark, load, partition_by, _partitions(spark, load)).values())
-    return [_describe(spark, load.sql)["location"]]
-
-
-def _create_namespace_at(spark: SparkSession, name: TableName, folder: str) -> None:
-    if name.catalog:
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.namespace_sql}")
-    elif not spark.catalog.databaseExists(name.namespace_sql):
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.namespace_sql} LOCATION {text_literal(folder)}")
-
-
-def _describe(spark: SparkSession, subject: str) -> dict:
-    return json.loads(spark.sql(f"DESCRIBE EXTENDED {subject} AS JSON").collect()[0][0])
-
-
-def _current_load(spark: SparkSession, name: TableName) -> TableName | None:
-    """The load that the name shows now, or None if the name is free."""
-    if not spark.catalog.tableExists(name.sql):
-        return None
-    found = re.search(rf"_({_LOAD_ID})`\Z", _describe(spark, name.sql).get("view_text", ""))
-    if not found:
-        raise NameTaken(f"{name.namespace}.{name.table} was not published by replace_table and is left alone")
-    return name.load(found[1])
-
-
-def _write_load(
-    rows: DataFrame, name: TableName, warehouse_root: str, partition_by: str | None, audit: Audit | None
-) -> TableName:
-    # Other types do not survive as folder names: empty text, for one, comes back as null.
-    if partition_by and not isinstance(rows.schema[partition_by].dataType, DateType | IntegralType):
-        raise ValueError(f"{partition_by} must be a date or a whole number to store a table by it")
-    spark = rows.sparkSession
-    load_id = f"{datetime.now(UTC):%Y%m%dt%H%M%S%f}_{uuid.uuid4().hex[:6]}"
-    load = name.load(load_id)
-    folder = create_namespace(spark, name, warehouse_root)
-    _create_namespace_at(spark, load, folder.rpartition("/")[0])
-    writer = rows.write.format("parquet").option("path", f"{folder}/load-{load_id}")
-    (writer.partitionBy(partition_by) if partition_by else writer).saveAsTable(load.sql)
-    if audit:
-        audit(spark.table(load.sql))
-    return load
-
-
-def _partitions(spark: SparkSession, load: TableName) -> list[str | None]:
-    texts = (row.partition.rpartition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {load.sql}").collect())
-    return [None if text == _NULL_PARTITION else text for text in texts]
-
-
-def _partition_folders(
-    spark: SparkSession, load: TableName, partition_by: str, values: Iterable[str | None]
-) -> dict[str, str]:
-    """The folder of each of the given partitions, by the SQL clause that names it."""
-    clauses = (f"PARTITION ({quoted(partition_by)} = {text_literal(text) if text else 'null'})" for text in values)
-    return {clause: _describe(spark, f"{load.sql} {clause}")["location"] for clause in clauses}
-
-
-def _carry_over_partitions(spark: SparkSession, previous: TableName, load: TableName, partition_by: str) -> None:
-    kept = set(_partitions(spark, previous)) - set(_partitions(spark, load))
-    for some in batched(_partition_folders(spark, previous, partition_by, kept).items(), PARTITIONS_PER_STATEMENT):
-        # Not positional parameters: Spark 4.1 binds those out of order when there are more than four.
-        additions = (f"{clause} LOCATION {text_literal(folder)}" for clause, folder in some)
-        spark.sql(f"ALTER TABLE {load.sql} ADD {' '.join(additions)}")
-
-
-def _switch(spark: SparkSession, name: TableName, load: TableName, columns: list[str], *, exists: bool) -> None:
-    # CREATE OR REPLACE VIEW drops and then creates, so a reader could find the name missing.
-    command = "ALTER" if exists else "CREATE"
-    spark.sql(f"{command} VIEW {name.sql} AS SELECT {', '.join(all_quoted(columns))} FROM {load.sql}")
-    if exists:
-        _forget_old_loads(spark, name, load)
-
-
-def _forget_old_loads(spark: SparkSession, name: TableName, current: TableName) -> None:
-    """Keep the catalog small. Recent loads stay in it for running readers, and all files stay."""
-    earlier = [
-        table
-        for table in list_tables(spark, current.namespace)
-        if re.fullmatch(f"{name.table}_{_LOAD_ID}", table) and table != current.table
-    ]
-    for table in earlier[:-LOADS_KEPT_IN_CATALOG]:
-        spark.sql(f"DROP TABLE IF EXISTS {current.namespace_sql}.{quoted(table)}")
+    return session_catalog.folders(spark, load, partition_column(spark, table))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.operators.overlap import overlapping_trip_files
 from quayside.operators.quarantine import load_sound_files
 from quayside.operators.schema_drift import column_drift
-from quayside.operators.tables import scan_table
+from quayside.operators.tables import replace_table, scan_table
 from quayside.operators.verification import verify_zone
 from quayside.plans.dataset import read, workspace_with_raw_zone
 from quayside.sources import listing
@@ -37,9 +37,12 @@ def verify_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all sound trip files of the raw zone as one dataset, and log what had to be left out."""
-    scan = scan_raw_zone(spark, workspace_with_raw_zone(spark, data_dir).raw, TRIP_LAYOUT)
-    for status, count in scan.unreadable_files.groupBy("status").count().collect():
-        log.warning("Left out %d files that are %s", count, status)
+    workspace = workspace_with_raw_zone(spark, data_dir)
+    scan = scan_raw_zone(spark, workspace.raw, TRIP_LAYOUT)
+    if count := scan.unreadable_files.count():
+        report = workspace.table("unreadable_files")
+        replace_table(scan.unreadable_files, report, workspace.warehouse)
+        log.warning("Left out %d unreadable files, which are listed in %s", count, report)
     for name, count in scan.dropped_columns.collect():
         log.warning("Dropped column %r, which %d files have", name, count)
     return scan.rows

@@ -5,6 +5,9 @@ import logging
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -15,6 +18,7 @@ log = logging.getLogger(__name__)
 
 _own_folders: dict[str, Zone] = {}
 _own_folders_lock = threading.Lock()
+_scope: ContextVar[Zone | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,17 +38,34 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, *, keep: bool = False) -> str:
-    """The address of a new shared folder, which is removed when the application ends unless kept."""
-    root = shared_root(spark)
+    """The address of a new shared folder. Unless kept, it is removed with its scope or when the application ends."""
     if keep:
-        return f"{root}/quayside-{uuid.uuid4().hex}"
+        return f"{shared_root(spark)}/quayside-{uuid.uuid4().hex}"
+    return (_scope.get() or _application_folder(spark)).child(uuid.uuid4().hex).uri
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end, so that a stream does not pile them up."""
+    folder = open_zone(spark, scratch_folder(spark))
+    folder.create()
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        _remove_own_folder(folder)
+
+
+def _application_folder(spark: SparkSession) -> Zone:
+    root = shared_root(spark)
     with _own_folders_lock:
         if root not in _own_folders:
             folder = open_zone(spark, f"{root}/quayside-{uuid.uuid4().hex}")
             folder.create()
             atexit.register(_remove_own_folder, folder)
             _own_folders[root] = folder
-        return _own_folders[root].child(uuid.uuid4().hex).uri
+        return _own_folders[root]
 
 
 def _remove_own_folder(folder: Zone) -> None:

@@ -5,21 +5,35 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CONCURRENT_JOBS = 4
 
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the call site of every column expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_SQL_DEFAULTS = {
+    # A task rarely holds more than a few months, and can then write them without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
+
 
 def build_session(app_name: str = "quayside", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory, catalogs and credentials come from the deployment or ``conf``."""
-    settings = SparkConf().setAppName(app_name).set("spark.ui.enabled", "false")
-    # Recording the call site of every column expression makes wide plans slow to build.
-    settings.set("spark.python.sql.dataFrameDebugging.enabled", "false")
-    settings.setAll(list((conf or {}).items()))
-    return SparkSession.builder.config(conf=settings).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS | dict(conf or {})).getOrCreate()
+    for name, value in where_unset(spark, _SQL_DEFAULTS).items():
+        spark.conf.set(name, value)
+    return spark
+
+
+def where_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the defaults for which the session has no value of its own."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
 @contextmanager

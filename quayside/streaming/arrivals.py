@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from quayside.operators.tables import TableName, create_namespace, scan_table
+from quayside.operators.table_names import TableName
+from quayside.operators.tables import create_namespace, scan_table
 from quayside.sources.parquet import literal_pattern
 from quayside.sources.zones import open_zone
 
@@ -47,10 +48,10 @@ def append_stream(
     there already, so readers see neither half a batch nor a replayed one.
     """
     name = TableName.parse(table)
-    folder = create_namespace(stream.sparkSession, name, warehouse_root)
+    create_namespace(stream.sparkSession, name, warehouse_root)
     writer = resumable(stream, checkpoint, every)
     if not name.catalog:
-        writer = writer.format("parquet").option("path", f"{folder}/load-stream")
+        writer = writer.format("parquet").option("path", f"{name.folder(warehouse_root)}/load-stream")
     return writer.toTable(name.sql)
 
 

@@ -40,7 +40,7 @@ def merge_listing(listing: DataFrame, table: str, warehouse_root: str) -> None:
     known = scan_table(listing.sparkSession, table).where(F.col("shard").isin(touched))
     merged = (
         known.unionByName(arrived)
-        .groupBy("shard", "bucket_name", "object_key")
+        .groupBy("object_key", "bucket_name", "shard")
         .agg(
             F.min("first_listed").alias("first_listed"),
             F.max(F.struct("last_listed", "size_bytes", "last_modified", "etag")).alias("latest"),

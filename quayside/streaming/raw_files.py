@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.columns import all_quoted, other_columns
-from quayside.operators.tables import TableName, create_namespace, scan_table
+from quayside.operators.session_catalog import load_name
+from quayside.operators.table_names import TableName
+from quayside.operators.tables import create_namespace, scan_table
 from quayside.sources.archives import decode_archive
 from quayside.sources.decoding import READABLE
 from quayside.streaming.arrivals import append_stream
@@ -21,8 +23,8 @@ def load_arriving_files(
 ) -> StreamingQuery:
     """From a stream of ``object_key`` and ``content``, append sound files to a table and list the others.
 
-    Both names are views of one stored table. So each file is decoded once, and its rows or its
-    place in the quarantine list are committed together with the rest of its batch.
+    Both names are views, in the session catalog, of one stored table. So each file is decoded once,
+    and its rows or its place in the quarantine list are committed together with the rest of its batch.
     """
     spark = files.sparkSession
     decoded = decode_archive(files, layout)
@@ -31,7 +33,7 @@ def load_arriving_files(
         TableName.parse(table): (", ".join(all_quoted(other_columns(decoded, "file_status"))), "IS NULL"),
         TableName.parse(quarantine_table): ("object_key, file_status AS reason", f"!= '{READABLE}'"),
     }
-    query = append_stream(decoded, f"{stored.namespace}.{stored.table}", warehouse_root, checkpoint, every)
+    query = append_stream(decoded, str(stored), warehouse_root, checkpoint, every)
     try:
         for name, (columns, status_test) in selections.items():
             create_namespace(spark, name, warehouse_root)
@@ -50,4 +52,4 @@ def scan_loaded_files(spark: SparkSession, table: str, quarantine_table: str) ->
 
 
 def _stored_table(table: str) -> TableName:
-    return TableName.parse(table).load("stream")
+    return load_name(TableName.parse(table), "stream")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.keys import is_safe_key
 from quayside.operators.landing import FAILED, LANDED, Sources, copy_absent, probe_keys, with_digests
-from quayside.scratch import materialize
+from quayside.scratch import materialize, scratch_scope
 from quayside.sources.parquet import literal_pattern
 from quayside.sources.zones import full_address, open_zone
 from quayside.streaming.arrivals import resumable
@@ -39,9 +39,10 @@ def land_arriving_requests(
             entries.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(journal.uri)
 
         safe = batch.where(is_safe_key(F.col("object_key")))
-        before = probe_keys(safe.groupBy("object_key").agg(F.count("*").alias("request_count")), zone)
-        record(before)
-        record(copy_absent(safe, before, zone, sources).select("object_key", "size_bytes"))
+        with scratch_scope(batch.sparkSession):
+            before = probe_keys(safe.groupBy("object_key").agg(F.count("*").alias("request_count")), zone)
+            record(before)
+            record(copy_absent(safe, before, zone, sources).select("object_key", "size_bytes"))
 
     return resumable(requests, checkpoint, every).foreachBatch(land_batch).start()
 

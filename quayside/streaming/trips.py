@@ -12,10 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.functions.columns import row_hash
 from quayside.functions.times import day_of, hour_of
 from quayside.operators.tables import replace_table
-from quayside.session import session_settings
+from quayside.session import session_settings, where_unset
 from quayside.streaming.arrivals import append_stream, resumable
 from quayside.trips import FILE_MONTH, PICKUP, VENDOR
 
+COUNT_PARTITIONS = 32
+
 # Keeps state on the executors' disks instead of their heaps, and saves only its changes.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,7 +44,7 @@ def append_unseen(
         .dropDuplicates(list(_IDENTITY))
         .drop(*_IDENTITY)
     )
-    with session_settings(stream.sparkSession, _LARGE_STATE):
+    with session_settings(stream.sparkSession, where_unset(stream.sparkSession, _LARGE_STATE)):
         return append_stream(unseen, table, warehouse_root, checkpoint, every)
 
 
@@ -66,12 +68,11 @@ def maintain_hourly_counts(
 ) -> StreamingQuery:
     """Publish the running ``hourly_counts`` after every batch.
 
-    The counts grow with the calendar, not with the trips, so the table is replaced whole. That
-    also makes a replayed batch harmless.
+    The counts grow with the calendar, not with the trips. So they are kept in few partitions, and
+    the table is replaced whole, which also makes a replayed batch harmless.
     """
-    return (
-        resumable(hourly_counts(trips), checkpoint, every)
-        .outputMode("complete")
-        .foreachBatch(lambda counts, _: replace_table(counts, table, warehouse_root))
-        .start()
-    )
+    spark = trips.sparkSession
+    partitions = min(COUNT_PARTITIONS, spark.sparkContext.defaultParallelism)
+    writer = resumable(hourly_counts(trips), checkpoint, every).outputMode("complete")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        return writer.foreachBatch(lambda counts, _: replace_table(counts, table, warehouse_root)).start()

@@ -13,7 +13,8 @@ PICKUP_ZONE = "pulocationid"
 DROPOFF_ZONE = "dolocationid"
 
 # Trips have no id. These columns tell one ride from another, and stay when its charges are corrected.
-TRIP_KEY = (VENDOR, PICKUP, DROPOFF, PICKUP_ZONE, DROPOFF_ZONE)
+# The pickup comes first because a sort is fast when its first column decides most comparisons.
+TRIP_KEY = (PICKUP, DROPOFF, VENDOR, PICKUP_ZONE, DROPOFF_ZONE)
 
 MEASURES = ("trip_distance", "fare_amount", "tip_amount", "total_amount")
 

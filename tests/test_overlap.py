@@ -48,7 +48,7 @@ def test_components_that_span_many_batches(spark):
 def test_trip_keys_match_by_value_and_need_all_their_parts(spark):
     def file(vendors, kind=None, spell=str):
         time, size = [datetime(2025, 1, 1)], len(vendors)
-        values = [pa.array(vendors, kind or pa.int64()), time * size, time * size, [1] * size, [2] * size]
+        values = [time * size, time * size, pa.array(vendors, kind or pa.int64()), [1] * size, [2] * size]
         return parquet_bytes(dict(zip(map(spell, TRIP_KEY), values)))
 
     files = {

@@ -1,9 +1,11 @@
+from pathlib import Path
 from unittest.mock import MagicMock
+from urllib.parse import urlparse
 
 import pytest
 
 from quayside.errors import LoadError
-from quayside.scratch import materialize, shared_root
+from quayside.scratch import materialize, scratch_scope, shared_root
 from quayside.session import session_settings
 
 
@@ -23,6 +25,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert stored.count() == 10
 
 
+def test_a_scope_removes_only_what_was_made_inside_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = Path(urlparse(materialize(outside).inputFiles()[0]).path)
+        assert inside.exists()
+    assert not inside.exists()
+    assert outside.count() == 3
+
+
 def test_the_clusters_setting_is_used():
     assert shared_root(session_on("yarn", "s3a://shared/work/")) == "s3a://shared/work"
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside import reconcile_load, replace_partitions, replace_table, row_count, scan_table
 from quayside.errors import CountMismatch, LayoutConflict, NameTaken
-from quayside.operators import tables
+from quayside.operators import session_catalog
 from quayside.operators.loading import publish_verified
 from quayside.operators.retention import table_storage
 from quayside.operators.tables import list_tables, partition_column, partition_values
@@ -161,7 +161,7 @@ def test_partitions_must_fit_the_table(spark, table, warehouse):
 
 
 def test_old_loads_leave_the_catalog_but_not_the_store(spark, namespace, table, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "LOADS_KEPT_IN_CATALOG", 1)
+    monkeypatch.setattr(session_catalog, "LOADS_KEPT_IN_CATALOG", 1)
     for shard in range(4):
         replace_partitions(frame(spark, "n int, shard int", (shard, shard)), table, warehouse, "shard")
     assert len(list_tables(spark, f"{namespace}__loads")) == 2
