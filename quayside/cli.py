@@ -8,6 +8,8 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.errors import LoadError
+from quayside.operators import incremental
+from quayside.operators.file_layout import compact_months
 from quayside.operators.landing import FAILED, land_missing
 from quayside.operators.loading import load_file, promote_file
 from quayside.operators.manifest_loads import load_latest_files, load_targets
@@ -22,6 +24,7 @@ from quayside.sources.listing import file_inventory
 from quayside.sources.parquet import scan_parquet
 from quayside.sources.raw_files import first_rows
 from quayside.sources.zones import list_zones
+from quayside.trips import FILE_MONTH, PICKUP, TRIP_KEY
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +60,20 @@ def load_manifest(spark: SparkSession, arguments: Arguments) -> None:
     _fail_on(report.where(report.status == FAILED), "tables could not be loaded")
 
 
+def update(spark: SparkSession, arguments: Arguments) -> None:
+    """Bring a trip table, stored by month, up to date with a later delivery."""
+    delivery, table, warehouse = scan_parquet(spark, arguments.path), arguments.table, arguments.warehouse
+    match arguments.how:
+        case "append":
+            incremental.append_new_months(delivery, table, warehouse, FILE_MONTH)
+        case "replace":
+            incremental.replace_months(delivery, table, warehouse, FILE_MONTH)
+        case "replace-unless-shrunk":
+            incremental.publish_unless_shrunk(delivery, table, f"{table}_held", warehouse, FILE_MONTH)
+        case "merge":
+            incremental.upsert_rows(delivery, table, warehouse, FILE_MONTH, TRIP_KEY)
+
+
 def zones(spark: SparkSession, arguments: Arguments) -> None:
     """List the zones of a store."""
     print("\n".join(list_zones(spark, arguments.root)))
@@ -81,6 +98,11 @@ def check_tables(spark: SparkSession, arguments: Arguments) -> None:
     _fail_on(report.where("expected AND row_count IS NULL"), "expected tables cannot be read")
 
 
+def compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Rewrite the months of a trip table that lie in more files than they need."""
+    _deliver(compact_months(spark, arguments.table, arguments.warehouse, FILE_MONTH, PICKUP), arguments)
+
+
 def storage(spark: SparkSession, arguments: Arguments) -> None:
     """List the folders of a table's loads, and say which of them it still reads."""
     _deliver(table_storage(spark, arguments.table, arguments.warehouse), arguments)
@@ -143,10 +165,15 @@ def build_parser() -> argparse.ArgumentParser:
     settings(options, "catalog")
     options.add_argument("--latest-only", action="store_true", help="give each table its last file, not all of them")
 
+    options = command(update, "path", "table", reports=False)
+    settings(options, "warehouse", required=True)
+    options.add_argument("--how", required=True, choices=["append", "replace", "replace-unless-shrunk", "merge"])
+
     command(zones, "root", reports=False)
     command(inventory, "root")
     command(check_zone, "root").add_argument("--show", metavar="KEY", help="also print this file's first rows")
     command(check_tables, "namespace").add_argument("expected", nargs="*")
+    settings(command(compact, "table"), "warehouse", required=True)
     settings(command(storage, "table"), "warehouse", required=True)
     command(show, "path").add_argument("--order-by", nargs="+", metavar="COLUMN")
 

@@ -3,6 +3,7 @@
 import re
 from functools import reduce
 from operator import or_
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,7 +44,9 @@ def require_legal_name(name: str) -> None:
 
 def target_name(namespace: Column, table: Column) -> Column:
     """``namespace.table`` in lower case, or null if either name is illegal."""
-    return F.when(is_legal_name(namespace) & is_legal_name(table), F.lower(F.concat_ws(".", namespace, table)))
+    # Legal names are ASCII, and ``lower`` would first spend seconds loading Unicode tables on every executor.
+    lowered = F.translate(F.concat_ws(".", namespace, table), ascii_uppercase, ascii_lowercase)
+    return F.when(is_legal_name(namespace) & is_legal_name(table), lowered)
 
 
 def key_depth(key: Column) -> Column:

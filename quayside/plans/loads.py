@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import counts, manifest_loads
-from quayside.operators.incremental import publish_by_day
+from quayside.operators.file_layout import publish_by_day
 from quayside.operators.landing import land_file
 from quayside.operators.loading import LOADED, load_file, load_mixed_layouts, promote_file, publish_verified
 from quayside.operators.quarantine import load_valid_trips

@@ -1,6 +1,7 @@
 """What a task does with one Parquet file that may be broken or have any layout."""
 
 import io
+from collections import deque
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -24,6 +25,9 @@ BATCH_BYTES = 32 * 1024 * 1024
 
 _DECODING_ERRORS = (ValueError, NotImplementedError, OSError)
 
+# Files share few layouts, and naming a layout's types takes as long as decoding a small file.
+_recent_layouts: deque[tuple[pq.ParquetSchema, list[tuple[str, str]]]] = deque(maxlen=16)
+
 
 class Verdict(NamedTuple):
     """``row_count`` and ``columns`` (names with Spark types) are known for readable files only."""
@@ -70,7 +74,11 @@ def decode(parquet: pq.ParquetFile, part: int = 0, parts: int = 1) -> Iterator[p
     """The rows of every ``parts``-th row group, beginning with number ``part``."""
     for row_group in range(part, parquet.num_row_groups, parts):
         missing = parquet.metadata.row_group(row_group).num_rows
-        for batch in parquet.iter_batches(BATCH_ROWS, row_groups=[row_group], use_threads=False):
+        if missing <= BATCH_ROWS:
+            batches = parquet.read_row_group(row_group, use_threads=False).to_batches()
+        else:
+            batches = parquet.iter_batches(BATCH_ROWS, row_groups=[row_group], use_threads=False)
+        for batch in batches:
             missing -= batch.num_rows
             yield batch
         if missing:
@@ -100,13 +108,17 @@ def examine(
 
 
 def _columns(parquet: pq.ParquetFile) -> list[tuple[str, str]]:
+    for layout, columns in _recent_layouts:
+        if layout.equals(parquet.schema):
+            return columns
     # Arrow shows the old 96-bit timestamps as local times; to Spark, which writes them, they are instants.
     instants = {leaf.path for leaf in parquet.schema if leaf.physical_type == "INT96"}
-    schema = parquet.schema_arrow
-    return [
-        (name, "timestamp" if name in instants else spark_type_name(stored))
-        for name, stored in zip(schema.names, schema.types)
+    columns = [
+        (field.name, "timestamp" if field.name in instants else spark_type_name(field.type))
+        for field in parquet.schema_arrow
     ]
+    _recent_layouts.appendleft((parquet.schema, columns))
+    return columns
 
 
 def labelled(batches: Iterable[tuple[tuple, pa.RecordBatch]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

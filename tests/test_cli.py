@@ -3,7 +3,7 @@ import pytest
 
 from quayside import scan_table
 from quayside.cli import main
-from tests.support import REQUEST_SCHEMA, bag, frame, parquet_bytes, stored_files, write_files
+from tests.support import FEB, REQUEST_SCHEMA, bag, frame, parquet_bytes, stored_files, trip, trips, write_files
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -47,6 +47,21 @@ def test_failed_requests_give_a_failing_exit_status(spark, source, tmp_path, nam
     assert scan_table(spark, f"{namespace}.good").count() == 2
 
 
+def test_keeping_a_monthly_table_up_to_date(spark, source, table, capsys):
+    def update(how, *rows):
+        pq.write_table(trips(spark, *rows).toArrow(), source)
+        assert main(["update", source, table, "--how", how]) == 0
+
+    update("append", trip(), trip(vendor=2))
+    update("replace", trip(month=FEB))
+    update("replace-unless-shrunk", trip(fare=1.0))
+    update("merge", trip(vendor=2, fare=99.0))
+    assert main(["compact", table]) == 0
+    assert main(["storage", table]) == 0
+    assert "in_use" in capsys.readouterr().out
+    assert bag(scan_table(spark, table)) == bag([trip(), trip(vendor=2, fare=99.0), trip(month=FEB)])
+
+
 def test_running_a_job_by_name(data_dir, capsys):
     assert main(["run", "bucket_overview", data_dir]) == 0
     assert "warehouse" in capsys.readouterr().out

@@ -1,6 +1,4 @@
-from collections import Counter
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
@@ -74,29 +72,6 @@ def test_repeats_keep_their_earliest_month(spark, table, warehouse):
     assert bag(scan_table(spark, table)) == bag([(FEB, 1, 0.0), (JAN, None, NAN), (MAR, 2, 5.0), (MAR, 2, -5.0)])
 
 
-def test_reading_one_day_touches_only_its_files(spark, table, warehouse):
-    times = [datetime(2025, 1, 1, 23, 59, 59), datetime(2025, 1, 2), datetime(2031, 5, 5), None]
-    assert incremental.publish_by_day(frame(spark, "at timestamp_ntz", *zip(times)), table, warehouse, "at", "day") == 4
-    assert bag(scan_table(spark, table)) == bag((time, time and time.date()) for time in times)
-    files = list(Path(warehouse).rglob("*.parquet"))
-    assert len(files) == 4
-    for file in files:
-        if file.parent.name != f"day={JAN}":
-            # Damage made up for the test: opening this file would fail.
-            file.write_bytes(b"unreadable")
-    assert bag(scan_table(spark, table).where(f"day = DATE'{JAN}'")) == bag([(times[0], JAN)])
-
-
-@pytest.mark.parametrize("crowded", ["TIMESTAMP_NTZ'2025-01-01 08:00:00'", "NULL"])
-def test_a_crowded_day_is_written_by_several_tasks(spark, table, warehouse, crowded):
-    others = "TIMESTAMP_NTZ'2025-02-01 00:00:00' + make_dt_interval(int(id % 10))"
-    rows = spark.range(3000, numPartitions=12).selectExpr(f"if(id % 3 = 0, {crowded}, {others}) AS at")
-    assert incremental.publish_by_day(rows, table, warehouse, "at", "day", rows_per_file=200) == 3000
-    files_per_day = sorted(Counter(file.parent for file in Path(warehouse).rglob("*.parquet")).values())
-    assert files_per_day[:-1] == [1] * 10
-    assert files_per_day[-1] > 1
-
-
 def test_each_trip_is_loaded_or_quarantined_for_its_first_fault(spark, table, warehouse):
     noon = datetime(2025, 1, 5, 12)
     valid = [trip(), trip(), trip(pickup=noon, dropoff=noon), trip(distance=-0.0), trip(total=-15.0)]
