@@ -63,7 +63,8 @@ def load_targets(
         .groupBy("target", "object_key", "source_uri")
         .agg(F.min("request_id").alias("request_id"))
     )
-    inspected = inspect_files(land_keys(wanted, zone, sources), zone)
+    # Never broadcast: the files' column lists take next to no room when stored, and much in memory.
+    inspected = inspect_files(land_keys(wanted, zone, sources), zone).hint("merge")
     files = materialize(wanted.select("target", "object_key").distinct().join(inspected, "object_key", "left"))
     targets = files.groupBy("target").agg(
         F.count("*").alias("file_count"),

@@ -2,6 +2,9 @@
 
 The files that hold one trip are called a circle. Trips with the same circle say the same about
 overlap, so one of them stands for all: a thousand copies of one file are a single circle.
+
+Copies also compress so well that a huge table of them can look small enough to broadcast, which
+is why joins here ask to be shuffled.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -61,7 +64,7 @@ def _circle_members(holdings: DataFrame) -> DataFrame:
         .agg(F.min(F.struct(*trip)).alias("trip"))
         .select("trip.*", "circle", "size", "first_file")
     )
-    return materialize(lookup_join(holdings, circles, trip, "inner").drop(*trip))
+    return materialize(lookup_join(holdings, circles.hint("merge"), trip, "inner").drop(*trip))
 
 
 def _neighbour_counts(members: DataFrame) -> DataFrame:
@@ -82,10 +85,17 @@ def _neighbour_counts(members: DataFrame) -> DataFrame:
         .join(scouted, ["scout", "step"], "left_anti")
         .select("scout", "circle")
     )
-    others = members.select("circle", F.col("object_key").alias("other"))
+    others = members.select("circle", F.col("object_key").alias("other")).hint("merge")
     met = scouted.join(others, "circle").groupBy("scout", "other").agg(F.min_by("path", "step").alias("path"))
-    met_before = met.join(inherited, "scout").join(others, ["circle", "other"], "left_semi")
-    gains = met.join(met_before, ["scout", "other"], "left_anti").groupBy("path").agg(F.count("*").alias("gain"))
+    gains = (
+        # A file is no gain if it is in a circle of the part of the path that the scout did not walk itself.
+        met.join(inherited.hint("merge"), "scout")
+        .join(others.withColumn("met_before", F.lit(True)), ["circle", "other"], "left")
+        .groupBy("path", "other")
+        .agg(F.count("met_before").alias("meetings"))
+        .groupBy("path")
+        .agg(F.count_if(F.col("meetings") == 0).alias("gain"))
+    )
     return (
         lookup_join(steps, gains, ["path"])
         .groupBy("object_key")

@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     """Exact counts of rows, nulls and distinct values for each column, and the range of numbers and times.
 
     Columns of one type are stacked and counted by value together. So each column is read once,
-    and what is shuffled is each task's distinct values, one per row.
+    and what is shuffled is at most each task's distinct values.
     """
     by_type = defaultdict(list)
     for field in rows.schema:
@@ -37,28 +37,55 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def _profile_alike(rows: DataFrame, names: list[str], kind: T.DataType) -> DataFrame:
-    is_time = isinstance(kind, T.DateType | T.TimestampType | T.TimestampNTZType)
-    time = f"CAST({'value' if is_time else 'NULL'} AS timestamp_ntz)"
-    number = f"double({'value' if isinstance(kind, T.NumericType) else 'NULL'})"
-    finite = finite_or_null(F.expr(number))
+    values = rows.selectExpr(f"posexplode(array({', '.join(all_quoted(names))})) AS (place, value)")
+    blocks = _blocks_of_seconds(values) if kind == T.TimestampNTZType() else _blocks_of_one(values)
+
+    def number(name: str) -> Column:
+        return finite_or_null((F.col(name) if isinstance(kind, T.NumericType) else F.lit(None)).cast("double"))
+
+    def time(name: str) -> Column:
+        is_time = isinstance(kind, T.DateType | T.TimestampType | T.TimestampNTZType)
+        return (F.col(name) if is_time else F.lit(None)).cast("timestamp_ntz")
+
     return (
-        rows.selectExpr(f"posexplode(array({', '.join(all_quoted(names))})) AS (place, value)")
-        .groupBy("place", "value")
-        .count()
-        .groupBy("place")
+        blocks.groupBy("place")
         .agg(
             F.sum("count").alias("row_count"),
-            F.expr("sum(if(value IS NULL, count, 0)) AS null_count"),
-            F.count("value").alias("distinct_count"),
-            F.min(finite).alias("min_number"),
-            F.max(finite).alias("max_number"),
-            F.expr(f"min({time}) AS min_time"),
-            F.expr(f"max({time}) AS max_time"),
+            F.expr("sum(if(least IS NULL, count, 0)) AS null_count"),
+            F.sum("distinct").alias("distinct_count"),
+            F.min(number("least")).alias("min_number"),
+            F.max(number("greatest")).alias("max_number"),
+            F.min(time("least")).alias("min_time"),
+            F.max(time("greatest")).alias("max_time"),
         )
         .withColumn("column_name", F.get(F.lit(names), "place"))
     )
 
 
+def _blocks_of_one(values: DataFrame) -> DataFrame:
+    """A row per column and value, with its ``count``, and itself as the ``least`` and the ``greatest``."""
+    counts = values.groupBy("place", "value").count()
+    return counts.selectExpr("*", "int(value IS NOT NULL) AS distinct", "value AS least", "value AS greatest")
+
+
+def _blocks_of_seconds(values: DataFrame) -> DataFrame:
+    """The same for up to 64 times that are whole seconds apart, each of them a bit of one word.
+
+    Nearly all times of a task are distinct, so counting them singly would shuffle every row.
+    """
+    return (
+        values.withColumn("elapsed", F.expr("value - TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+        .withColumn("bit", F.expr("int(bigint(elapsed) & 63)"))
+        .groupBy("place", F.expr("elapsed - INTERVAL 1 SECOND * bit"))
+        .agg(
+            F.count("*").alias("count"),
+            F.expr("bit_count(bit_or(shiftleft(1L, bit))) AS distinct"),
+            F.min("value").alias("least"),
+            F.max("value").alias("greatest"),
+        )
+    )
+
+
 def estimate_distinct(rows: DataFrame, by: str) -> DataFrame:
     """For each group and other column, the exact ``value_count`` and a ``distinct_estimate``.
 

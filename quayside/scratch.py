@@ -5,20 +5,20 @@ import logging
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from quayside.errors import LoadError
-from quayside.sources.zones import Zone, open_zone
+from quayside.sources.zones import resolve_zone, s3_arguments
 
 log = logging.getLogger(__name__)
 
-_own_folders: dict[str, Zone] = {}
+_own_folders: dict[str, str] = {}
 _own_folders_lock = threading.Lock()
-_scope: ContextVar[Zone | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -39,40 +39,39 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, *, keep: bool = False) -> str:
     """The address of a new shared folder. Unless kept, it is removed with its scope or when the application ends."""
-    if keep:
-        return f"{shared_root(spark)}/quayside-{uuid.uuid4().hex}"
-    return (_scope.get() or _application_folder(spark)).child(uuid.uuid4().hex).uri
+    parent = shared_root(spark) if keep else _scope.get() or _application_folder(spark)
+    return f"{parent}/quayside-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block at its end, so that a stream does not pile them up."""
-    folder = open_zone(spark, scratch_folder(spark))
-    folder.create()
+    folder = scratch_folder(spark)
     token = _scope.set(folder)
     try:
         yield
     finally:
         _scope.reset(token)
-        _remove_own_folder(folder)
+        _remove_own_folder(folder, s3_arguments(spark))
 
 
-def _application_folder(spark: SparkSession) -> Zone:
+def _application_folder(spark: SparkSession) -> str:
     root = shared_root(spark)
     with _own_folders_lock:
         if root not in _own_folders:
-            folder = open_zone(spark, f"{root}/quayside-{uuid.uuid4().hex}")
-            folder.create()
-            atexit.register(_remove_own_folder, folder)
-            _own_folders[root] = folder
+            _own_folders[root] = scratch_folder(spark, keep=True)
+            atexit.register(_remove_own_folder, _own_folders[root], s3_arguments(spark))
         return _own_folders[root]
 
 
-def _remove_own_folder(folder: Zone) -> None:
+def _remove_own_folder(folder: str, s3: Mapping[str, str]) -> None:
+    """Only ever given a folder that ``scratch_folder`` named in this process."""
     try:
-        folder.store.delete_dir(folder.root)
-    except OSError as error:
-        log.warning("Scratch folder %s was not removed: %s", folder.uri, error)
+        zone = resolve_zone(folder, s3)
+        if zone.exists(""):
+            zone.store.delete_dir(zone.root)
+    except (OSError, ValueError) as error:
+        log.warning("Scratch folder %s was not removed: %s", folder, error)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

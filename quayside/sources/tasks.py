@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from quayside import errors
 
-TASK_BYTES = 256 * 1024 * 1024
+SMALLEST_TASK_BYTES = 16 * 1024 * 1024
+LARGEST_TASK_BYTES = 256 * 1024 * 1024
 OPEN_COST_BYTES = 64 * 1024
 BATCH_ROWS = 10_000
 
@@ -57,6 +58,9 @@ def spread_files(files: DataFrame, size_bytes: Column) -> DataFrame:
     Spark would size the tasks by the rows themselves, and give terabytes of files to one task.
     ``files`` is read twice, so it should be materialized.
     """
-    count, total = files.agg(F.count("*"), F.sum(size_bytes + OPEN_COST_BYTES)).first()
-    wanted = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil((total or 0) / TASK_BYTES))
-    return files.repartition(max(1, min(count, wanted)))
+    count, total = files.agg(F.count("*"), F.zeroifnull(F.sum(size_bytes + OPEN_COST_BYTES))).first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    # Several tasks per core even out files of different sizes, as long as the tasks stay worth starting.
+    task_bytes = min(LARGEST_TASK_BYTES, max(SMALLEST_TASK_BYTES, total / (4 * cores)))
+    tasks = max(cores, math.ceil(total / task_bytes))
+    return files.repartition(max(1, min(count, tasks)))

@@ -1,4 +1,4 @@
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -63,6 +63,13 @@ def test_the_exact_profile_on_odd_values(spark):
     )
 
 
+def test_close_times_are_counted_exactly(spark):
+    starts = [datetime(1970, 1, 1), datetime(2025, 11, 2, 1, 59), datetime(1, 1, 2), datetime(9999, 12, 30)]
+    times = [start + timedelta(0, s, micros) for start in starts for s in range(-70, 70) for micros in (0, 1, 999_999)]
+    line = profile.profile_columns(frame(spark, "at timestamp_ntz", *zip(times * 2))).toArrow().to_pylist()[0]
+    assert (line["distinct_count"], line["min_time"], line["max_time"]) == (len(times), min(times), max(times))
+
+
 def test_estimates_on_odd_values(spark):
     rows = frame(
         spark,

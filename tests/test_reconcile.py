@@ -1,5 +1,4 @@
 import random
-import struct
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -8,10 +7,9 @@ from pyspark.sql import functions as F
 from quayside.functions.numbers import whole_cents
 from quayside.operators import reconcile
 from quayside.operators.counts import reconcile_counts_by
-from tests.support import FEB, INF, JAN, MAR, NAN, bag, frame
+from tests.support import FEB, INF, JAN, MAR, NAN, OTHER_NAN, bag, frame
 
 SCHEMA = "month date, a double, b double, note string"
-OTHER_NAN = struct.unpack(">d", bytes.fromhex("fff8000000000123"))[0]
 
 
 def test_monthly_counts_add_up_to_the_total(spark):

@@ -1,21 +1,12 @@
-from datetime import date, datetime
+from datetime import date
 
 from quayside.operators import store_reports
-from tests.support import APR, FEB, JAN, MAR, bag, frame, plan_of
-
-SCHEMA = """
-    bucket_name string, object_key string, listed_on date, size_bytes bigint, last_modified timestamp_ntz, etag string
-"""
-EARLY, LATE = datetime(2024, 1, 1), datetime(2024, 6, 1)
-
-
-def listed(key, size=1, *, bucket="raw", day=JAN, modified=EARLY, etag="e"):
-    return bucket, key, day, size, modified, etag
+from tests.support import APR, EARLY, FEB, JAN, LATE, LISTING_SCHEMA, MAR, bag, frame, listed, plan_of
 
 
 def twice(spark, *rows):
     """A listing in which every object is listed twice."""
-    return frame(spark, SCHEMA, *rows, *rows)
+    return frame(spark, LISTING_SCHEMA, *rows, *rows)
 
 
 def test_the_overview_has_empty_and_unregistered_buckets(spark):

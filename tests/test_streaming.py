@@ -15,10 +15,25 @@ from quayside.streaming.arrivals import append_stream, arriving_files, scan_stre
 from quayside.streaming.inventory import maintain_inventory, scan_inventory
 from quayside.streaming.raw_files import load_arriving_files, scan_loaded_files
 from quayside.streaming.trips import append_unseen, maintain_hourly_counts
-from tests.support import APR, FEB, JAN, MAR, NAN, TRIP_SCHEMA, bag, frame, mirror_of, parquet_bytes, trip, write_files
-from tests.test_reconcile import OTHER_NAN
-from tests.test_store_reports import EARLY, LATE, listed
-from tests.test_store_reports import SCHEMA as LISTING_SCHEMA
+from tests.support import (
+    APR,
+    EARLY,
+    FEB,
+    JAN,
+    LATE,
+    LISTING_SCHEMA,
+    MAR,
+    NAN,
+    OTHER_NAN,
+    TRIP_SCHEMA,
+    bag,
+    frame,
+    listed,
+    mirror_of,
+    parquet_bytes,
+    trip,
+    write_files,
+)
 
 
 class Feed:
@@ -67,6 +82,12 @@ def test_each_file_is_appended_once_however_old_it_is(spark, table, feed_table):
     assert bag(scan_streamed_table(spark, table)) == bag([(1,), (1,), (1,), (2,), (None,)])
 
 
+def test_files_that_a_lost_task_left_behind_are_not_in_the_table(spark, namespace, table, warehouse, feed_table):
+    feed_table("n bigint", append_stream).deliver((1,))
+    write_files(Path(warehouse, namespace, "trips", "load-stream"), {"part-lost.parquet": parquet_bytes({"n": [9]})})
+    assert bag(scan_streamed_table(spark, table)) == bag([(1,)])
+
+
 def test_oddly_named_files_of_one_batch_are_each_read_once(spark, table, feed_table):
     feed = feed_table("n bigint", append_stream)
     keys = ["a [1].parquet", "b {2}.parquet", "n=7/c%20.parquet"]
