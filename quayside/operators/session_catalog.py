@@ -49,6 +49,12 @@ def current_load(spark: SparkSession, name: TableName) -> TableName | None:
     return load_name(name, found[1])
 
 
+def require_free_or_own(spark: SparkSession, name: TableName, detail: str, ending: str) -> None:
+    """Raise if the name exists, unless its 'location' or 'view_text' has the ending that the caller gives it."""
+    if spark.catalog.tableExists(name.sql) and not _describe(spark, name.sql).get(detail, "").endswith(ending):
+        raise NameTaken(f"{name} belongs to another table and is left alone")
+
+
 def write_load(rows: DataFrame, name: TableName, warehouse_root: str, partition_by: str | None) -> TableName:
     """Store ``rows`` as a new load of the table, which readers do not see yet."""
     # Other types do not survive as folder names: empty text, for one, comes back as null.

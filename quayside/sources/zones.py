@@ -23,7 +23,7 @@ from quayside.errors import UnstorableKey
 CHUNK_BYTES = 8 * 1024 * 1024
 STAGING_FOLDER = "_landing"
 
-_ADDRESS = re.compile(r"(?P<scheme>[A-Za-z][A-Za-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)?", re.S)
+_ADDRESS = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
 _KEY_ERRORS = {errno.EEXIST, errno.EISDIR, errno.ENAMETOOLONG, errno.ENOTDIR}
 
 # Hadoop's S3A settings, and the arguments of Arrow's S3 client that mean the same.
@@ -164,11 +164,10 @@ def s3_arguments(spark: SparkSession) -> dict[str, str]:
 
 
 def _split_address(location: str) -> tuple[str, str, str]:
-    """Scheme, authority and path, taken literally. A bare path means a mounted file system."""
+    """Scheme, authority and path, tidied as Spark does but not decoded. A bare path means a mounted file system."""
     address = _ADDRESS.fullmatch(location)
-    if not address:
-        return "file", "", os.path.abspath(location).rstrip("/")
-    return address["scheme"].lower(), address["authority"] or "", (address["path"] or "").rstrip("/")
+    scheme, authority, path = address.groups("") if address else ("file", "", os.path.abspath(location))
+    return scheme.lower(), authority, posixpath.normpath("/" + path.lstrip("/")).rstrip("/")
 
 
 def full_address(location: str) -> str:

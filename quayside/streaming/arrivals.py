@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from quayside.operators.session_catalog import require_free_or_own
 from quayside.operators.table_names import TableName
 from quayside.operators.tables import create_namespace, scan_table
 from quayside.sources.parquet import literal_pattern
@@ -11,6 +12,7 @@ from quayside.sources.zones import open_zone
 
 BATCH_BYTES_PER_CORE = 1024**3
 
+_STREAM_FOLDER = "load-stream"
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
 
@@ -51,7 +53,9 @@ def append_stream(
     create_namespace(stream.sparkSession, name, warehouse_root)
     writer = resumable(stream, checkpoint, every)
     if not name.catalog:
-        writer = writer.format("parquet").option("path", f"{name.folder(warehouse_root)}/load-stream")
+        # In any other table, the sink's log would hide all the files that were there before.
+        require_free_or_own(stream.sparkSession, name, "location", f"/{_STREAM_FOLDER}")
+        writer = writer.format("parquet").option("path", f"{name.folder(warehouse_root)}/{_STREAM_FOLDER}")
     return writer.toTable(name.sql)
 
 

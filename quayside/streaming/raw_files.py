@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.columns import all_quoted, other_columns
-from quayside.operators.session_catalog import load_name
+from quayside.operators.session_catalog import load_name, require_free_or_own
 from quayside.operators.table_names import TableName
 from quayside.operators.tables import create_namespace, scan_table
 from quayside.sources.archives import decode_archive
@@ -29,15 +29,19 @@ def load_arriving_files(
     spark = files.sparkSession
     decoded = decode_archive(files, layout)
     stored = _stored_table(table)
-    selections = {
-        TableName.parse(table): (", ".join(all_quoted(other_columns(decoded, "file_status"))), "IS NULL"),
-        TableName.parse(quarantine_table): ("object_key, file_status AS reason", f"!= '{READABLE}'"),
+    columns = ", ".join(all_quoted(other_columns(decoded, "file_status")))
+    views = {
+        TableName.parse(table): f"SELECT {columns} FROM {stored.sql} WHERE file_status IS NULL",
+        TableName.parse(quarantine_table): (
+            f"SELECT object_key, file_status AS reason FROM {stored.sql} WHERE file_status != '{READABLE}'"
+        ),
     }
+    for name, selection in views.items():
+        require_free_or_own(spark, name, "view_text", selection)
+        create_namespace(spark, name, warehouse_root)
     query = append_stream(decoded, str(stored), warehouse_root, checkpoint, every)
     try:
-        for name, (columns, status_test) in selections.items():
-            create_namespace(spark, name, warehouse_root)
-            selection = f"SELECT {columns} FROM {stored.sql} WHERE file_status {status_test}"
+        for name, selection in views.items():
             spark.sql(f"CREATE VIEW IF NOT EXISTS {name.sql} AS {selection}")
     except Exception:
         query.stop()

@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from quayside import scan_table
-from quayside.errors import LoadError
+from quayside.errors import LoadError, NameTaken
+from quayside.sources.zones import open_zone
 from quayside.streaming import requests
 from quayside.streaming.arrivals import append_stream, arriving_files, scan_streamed_table
 from quayside.streaming.inventory import maintain_inventory, scan_inventory
@@ -82,6 +83,33 @@ def test_each_file_is_appended_once_however_old_it_is(spark, table, feed_table):
     assert bag(scan_streamed_table(spark, table)) == bag([(1,), (1,), (1,), (2,), (None,)])
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, table, warehouse):
+    inbox = write_files(tmp_path / "inbox", {"0.parquet": parquet_bytes({"n": [0]})})
+    stream = arriving_files(spark, inbox, StructType.fromDDL("n bigint"))
+    query = append_stream(stream, table, warehouse, str(tmp_path / "checkpoint"), every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert scan_streamed_table(spark, table).count() == 1
+        open_zone(spark, inbox).put("1.parquet", [parquet_bytes({"n": [1]})])
+        # The first call may end with a look at the folder that began before the file arrived.
+        for _ in range(2):
+            query.processAllAvailable()
+        assert bag(scan_streamed_table(spark, table)) == bag([(0,), (1,)])
+    finally:
+        query.stop()
+
+
+def test_a_stream_does_not_take_over_another_table(spark, tmp_path, namespace, table, warehouse):
+    spark.sql(f"CREATE NAMESPACE {namespace} LOCATION '{warehouse}'")
+    spark.range(7).write.saveAsTable(table)
+    stream = arriving_files(spark, str(tmp_path), StructType.fromDDL("object_key string, content binary"))
+    with pytest.raises(NameTaken):
+        append_stream(stream, table, warehouse, str(tmp_path / "checkpoint"))
+    with pytest.raises(NameTaken):
+        load_arriving_files(stream, "id bigint", table, f"{table}_bad", warehouse, str(tmp_path / "checkpoint"))
+    assert scan_streamed_table(spark, table).count() == 7
+
+
 def test_files_that_a_lost_task_left_behind_are_not_in_the_table(spark, namespace, table, warehouse, feed_table):
     feed_table("n bigint", append_stream).deliver((1,))
     write_files(Path(warehouse, namespace, "trips", "load-stream"), {"part-lost.parquet": parquet_bytes({"n": [9]})})

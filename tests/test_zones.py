@@ -93,7 +93,9 @@ def test_keys_that_the_store_cannot_hold(spark, raw, key):
     assert stored_files(raw) == {"file": b"x"}
 
 
-@pytest.mark.parametrize("location", ["/mnt/a b%20", "/mnt/a b%20/", "file:/mnt/a b%20", "file:///mnt/a b%20"])
+@pytest.mark.parametrize(
+    "location", ["/mnt/a b%20", "/mnt/a b%20/", "file:/mnt/a b%20", "file:///mnt/a b%20", "file:////mnt//./a b%20/"]
+)
 def test_mounted_addresses_are_taken_literally(spark, location):
     zone = open_zone(spark, location)
     assert (zone.uri, zone.root) == ("file:/mnt/a b%20", "/mnt/a b%20")
