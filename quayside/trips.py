@@ -28,8 +28,8 @@ TRIP_LAYOUT = """
 """
 
 TRIP_KEY_LAYOUT = """
-    vendorid bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz,
-    pulocationid bigint, dolocationid bigint
+    tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz,
+    vendorid bigint, pulocationid bigint, dolocationid bigint
 """
 
 
