@@ -70,7 +70,7 @@ def test_lengths_like_those_of_web_pages_leave_almost_no_room():
 
 def test_the_plan_does_not_grow_with_the_corpus():
     counts = {length: 10**9 + length for length in range(1, 513)}
-    plan = plan_packing(counts, 512, 0.25, 64)
+    plan = plan_packing(counts, 512, [0.25], 64)
     assert len(plan) < 10 * 512
     assert sum(step.sequences * step.each for step in plan) == sum(counts.values())
 
