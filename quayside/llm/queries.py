@@ -1,9 +1,22 @@
 """Ready-made corpus jobs over a dataset folder. Each takes ``(spark, data_dir)`` and covers its whole table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import decontamination, exact_dedup, packing, token_files
+from quayside.llm import (
+    decontamination,
+    exact_dedup,
+    jaccard,
+    licenses,
+    packing,
+    pii,
+    pii_patterns,
+    quality,
+    token_files,
+    toxicity,
+    warc,
+)
+from quayside.llm.shingles import Similarity
 from quayside.llm.tokens import tokenizer_file
 from quayside.plans.dataset import read
 from quayside.scratch import scratch_folder
@@ -49,3 +62,59 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose three-word shingles are at least 90% alike, directly or through others."""
+    return jaccard.near_duplicate_groups(read(spark, data_dir, "documents"), Similarity(words=3, percent=90))
+
+
+def held_out() -> Column:
+    """True for the quarter of the documents whose labels no model sees, so that accuracy can be measured on them."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read(spark, data_dir, "labels").where(~held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn what is toxic from the labelled documents, and score all."""
+    docs = read(spark, data_dir, "documents")
+    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, training_labels(spark, data_dir)))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return scores.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by its text and its site. Its source is the host, and its language the section there."""
+    docs = read(spark, data_dir, "documents")
+    model = quality.fit_quality(docs, training_labels(spark, data_dir))
+    return quality.score_quality(docs, model, F.col("source"), F.col("lang")).withColumn("held_out", held_out())
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licence that each document states, if any."""
+    found = licenses.scan_licenses(read(spark, data_dir, "documents"))
+    return found.withColumn("licenses", F.array_join("licenses", ","))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC, look every address up in the capture index, and describe the records found."""
+    pages, folder = read(spark, data_dir, "pages"), scratch_folder(spark)
+    warc.write_archives(pages, folder)
+    records = warc.read_pages(pages.select("url"), folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document, with counts and a digest of what the patterns alone find."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    found = pii.find_pii(read(spark, data_dir, "documents"), pii.fit_pii())
+    found = found.withColumn("matched", F.expr("filter(spans, span -> NOT span.learned)"))
+    counts = [f"bigint(size(filter(matched, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in pii_patterns.KINDS]
+    digest = F.sha2(listed(F.col("matched")), 256).alias("base_sha256")
+    return found.select("doc_id", *map(F.expr, counts), digest, listed(F.col("spans")).alias("spans"))
