@@ -34,10 +34,10 @@ THRESHOLD = 0.3
 MAX_EXAMPLES = 40_000
 MAX_TRAINING_SUBWORDS = 8_000_000
 MAX_VOCABULARY = 30_000
-RIVAL_FACTOR, LEADING_SHARE = 3, 0.2
+RIVAL_FACTOR, LEADING_SHARE = 10, 0.2
 SHORTEST_GRAM, LONGEST_GRAM = 3, 6
 DIMENSIONS = 8
-STEPS, BATCH_EXAMPLES, LEARNING_RATE, WEIGHT_DECAY = 1000, 256, 0.03, 1e-6
+STEPS, BATCH_EXAMPLES, LEARNING_RATE, WEIGHT_DECAY = 800, 192, 0.05, 0.05
 # The share of subwords hidden in each step, so that no verdict hangs on one spelling.
 DROPOUT = 0.2
 
@@ -138,7 +138,7 @@ def _subwords(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _bags(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and a vocabulary entry that it holds, in order."""
+    """Pairs of a text and a vocabulary entry, by text: one for each subword of each of its distinct words."""
     shift, stride = np.uint64(64 - _FILTER_BITS), max(len(vocabulary), len(words.vocabulary), 1)
     perhaps_known = np.zeros(2**_FILTER_BITS, bool)
     perhaps_known[vocabulary >> shift] = True
@@ -152,20 +152,24 @@ def _bags(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     used = (owners_of(words.bounds) * stride + words.codes)[per_word[words.codes] > 0]
     texts, codes = np.divmod(sorted_distinct(used), stride)
     held = entries[ranges(bounds_of(per_word)[codes], per_word[codes])]
-    return np.divmod(sorted_distinct(np.repeat(texts, per_word[codes]) * stride + held), stride)
+    return np.repeat(texts, per_word[codes]), held
 
 
 def _without_near_copies(sample: DataFrame) -> DataFrame:
-    """One example per label and least trigram hash. Each rare word of a much-copied text would otherwise look telling."""
+    """One example per label and least trigram hash, and of those one per greatest, which is its ``lot``.
+
+    Each rare word of a much-copied text would otherwise look telling.
+    """
 
     def draw_lots(batch: pa.RecordBatch) -> list:
         words = _words(batch["text"])
         texts = np.split(words.hashes(), words.bounds[1:-1])
-        lots = [gram_hashes(hashes, min(len(hashes), 3)).view(np.int64).min() for hashes in texts]
-        return [lots, batch["label"], batch["text"]]
+        trigrams = [gram_hashes(hashes, min(len(hashes), 3)).view(np.int64) for hashes in texts]
+        return [list(map(np.min, trigrams)), list(map(np.max, trigrams)), batch["label"], batch["text"]]
 
-    lots = map_texts(sample, draw_lots, "lot bigint, label int, text string")
-    return lots.groupBy("lot", "label").agg(F.min("text").alias("text"))
+    drawn = map_texts(sample, draw_lots, "least bigint, lot bigint, label int, text string")
+    thinned = drawn.groupBy("least", "label").agg(F.min(F.struct("lot", "text")).alias("one")).select("label", "one.*")
+    return thinned.groupBy("lot", "label").agg(F.min("text").alias("text"))
 
 
 def _telling_subwords(examples: DataFrame, clean: int, toxic: int) -> tuple[np.ndarray, np.ndarray]:
@@ -175,6 +179,7 @@ def _telling_subwords(examples: DataFrame, clean: int, toxic: int) -> tuple[np.n
         words = _words(batch["text"])
         present = sorted_distinct(np.concatenate([hashes for hashes, _ in _subwords(words)]))
         texts, entries = _bags(words, present)
+        entries, texts = np.divmod(sorted_distinct(entries * batch.num_rows + texts), batch.num_rows)
         in_toxic = entries[batch["label"].to_numpy()[texts] == 1]
         return [present.view(np.int64), *(np.bincount(some, minlength=len(present)) for some in (entries, in_toxic))]
 
@@ -198,7 +203,7 @@ def _telling_subwords(examples: DataFrame, clean: int, toxic: int) -> tuple[np.n
 
 
 def _not_explained_away(evidence: np.ndarray, owners: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Which subwords to keep, given the toxic examples' bags: not those that nearly always stand by a far better one."""
+    """Which subwords to keep, given the toxic bags: not those that nearly always stand beside a far better one."""
     best = np.zeros(owners.max(initial=0) + 1)
     np.maximum.at(best, owners, evidence[rows])
     leading = rows[RIVAL_FACTOR * evidence[rows] >= best[owners]]
@@ -211,6 +216,7 @@ def _train(vocabulary: np.ndarray, bounds: np.ndarray, bags: np.ndarray, labels:
         bounds, labels = np.zeros(2, np.int64), np.zeros(1, np.int64)
     rng = np.random.default_rng(0)
     model = ToxicityModel(vocabulary, np.zeros((len(vocabulary) + 1, DIMENSIONS)), rng.normal(0, 0.5, (DIMENSIONS, 2)))
+    decay = WEIGHT_DECAY / len(labels)
     vector_descent, output_descent = Adam(model.vectors), Adam(model.output)
     for step in range(STEPS):
         batch = rng.integers(len(labels), size=BATCH_EXAMPLES)
@@ -220,9 +226,9 @@ def _train(vocabulary: np.ndarray, bounds: np.ndarray, bags: np.ndarray, labels:
         probabilities, means, sizes = model.predict(owners, rows, len(batch))
         errors = (probabilities - np.eye(2)[labels[batch]]) / len(batch)
         blame = errors @ model.output.T / sizes
-        gradient = sum_rows(rows, blame[owners], len(model.vectors)) + WEIGHT_DECAY * model.vectors
+        gradient = sum_rows(rows, blame[owners], len(model.vectors)) + decay * model.vectors
         gradient[-1] = blame.sum(axis=0)
         rate = LEARNING_RATE * (1 - step / STEPS)
         vector_descent.step(gradient, rate)
-        output_descent.step(means.T @ errors + WEIGHT_DECAY * model.output, rate)
+        output_descent.step(means.T @ errors + decay * model.output, rate)
     return model
