@@ -10,10 +10,12 @@ one document, which is linked through any of its texts.
 
 import math
 from collections.abc import Iterator
+from contextvars import copy_context
 from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from quayside.llm.shingles import Similarity, bitmap_of, exact_overlap, folded,
 from quayside.llm.tiles import deal_into_tiles, take_census
 from quayside.operators.components import connected_components
 from quayside.operators.skew import lookup_join
-from quayside.scratch import materialize, materialize_and_measure
+from quayside.scratch import materialize, materialize_and_measure, scratch_scope
 
 # A large tile is cut into cells of about this many probes by this many members.
 CELL_SIDE = 512
@@ -64,12 +66,17 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = NEAR_COPY) -> tuple[
 
 
 def _link_up(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Facts]:
-    """The census, and the ``root`` of each document that is not the least of its group.
+    """The census, and the ``root`` of each document that is not the least of its group. Nothing else stays stored."""
+    sizes, heat = take_census(texts, similarity)
+    outside = copy_context()
+    with scratch_scope(texts.sparkSession):
+        return sizes, outside.run(Facts, _roots(texts, similarity, heat))
+
 
-    A large group has quadratically many links, and needs few. So a few scouts of each tile first gather their
+def _roots(texts: DataFrame, similarity: Similarity, heat: Broadcast) -> DataFrame:
+    """A large group has quadratically many links, and needs few. So a few scouts of each tile first gather their
     partners. At the end, all pairs that are still in different groups are compared, and so no link is missed.
     """
-    sizes, heat = take_census(texts, similarity)
     members, n_members = materialize_and_measure(deal_into_tiles(texts, similarity, heat), F.count("*"))
     sets = _sets_of(members, texts, similarity)
     labelled, groups, before = members.withColumn("component", F.col("doc_id")), None, math.inf
@@ -82,7 +89,7 @@ def _link_up(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Facts
         edges = materialize(links if groups is None else links.union(groups.rows))
         groups, before = Facts(connected_components(edges).toDF("doc_id", "root")), left
         if not scouting:
-            return sizes, groups
+            return groups.rows
         labelled = groups.join_to(members, ["doc_id"]).withColumn("component", F.coalesce("root", "doc_id"))
 
 
