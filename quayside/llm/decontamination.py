@@ -26,7 +26,6 @@ FILTER_BITS_PER_FINGERPRINT = 4096
 LARGEST_FILTER_BITS = 2**28
 
 # Words are runs of lower-case ASCII letters, digits and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SEPARATORS = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 _FINGERPRINTED_SCHEMA = """
     doc_id bigint, text_hash bigint, n_words bigint, fingerprints array<struct<
@@ -34,25 +33,6 @@ _FINGERPRINTED_SCHEMA = """
 """
 _BITMAP_BITS = 32_768
 
-# What ``find_contamination`` counts, in DuckDB's dialect.
-CONTAMINATION_SQL = rf"""
-    WITH docs AS (SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''),
-            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '{_WORD}') AS words FROM documents),
-    items AS (SELECT item_id, regexp_extract_all(translate(coalesce(text, ''),
-            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '{_WORD}') AS words,
-            least(len(words), {WINDOW}) AS n FROM benchmark),
-    windows AS (SELECT item_id, n, words[i:i + n - 1] AS run
-                FROM items, unnest(range(1, len(words) - n + 2)) AS starts(i) WHERE n > 0),
-    runs AS (SELECT doc_id, i, words[i:i + n - 1] AS run
-             FROM docs, (SELECT DISTINCT n FROM windows), unnest(range(1, len(words) - n + 2)) AS starts(i)),
-    hits AS (SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS ids
-             FROM runs JOIN windows USING (run), unnest(range(i, i + n)) AS places(place) GROUP BY doc_id)
-    SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
-           sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256,
-           coalesce({ONE_WORD_IN} * n_hit >= len(words), false) AS contaminated
-    FROM docs LEFT JOIN hits USING (doc_id)
-"""
-
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, one_word_in: int = ONE_WORD_IN

@@ -15,16 +15,6 @@ from quayside.scratch import materialize, materialize_and_measure
 
 SALTS = 64
 
-# What ``exact_duplicates`` computes, in DuckDB's dialect.
-EXACT_DUPLICATES_SQL = r"""
-    WITH texts AS (
-        SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS content FROM documents
-    )
-    SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
-           doc_id = keep_id AS kept, sha256(content) AS text_sha256
-    FROM texts WINDOW copies AS (PARTITION BY content)
-"""
-
 
 def normalized(text: Column) -> Column:
     # A lone space is not matched, which spares a replacement for nearly every word.

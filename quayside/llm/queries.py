@@ -24,6 +24,33 @@ from quayside.scratch import scratch_folder
 PACKING_VOCABULARY, PACKING_END_ID = "word_bpe_49k.json", 1
 STORAGE_VOCABULARY, STORAGE_END_ID = "byte_bpe_50k.json", 2
 
+# Two of the jobs in DuckDB's dialect, over views named after the tables. The tests compare them.
+EXACT_DUPLICATE_GROUPS_SQL = r"""
+    WITH texts AS (
+        SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS content FROM documents
+    )
+    SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+           doc_id = keep_id AS kept, sha256(content) AS text_sha256
+    FROM texts WINDOW copies AS (PARTITION BY content)
+"""
+BENCHMARK_CONTAMINATION_SQL = r"""
+    WITH docs AS (SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents),
+    items AS (SELECT item_id, regexp_extract_all(translate(coalesce(text, ''),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words,
+            least(len(words), 13) AS n FROM benchmark),
+    windows AS (SELECT item_id, n, words[i:i + n - 1] AS run
+                FROM items, unnest(range(1, len(words) - n + 2)) AS starts(i) WHERE n > 0),
+    runs AS (SELECT doc_id, i, words[i:i + n - 1] AS run
+             FROM docs, (SELECT DISTINCT n FROM windows), unnest(range(1, len(words) - n + 2)) AS starts(i)),
+    hits AS (SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS ids
+             FROM runs JOIN windows USING (run), unnest(range(i, i + n)) AS places(place) GROUP BY doc_id)
+    SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
+           sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256,
+           coalesce(20 * n_hit >= len(words), false) AS contaminated
+    FROM docs LEFT JOIN hits USING (doc_id)
+"""
+
 
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of the documents lies among sequences of 4,096 tokens, with a checksum of its ids."""
