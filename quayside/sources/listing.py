@@ -1,18 +1,34 @@
 """Listing a zone from storage, on executors."""
 
+import math
 from collections import deque
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import size_mb
 from quayside.scratch import materialize_and_measure
+from quayside.sources.object_store import split_range
 from quayside.sources.tasks import map_records
-from quayside.sources.zones import Entry, Zone, open_zone
+from quayside.sources.zones import Zone, open_zone
 
-ENTRIES_PER_WALK = 1_000
+ENTRIES_PER_WALK = 5_000
+
+_FILE, _UNMEASURED_FILE, _FOLDER, _KEY_RANGE = range(4)
+_FOUND_SCHEMA = "kind int, object_key string, size_bytes bigint, modified_ns bigint, until string"
+
+
+class _Found(NamedTuple):
+    """A file, or work that is left for another task. A key range runs from after ``key`` to ``until``."""
+
+    kind: int
+    key: str
+    size_bytes: int | None = None
+    modified_ns: int | None = None
+    until: str | None = None
 
 
 def file_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -27,35 +43,59 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
 def list_files(spark: SparkSession, zone: Zone, entries_per_walk: int = ENTRIES_PER_WALK) -> DataFrame:
     """A snapshot of the zone's files: ``object_key``, ``size_bytes`` and ``modified_ns``.
 
-    A task stops descending from a folder once it has seen ``entries_per_walk`` entries, and
-    hands the unvisited folders back to be spread over the cluster in the next pass. So a small
-    zone takes one pass however deep it is, and a large branch never stays with one task.
+    A task stops once it has seen ``entries_per_walk`` entries, and hands the rest back to be spread over
+    the cluster in the next pass: unvisited folders, the names of files that are still to be measured, or
+    ranges of an object store's keys. So a small zone takes one pass however deep it is, and neither a
+    large branch nor a large flat folder stays with one task.
     """
 
-    def walk_all(folders: Iterator[tuple]) -> Iterator[Entry]:
-        for (folder,) in folders:
-            yield from _walk(zone, folder, entries_per_walk)
+    def work_off(items: Iterator[tuple]) -> Iterator[_Found]:
+        for kind, key, until in items:
+            if kind == _FOLDER:
+                yield from _walk(zone, key, entries_per_walk)
+            elif kind == _KEY_RANGE:
+                yield from _page_through(zone, key, until, entries_per_walk)
+            elif (info := zone.info(key)).is_file:
+                yield _Found(_FILE, key, info.size, info.mtime_ns)
 
-    schema = "object_key string, is_folder boolean, size_bytes bigint, modified_ns bigint"
-    folders = spark.range(1, numPartitions=1).select(F.lit("").alias("object_key"))
-    passes = []
+    everything = f"{_KEY_RANGE if zone.api else _FOLDER} AS kind", "'' AS object_key", "string(NULL) AS until"
+    work = spark.range(1, numPartitions=1).selectExpr(*everything)
+    is_file, passes = F.col("kind") == _FILE, []
     while True:
-        found, unvisited = materialize_and_measure(map_records(folders, walk_all, schema), F.count_if("is_folder"))
-        passes.append(found.where(~F.col("is_folder")).drop("is_folder"))
-        if not unvisited:
+        found, left = materialize_and_measure(map_records(work, work_off, _FOUND_SCHEMA), F.count_if(~is_file))
+        passes.append(found.where(is_file).drop("kind", "until"))
+        if not left:
             return reduce(DataFrame.union, passes)
-        tasks = min(unvisited, 2 * spark.sparkContext.defaultParallelism)
-        folders = found.where("is_folder").select("object_key").repartition(tasks)
+        tasks = min(left, 2 * spark.sparkContext.defaultParallelism)
+        work = found.where(~is_file).select("kind", "object_key", "until").repartition(tasks)
 
 
-def _walk(zone: Zone, top: str, budget: int) -> Iterator[Entry]:
-    """The files found below ``top`` within the budget, and the folders that were not entered."""
-    waiting = deque([Entry(top, True)])
+def keys_below(zone: Zone) -> Iterator[str]:
+    """The keys of a zone's files, one after the other, for use inside a task."""
+    found = _page_through(zone, "", None, math.inf) if zone.api else _walk(zone, "", math.inf)
+    return (file.key for file in found)
+
+
+def _walk(zone: Zone, top: str, budget: float) -> Iterator[_Found]:
+    waiting = deque([top])
     while waiting and budget > 0:
-        for entry in zone.entries(waiting.popleft().key):
+        for entry in zone.entries(waiting.popleft(), measured=budget):
             budget -= 1
             if entry.is_folder and budget > 0:
-                waiting.append(entry)
+                waiting.append(entry.key)
             else:
-                yield entry
-    yield from waiting
+                kind = _FOLDER if entry.is_folder else _UNMEASURED_FILE if entry.size_bytes is None else _FILE
+                yield _Found(kind, entry.key, entry.size_bytes, entry.modified_ns)
+    yield from (_Found(_FOLDER, folder) for folder in waiting)
+
+
+def _page_through(zone: Zone, after: str, until: str | None, budget: float) -> Iterator[_Found]:
+    first = None
+    for seen, (key, size, modified) in enumerate(zone.api.objects(zone.root, after, until), 1):
+        first = first or key
+        # A key that ends in a slash only marks a folder.
+        if not key.endswith("/"):
+            yield _Found(_FILE, key, size, modified)
+        if seen >= budget:
+            yield from (_Found(_KEY_RANGE, low, until=high) for low, high in split_range(first, key, until))
+            return

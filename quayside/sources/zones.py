@@ -6,6 +6,7 @@ therefore goes through Arrow's file systems, which travel into tasks.
 """
 
 import errno
+import math
 import os
 import posixpath
 import re
@@ -19,9 +20,13 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from quayside.errors import UnstorableKey
+from quayside.sources import object_store
+from quayside.sources.object_store import LARGEST_REQUEST_BYTES, ObjectApi, in_parts
 
 CHUNK_BYTES = 8 * 1024 * 1024
+LONGEST_NAME_BYTES = 255
 STAGING_FOLDER = "_landing"
+REQUEST_LIMIT_SETTING = "spark.quayside.maxRequestBytes"
 
 _ADDRESS = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
 _KEY_ERRORS = {errno.EEXIST, errno.EISDIR, errno.ENAMETOOLONG, errno.ENOTDIR}
@@ -47,12 +52,17 @@ class Entry(NamedTuple):
 
 @dataclass(frozen=True)
 class Zone:
-    """``uri`` is the zone's address for Spark, and ``root`` the same place for ``store``."""
+    """``uri`` is the zone's address for Spark, and ``root`` the same place for ``store`` and ``api``.
+
+    ``request_bytes`` is the most that the store accepts in one upload or copy.
+    """
 
     uri: str
     root: str
     staging: str
     store: fs.FileSystem = field(repr=False)
+    api: ObjectApi | None = field(default=None, repr=False)
+    request_bytes: int = LARGEST_REQUEST_BYTES
 
     @property
     def has_folders(self) -> bool:
@@ -84,16 +94,21 @@ class Zone:
     def is_folder(self, key: str) -> bool:
         return self.info(key).type == fs.FileType.Directory
 
-    def entries(self, folder: str) -> Iterator[Entry]:
-        """What lies directly in a folder, hidden and empty files included; nothing if it is absent."""
+    def entries(self, folder: str, measured: float = math.inf) -> Iterator[Entry]:
+        """What lies directly in a folder, hidden and empty files included; nothing if it is absent.
+
+        Where a file's size and time take a call of their own, only the first ``measured`` entries have them.
+        """
         prefix = f"{folder}/" if folder else ""
         if isinstance(self.store, fs.LocalFileSystem):
             # Arrow returns a folder as one list; this streams it, however many files it has.
             with suppress(FileNotFoundError), os.scandir(self.path(folder)) as found:
-                for item in found:
+                for number, item in enumerate(found):
                     with suppress(FileNotFoundError):
                         if item.is_dir(follow_symlinks=False):
                             yield Entry(prefix + item.name, True)
+                        elif item.is_file() and number >= measured:
+                            yield Entry(prefix + item.name, False)
                         elif item.is_file():
                             yield Entry(prefix + item.name, False, item.stat().st_size, item.stat().st_mtime_ns)
         else:
@@ -107,35 +122,42 @@ class Zone:
             while chunk := source.read(chunk_bytes):
                 yield chunk
 
-    def put(self, key: str, chunks: Iterable[bytes]) -> bool:
-        """Store a file unless the key exists, and say whether it was stored.
+    def put(self, key: str, chunks: Iterable[bytes], *, overwrite: bool = False) -> bool:
+        """Store a file of any size unless the key exists, and say whether it was stored.
 
-        The bytes go to a temporary name first, so the key shows the whole file or nothing,
-        and a task that runs twice does no harm.
+        The bytes go to an unfinished upload or a temporary name first, so the key shows
+        a whole file or nothing, and a task that runs twice does no harm.
         """
-        if self.exists(key):
+        if not overwrite and self.exists(key):
             return False
+        parts = in_parts(chunks, self.request_bytes)
+        if self.api:
+            return self.api.upload(self.path(key), parts, lambda: overwrite or not self.exists(key))
         temporary = f"{self.staging}/{uuid.uuid4().hex}.part"
         if self.has_folders:
             self.store.create_dir(self.staging)
         stored = False
         try:
             with self.store.open_output_stream(temporary, compression=None) as sink:
-                for chunk in chunks:
-                    sink.write(chunk)
-            stored = self.adopt(temporary, key)
+                size = sum(map(sink.write, parts))
+            if size > self.request_bytes and self.store.type_name.endswith("s3"):
+                raise UnstorableKey(f"{key!r} is too large for one copy; install boto3 to upload it in parts")
+            stored = self.adopt(temporary, key, overwrite=overwrite)
         finally:
             if not stored:
                 with suppress(OSError):
                     self.store.delete_file(temporary)
         return stored
 
-    def adopt(self, staged_path: str, key: str) -> bool:
+    def adopt(self, staged_path: str, key: str, *, overwrite: bool = False) -> bool:
         """Give a finished file or folder its key, unless the key has been taken meanwhile."""
-        if self.exists(key):
+        if not overwrite and self.exists(key):
             return False
         with _key_errors(key):
             if self.has_folders:
+                # Checked first, or the folders made on the way would stay and block other keys.
+                if any(len(segment) > LONGEST_NAME_BYTES for segment in key.encode().split(b"/")):
+                    raise UnstorableKey(repr(key))
                 self.store.create_dir(posixpath.dirname(self.path(key)))
             self.store.move(staged_path, self.path(key))
         return True
@@ -185,11 +207,16 @@ def resolve_zone(location: str, s3: Mapping[str, str]) -> Zone:
     else:
         store, top = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
     root = top.rstrip("/") + path
-    return Zone(full_address(location), root, f"{root}/{STAGING_FOLDER}", store)
+    api = object_store.s3_api(s3) if scheme in ("s3", "s3a") and authority else None
+    return Zone(full_address(location), root, f"{root}/{STAGING_FOLDER}", store, api)
 
 
 def open_zone(spark: SparkSession, location: str) -> Zone:
-    return resolve_zone(location, s3_arguments(spark) if location.lower().startswith("s3") else {})
+    request_bytes = int(spark.conf.get(REQUEST_LIMIT_SETTING, str(LARGEST_REQUEST_BYTES)))
+    if request_bytes < 1:
+        raise ValueError(f"{REQUEST_LIMIT_SETTING} must be positive")
+    zone = resolve_zone(location, s3_arguments(spark) if location.lower().startswith("s3") else {})
+    return replace(zone, request_bytes=request_bytes)
 
 
 def list_zones(spark: SparkSession, store_root: str) -> list[str]:
