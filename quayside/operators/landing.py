@@ -6,7 +6,8 @@ from a snapshot taken before any copy, so a task that runs twice changes no stat
 
 import hashlib
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -14,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.errors import SourceUnavailable, UnstorableKey
-from quayside.functions.keys import is_safe_key, require_safe_key
+from quayside.functions.keys import is_safe_key, key_depth, require_safe_key
 from quayside.operators.skew import lookup_join
-from quayside.scratch import materialize
-from quayside.sources.listing import list_files
+from quayside.scratch import materialize, materialize_and_measure
+from quayside.sources.listing import keys_below, list_files
 from quayside.sources.publishers import Fetch, available_bodies, default_fetcher, is_web_address
 from quayside.sources.tasks import for_each_record, map_records, spread_files
-from quayside.sources.zones import STAGING_FOLDER, Zone, open_zone
+from quayside.sources.zones import STAGING_FOLDER, Zone, open_zone, resolve_zone, s3_arguments
 
 log = logging.getLogger(__name__)
 
@@ -88,13 +89,39 @@ def _land_folder(spark: SparkSession, source: Zone, zone: Zone, key: str, fetch:
     target.put(_FINISHED, [])
 
 
+def expand_folders(requests: DataFrame) -> DataFrame | None:
+    """Turn each request for a folder into one for each of its files, below its key. None if there is no folder.
+
+    Markers and leftovers, whose names start with '.' or '_', are left out.
+    """
+    s3 = s3_arguments(requests.sparkSession)
+
+    def files_in(address: str) -> Iterator[str]:
+        if not is_web_address(address) and (folder := resolve_zone(address, s3)).is_folder(""):
+            yield from (part for part in keys_below(folder) if "/." not in f"/{part}" and "/_" not in f"/{part}")
+
+    def work(records: Iterator[tuple]) -> Iterator[tuple]:
+        for key, address, request_id in records:
+            part = None
+            for part in files_in(address) if address else ():
+                yield f"{key}/{part}", f"{address}/{part}", request_id, True
+            if part is None:
+                yield key, address, request_id, False
+
+    distinct = requests.groupBy("object_key", "source_uri").agg(F.min("request_id").cast("bigint"))
+    spread = distinct.repartition(requests.sparkSession.sparkContext.defaultParallelism)
+    schema = "object_key string, source_uri string, request_id bigint, in_folder boolean"
+    expanded, any_folder = materialize_and_measure(map_records(spread, work, schema), F.bool_or("in_folder"))
+    return expanded.drop("in_folder") if any_folder else None
+
+
 def land_missing(manifest: DataFrame, raw_root: str, sources: Sources = None) -> DataFrame:
     """Land a manifest of ``request_id``, ``source_uri`` and ``object_key``, and report on each request.
 
     The outcome is that of running the requests one by one in the order of their ids: 'rejected'
-    for an unsafe key, 'skipped' if the key exists by then, 'failed' if the source cannot be had,
-    and otherwise 'landed'. For the skipped and the landed, ``size_bytes`` and ``sha256`` are read
-    from the stored file.
+    for an unsafe key, 'skipped' if the key exists by then, 'failed' if the source cannot be had
+    or the store cannot hold the key, and otherwise 'landed'. For the skipped and the landed,
+    ``size_bytes`` and ``sha256`` are read from the stored file.
     """
     zone = open_zone(manifest.sparkSession, raw_root)
     safe = is_safe_key(F.col("object_key"))
@@ -156,17 +183,49 @@ def copy_absent(requests: DataFrame, probed: DataFrame, zone: Zone, sources: Sou
         .join(absent, "object_key", "left_semi")
     )
     if isinstance(sources, DataFrame):
-        return materialize(_copy_from_mirror(candidates, zone, sources))
-    return materialize(_copy_from_addresses(candidates, zone, sources or default_fetcher(requests.sparkSession)))
+        candidates = candidates.join(available_bodies(sources).select("source_uri"), "source_uri", "left_semi")
+    candidates = materialize(candidates)
+
+    def copy(chosen: DataFrame) -> DataFrame:
+        if isinstance(sources, DataFrame):
+            return materialize(_copy_from_mirror(chosen, zone, sources))
+        return materialize(_copy_from_addresses(chosen, zone, sources or default_fetcher(requests.sparkSession)))
+
+    rivals = _rival_keys(candidates)
+    return copy(candidates) if rivals is None else _copy_in_turns(candidates, rivals, copy)
+
+
+def _rival_keys(candidates: DataFrame) -> DataFrame | None:
+    """Each ``object_key`` with every ``rival`` that is a folder of it or lies below it. None if there are none."""
+    key = F.col("object_key")
+    nested = candidates.where(key_depth(key) > 0).select(key, F.explode(F.sequence(F.lit(1), key_depth(key))))
+    folders = nested.selectExpr("object_key", "substring_index(object_key, '/', col) AS rival")
+    contested = folders.select("rival").distinct().join(candidates.select(key.alias("rival")), "rival", "left_semi")
+    if contested.isEmpty():
+        return None
+    pairs = lookup_join(folders, contested, ["rival"], "left_semi").distinct()
+    return materialize(pairs.union(pairs.select("rival", "object_key")))
+
+
+def _copy_in_turns(waiting: DataFrame, rivals: DataFrame, copy: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A request waits until the earlier requests of its key's rivals have been tried. All others go at once."""
+    copied = []
+    while True:
+        earliest = waiting.groupBy(F.col("object_key").alias("rival")).agg(F.min("request_id").alias("turn"))
+        turns = lookup_join(rivals, earliest, ["rival"], "inner").groupBy("object_key").agg(F.min("turn").alias("turn"))
+        queue = waiting.join(turns, "object_key", "left").withColumn("due", F.expr("(request_id > turn) IS NOT TRUE"))
+        queue, postponed = materialize_and_measure(queue, F.count_if(~F.col("due")))
+        copied.append(copy(queue.where("due")))
+        if not postponed:
+            return reduce(DataFrame.union, copied)
+        waiting = queue.where("NOT due").drop("turn", "due").join(copied[-1], "object_key", "left_anti")
 
 
 def _copy_from_mirror(candidates: DataFrame, zone: Zone, mirror: DataFrame) -> DataFrame:
     bodies = available_bodies(mirror)
-    # The choice is made on addresses alone and stored, so Spark knows its size before any bytes are joined.
-    chosen = materialize(
-        candidates.join(bodies.select("source_uri"), "source_uri", "left_semi")
-        .groupBy("object_key")
-        .agg(F.min("request_id").alias("request_id"), F.min_by("source_uri", "request_id").alias("source_uri"))
+    # The choice is made on stored addresses alone, so Spark knows its size before any bytes are joined.
+    chosen = candidates.groupBy("object_key").agg(
+        F.min("request_id").alias("request_id"), F.min_by("source_uri", "request_id").alias("source_uri")
     )
 
     def work(records: Iterator[tuple]) -> Iterator[tuple]:
@@ -210,19 +269,20 @@ def _store(zone: Zone, key: str, chunks: Iterator[bytes]) -> int | None:
     return zone.info(key).size
 
 
+def digest_of(chunks: Iterable[bytes]) -> str:
+    running = hashlib.sha256()
+    for chunk in chunks:
+        running.update(chunk)
+    return running.hexdigest()
+
+
 def with_digests(files: DataFrame, zone: Zone) -> DataFrame:
     """Add the ``sha256`` of each stored file; null where ``size_bytes`` is null."""
     files = files.select("object_key", "size_bytes", *files.drop("object_key", "size_bytes").columns)
 
-    def digest(key: str) -> str:
-        running = hashlib.sha256()
-        for chunk in zone.chunks(key):
-            running.update(chunk)
-        return running.hexdigest()
-
     def work(records: Iterator[tuple]) -> Iterator[tuple]:
         for key, size, *rest in records:
-            yield key, size, *rest, None if size is None else digest(key)
+            yield key, size, *rest, None if size is None else digest_of(zone.chunks(key))
 
     spread = spread_files(files, F.coalesce("size_bytes", F.lit(0)))
     return materialize(map_records(spread, work, f"{files.schema.toNullable().toDDL()}, sha256 string"))

@@ -7,7 +7,7 @@ from typing import NamedTuple
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.errors import StorageError
+from quayside.errors import LayoutConflict, StorageError
 from quayside.operators.counts import require_count
 from quayside.operators.landing import land_file
 from quayside.operators.preview import preview
@@ -76,14 +76,19 @@ def publish_verified(
 ) -> RowCounts:
     """Replace a table, and give the row counts of the source and of the table read by name.
 
-    The new rows are also counted before they become visible, so a short load never replaces a
-    good one. Pass ``source_rows`` if it is known or if ``rows`` is more than a plain scan.
+    The written rows are counted and their columns checked. In the session catalog that happens
+    before they become visible, so a short load never replaces a good one (see ``Audit``).
+    Pass ``source_rows`` if it is known or if ``rows`` is more than a plain scan.
     """
     expected = rows.count() if source_rows is None else source_rows
     log.info("Loading %s rows into %s", f"{expected:,}", table)
-    replace_table(
-        rows, table, warehouse_root, partition_by=partition_by, audit=lambda new: require_count(new, expected, table)
-    )
+
+    def require_everything(written: DataFrame) -> None:
+        if lost := {name.lower() for name in rows.columns} - {name.lower() for name in written.columns}:
+            raise LayoutConflict(f"{table}: the columns {sorted(lost)} were not written")
+        require_count(written, expected, table)
+
+    replace_table(rows, table, warehouse_root, partition_by=partition_by, audit=require_everything)
     found = require_count(scan_table(rows.sparkSession, table), expected, table)
     log.info("%s holds %s rows", table, f"{found:,}")
     return RowCounts(expected, found)

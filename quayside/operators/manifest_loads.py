@@ -1,4 +1,8 @@
-"""Loads that a manifest asks for: land what is missing, check every file, then replace and verify tables."""
+"""Loads that a manifest asks for: land what is missing, then replace and verify tables.
+
+Only footers are read beforehand. A broken page makes the unpublished write fail, and only then are the
+files decoded to find out which one it was.
+"""
 
 import logging
 
@@ -8,13 +12,13 @@ from pyspark.sql import functions as F
 from quayside.errors import BadFiles
 from quayside.functions.keys import is_safe_key
 from quayside.operators.counts import RECONCILIATION_SCHEMA
-from quayside.operators.landing import FAILED, Sources, land_keys
+from quayside.operators.landing import FAILED, Sources, expand_folders, land_keys
 from quayside.operators.loading import LOADED, publish_verified
 from quayside.operators.manifests import with_target_and_flaw
 from quayside.operators.table_names import TableName
 from quayside.scratch import materialize
 from quayside.session import report_frame, run_concurrently
-from quayside.sources.raw_files import inspect_files, read_files, united_layout
+from quayside.sources.raw_files import inspect_files, inspect_footers, read_files
 from quayside.sources.zones import Zone, open_zone
 
 log = logging.getLogger(__name__)
@@ -29,21 +33,35 @@ def load_table(
 
     Gives the reconciliation row. An unsafe key, a file that is absent or broken after the
     landing, and a wrong count all raise and leave the table as it was. Of several sources for
-    one key the lowest ``request_id`` wins, or an arbitrary one if there is no such column.
+    one key the lowest ``request_id`` wins, or an arbitrary one if there is no such column. A source
+    that is a folder stands for its data files, which land below the key.
     """
     TableName.parse(table)
     key = F.col("object_key")
-    file_count, unsafe = manifest.select(key).distinct().agg(F.count("*"), F.count_if(~is_safe_key(key))).first()
-    if unsafe or not file_count:
-        raise ValueError(f"the manifest has {file_count} keys, of which {unsafe} are unsafe")
+    key_count, unsafe = manifest.select(key).distinct().agg(F.count("*"), F.count_if(~is_safe_key(key))).first()
+    if unsafe or not key_count:
+        raise ValueError(f"the manifest has {key_count} keys, of which {unsafe} are unsafe")
     if "request_id" not in manifest.columns:
         manifest = manifest.withColumn("request_id", F.xxhash64("source_uri"))
     zone = open_zone(spark, raw_root)
-    files = inspect_files(land_keys(manifest, zone, sources), zone)
-    sound_files, source_rows = files.agg(F.count("row_count"), F.sum("row_count")).first()
-    if sound_files < file_count:
-        raise BadFiles(f"{file_count - sound_files} of the {file_count} files for {table} are absent or broken")
-    target_rows = _publish_files(files, zone, table, warehouse_root, source_rows)
+    files = inspect_footers(land_keys(manifest, zone, sources), zone)
+    present, sound, source_rows = files.agg(F.count("*"), F.count("row_count"), F.sum("row_count")).first()
+    if present < key_count and not isinstance(sources, DataFrame):
+        absent = manifest.join(files, "object_key", "left_anti")
+        if (expanded := expand_folders(absent)) is not None:
+            expanded = expanded.unionByName(manifest.join(files, "object_key", "left_semi").select(expanded.columns))
+            return load_table(spark, expanded, raw_root, table, warehouse_root, sources)
+
+    def require_all(sound_files: int) -> None:
+        if sound_files < key_count:
+            raise BadFiles(f"{key_count - sound_files} of the {key_count} files for {table} are absent or broken")
+
+    require_all(sound)
+    try:
+        target_rows = _publish_files(files, zone, table, warehouse_root, source_rows)
+    except Exception:
+        require_all(_count_sound(files, zone))
+        raise
     return report_frame(spark, [(source_rows, target_rows, source_rows == target_rows)], RECONCILIATION_SCHEMA)
 
 
@@ -64,7 +82,7 @@ def load_targets(
         .agg(F.min("request_id").alias("request_id"))
     )
     # Never broadcast: the files' column lists take next to no room when stored, and much in memory.
-    inspected = inspect_files(land_keys(wanted, zone, sources), zone).hint("merge")
+    inspected = inspect_footers(land_keys(wanted, zone, sources), zone).hint("merge")
     files = materialize(wanted.select("target", "object_key").distinct().join(inspected, "object_key", "left"))
     targets = files.groupBy("target").agg(
         F.count("*").alias("file_count"),
@@ -73,16 +91,20 @@ def load_targets(
     )
 
     def load(line: Row) -> tuple:
-        if line.bad_files:
-            log.warning("%s is left as it was: %d of its files are absent or broken", line.target, line.bad_files)
-            status, *counts = _NOT_LOADED
-        else:
-            own_files = files.where(F.col("target") == line.target)
-            status, *counts = _try_to_publish(own_files, zone, line, warehouse_root, catalog)
-        return line.target, status, line.file_count, line.bad_files, *counts
+        own_files = files.where(F.col("target") == line.target)
+        return _NOT_LOADED if line.bad_files else _try_to_publish(own_files, zone, line, warehouse_root, catalog)
 
     # Each target needs catalog calls of its own, so one summary line per table is collected.
-    report = run_concurrently(spark, load, targets.collect())
+    lines = targets.collect()
+    outcomes = dict(zip((line.target for line in lines), run_concurrently(spark, load, lines)))
+    failed = [target for target, outcome in outcomes.items() if outcome == _NOT_LOADED]
+    broken = _broken_pages_per_target(files.where(F.col("target").isin(failed)), zone) if failed else {}
+    report = []
+    for target, file_count, bad_footers, _ in lines:
+        status, *counts = outcomes[target]
+        if bad_files := bad_footers + broken.get(target, 0):
+            log.warning("%s is left as it was: %d of its files are absent or broken", target, bad_files)
+        report.append((target, status, file_count, bad_files, *counts))
     schema = "target string, status string, file_count bigint, bad_files bigint, source_rows bigint, target_rows bigint"
     return report_frame(spark, report, schema)
 
@@ -99,31 +121,45 @@ def load_latest_files(
     zone = open_zone(spark, raw_root)
     well_formed = with_target_and_flaw(requests).where("flaw IS NULL")
     landed = land_keys(well_formed, zone, sources)
-    files = inspect_files(landed, zone)
-    would_succeed = "row_count IS NOT NULL AND (landed_by IS NULL OR landed_by <= request_id)"
-    targets = (
+    wanted = (
         well_formed.groupBy("target", "object_key")
         .agg(F.count("*").alias("requests"), F.max("request_id").alias("request_id"))
         .join(landed.select("object_key", "landed_by"), "object_key", "left")
-        .join(files, "object_key", "left")
-        .groupBy("target")
-        .agg(
-            F.sum("requests").alias("requests"),
-            F.expr(f"max(if({would_succeed}, struct(request_id, object_key, row_count AS source_rows), NULL)) AS last"),
-        )
-        .select("target", "requests", "last.*")
     )
-
-    def load(line: Row) -> tuple:
-        file = files.where(F.col("object_key") == line.object_key)
-        status, *counts = _try_to_publish(file, zone, line, warehouse_root, catalog) if line.object_key else _NOT_LOADED
-        return line.target, status, line.requests, line.request_id, line.object_key, *counts
-
+    would_succeed = "row_count IS NOT NULL AND (landed_by IS NULL OR landed_by <= request_id)"
+    last = F.expr(f"max(if({would_succeed}, struct(request_id, object_key, row_count AS source_rows), NULL)) AS last")
+
+    def load_all(keys: DataFrame, files: DataFrame) -> dict[str, tuple]:
+        def load(line: Row) -> tuple:
+            file, outcome = files.where(F.col("object_key") == line.object_key), _NOT_LOADED
+            if line.object_key:
+                outcome = _try_to_publish(file, zone, line, warehouse_root, catalog)
+            return line.target, outcome[0], line.requests, line.request_id, line.object_key, *outcome[1:]
+
+        targets = keys.join(files, "object_key", "left").groupBy("target").agg(F.sum("requests").alias("requests"), last)
+        lines = targets.select("target", "requests", "last.*").collect()
+        return {outcome[0]: outcome for outcome in run_concurrently(spark, load, lines)}
+
+    report = load_all(wanted, inspect_footers(landed, zone))
+    if doubted := [target for target, status, _, _, key, *_ in report.values() if status == FAILED and key]:
+        again = wanted.where(F.col("target").isin(doubted))
+        report |= load_all(again, inspect_files(landed.join(again, "object_key", "left_semi"), zone))
     schema = """
         target string, status string, request_count bigint, request_id bigint, object_key string,
         source_rows bigint, target_rows bigint
     """
-    return report_frame(spark, run_concurrently(spark, load, targets.collect()), schema)
+    return report_frame(spark, list(report.values()), schema)
+
+
+def _count_sound(files: DataFrame, zone: Zone) -> int:
+    return inspect_files(files, zone).where("row_count IS NOT NULL").count()
+
+
+def _broken_pages_per_target(files: DataFrame, zone: Zone) -> dict[str, int]:
+    """How many of each target's files have a sound footer and yet cannot be decoded."""
+    believed = files.where("row_count IS NOT NULL")
+    broken = inspect_files(believed.select("object_key", "size_bytes").distinct(), zone).where("row_count IS NULL")
+    return dict(believed.join(broken, "object_key", "left_semi").groupBy("target").count().collect())
 
 
 def _try_to_publish(files: DataFrame, zone: Zone, line: Row, warehouse_root: str, catalog: str | None) -> tuple:
@@ -136,5 +172,4 @@ def _try_to_publish(files: DataFrame, zone: Zone, line: Row, warehouse_root: str
 
 
 def _publish_files(files: DataFrame, zone: Zone, table: str, warehouse_root: str, source_rows: int) -> int:
-    rows = read_files(files, zone, united_layout(files)).drop("object_key")
-    return publish_verified(rows, table, warehouse_root, source_rows=source_rows).target_rows
+    return publish_verified(read_files(files, zone), table, warehouse_root, source_rows=source_rows).target_rows

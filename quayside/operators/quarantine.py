@@ -2,19 +2,29 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import NumericType, StructType
 
 from quayside.errors import CountMismatch
 from quayside.functions.columns import all_quoted
 from quayside.functions.numbers import is_finite
-from quayside.operators.loading import LOADED, publish_verified
+from quayside.operators.counts import require_count
+from quayside.operators.loading import LOADED
 from quayside.operators.skew import lookup_join
 from quayside.operators.tables import replace_table, scan_table
 from quayside.sources.decoding import READABLE
-from quayside.sources.raw_files import inspect_data_files, read_files, united_layout
+from quayside.sources.layouts import Conversion
+from quayside.sources.raw_files import (
+    inspect_data_files,
+    inspect_files,
+    nulled_values,
+    read_tagged_files,
+    united_layout,
+)
 from quayside.sources.tasks import for_each_record, spread_files
-from quayside.sources.zones import open_zone
+from quayside.sources.zones import Zone, open_zone
 from quayside.trips import DROPOFF, DROPOFF_ZONE, PICKUP, PICKUP_ZONE
 
 log = logging.getLogger(__name__)
@@ -29,7 +39,8 @@ def load_sound_files(
 
     Rows carry their file's ``object_key``. A bad file is copied to ``<status>/<key>`` below
     ``quarantine_root``; the raw zone is not changed. The table becomes visible only if it has
-    the right number of rows from every file.
+    the right number of rows from every file. Where a file holds text in a column of numbers, or
+    the like, those values are null in the table, and ``nulled_values`` says how many they are.
     """
     raw, quarantine = open_zone(spark, raw_root), open_zone(spark, quarantine_root)
     files = inspect_data_files(spark, raw)
@@ -46,8 +57,31 @@ def load_sound_files(
         if wrong := counts.where(F.zeroifnull("count") != F.zeroifnull("row_count")).count():
             raise CountMismatch(f"{table}: {wrong} files were not loaded whole")
 
-    replace_table(read_files(sound, raw, united_layout(sound)), table, warehouse_root, audit=require_whole_files)
-    return files.select("object_key", F.when(is_sound, LOADED).otherwise(F.col("status")).alias("status"))
+    layout = united_layout(sound, commonest_wins=True)
+    replace_table(read_tagged_files(sound, raw, layout), table, warehouse_root, audit=require_whole_files)
+    report = files.select("object_key", F.when(is_sound, LOADED).otherwise(F.col("status")).alias("status"))
+    return _with_nulled_values(report, sound, raw, layout)
+
+
+def _with_nulled_values(report: DataFrame, sound: DataFrame, raw: Zone, layout: StructType) -> DataFrame:
+    """Only the files with a column of another kind than the layout's are decoded again."""
+    kinds = [
+        f"{field.name} {'number' if isinstance(field.dataType, NumericType) else field.dataType.simpleString()}".lower()
+        for field in layout
+    ]
+
+    def clashes(stored: Column) -> Column:
+        kind = F.regexp_replace(stored["type"], r"^(\w*int|float|double|decimal.*)$", "number")
+        return ~F.lower(F.concat_ws(" ", stored["name"], kind)).isin(kinds)
+
+    doubtful = sound.where(~F.col("plain") | F.exists("columns", clashes))
+    if doubtful.isEmpty():
+        return report.withColumn("nulled_values", F.lit(0).cast("bigint"))
+    lost = nulled_values(inspect_files(doubtful, raw, conversion=Conversion(to_arrow_schema(layout), True)))
+    per_file = lost.groupBy("object_key").agg(F.sum("value_count").alias("nulled_values"))
+    for name, count in lost.groupBy("column_name").sum("value_count").collect():
+        log.warning("%d values do not fit column %r and were loaded as null", count, name)
+    return report.join(per_file, "object_key", "left").fillna({"nulled_values": 0})
 
 
 def classify_trips(trips: DataFrame, zones: DataFrame, broadcast_zones: int = BROADCAST_ZONES) -> DataFrame:
@@ -78,14 +112,19 @@ def load_valid_trips(
 ) -> tuple[int, int]:
     """Replace one table with the valid trips and another with the rest, and give both row counts.
 
-    ``zones`` has one row per ``locationid``. The valid trips become visible only if the two
+    ``zones`` has one row per ``locationid``. Neither table changes until both are written and their
     counts add up to the source's. The source is scanned once per table, which costs less than
     sorting or storing all of it to split it.
     """
     checked = classify_trips(trips, zones)
     is_valid = F.col("outcome") == LOADED
-    replace_table(checked.where(~is_valid), quarantine_table, warehouse_root)
-    set_aside = scan_table(trips.sparkSession, quarantine_table).count()
-    valid = checked.where(is_valid).drop("outcome")
-    _, loaded = publish_verified(valid, table, warehouse_root, source_rows=trips.count() - set_aside)
-    return loaded, set_aside
+    total = trips.count()
+
+    def publish_the_rest(valid: DataFrame) -> None:
+        left = total - valid.count()
+        rest = checked.where(~is_valid)
+        replace_table(rest, quarantine_table, warehouse_root, audit=lambda new: require_count(new, left, table))
+
+    replace_table(checked.where(is_valid).drop("outcome"), table, warehouse_root, audit=publish_the_rest)
+    loaded = scan_table(trips.sparkSession, table).count()
+    return loaded, require_count(scan_table(trips.sparkSession, quarantine_table), total - loaded, quarantine_table)

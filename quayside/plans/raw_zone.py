@@ -39,10 +39,10 @@ def scan_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all sound trip files of the raw zone as one dataset, and log what had to be left out."""
     workspace = workspace_with_raw_zone(spark, data_dir)
     scan = scan_raw_zone(spark, workspace.raw, TRIP_LAYOUT)
-    if count := scan.unreadable_files.count():
-        report = workspace.table("unreadable_files")
-        replace_table(scan.unreadable_files, report, workspace.warehouse)
-        log.warning("Left out %d unreadable files, which are listed in %s", count, report)
+    for name, findings in (("unreadable_files", scan.unreadable_files), ("nulled_values", scan.nulled_values)):
+        if count := findings.count():
+            replace_table(findings, workspace.table(name), workspace.warehouse)
+            log.warning("%d cases of %s are listed in %s", count, name.replace("_", " "), workspace.table(name))
     for name, count in scan.dropped_columns.collect():
         log.warning("Dropped column %r, which %d files have", name, count)
     return scan.rows
@@ -54,11 +54,12 @@ def load_with_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     table = workspace.table("trips")
     files = load_sound_files(spark, workspace.raw, table, workspace.warehouse, workspace.zone("quarantine"))
     trips = scan_table(spark, table)
-    pickup = (F.col(PICKUP) if PICKUP in map(str.lower, trips.columns) else F.lit(None)).cast("timestamp_ntz")
+    has_times = any(name.lower() == PICKUP and kind.startswith(("timestamp", "date")) for name, kind in trips.dtypes)
+    pickup = (F.col(PICKUP) if has_times else F.lit(None)).cast("timestamp_ntz")
     loaded = trips.groupBy("object_key").agg(
         F.count("*").alias("table_rows"), F.min(pickup).alias("first_pickup"), F.max(pickup).alias("last_pickup")
     )
-    return files.join(loaded, "object_key", "left").fillna({"table_rows": 0})
+    return files.drop("nulled_values").join(loaded, "object_key", "left").fillna({"table_rows": 0})
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

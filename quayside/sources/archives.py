@@ -3,7 +3,8 @@
 Many small files are cheaper to keep, move and stream in this form than one by one.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,14 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quayside.errors import LayoutConflict
 from quayside.functions.keys import is_data_file
-from quayside.sources.decoding import INCOMPATIBLE, READABLE, examine, labelled
-from quayside.sources.layouts import conform_batch
-from quayside.sources.raw_files import VERDICT_SCHEMA
+from quayside.sources.decoding import READABLE, VERDICT_SCHEMA, Verdict, decode, examine, labelled, open_parquet
+from quayside.sources.layouts import Conversion
 from quayside.sources.tasks import for_each_record, map_records
 from quayside.sources.zones import open_zone
 
+# A larger file is decoded twice, first to check it, rather than held in memory.
+HELD_FILE_BYTES = 4 * 1024 * 1024
+
 
 def restore_zone(archive: DataFrame, store_root: str, name: str) -> str:
     """Unpack an archive into the zone ``name`` of a store, and give the zone's address.
@@ -38,7 +40,7 @@ def restore_zone(archive: DataFrame, store_root: str, name: str) -> str:
 
 
 def inspect_archive(archive: DataFrame) -> DataFrame:
-    """``object_key``, ``status``, ``row_count`` and ``columns`` of each data file in an archive."""
+    """The ``object_key`` and the ``Verdict`` of each data file in an archive."""
 
     def work(records: Iterator[tuple]) -> Iterator[tuple]:
         for key, content in records:
@@ -50,21 +52,21 @@ def inspect_archive(archive: DataFrame) -> DataFrame:
 def decode_archive(archive: DataFrame, layout: str) -> DataFrame:
     """Decode an archive's data files in one pass. The archive may be a stream.
 
-    The columns are ``object_key``, ``file_status`` and those of ``layout``. Stored rows have a
-    null ``file_status``. Each file also gives one row that has only its key and its status:
-    'readable', 'empty', 'not_parquet', 'damaged', or 'incompatible' if its values do not fit the
-    layout. A file gives all its stored rows or none.
+    The columns are ``object_key``, ``file_status``, ``nulled_values`` and those of ``layout``. Stored
+    rows have a null ``file_status``. Each file also gives one row that has only its key, its status
+    ('readable', 'empty', 'not_parquet' or 'damaged') and, by column, the number of values that did
+    not fit the layout (see ``Conversion``). A readable file gives all its rows, and any other none.
     """
-    schema = StructType.fromDDL(f"object_key string, file_status string, {layout}")
-    arrow_schema, arrow_layout = to_arrow_schema(schema), to_arrow_schema(schema[2:])
+    schema = StructType.fromDDL(f"object_key string, file_status string, nulled_values map<string,bigint>, {layout}")
+    arrow_schema, conversion = to_arrow_schema(schema), Conversion(to_arrow_schema(schema[3:]))
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        blank_row = pa.RecordBatch.from_pylist([{}], arrow_layout)
+        blank_row = pa.RecordBatch.from_pylist([{}], conversion.layout)
         for files in batches:
             for key, content in zip(*files.to_pydict().values()):
-                status, rows = _decode_whole(content or b"", arrow_layout)
-                yield from (((key, None), batch) for batch in rows)
-                yield (key, status), blank_row
+                verdict, rows = _decode_whole(content or b"", conversion)
+                yield from (((key, None, None), batch) for batch in rows)
+                yield (key, verdict.status, verdict.nulled), blank_row
 
     return _data_files(archive).mapInArrow(lambda batches: labelled(unpacked(batches), arrow_schema), schema)
 
@@ -73,12 +75,11 @@ def _data_files(archive: DataFrame) -> DataFrame:
     return archive.where(is_data_file(F.col("object_key"))).select("object_key", "content")
 
 
-def _decode_whole(content: bytes, layout: pa.Schema) -> tuple[str, list[pa.RecordBatch]]:
-    stored: list[pa.RecordBatch] = []
-    verdict = examine(pa.BufferReader(content), keep=stored)
+def _decode_whole(content: bytes, conversion: Conversion) -> tuple[Verdict, Iterable[pa.RecordBatch]]:
+    held = [] if len(content) <= HELD_FILE_BYTES else None
+    verdict = examine(pa.BufferReader(content), conversion=conversion, keep=held)
     if verdict.status != READABLE:
-        return verdict.status, []
-    try:
-        return READABLE, [conform_batch(batch, layout) for batch in stored]
-    except LayoutConflict:
-        return INCOMPATIBLE, []
+        return verdict, []
+    if held is not None:
+        return verdict, held
+    return verdict, (conversion.apply(batch, Counter()) for batch in decode(open_parquet(pa.BufferReader(content))))

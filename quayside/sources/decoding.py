@@ -1,7 +1,7 @@
 """What a task does with one Parquet file that may be broken or have any layout."""
 
 import io
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from quayside.errors import StorageError
-from quayside.sources.layouts import spark_type_name
+from quayside.sources.layouts import Conversion, spark_type_name
 from quayside.sources.tasks import BATCH_ROWS
 from quayside.sources.zones import Zone
 
@@ -18,23 +18,36 @@ READABLE = "readable"
 EMPTY = "empty"
 NOT_PARQUET = "not_parquet"
 DAMAGED = "damaged"
-INCOMPATIBLE = "incompatible"
 
 PARQUET_MAGIC = b"PAR1"
 BATCH_BYTES = 32 * 1024 * 1024
 
 _DECODING_ERRORS = (ValueError, NotImplementedError, OSError)
+# Parquet's logical types that Spark and Arrow read alike, unless their unit is the nanosecond.
+_PLAIN_TYPES = {"NONE", "STRING", "INT", "DECIMAL", "DATE", "TIMESTAMP"}
 
 # Files share few layouts, and naming a layout's types takes as long as decoding a small file.
-_recent_layouts: deque[tuple[pq.ParquetSchema, list[tuple[str, str]]]] = deque(maxlen=16)
+_recent_layouts: deque[tuple[pq.ParquetSchema, list[tuple[str, str]], bool]] = deque(maxlen=16)
 
 
 class Verdict(NamedTuple):
-    """``row_count`` and ``columns`` (names with Spark types) are known for readable files only."""
+    """All but the status is known for readable files only.
+
+    ``columns`` are names with Spark types. A file is ``plain`` if Spark's own reader can take it.
+    ``nulled`` says, by column, how many of its values do not survive a conversion.
+    """
 
     status: str
     row_count: int | None = None
     columns: list[tuple[str, str]] | None = None
+    plain: bool | None = None
+    nulled: list[tuple[str, int]] | None = None
+
+
+VERDICT_SCHEMA = """
+    status string, row_count bigint, columns array<struct<name:string,type:string>>, plain boolean,
+    nulled array<struct<column_name:string,value_count:bigint>>
+"""
 
 
 class _RangedReads(io.RawIOBase):
@@ -86,39 +99,51 @@ def decode(parquet: pq.ParquetFile, part: int = 0, parts: int = 1) -> Iterator[p
 
 
 def examine(
-    source: pa.NativeFile, part: int = 0, parts: int = 1, keep: list[pa.RecordBatch] | None = None
+    source: pa.NativeFile,
+    part: int | None = 0,
+    parts: int = 1,
+    conversion: Conversion | None = None,
+    keep: list[pa.RecordBatch] | None = None,
 ) -> Verdict:
     """Check a file, or a share of its row groups, by decoding it: a sound footer can hide broken pages.
 
-    The decoded batches are added to ``keep`` if it is given.
+    With no ``part``, the footer is believed. The converted batches are added to ``keep`` if it is given.
     """
     head = source.read(len(PARQUET_MAGIC))
     if head != PARQUET_MAGIC:
         return Verdict(NOT_PARQUET if head else EMPTY)
     try:
         parquet = open_parquet(source)
-        row_count = 0
+        if part is None:
+            return Verdict(READABLE, parquet.metadata.num_rows, *_layout(parquet), [])
+        row_count, nulled = 0, Counter()
         for batch in decode(parquet, part, parts):
             row_count += batch.num_rows
+            converted = conversion.apply(batch, nulled) if conversion else batch
             if keep is not None:
-                keep.append(batch)
-        return Verdict(READABLE, row_count, _columns(parquet))
+                keep.append(converted)
+        return Verdict(READABLE, row_count, *_layout(parquet), list(nulled.items()))
     except _DECODING_ERRORS:
         return Verdict(DAMAGED)
 
 
-def _columns(parquet: pq.ParquetFile) -> list[tuple[str, str]]:
-    for layout, columns in _recent_layouts:
+def _layout(parquet: pq.ParquetFile) -> tuple[list[tuple[str, str]], bool]:
+    for layout, columns, plain in _recent_layouts:
         if layout.equals(parquet.schema):
-            return columns
+            return columns, plain
     # Arrow shows the old 96-bit timestamps as local times; to Spark, which writes them, they are instants.
     instants = {leaf.path for leaf in parquet.schema if leaf.physical_type == "INT96"}
-    columns = [
-        (field.name, "timestamp" if field.name in instants else spark_type_name(field.type))
-        for field in parquet.schema_arrow
-    ]
-    _recent_layouts.appendleft((parquet.schema, columns))
-    return columns
+    fields = parquet.schema_arrow
+    columns = [(field.name, "timestamp" if field.name in instants else spark_type_name(field.type)) for field in fields]
+    kinds = [leaf.logical_type for leaf in parquet.schema]
+    plain = (
+        all(kind.type in _PLAIN_TYPES and "nanoseconds" not in str(kind) for kind in kinds)
+        and not any("duration[" in data_type for _, data_type in columns)
+        and instants <= set(fields.names)
+        and len({name.lower() for name in fields.names}) == len(fields) > 0
+    )
+    _recent_layouts.appendleft((parquet.schema, columns, plain))
+    return columns, plain
 
 
 def labelled(batches: Iterable[tuple[tuple, pa.RecordBatch]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -1,13 +1,14 @@
 """Bringing files with different columns, name case and number types to one layout."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,11 +74,12 @@ def _field_name(name: str) -> str:
     return name if re.fullmatch("[A-Za-z_][A-Za-z0-9_]*", name) else quoted(name)
 
 
-def unite_columns(columns: Iterable[StoredColumn]) -> T.StructType:
+def unite_columns(columns: Iterable[StoredColumn], *, first_wins: bool = False) -> T.StructType:
     """One layout that holds all the given columns, whatever order they are given in.
 
     Names match ignoring case, and are lower-cased where the files spell them differently.
-    A column stands at the earliest position it is given with.
+    A column stands at the earliest position it is given with. Types that no one type
+    holds are an error, unless ``first_wins``, which leaves those of later positions out.
     """
     variants = defaultdict(list)
     for stored in columns:
@@ -85,11 +87,23 @@ def unite_columns(columns: Iterable[StoredColumn]) -> T.StructType:
     fields = []
     for name in sorted(variants, key=lambda name: (min(stored.position for stored in variants[name]), name)):
         spellings = {stored.name for stored in variants[name]}
-        data_type = _widest(name, {stored.data_type for stored in variants[name]})
+        types = set()
+        for stored in sorted(variants[name], key=lambda stored: stored.position):
+            if not first_wins or _can_unite(name, types | {stored.data_type}):
+                types.add(stored.data_type)
+        data_type = _widest(name, types)
         fields.append(T.StructField(spellings.pop() if len(spellings) == 1 else name, data_type))
     return T.StructType(fields)
 
 
+def _can_unite(name: str, types: set[T.DataType]) -> bool:
+    try:
+        _widest(name, types)
+    except LayoutConflict:
+        return False
+    return True
+
+
 def _widest(name: str, types: set[T.DataType]) -> T.DataType:
     # A column that is untyped in every file holds only nulls, and needs some type to be stored.
     types = types - {T.NullType()} or {T.StringType()}
@@ -118,43 +132,86 @@ def unite_schemas(schemas: Iterable[T.StructType]) -> T.StructType:
 def union_layouts(*parts: DataFrame) -> DataFrame:
     """All rows of ``parts`` in one layout. A column that a part lacks is null there."""
     layout = unite_schemas(part.schema for part in parts)
+    return reduce(DataFrame.union, (part.select(conformed_columns(part.schema, layout)) for part in parts))
 
-    def conformed(part: DataFrame) -> DataFrame:
-        stored = {field.name.lower(): field for field in part.schema}
-        selected = []
-        for wanted in layout:
-            found = stored.get(wanted.name.lower())
-            if found == wanted:
-                selected.append(quoted(wanted.name))
-            else:
-                value = column(found.name) if found else F.lit(None)
-                selected.append(value.cast(wanted.dataType).alias(wanted.name))
-        return part.select(selected)
-
-    return reduce(DataFrame.union, map(conformed, parts))
-
-
-def conform_batch(batch: pa.RecordBatch, layout: pa.Schema) -> pa.RecordBatch:
-    """A batch in the given layout: matched by name ignoring case, lacking columns null, others dropped."""
-    if batch.schema.equals(layout):
-        return batch
-    exact = dict(zip(batch.schema.names, batch.columns))
-    folded = {name.lower(): values for name, values in reversed(exact.items())}
-    columns = []
-    for name, wanted in zip(layout.names, layout.types):
-        values = exact.get(name, folded.get(name.lower()))
-        if values is None:
-            values = pa.nulls(batch.num_rows, wanted)
-        elif values.type != wanted:
-            values = _convert(name, values, wanted)
-        columns.append(values)
-    return pa.RecordBatch.from_arrays(columns, schema=layout)
-
-
-def _convert(name: str, values: pa.Array, wanted: pa.DataType) -> pa.Array:
-    # Arrow refuses whole numbers beyond 2**53 as doubles; Spark widens them to the nearest one.
-    widening = pa.types.is_integer(values.type) and pa.types.is_float64(wanted)
-    try:
-        return values.cast(wanted, safe=not widening)
-    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, pa.ArrowTypeError) as error:
-        raise LayoutConflict(f"column {name!r} of type {values.type} does not fit {wanted}") from error
+
+def conformed_columns(schema: T.StructType, layout: T.StructType) -> list[Column | str]:
+    """The columns of ``layout``, taken from ``schema`` by name ignoring case, and cast; null where it lacks them."""
+    stored = {field.name.lower(): field for field in schema}
+    selected = []
+    for wanted in layout:
+        found = stored.get(wanted.name.lower())
+        if found == wanted:
+            selected.append(quoted(wanted.name))
+        else:
+            value = column(found.name) if found else F.lit(None)
+            selected.append(value.cast(wanted.dataType).alias(wanted.name))
+    return selected
+
+
+class Conversion(NamedTuple):
+    """Brings batches to a layout: columns are matched by name ignoring case, lacking ones null, others dropped.
+
+    No value is ever reinterpreted. One that its column's type cannot hold exactly, or that is of another kind
+    (text, number, time), becomes null and is counted. With ``round_to_double``, any number may become a double.
+    """
+
+    layout: pa.Schema
+    round_to_double: bool = False
+
+    def apply(self, batch: pa.RecordBatch, nulled: Counter) -> pa.RecordBatch:
+        if batch.schema.equals(self.layout):
+            return batch
+        exact = dict(zip(batch.schema.names, batch.columns))
+        folded = {name.lower(): values for name, values in reversed(exact.items())}
+        columns = []
+        for name, wanted in zip(self.layout.names, self.layout.types):
+            stored = exact.get(name, folded.get(name.lower()))
+            columns.append(pa.nulls(batch.num_rows, wanted) if stored is None else self._convert(stored, wanted))
+            if stored is not None and columns[-1].null_count > stored.null_count:
+                nulled[name] += columns[-1].null_count - stored.null_count
+        return pa.RecordBatch.from_arrays(columns, schema=self.layout)
+
+    def _convert(self, values: pa.Array, wanted: pa.DataType) -> pa.Array:
+        if values.type == wanted:
+            return values
+        if pa.types.is_dictionary(values.type):
+            values = values.dictionary_decode()
+        if pa.types.is_float16(values.type):
+            values = values.cast(pa.float32())
+        if _is_number(values.type) and _is_number(wanted):
+            return _as_number(values, wanted, self.round_to_double)
+        if _is_time(values.type) and _is_time(wanted):
+            converted = values.cast(wanted, safe=False)
+            return pc.if_else(pc.equal(converted.cast(values.type, safe=False), values), converted, None)
+        same_to_spark = spark_type_name(values.type) == spark_type_name(wanted)
+        return values.cast(wanted) if same_to_spark else pa.nulls(len(values), wanted)
+
+
+def _is_number(stored: pa.DataType) -> bool:
+    return pa.types.is_integer(stored) or pa.types.is_floating(stored) or pa.types.is_decimal(stored)
+
+
+def _is_time(stored: pa.DataType) -> bool:
+    return pa.types.is_timestamp(stored) or pa.types.is_date(stored)
+
+
+def _as_number(values: pa.Array, wanted: pa.DataType, round_to_double: bool) -> pa.Array:
+    """A number is kept if converting it back gives the same one, with the same sign on the way."""
+    converted = _nearest(values, wanted)
+    if round_to_double and pa.types.is_float64(wanted):
+        return converted
+    same = pc.equal(_nearest(converted, values.type), values)
+    signs = (pc.sign(numbers.cast(pa.float64(), safe=False)) for numbers in (converted, values))
+    return pc.if_else(pc.or_(pc.and_(same, pc.equal(*signs)), pc.is_nan(converted)), converted, None)
+
+
+def _nearest(values: pa.Array, wanted: pa.DataType) -> pa.Array:
+    if pa.types.is_decimal(wanted):
+        size = pc.abs(values.cast(pa.float64(), safe=False))
+        values = pc.if_else(pc.less_equal(size, 10.0 ** (wanted.precision - wanted.scale)), values, None)
+        values = values.cast(pa.decimal128(20, 0)) if pa.types.is_integer(values.type) else values
+    elif pa.types.is_decimal(values.type) and pa.types.is_floating(wanted):
+        # Arrow's direct cast can be off in the last bit.
+        values = values.cast(pa.string())
+    return values.cast(wanted, safe=False)

@@ -1,8 +1,17 @@
 """Parquet files that are known to be sound, read by Spark's own reader."""
 
 import re
+import threading
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from quayside.session import session_settings, where_unset
+
+_STRICT = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False, "parquet.page.verify-checksum.enabled": True}
+_listing_lock = threading.Lock()
 
 
 def literal_pattern(path: str) -> str:
@@ -16,5 +25,20 @@ def scan_parquet(spark: SparkSession, *paths: str, merge_schema: bool = False) -
     A missing path or a broken file is an error, even in a session that is set to skip those.
     Without ``merge_schema`` the columns are those of one of the files.
     """
-    reader = spark.read.options(mergeSchema=merge_schema, ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    reader = spark.read.options(mergeSchema=merge_schema, **_STRICT)
     return reader.parquet(*map(literal_pattern, paths))
+
+
+def scan_files(spark: SparkSession, paths: Iterable[str], schema: StructType) -> DataFrame:
+    """Like ``scan_parquet``, for many single files whose schema is known. Folder names never become columns."""
+    with few_listing_tasks(spark):
+        reader = spark.read.schema(schema).options(recursiveFileLookup=True, **_STRICT)
+        return reader.parquet(*map(literal_pattern, paths))
+
+
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark looks paths up with a task per core instead of a task per path."""
+    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with _listing_lock, session_settings(spark, where_unset(spark, tasks)):
+        yield

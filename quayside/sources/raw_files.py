@@ -1,31 +1,42 @@
 """Reading the files of a raw zone, each with its own schema.
 
-Spark's Parquet reader applies one schema to all files, needs their paths as one list, and
-keeps the first rows of a file that breaks halfway. Here the list of files is itself a
-DataFrame: Spark deals it out, large files in several parts, and tasks decode with Arrow.
+Tasks check the files with Arrow, since Spark's reader keeps the first rows of a file that breaks halfway. The sound
+ones are then grouped by layout and scanned by Spark. Only those that Spark cannot open, or whose values need more
+than a cast, are decoded with Arrow; so is whatever exceeds the layouts and paths that one plan should hold.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import urlsplit
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
+from quayside.errors import LayoutConflict
 from quayside.functions.columns import quoted
 from quayside.functions.keys import is_data_file
 from quayside.scratch import materialize
-from quayside.sources.decoding import READABLE, decode, examine, labelled, open_parquet, open_stored
-from quayside.sources.layouts import StoredColumn, conform_batch, unite_columns
+from quayside.session import report_frame
+from quayside.sources.decoding import READABLE, VERDICT_SCHEMA, decode, examine, labelled, open_parquet, open_stored
+from quayside.sources.layouts import Conversion, StoredColumn, conformed_columns, unite_columns
 from quayside.sources.listing import list_files
+from quayside.sources.parquet import scan_files
 from quayside.sources.tasks import map_records, spread_files
 from quayside.sources.zones import Zone, open_zone
 
 PART_BYTES = 128 * 1024 * 1024
-VERDICT_SCHEMA = "status string, row_count bigint, columns array<struct<name:string,type:string>>"
+SMALL_FILE_BYTES = 256 * 1024
+SCANNED_LAYOUTS = 32
+SCANNED_FILES = 500_000
+
+# Spark hides names that start with '.' or '_', Hadoop rejects colons, and what is not ASCII depends on the JVM's locale.
+_AWKWARD_KEY = r"(^|/)[._]|\._COPYING_$|[^ -~]|[:\\]"
 
 
 @dataclass(frozen=True)
@@ -35,13 +46,17 @@ class RawScan:
     rows: DataFrame
     unreadable_files: DataFrame
     dropped_columns: DataFrame
+    nulled_values: DataFrame
 
 
 def scan_raw_zone(spark: SparkSession, root: str, layout: str) -> RawScan:
-    """Read all sound data files below ``root`` in the given layout, each row with its ``object_key``."""
+    """Read all sound data files below ``root`` in the given layout, each row with its ``object_key``.
+
+    A value that does not fit its column becomes null (see ``Conversion``); its row and its file stay.
+    """
     zone = open_zone(spark, root)
     schema = StructType.fromDDL(layout)
-    files = inspect_data_files(spark, zone)
+    files = inspect_data_files(spark, zone, Conversion(to_arrow_schema(schema)))
     dropped = (
         files.select(F.explode("columns.name").alias("column_name"))
         .where(~F.lower("column_name").isin([name.lower() for name in schema.names]))
@@ -50,16 +65,19 @@ def scan_raw_zone(spark: SparkSession, root: str, layout: str) -> RawScan:
     )
     readable = F.col("status") == READABLE
     unreadable = files.where(~readable).select("object_key", "status")
-    return RawScan(read_files(files.where(readable), zone, schema), unreadable, dropped)
+    rows = read_tagged_files(files.where(readable), zone, schema, round_to_double=False)
+    return RawScan(rows, unreadable, dropped, nulled_values(files))
 
 
-def inspect_data_files(spark: SparkSession, zone: Zone) -> DataFrame:
+def inspect_data_files(spark: SparkSession, zone: Zone, conversion: Conversion | None = None) -> DataFrame:
     """``inspect_files`` for the zone's Parquet files, leaving out markers, notes and leftovers."""
-    return inspect_files(list_files(spark, zone).where(is_data_file(F.col("object_key"))), zone)
+    return inspect_files(list_files(spark, zone).where(is_data_file(F.col("object_key"))), zone, conversion=conversion)
 
 
-def inspect_files(files: DataFrame, zone: Zone, part_bytes: int = PART_BYTES) -> DataFrame:
-    """Open the listed files, and add ``status``, ``row_count`` and ``columns`` to their key and size.
+def inspect_files(
+    files: DataFrame, zone: Zone, part_bytes: int = PART_BYTES, conversion: Conversion | None = None
+) -> DataFrame:
+    """Decode the listed files, and add the fields of a ``Verdict`` to their key and size.
 
     ``status`` is 'readable', 'empty', 'not_parquet' or 'damaged'. A failure of the store fails
     the task instead, so that an outage is never taken for a broken file.
@@ -68,7 +86,7 @@ def inspect_files(files: DataFrame, zone: Zone, part_bytes: int = PART_BYTES) ->
     def work(records: Iterator[tuple]) -> Iterator[tuple]:
         for key, size, part, parts in records:
             with open_stored(zone, key, whole=parts == 1) as source:
-                yield key, size, *examine(source, part, parts)
+                yield key, size, *examine(source, part, parts, conversion)
 
     verdicts = map_records(_parts(files, part_bytes), work, f"object_key string, size_bytes bigint, {VERDICT_SCHEMA}")
     problem = F.max(F.nullif(F.col("status"), F.lit(READABLE)))
@@ -77,23 +95,111 @@ def inspect_files(files: DataFrame, zone: Zone, part_bytes: int = PART_BYTES) ->
             F.coalesce(problem, F.lit(READABLE)).alias("status"),
             F.when(problem.isNull(), F.sum("row_count")).alias("row_count"),
             F.when(problem.isNull(), F.first("columns")).alias("columns"),
+            F.when(problem.isNull(), F.first("plain")).alias("plain"),
+            F.when(problem.isNull(), F.flatten(F.collect_list("nulled"))).alias("nulled"),
         )
     )
 
 
-def read_files(files: DataFrame, zone: Zone, layout: StructType, part_bytes: int = PART_BYTES) -> DataFrame:
-    """The rows of files found readable, as ``object_key`` followed by the columns of ``layout``."""
-    schema = StructType([StructField("object_key", StringType()), *layout])
-    arrow_layout, arrow_schema = to_arrow_schema(layout), to_arrow_schema(schema)
+def inspect_footers(files: DataFrame, zone: Zone) -> DataFrame:
+    """Like ``inspect_files``, but no page is read. A broken one then makes the reading of the file fail."""
+
+    def work(records: Iterator[tuple]) -> Iterator[tuple]:
+        for key, size in records:
+            with open_stored(zone, key, whole=size <= SMALL_FILE_BYTES) as source:
+                yield key, size, *examine(source, part=None)
+
+    spread = spread_files(files.select("object_key", "size_bytes"), F.lit(SMALL_FILE_BYTES))
+    return materialize(map_records(spread, work, f"object_key string, size_bytes bigint, {VERDICT_SCHEMA}"))
+
+
+def nulled_values(files: DataFrame) -> DataFrame:
+    """``object_key``, ``column_name`` and ``value_count`` of the values that inspected files lose in the conversion."""
+    counts = files.select("object_key", F.inline("nulled")).groupBy("object_key", "column_name")
+    return counts.agg(F.sum("value_count").alias("value_count"))
+
+
+def read_files(files: DataFrame, zone: Zone, part_bytes: int = PART_BYTES) -> DataFrame:
+    """All rows and columns of files found readable, with numbers widened. Losing any value is an error."""
+    layout = united_layout(files)
+    return _read(files, zone, layout, part_bytes, round_to_double=True, lossless=True).drop("_0").toDF(*layout.names)
+
+
+def read_tagged_files(
+    files: DataFrame, zone: Zone, layout: StructType, part_bytes: int = PART_BYTES, *, round_to_double: bool = True
+) -> DataFrame:
+    """The rows of files found readable, as ``object_key`` followed by the columns of ``layout``.
+
+    A stored column of that name is kept as ``source_object_key``. Values that do not fit become null.
+    """
+    taken = {"object_key", *map(str.lower, layout.names)}
+
+    def free(name: str) -> str:
+        return free(f"source_{name}") if name.lower() in taken else name
+
+    names = [free(name) if name.lower() == "object_key" else name for name in layout.names]
+    return _read(files, zone, layout, part_bytes, round_to_double, lossless=False).toDF("object_key", *names)
+
+
+def _read(
+    files: DataFrame, zone: Zone, layout: StructType, part_bytes: int, round_to_double: bool, lossless: bool
+) -> DataFrame:
+    """Each row's key and values. The columns are numbered, so that no stored name can clash with the key's."""
+    spark = files.sparkSession
+    types = [StringType(), *(field.dataType for field in layout)]
+    schema = StructType([StructField(f"_{number}", data_type) for number, data_type in enumerate(types)])
+    ordinary = F.expr("plain AND size(nulled) = 0") & ~F.col("object_key").rlike(_AWKWARD_KEY)
+    files = files.where("row_count > 0").withColumn("group", F.when(ordinary, F.xxhash64("columns")).otherwise(0))
+    groups = files.groupBy("group").agg(F.count("*").alias("files"), F.first("columns").alias("columns"))
+    groups = groups.orderBy(F.desc("files"), "group").limit(SCANNED_LAYOUTS + 1).collect()
+
+    scanned, room = {}, SCANNED_FILES
+    for group in groups[:SCANNED_LAYOUTS]:
+        if group.group and group.files <= room and _needs_only_casts(stored := _schema_of(group.columns), layout):
+            scanned[group.group], room = stored, room - group.files
+    is_scanned = F.col("group").isin(list(scanned))
+    keys = files.where(is_scanned).select("group", "object_key").collect() if scanned else []
+    parts = [report_frame(spark, [], schema.toDDL())]
+    for group, stored in scanned.items():
+        rows = scan_files(spark, (f"{zone.uri}/{key}" for own, key in keys if own == group), stored)
+        parts.append(rows.select(_key_of(rows, zone), *conformed_columns(stored, layout)))
+    if len(scanned) < len(groups):
+        conversion = Conversion(to_arrow_schema(layout), round_to_double)
+        parts.append(_decode(_parts(files.where(~is_scanned), part_bytes), zone, conversion, lossless, schema))
+    return reduce(DataFrame.union, parts)
+
+
+def _schema_of(columns: list[Row]) -> StructType:
+    return StructType.fromDDL(f"struct<{', '.join(f'{quoted(one.name)}: {one.type}' for one in columns)}>")
+
+
+def _needs_only_casts(stored: StructType, layout: StructType) -> bool:
+    wanted = {field.name.lower(): field.dataType for field in layout}
+    pairs = ({field.dataType, wanted.get(field.name.lower(), field.dataType)} for field in stored)
+    return all(len(pair) == 1 or all(isinstance(one, NumericType) for one in pair) for pair in pairs)
+
+
+def _key_of(rows: DataFrame, zone: Zone) -> Column:
+    """Spark gives a file's whole address, escaped."""
+    depth = urlsplit(zone.uri.replace("?", "").replace("#", "")).path.count("/")
+    below = F.regexp_replace(rows.metadataColumn("_metadata")["file_path"], f"^[^:]+:(//[^/]*)?(/[^/]*){{{depth}}}/", "")
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+
+
+def _decode(shares: DataFrame, zone: Zone, conversion: Conversion, lossless: bool, schema: StructType) -> DataFrame:
+    arrow_schema = to_arrow_schema(schema)
 
-    def conformed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        nulled = Counter()
         for assigned in batches:
             for key, _, part, parts in zip(*assigned.to_pydict().values()):
                 with open_stored(zone, key, whole=parts == 1) as source:
                     for batch in decode(open_parquet(source), part, parts):
-                        yield (key,), conform_batch(batch, arrow_layout)
+                        yield (key,), conversion.apply(batch, nulled)
+                if lossless and nulled:
+                    raise LayoutConflict(f"{key} has values that do not fit the columns {sorted(nulled)}")
 
-    return _parts(files, part_bytes).mapInArrow(lambda batches: labelled(conformed(batches), arrow_schema), schema)
+    return shares.mapInArrow(lambda batches: labelled(converted(batches), arrow_schema), schema)
 
 
 def _parts(files: DataFrame, part_bytes: int) -> DataFrame:
@@ -104,9 +210,10 @@ def _parts(files: DataFrame, part_bytes: int) -> DataFrame:
     return spread_files(shares, F.col("size_bytes") / F.col("parts"))
 
 
-def united_layout(files: DataFrame) -> StructType:
+def united_layout(files: DataFrame, *, commonest_wins: bool = False) -> StructType:
     """One layout for all inspected files, in the column order that most of them have.
 
+    Types that clash are an error, unless the column may have that of the commonest layout.
     Only the distinct pairs of column name and type are collected.
     """
     layouts = files.groupBy("columns").count()
@@ -117,8 +224,8 @@ def united_layout(files: DataFrame) -> StructType:
         .collect()
     )
     variants.sort(key=lambda variant: tuple(variant.place))
-    fields = StructType.fromDDL(f"struct<{', '.join(f'{quoted(one.name)}: {one.type}' for one in variants)}>")
-    return unite_columns(StoredColumn(place, field.name, field.dataType) for place, field in enumerate(fields))
+    columns = (StoredColumn(place, field.name, field.dataType) for place, field in enumerate(_schema_of(variants)))
+    return unite_columns(columns, first_wins=commonest_wins)
 
 
 def first_rows(spark: SparkSession, root: str, key: str, n: int = 5) -> pd.DataFrame:

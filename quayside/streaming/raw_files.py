@@ -9,7 +9,7 @@ from quayside.operators.table_names import TableName
 from quayside.operators.tables import create_namespace, scan_table
 from quayside.sources.archives import decode_archive
 from quayside.sources.decoding import READABLE
-from quayside.streaming.arrivals import append_stream
+from quayside.streaming.arrivals import append_stream, scan_streamed_table
 
 
 def load_arriving_files(
@@ -29,7 +29,7 @@ def load_arriving_files(
     spark = files.sparkSession
     decoded = decode_archive(files, layout)
     stored = _stored_table(table)
-    columns = ", ".join(all_quoted(other_columns(decoded, "file_status")))
+    columns = ", ".join(all_quoted(other_columns(decoded, "file_status", "nulled_values")))
     views = {
         TableName.parse(table): f"SELECT {columns} FROM {stored.sql} WHERE file_status IS NULL",
         TableName.parse(quarantine_table): (
@@ -55,5 +55,11 @@ def scan_loaded_files(spark: SparkSession, table: str, quarantine_table: str) ->
     return scan_table(spark, table), scan_table(spark, quarantine_table)
 
 
+def scan_nulled_values(spark: SparkSession, table: str) -> DataFrame:
+    """``object_key``, ``column_name`` and ``value_count`` of the values that did not fit and were loaded as null."""
+    files = scan_streamed_table(spark, str(_stored_table(table))).where("file_status IS NOT NULL")
+    return files.selectExpr("object_key", "explode(nulled_values) AS (column_name, value_count)")
+
+
 def _stored_table(table: str) -> TableName:
     return load_name(TableName.parse(table), "stream")

@@ -1,9 +1,11 @@
 import io
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside import scan_table
@@ -11,13 +13,20 @@ from quayside.errors import LayoutConflict, StorageError
 from quayside.operators.quarantine import load_sound_files
 from quayside.operators.schema_drift import column_drift
 from quayside.operators.verification import verify_zone
-from quayside.sources import decoding
+from quayside.sources import archives, decoding, raw_files
 from quayside.sources.archives import decode_archive, inspect_archive
-from quayside.sources.layouts import StoredColumn, unite_columns
+from quayside.sources.layouts import Conversion, StoredColumn, unite_columns
 from quayside.sources.listing import list_files
-from quayside.sources.raw_files import first_rows, inspect_files, read_files, scan_raw_zone, united_layout
+from quayside.sources.raw_files import (
+    first_rows,
+    inspect_files,
+    read_files,
+    read_tagged_files,
+    scan_raw_zone,
+    united_layout,
+)
 from quayside.sources.zones import open_zone
-from tests.support import NAN, archive_of, bag, parquet_bytes, stored_files, with_broken_pages, write_files
+from tests.support import NAN, archive_of, bag, parquet_bytes, plan_of, stored_files, with_broken_pages, write_files
 
 IN_CLOCK_CHANGE = datetime(2025, 3, 9, 2, 30)
 LAYOUT = "id bigint, fare double, at timestamp_ntz"
@@ -26,7 +35,7 @@ LONG = parquet_bytes({"id": list(range(1000))}, row_group_size=100)
 SOUND = {
     "a=1/cañas [b].parquet": parquet_bytes({"id": [1, 1, None], "fare": [NAN, NAN, None]}),
     "recased.parquet": parquet_bytes(
-        {"rev.no": [9], "at": [IN_CLOCK_CHANGE], "Fare": [2**60 + 1], "ID": pa.array([2], pa.int32())}
+        {"rev.no": [9], "at": [IN_CLOCK_CHANGE], "Fare": [2**60], "ID": pa.array([2], pa.int32())}
     ),
     "no rows.parquet": parquet_bytes({"id": pa.array([], pa.int64())}),
 }
@@ -57,20 +66,64 @@ def test_a_scan_reads_sound_files_and_accounts_for_the_rest(spark, raw):
     assert bag(scan.dropped_columns) == bag([("rev.no", 1)])
 
 
-def test_a_scan_refuses_to_change_values(spark, raw):
-    scan = scan_raw_zone(spark, write_files(raw, {"t.parquet": parquet_bytes({"id": [1.5]})}), LAYOUT)
-    with pytest.raises(Exception, match="does not fit"):
-        scan.rows.collect()
-
-
-def test_an_archive_gives_whole_files_or_nothing(spark):
-    unfit = parquet_bytes({"id": [1.0, 1.5]}, row_group_size=1)
-    decoded = decode_archive(archive_of(spark, FILES | {"unfit.parquet": unfit}), LAYOUT)
+@pytest.mark.parametrize("held_bytes", [0, archives.HELD_FILE_BYTES])
+def test_an_archive_gives_whole_files_or_nothing(spark, monkeypatch, held_bytes):
+    monkeypatch.setattr(archives, "HELD_FILE_BYTES", held_bytes)
+    decoded = decode_archive(archive_of(spark, FILES), LAYOUT).drop("nulled_values")
     statuses = dict.fromkeys(SOUND, "readable") | {key: status for key, (status, _) in BAD.items()}
     assert bag(decoded.where("file_status IS NULL").drop("file_status")) == bag(SOUND_ROWS)
-    assert bag(decoded.where("file_status IS NOT NULL").select("object_key", "file_status")) == bag(
-        (statuses | {"unfit.parquet": "incompatible"}).items()
-    )
+    assert bag(decoded.where("file_status IS NOT NULL").select("object_key", "file_status")) == bag(statuses.items())
+
+
+def test_zones_and_archives_null_and_report_the_same_unfit_values(spark, raw):
+    files = {
+        "fractions.parquet": parquet_bytes({"id": [1.0, 1.5, NAN], "fare": [1, 2**60 + 1, None]}, row_group_size=1),
+        "kinds.parquet": parquet_bytes({"id": ["007"], "fare": [2.5], "at": [1735725600], "note": [True]}),
+    }
+    rows = [
+        ("fractions.parquet", 1, 1.0, None, None),
+        *[("fractions.parquet", None, None, None, None)] * 2,
+        ("kinds.parquet", None, 2.5, None, None),
+    ]
+    nulled = [("fractions.parquet", "id", 2), ("fractions.parquet", "fare", 1)]
+    nulled += [("kinds.parquet", name, 1) for name in ("id", "at", "note")]
+    scan = scan_raw_zone(spark, write_files(raw, files), f"{LAYOUT}, note string")
+    decoded = decode_archive(archive_of(spark, files), f"{LAYOUT}, note string")
+    assert bag(scan.rows) == bag(decoded.where("file_status IS NULL").drop("file_status", "nulled_values")) == bag(rows)
+    assert bag(scan.nulled_values) == bag(decoded.selectExpr("object_key", "explode(nulled_values)")) == bag(nulled)
+
+
+@pytest.mark.parametrize(
+    ("stored", "wanted", "expected"),
+    [
+        (pa.array([5, 2**64 - 1], pa.uint64()), pa.int64(), [5, None]),
+        (pa.array([-0.0, 2.0**63, float("inf"), None]), pa.int64(), [0, None, None, None]),
+        (pa.array([2**63 - 1, -(2**63)]), pa.float64(), [None, -(2.0**63)]),
+        (pa.array([0.5, NAN], pa.float32()), pa.float64(), [0.5, NAN]),
+        (pa.array([Decimal("12.10"), Decimal("3.00")]), pa.float64(), [12.1, 3.0]),
+        (pa.array([Decimal("12.10"), Decimal("3.00")]), pa.int64(), [None, 3]),
+        (pa.array([7, 10**6]), pa.decimal128(5, 2), [Decimal(7), None]),
+        (pa.array([0, 1], pa.timestamp("ns")), pa.timestamp("us"), [datetime(1970, 1, 1), None]),
+        (pa.array(["a"]).dictionary_encode(), pa.string(), ["a"]),
+        (pa.array([1]), pa.string(), [None]),
+    ],
+)
+def test_a_value_is_kept_only_if_its_new_type_holds_it(stored, wanted, expected):
+    nulled = Counter()
+    converted = Conversion(pa.schema({"n": wanted})).apply(pa.record_batch({"N": stored}), nulled)
+    assert bag(zip(converted["n"].to_pylist())) == bag(zip(expected))
+    assert nulled["n"] == expected.count(None) - stored.null_count
+
+
+def test_spark_itself_scans_the_sound_files_that_it_can_open(spark, tmp_path, monkeypatch, capsys):
+    keys = ["a=1/b c.parquet", "%20+[x]{y}*?#.parquet", "z.parquet"]
+    files = {key: parquet_bytes({"ID" if n else "id": [n], "_metadata": [n]}) for n, key in enumerate(keys)}
+    root = write_files(tmp_path / "r a+w#", files)
+    for room, decoded in ((3, False), (2, True)):
+        monkeypatch.setattr(raw_files, "SCANNED_FILES", room)
+        rows = scan_raw_zone(spark, root, "id double").rows
+        assert bag(rows) == bag(zip(keys, range(3)))
+        assert ("MapInArrow" in plan_of(rows, capsys)) == decoded
 
 
 def test_verification_opens_every_file_and_changes_none(spark, raw):
@@ -86,15 +139,15 @@ def test_verification_opens_every_file_and_changes_none(spark, raw):
 
 
 def test_large_files_are_checked_and_read_in_parts(spark, raw):
-    zone = open_zone(spark, write_files(raw, {"long": LONG, "broken": with_broken_pages(LONG)}))
+    zone = open_zone(spark, write_files(raw, {"lông": LONG, "broken": with_broken_pages(LONG)}))
     files = inspect_files(list_files(spark, zone), zone, part_bytes=500)
     assert bag(files.select("object_key", "status", "row_count")) == bag(
-        [("long", "readable", 1000), ("broken", "damaged", None)]
+        [("lông", "readable", 1000), ("broken", "damaged", None)]
     )
     sound = files.where("status = 'readable'")
-    rows = read_files(sound, zone, united_layout(sound), part_bytes=3000)
+    rows = read_tagged_files(sound, zone, united_layout(sound), part_bytes=3000)
     assert rows.rdd.getNumPartitions() > 1
-    assert bag(rows) == bag(("long", n) for n in range(1000))
+    assert bag(rows) == bag(("lông", n) for n in range(1000))
 
 
 def test_a_failing_store_is_not_taken_for_a_damaged_file():
@@ -126,7 +179,8 @@ def test_column_types_are_named_as_spark_reads_them(spark, raw):
     for key in ("many", "old"):
         one, native = files.where(files.object_key == key), spark.read.parquet(f"{raw}/{key}")
         assert united_layout(one) == native.schema
-        assert bag(read_files(one, zone, native.schema).drop("object_key")) == bag(native)
+        for plain in (True, False):
+            assert bag(read_files(one.withColumn("plain", F.lit(plain)), zone)) == bag(native)
 
 
 @pytest.mark.parametrize(
@@ -154,13 +208,24 @@ def test_bad_files_are_quarantined_with_their_reason(spark, tmp_path, raw, table
     write_files(raw, FILES)
     for _ in range(2):
         report = load_sound_files(spark, raw, table, warehouse, str(tmp_path / "quarantine"))
-    assert dict(report.collect()) == dict.fromkeys(SOUND, "loaded") | {key: status for key, (status, _) in BAD.items()}
+    statuses = dict.fromkeys(SOUND, "loaded") | {key: status for key, (status, _) in BAD.items()}
+    assert bag(report) == bag((key, status, 0) for key, status in statuses.items())
     assert bag(scan_table(spark, table).select("object_key", "id", "fare", "at")) == bag(SOUND_ROWS)
     assert "rev.no" in scan_table(spark, table).columns
     assert stored_files(tmp_path / "quarantine") == {f"{status}/{key}": body for key, (status, body) in BAD.items()}
     assert stored_files(raw) == FILES
 
 
+def test_a_column_named_like_the_tag_or_of_another_kind_does_not_stop_a_load(spark, tmp_path, raw, table, warehouse):
+    files = {f"{n}.parquet": parquet_bytes({"id": [n], "Object_Key": ["own"]}) for n in (1, 2)}
+    write_files(raw, files | {"odd.parquet": parquet_bytes({"id": ["three"], "object_key": ["too"]})})
+    report = load_sound_files(spark, raw, table, warehouse, str(tmp_path / "quarantine"))
+    assert bag(report) == bag([("1.parquet", "loaded", 0), ("2.parquet", "loaded", 0), ("odd.parquet", "loaded", 1)])
+    assert bag(scan_table(spark, table).select("object_key", "id", "source_object_key")) == bag(
+        [("1.parquet", 1, "own"), ("2.parquet", 2, "own"), ("odd.parquet", None, "too")]
+    )
+
+
 def test_drift_is_reported_per_file_and_column(spark):
     files = {
         "same.parquet": parquet_bytes({"at": [IN_CLOCK_CHANGE], "fare": [1.0], "id": [1]}),
