@@ -12,17 +12,21 @@ from pyspark.sql import functions as F
 
 from quayside.operators.components import connected_components
 from quayside.operators.skew import lookup_join
-from quayside.scratch import materialize
+from quayside.scratch import materialize, materialize_and_measure
 from quayside.sources.archives import decode_archive
 from quayside.sources.decoding import READABLE
 from quayside.trips import TRIP_KEY, TRIP_KEY_LAYOUT
 
+BLOCK_BITS = 32_768
+FILES_PER_BLOCK = 30_000
+PATHS_PER_TILE = 2_000
+
 
 def overlapping_trip_files(archive: DataFrame) -> DataFrame:
     """``overlap_groups`` for the sound data files of an archive. Trips with an incomplete key are ignored."""
     is_complete = " AND ".join(f"{name} IS NOT NULL" for name in TRIP_KEY)
     decoded = decode_archive(archive, TRIP_KEY_LAYOUT).where(f"file_status = '{READABLE}' OR {is_complete}")
-    found = materialize(decoded.distinct())
+    found = materialize(decoded.drop("nulled_values").distinct())
     return overlap_groups(
         found.where("file_status IS NOT NULL").select("object_key"),
         found.where("file_status IS NULL").drop("file_status"),
@@ -70,34 +74,48 @@ def _circle_members(holdings: DataFrame) -> DataFrame:
 def _neighbour_counts(members: DataFrame) -> DataFrame:
     """For each file, the number of other files in the union of its circles.
 
-    A file takes its circles from the largest to the smallest, and each step gains the files not
-    met before. The first step gains the circle's size, so the largest circle is never listed.
-    What a later step gains depends only on the path of circles that led to it, so one file,
-    the scout, works it out for all files with that path. Thus the members of a large circle are
-    listed once per distinct path into it, not once per member.
+    Files with the same circles, their *path*, are counted once. A path's largest circle counts by its size. The
+    others are united as bitmaps, block by block, and only in the blocks where they have members. So there is
+    no row per pair of files, and the blocks spread a circle that holds very many of them.
     """
-    order = Window.partitionBy("object_key").orderBy(F.desc("size"), "circle")
-    path = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "circle")).over(order).alias(half) for half in "ab"))
-    steps = materialize(members.withColumns({"step": F.row_number().over(order), "path": path}))
-    scouted = steps.where("step > 1").groupBy("path", "step", "circle").agg(F.min("object_key").alias("scout"))
-    inherited = (
-        steps.withColumnRenamed("object_key", "scout")
-        .join(scouted, ["scout", "step"], "left_anti")
-        .select("scout", "circle")
-    )
-    others = members.select("circle", F.col("object_key").alias("other")).hint("merge")
-    met = scouted.join(others, "circle").groupBy("scout", "other").agg(F.min_by("path", "step").alias("path"))
+    own = Window.partitionBy("object_key")
+    path = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "circle")).over(own).alias(half) for half in "ab"))
+    largest = F.row_number().over(own.orderBy(F.desc("size"), "circle")) == 1
+    steps, files = materialize_and_measure(members.withColumns({"largest": largest, "path": path}), F.count_if("largest"))
+    bitmaps = _circle_bitmaps(steps, files)
+
+    paths = steps.select("path", "circle", "largest").distinct()
+    smaller = lookup_join(paths.where("NOT largest"), bitmaps.select("circle", "block").hint("merge"), ["circle"])
+    beside = smaller.select("path", "block").distinct().join(paths.where("largest").hint("merge"), "path")
+    tile = F.pmod(F.xxhash64("path"), F.lit(files // PATHS_PER_TILE + 1))
+    uses = materialize(smaller.unionByName(beside).withColumn("tile", tile))
+
+    # A bitmap travels once to each tile of paths that uses it, and is handed on there to the rows that follow it.
+    sent = uses.select("circle", "block", "tile").distinct().join(bitmaps.hint("merge"), ["circle", "block"])
+    in_turn = Window.partitionBy("block", "tile", "circle").orderBy(F.asc_nulls_first("path"))
+    bitmap = F.first("bitmap").over(in_turn.rowsBetween(Window.unboundedPreceding, 0))
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     gains = (
-        # A file is no gain if it is in a circle of the part of the path that the scout did not walk itself.
-        met.join(inherited.hint("merge"), "scout")
-        .join(others.withColumn("met_before", F.lit(True)), ["circle", "other"], "left")
-        .groupBy("path", "other")
-        .agg(F.count("met_before").alias("meetings"))
+        uses.unionByName(sent, allowMissingColumns=True)
+        .repartition(tasks, "block", "tile")
+        .withColumn("bitmap", bitmap)
+        .where("path IS NOT NULL AND bitmap IS NOT NULL")
+        .groupBy("block", "tile", "path")
+        .agg(F.expr("bitmap_count(bitmap_or_agg(bitmap)) - sum(if(largest, bitmap_count(bitmap), 0)) AS gain"))
         .groupBy("path")
-        .agg(F.count_if(F.col("meetings") == 0).alias("gain"))
+        .agg(F.sum("gain").alias("gain"))
     )
-    return (
-        lookup_join(steps, gains, ["path"])
-        .groupBy("object_key")
-        .agg(F.expr("sum(if(step = 1, size, zeroifnull(gain))) - 1 AS neighbours"))
+    counted = lookup_join(steps.where("largest"), gains, ["path"])
+    return counted.selectExpr("object_key", "size + zeroifnull(gain) - 1 AS neighbours")
+
+
+def _circle_bitmaps(steps: DataFrame, files: int) -> DataFrame:
+    """The members of each ``circle`` as one ``bitmap`` per ``block`` of files in which it has any."""
+    lots = files // FILES_PER_BLOCK + 1
+    lot = F.pmod(F.xxhash64("object_key"), F.lit(lots))
+    number = F.row_number().over(Window.partitionBy(lot).orderBy("object_key")) - 1
+    places = steps.where("largest").select(
+        "object_key", (F.floor(number / BLOCK_BITS) * lots + lot).alias("block"), (number % BLOCK_BITS).alias("bit")
     )
+    placed = steps.join(places.hint("merge"), "object_key")
+    return materialize(placed.groupBy("circle", "block").agg(F.bitmap_construct_agg("bit").alias("bitmap")))

@@ -2,16 +2,19 @@ import random
 from datetime import datetime
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.operators import overlap
 from quayside.operators.components import connected_components
 from quayside.operators.overlap import overlap_groups, overlapping_trip_files
+from quayside.scratch import materialize
 from quayside.session import session_settings
 from quayside.trips import TRIP_KEY
 from tests import brute_force
-from tests.support import archive_of, bag, frame, parquet_bytes
+from tests.support import NAN, archive_of, bag, frame, parquet_bytes
 
 
 @pytest.mark.parametrize(("seed", "trip_count"), [(1, 25), (2, 250)])
@@ -35,6 +38,20 @@ def test_trips_shared_by_very_many_files_are_not_paired(spark):
     assert report == {f"{n:05d}": ("00000", size, count) for n, count in enumerate(counts)}
 
 
+@pytest.mark.parametrize("size", [300, 50_000])
+def test_forty_trips_that_each_lie_in_a_quarter_of_the_files(spark, monkeypatch, size):
+    if size == 300:
+        for name, value in {"FILES_PER_BLOCK": 100, "BLOCK_BITS": 64, "PATHS_PER_TILE": 50}.items():
+            monkeypatch.setattr(overlap, name, value)
+    holds = np.random.default_rng(5).random((size, 40)) < 0.25
+    numbers, trip_ids = np.nonzero(holds)
+    holdings = spark.createDataFrame(pa.table({"object_key": numbers.astype(str), "trip": trip_ids}))
+    found = overlap_groups(spark.range(size).selectExpr("string(id) AS object_key"), materialize(holdings))
+    counts, masks = dict(found.select("object_key", "overlap_count").collect()), holds @ (1 << np.arange(40))
+    assert len(counts) == size
+    assert all(counts[str(n)] == max(np.count_nonzero(masks & masks[n]) - 1, 0) for n in range(0, size, size // 300))
+
+
 def test_components_that_span_many_batches(spark):
     chance = random.Random(4)
     chain = chance.sample(range(40), 40)
@@ -53,8 +70,8 @@ def test_trip_keys_match_by_value_and_need_all_their_parts(spark):
 
     files = {
         "b.parquet": file([1, 1, None]),
-        "a.parquet": file([1, 2], pa.int32(), str.upper),
-        "c.parquet": file([2.0], pa.float64()),
+        "a.parquet": file([1.0, 2.0, NAN], pa.float64(), str.upper),
+        "c.parquet": file([2], pa.int32()),
         "incomplete.parquet": file([None]),
         "no rows.parquet": file([]),
         "_hidden.parquet": file([1]),
