@@ -8,11 +8,11 @@ import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import all_quoted, column, is_one_of, other_columns
-from quayside.operators.counts import counts_per_date, require_counts_per_date
+from quayside.operators.counts import counts_per_date, require_count, require_counts_per_date
 from quayside.operators.skew import lookup_join
 from quayside.operators.tables import (
     partition_column,
@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 
 MonthCounts = Mapping[date | None, int]
 
+_KEPT = "_kept_from_table"
+
 
 def append_new_months(offer: DataFrame, table: str, warehouse_root: str, month: str) -> MonthCounts:
     """Add the offered months of which the table has no row, and give their row counts."""
@@ -94,13 +96,20 @@ def upsert_rows(delivery: DataFrame, table: str, warehouse_root: str, month: str
     rows with it. Other rows stay, so nothing is withdrawn and nothing multiplies.
     """
     spark = delivery.sparkSession
-    merged = delivery
+    merged, delivered, kept_rows = delivery, counts_per_date(delivery, month), None
+    if not delivered:
+        return
     if table_exists(spark, table):
-        touched = scan_table(spark, table).where(is_one_of(column(month), counts_per_date(delivery, month)))
-        full_key = [*key, month]
+        touched = scan_table(spark, table).where(is_one_of(column(month), delivered))
+        full_key, kept_rows = [*key, month], Observation()
         kept = lookup_join(touched, delivery.select(all_quoted(full_key)).distinct(), full_key, "left_anti")
-        merged = kept.unionByName(delivery)
-    replace_partitions(merged, table, warehouse_root, month)
+        both = kept.withColumn(_KEPT, F.lit(True)).unionByName(delivery.withColumn(_KEPT, F.lit(False)))
+        merged = both.observe(kept_rows, F.count_if(_KEPT).alias("rows")).drop(_KEPT)
+
+    def require_kept_and_delivered(written: DataFrame) -> None:
+        require_count(written, sum(delivered.values()) + (kept_rows.get["rows"] if kept_rows else 0), table)
+
+    replace_partitions(merged, table, warehouse_root, month, audit=require_kept_and_delivered)
 
 
 def drop_repeats(spark: SparkSession, table: str, warehouse_root: str, month: str) -> tuple[int, int]:
@@ -110,9 +119,13 @@ def drop_repeats(spark: SparkSession, table: str, warehouse_root: str, month: st
     """
     rows = scan_table(spark, table)
     distinct = rows.groupBy(all_quoted(other_columns(rows, month))).agg(F.min(column(month)).alias(month))
-    before = rows.count()
+    before, produced = rows.count(), Observation()
     replace_table(
-        distinct.select(all_quoted(rows.columns)), table, warehouse_root, partition_by=partition_column(spark, table)
+        distinct.select(all_quoted(rows.columns)).observe(produced, F.count("*").alias("rows")),
+        table,
+        warehouse_root,
+        partition_by=partition_column(spark, table),
+        audit=lambda written: require_count(written, produced.get["rows"], table),
     )
     after = scan_table(spark, table).count()
     log.info("%s had %s rows and now has %s", table, f"{before:,}", f"{after:,}")

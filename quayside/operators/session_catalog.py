@@ -10,23 +10,28 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterable, Sequence
-from datetime import UTC, datetime
+from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
 from itertools import batched
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, IntegralType
 
-from quayside.errors import NameTaken
+from quayside.errors import LoadError, NameTaken
 from quayside.functions.columns import all_quoted, quoted, text_literal
 from quayside.operators.table_names import TableName
+from quayside.sources.parquet import few_listing_tasks
+from quayside.sources.zones import full_address, open_zone
 
 log = logging.getLogger(__name__)
 
-LOADS_KEPT_IN_CATALOG = 20
+# For how many hours a replaced load stays in the catalog, for the readers that are still running.
+RETENTION_SETTING, RETENTION_HOURS = "spark.quayside.loadRetentionHours", "168"
 PARTITIONS_PER_STATEMENT = 100
 
 _LOAD_ID = r"\d{8}t\d{12}_[0-9a-f]{6}"
+_REPLACED = "quayside.replaced"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -43,7 +48,7 @@ def current_load(spark: SparkSession, name: TableName) -> TableName | None:
     """The load that the name shows now, or None if the name is free."""
     if not spark.catalog.tableExists(name.sql):
         return None
-    found = re.search(rf"_({_LOAD_ID})`\Z", _describe(spark, name.sql).get("view_text", ""))
+    found = re.search(rf"__loads`\.`{name.table}_({_LOAD_ID})`", _describe(spark, name.sql).get("view_text", ""))
     if not found:
         raise NameTaken(f"{name} was not published by replace_table and is left alone")
     return load_name(name, found[1])
@@ -55,12 +60,26 @@ def require_free_or_own(spark: SparkSession, name: TableName, detail: str, endin
         raise NameTaken(f"{name} belongs to another table and is left alone")
 
 
+def require_not_lost(spark: SparkSession, name: TableName, warehouse_root: str) -> None:
+    """Raise if the warehouse has a finished load of a table that the catalog has no memory of."""
+    if spark.catalog.tableExists(name.sql):
+        return
+    zone = open_zone(spark, name.folder(warehouse_root))
+    for entry in zone.entries(""):
+        found = re.fullmatch(f"load-({_LOAD_ID})", entry.key)
+        if found and zone.exists(f"{entry.key}/_SUCCESS") and not spark.catalog.tableExists(load_name(name, found[1]).sql):
+            raise LoadError(
+                f"the catalog has lost {name}, whose rows lie in {zone.uri}; "
+                "configure a lasting catalog, or replace the table whole"
+            )
+
+
 def write_load(rows: DataFrame, name: TableName, warehouse_root: str, partition_by: str | None) -> TableName:
     """Store ``rows`` as a new load of the table, which readers do not see yet."""
     # Other types do not survive as folder names: empty text, for one, comes back as null.
     if partition_by and not isinstance(rows.schema[partition_by].dataType, DateType | IntegralType):
         raise ValueError(f"{partition_by} must be a date or a whole number to store a table by it")
-    load_id = f"{datetime.now(UTC):%Y%m%dt%H%M%S%f}_{uuid.uuid4().hex[:6]}"
+    load_id = f"{_stamp(datetime.now(UTC))}_{uuid.uuid4().hex[:6]}"
     load = load_name(name, load_id)
     for table in (name, load):
         create_namespace(rows.sparkSession, table, name.namespace_folder(warehouse_root))
@@ -71,13 +90,19 @@ def write_load(rows: DataFrame, name: TableName, warehouse_root: str, partition_
 
 def switch_to(spark: SparkSession, name: TableName, load: TableName, columns: Sequence[str]) -> None:
     """Make a load the table's content."""
-    selection = f"SELECT {', '.join(all_quoted(columns))} FROM {load.sql}"
-    if not spark.catalog.tableExists(name.sql):
+    show_as(spark, name, load, f"SELECT {', '.join(all_quoted(columns))} FROM {load.sql}")
+
+
+def show_as(spark: SparkSession, name: TableName, load: TableName, selection: str) -> None:
+    """Make a query over a load the table's content."""
+    previous = current_load(spark, name)
+    if previous is None:
         spark.sql(f"CREATE VIEW {name.sql} AS {selection}")
         return
     # CREATE OR REPLACE VIEW drops and then creates, so a reader could find the name missing.
     spark.sql(f"ALTER VIEW {name.sql} AS {selection}")
     try:
+        spark.sql(f"ALTER TABLE {previous.sql} SET TBLPROPERTIES ('{_REPLACED}' = '{_stamp(datetime.now(UTC))}')")
         _forget_old_loads(spark, name, load)
     except Exception as error:
         log.warning("%s is replaced, but its old loads are still in the catalog: %s", name, error)
@@ -85,14 +110,18 @@ def switch_to(spark: SparkSession, name: TableName, load: TableName, columns: Se
 
 def partitions(spark: SparkSession, load: TableName) -> list[str | None]:
     """The values of a load's partitions, as text."""
-    texts = (line.partition.rpartition("=")[2] for line in spark.sql(f"SHOW PARTITIONS {load.sql}").collect())
-    return [None if text == _NULL_PARTITION else text for text in texts]
+    return [_partition_value(line.partition) for line in spark.sql(f"SHOW PARTITIONS {load.sql}").collect()]
 
 
 def carry_over_partitions(spark: SparkSession, previous: TableName, load: TableName, partition_by: str) -> None:
     """Point a load at the previous load's files for every partition that it lacks."""
-    kept = set(partitions(spark, previous)) - set(partitions(spark, load))
-    for some in batched(_partition_folders(spark, previous, partition_by, kept).items(), PARTITIONS_PER_STATEMENT):
+    new = set(partitions(spark, load))
+    kept = (
+        (f"PARTITION ({quoted(partition_by)} = {text_literal(text) if text else 'null'})", folder)
+        for text, folder in _partition_folders(spark, previous).items()
+        if text not in new
+    )
+    for some in batched(kept, PARTITIONS_PER_STATEMENT):
         # Not positional parameters: Spark 4.1 binds those out of order when there are more than four.
         additions = (f"{clause} LOCATION {text_literal(folder)}" for clause, folder in some)
         spark.sql(f"ALTER TABLE {load.sql} ADD {' '.join(additions)}")
@@ -101,16 +130,24 @@ def carry_over_partitions(spark: SparkSession, previous: TableName, load: TableN
 def folders(spark: SparkSession, load: TableName, partition_by: str | None) -> list[str]:
     """The folders that hold a load's rows: one, or one per partition."""
     if partition_by:
-        return list(_partition_folders(spark, load, partition_by, partitions(spark, load)).values())
+        return list(_partition_folders(spark, load).values())
     return [_describe(spark, load.sql)["location"]]
 
 
-def _partition_folders(
-    spark: SparkSession, load: TableName, partition_by: str, values: Iterable[str | None]
-) -> dict[str, str]:
-    """The folder of each of the given partitions, by the SQL clause that names it."""
-    clauses = (f"PARTITION ({quoted(partition_by)} = {text_literal(text) if text else 'null'})" for text in values)
-    return {clause: _describe(spark, f"{load.sql} {clause}")["location"] for clause in clauses}
+def _partition_folders(spark: SparkSession, load: TableName) -> dict[str | None, str]:
+    """The folder of each partition, by its value. They are read off the files, which takes one call for all."""
+    with few_listing_tasks(spark):
+        parents = {unquote(file.rpartition("/")[0]) for file in spark.table(load.sql).inputFiles()}
+    return {_partition_value(folder): full_address(folder) for folder in parents}
+
+
+def _partition_value(folder: str) -> str | None:
+    text = folder.rpartition("=")[2]
+    return None if text == _NULL_PARTITION else text
+
+
+def _stamp(moment: datetime) -> str:
+    return f"{moment:%Y%m%dt%H%M%S%f}"
 
 
 def _describe(spark: SparkSession, subject: str) -> dict:
@@ -118,8 +155,10 @@ def _describe(spark: SparkSession, subject: str) -> dict:
 
 
 def _forget_old_loads(spark: SparkSession, name: TableName, current: TableName) -> None:
-    """Keep the catalog small. Recent loads stay in it for running readers, and all files stay."""
+    """Keep the catalog small, by dropping the loads that were replaced long enough ago. All files stay."""
+    limit = _stamp(datetime.now(UTC) - timedelta(hours=float(spark.conf.get(RETENTION_SETTING, RETENTION_HOURS))))
     shown = spark.sql(f"SHOW TABLES IN {current.namespace_sql} LIKE '{name.table}_*'").collect()
-    loads = {line.tableName for line in shown if re.fullmatch(f"{name.table}_{_LOAD_ID}", line.tableName)}
-    for table in sorted(loads - {current.table})[:-LOADS_KEPT_IN_CATALOG]:
-        spark.sql(f"DROP TABLE IF EXISTS {current.namespace_sql}.{quoted(table)}")
+    ids = (re.fullmatch(f"{name.table}_({_LOAD_ID})", line.tableName) for line in shown)
+    for load in (load_name(name, found[1]) for found in ids if found and found[1] < limit):
+        if load != current and _describe(spark, load.sql).get("table_properties", {}).get(_REPLACED, "") < limit:
+            spark.sql(f"DROP TABLE IF EXISTS {load.sql}")

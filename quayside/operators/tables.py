@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType
 
 from quayside.errors import LayoutConflict
-from quayside.functions.columns import all_quoted, column
+from quayside.functions.columns import all_quoted, column, is_one_of
 from quayside.operators import session_catalog
 from quayside.operators.table_names import TableName
 
-# Is given the rows that are about to become visible, and raises to keep them from it. In the session
-# catalog these are the written files; another catalog writes and shows in one step, so it is asked before.
+# Is given the rows as they were written, and raises if they are wrong. In the session catalog that keeps them from
+# becoming visible. Another catalog writes and shows in one step, so there it can only report them, for a rollback.
 Audit = Callable[[DataFrame], object]
 
 
@@ -35,15 +35,15 @@ def replace_table(
 ) -> None:
     """Make ``rows`` the whole content and schema of ``table``, creating it and its namespace if absent.
 
-    If the write or the audit fails, the error is passed on and the table is as it was. ``rows``
+    If the write fails, the error is passed on and the table is as it was; see also ``Audit``. ``rows``
     may read from the table itself. The write does not shuffle.
     """
     spark, name = rows.sparkSession, TableName.parse(table)
     if name.catalog:
-        audit(rows)
         create_namespace(spark, name, warehouse_root)
         writer = rows.writeTo(name.sql)
         (writer.partitionedBy(column(partition_by)) if partition_by else writer).createOrReplace()
+        audit(scan_table(spark, table))
     else:
         # Raises, before anything is written, if the name belongs to somebody else's table.
         session_catalog.current_load(spark, name)
@@ -57,10 +57,13 @@ def replace_partitions(
 ) -> None:
     """Replace or add the partitions that occur in ``rows``, all in one step.
 
-    The other partitions are neither read nor rewritten.
+    The other partitions are neither read nor rewritten. An absent table is created, unless
+    the warehouse shows that the catalog has only forgotten it.
     """
     spark, name = rows.sparkSession, TableName.parse(table)
     if not table_exists(spark, table):
+        if not name.catalog:
+            session_catalog.require_not_lost(spark, name, warehouse_root)
         replace_table(rows, table, warehouse_root, partition_by=partition_by, audit=audit)
         return
     current = scan_table(spark, table)
@@ -70,8 +73,9 @@ def replace_partitions(
         raise ValueError(f"{table} is not stored by {partition_by}; replace it once with that partition_by")
     rows = rows.select(all_quoted(current.columns))
     if name.catalog:
-        audit(rows)
+        values = [value for (value,) in rows.select(column(partition_by)).distinct().collect()]
         rows.writeTo(name.sql).overwritePartitions()
+        audit(scan_table(spark, table).where(is_one_of(column(partition_by), values)))
     else:
         previous = session_catalog.current_load(spark, name)
         load = session_catalog.write_load(rows, name, warehouse_root, partition_by)

@@ -1,6 +1,11 @@
+import subprocess
+import sys
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
+import quayside
 from quayside import scan_table
 from quayside.cli import main
 from tests.support import FEB, REQUEST_SCHEMA, bag, frame, parquet_bytes, stored_files, trip, trips, write_files
@@ -72,3 +77,14 @@ def test_wrong_usage_is_explained(arguments, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(arguments)
     assert "error:" in capsys.readouterr().err
+
+
+def test_an_update_in_a_new_process_does_not_start_the_table_over(spark, source, table, warehouse):
+    pq.write_table(trips(spark, trip()).toArrow(), source)
+    arguments = ["update", source, table, "--how", "append"]
+    assert main(arguments) == 0
+    before = stored_files(warehouse)
+    root = Path(quayside.__file__).parents[1]
+    again = subprocess.run([sys.executable, "-m", "quayside", *arguments], cwd=root, capture_output=True, text=True)
+    assert again.returncode == 1 and "has lost" in again.stderr
+    assert stored_files(warehouse) == before

@@ -15,6 +15,7 @@ from quayside.operators.loading import publish_verified
 from quayside.operators.retention import table_storage
 from quayside.operators.tables import list_tables, partition_column, partition_values
 from quayside.operators.verification import verify_tables
+from quayside.session import session_settings
 from tests.support import FEB, JAN, MAR, NAN, bag, frame, plan_of, stored_files
 
 ALL_TYPES = """
@@ -160,14 +161,25 @@ def test_partitions_must_fit_the_table(spark, table, warehouse):
         replace_partitions(rows.drop("s"), table, warehouse, "month")
 
 
-def test_old_loads_leave_the_catalog_but_not_the_store(spark, namespace, table, warehouse, monkeypatch):
-    monkeypatch.setattr(session_catalog, "LOADS_KEPT_IN_CATALOG", 1)
-    for shard in range(4):
+def test_old_loads_leave_the_catalog_by_their_age_but_not_the_store(spark, namespace, table, warehouse):
+    for shard in range(3):
         replace_partitions(frame(spark, "n int, shard int", (shard, shard)), table, warehouse, "shard")
-    assert len(list_tables(spark, f"{namespace}__loads")) == 2
+    assert len(list_tables(spark, f"{namespace}__loads")) == 3
+    with session_settings(spark, {"spark.quayside.loadRetentionHours": "0"}):
+        replace_partitions(frame(spark, "n int, shard int", (3, 3)), table, warehouse, "shard")
+    assert len(list_tables(spark, f"{namespace}__loads")) == 1
     assert bag(scan_table(spark, table)) == bag((shard, shard) for shard in range(4))
 
 
+def test_kept_partitions_are_not_asked_about_one_by_one(spark, table, warehouse, monkeypatch):
+    replace_table(spark.range(40).selectExpr("id AS n", "id AS shard"), table, warehouse, partition_by="shard")
+    describe = MagicMock(wraps=session_catalog._describe)
+    monkeypatch.setattr(session_catalog, "_describe", describe)
+    replace_partitions(frame(spark, "n bigint, shard bigint", (-1, 0)), table, warehouse, "shard")
+    assert describe.call_count < 5
+    assert bag(scan_table(spark, table)) == bag([(-1, 0), *((n, n) for n in range(1, 40))])
+
+
 @pytest.mark.parametrize("partition_by", [None, "month"])
 def test_a_table_needs_exactly_the_folders_reported_in_use(spark, namespace, table, tmp_path, partition_by):
     warehouse = str(tmp_path / "ware house%20")
