@@ -4,63 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.errors import LoadError
-from quayside.operators.tables import replace_partitions, replace_table, scan_table, table_exists
-from quayside.session import report_frame
-from quayside.streaming.arrivals import has_progress, resumable
-
-# Listings arrive bucket by bucket, so a batch rewrites only the shards of its buckets.
-SHARDS = 64
+from quayside.operators.tables import scan_table
+from quayside.streaming.arrivals import resumable
+from quayside.streaming.changes import ChangingTable
 
 _INVENTORY_SCHEMA = """
     bucket_name string, object_key string, first_listed date, last_listed date,
-    size_bytes bigint, last_modified timestamp_ntz, etag string, shard int
+    size_bytes bigint, last_modified timestamp_ntz, etag string
 """
+_KEYS = ("bucket_name", "object_key")
+_COMBINED = {"first_listed": "min(first_listed)"} | {
+    name: f"max(struct(last_listed, size_bytes, last_modified, etag)).{name}"
+    for name in ("last_listed", "size_bytes", "last_modified", "etag")
+}
 
 
-def merge_listing(listing: DataFrame, table: str, warehouse_root: str) -> None:
-    """Upsert listing rows into the inventory.
+def maintain_inventory(
+    listings: DataFrame, table: str, warehouse_root: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Upsert every batch of listing rows into the inventory table, creating it if absent.
 
     Each object keeps its earliest day and the details of its latest. Since that takes only
     minima and maxima, late, repeated and replayed rows cannot disturb it.
     """
-    arrived = listing.selectExpr(
-        "bucket_name",
-        "object_key",
-        "listed_on AS first_listed",
-        "listed_on AS last_listed",
-        "size_bytes",
-        "last_modified",
-        "etag",
-        f"pmod(hash(bucket_name), {SHARDS}) AS shard",
-    )
-    touched = [shard for (shard,) in arrived.select("shard").distinct().collect()]
-    if not touched:
-        return
-    known = scan_table(listing.sparkSession, table).where(F.col("shard").isin(touched))
-    merged = (
-        known.unionByName(arrived)
-        .groupBy("object_key", "bucket_name", "shard")
-        .agg(
-            F.min("first_listed").alias("first_listed"),
-            F.max(F.struct("last_listed", "size_bytes", "last_modified", "etag")).alias("latest"),
-        )
-        .select("bucket_name", "object_key", "first_listed", "latest.*", "shard")
-    )
-    replace_partitions(merged, table, warehouse_root, "shard")
+    inventory = ChangingTable(listings.sparkSession, table, warehouse_root, _KEYS, _COMBINED)
+    inventory.create_if_absent(_INVENTORY_SCHEMA, checkpoint)
 
+    def upsert(listing: DataFrame, batch_id: int) -> None:
+        seen = listing.withColumns(dict.fromkeys(("first_listed", "last_listed"), F.col("listed_on")))
+        inventory.apply(inventory.combine(seen), batch_id)
 
-def maintain_inventory(
-    listings: DataFrame, table: str, warehouse_root: str, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Merge every batch of listing rows into the inventory table, creating it if absent."""
-    spark = listings.sparkSession
-    if not table_exists(spark, table):
-        if has_progress(spark, checkpoint):
-            raise LoadError(f"the catalog has lost {table}; a new one would lack the batches that are already done")
-        replace_table(report_frame(spark, [], _INVENTORY_SCHEMA), table, warehouse_root, partition_by="shard")
-    writer = resumable(listings, checkpoint, every)
-    return writer.foreachBatch(lambda batch, _: merge_listing(batch, table, warehouse_root)).start()
+    return resumable(listings, checkpoint, every).foreachBatch(upsert).start()
 
 
 def scan_inventory(spark: SparkSession, table: str) -> DataFrame:
@@ -68,5 +42,5 @@ def scan_inventory(spark: SparkSession, table: str) -> DataFrame:
 
     It is worked out on reading, because the first row of a new listing changes it for every object.
     """
-    inventory = scan_table(spark, table).drop("shard")
+    inventory = scan_table(spark, table)
     return inventory.withColumn("present", F.col("last_listed") == inventory.agg(F.max("last_listed")).scalar())

@@ -11,13 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.columns import row_hash
 from quayside.functions.times import day_of, hour_of
-from quayside.operators.tables import replace_table
 from quayside.session import session_settings, where_unset
 from quayside.streaming.arrivals import append_stream, resumable
+from quayside.streaming.changes import ChangingTable
 from quayside.trips import FILE_MONTH, PICKUP, VENDOR
 
-COUNT_PARTITIONS = 32
-
 # Keeps state on the executors' disks instead of their heaps, and saves only its changes.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -66,13 +64,16 @@ def hourly_counts(trips: DataFrame) -> DataFrame:
 def maintain_hourly_counts(
     trips: DataFrame, table: str, warehouse_root: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Publish the running ``hourly_counts`` after every batch.
+    """Keep a table of the running ``hourly_counts``. A batch writes only the hours that it changes.
 
-    The counts grow with the calendar, not with the trips. So they are kept in few partitions, and
-    the table is replaced whole, which also makes a replayed batch harmless.
+    Counts never fall, so the greatest one written for an hour is its latest, and a replayed batch is harmless.
     """
-    spark = trips.sparkSession
-    partitions = min(COUNT_PARTITIONS, spark.sparkContext.defaultParallelism)
-    writer = resumable(hourly_counts(trips), checkpoint, every).outputMode("complete")
-    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        return writer.foreachBatch(lambda counts, _: replace_table(counts, table, warehouse_root)).start()
+    counts = hourly_counts(trips)
+    latest = {name: f"max({name})" for name in ("row_count", "late_rows")}
+    published = ChangingTable(trips.sparkSession, table, warehouse_root, ("pickup_hour", VENDOR), latest)
+    published.create_if_absent(counts.schema.toNullable().toDDL(), checkpoint)
+    writer = resumable(counts, checkpoint, every).outputMode("update")
+    # The state grows with the calendar, not with the trips, and each of its partitions is a file in every batch.
+    partitions = {"spark.sql.shuffle.partitions": str(trips.sparkSession.sparkContext.defaultParallelism)}
+    with session_settings(trips.sparkSession, partitions):
+        return writer.foreachBatch(published.apply).start()

@@ -1,6 +1,6 @@
 import hashlib
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 from quayside import scan_table
 from quayside.errors import LoadError, NameTaken
 from quayside.sources.zones import open_zone
-from quayside.streaming import requests
+from quayside.streaming import changes, requests
 from quayside.streaming.arrivals import append_stream, arriving_files, scan_streamed_table
 from quayside.streaming.inventory import maintain_inventory, scan_inventory
-from quayside.streaming.raw_files import load_arriving_files, scan_loaded_files
+from quayside.streaming.raw_files import load_arriving_files, scan_loaded_files, scan_nulled_values
 from quayside.streaming.trips import append_unseen, maintain_hourly_counts
 from tests.support import (
     APR,
@@ -156,8 +156,11 @@ def test_a_broken_file_does_not_stop_the_stream(spark, tmp_path, table, warehous
     feed.deliver(("c.parquet", parquet_bytes({"fare": [3], "more": [1]})), ("d.parquet", parquet_bytes({"id": ["x"]})))
     feed.replay_last_batch()
     rows, quarantined = scan_loaded_files(spark, table, f"{table}_bad")
-    assert bag(rows) == bag([("a.parquet", 1, None), ("a.parquet", None, None), ("c.parquet", None, 3.0)])
-    assert bag(quarantined) == bag([("cut.parquet", "damaged"), ("d.parquet", "incompatible")])
+    assert bag(rows) == bag(
+        [("a.parquet", 1, None), ("a.parquet", None, None), ("c.parquet", None, 3.0), ("d.parquet", None, None)]
+    )
+    assert bag(quarantined) == bag([("cut.parquet", "damaged")])
+    assert bag(scan_nulled_values(spark, table)) == bag([("d.parquet", "id", 1)])
 
 
 def test_a_file_landed_just_before_a_stop_still_counts_as_landed(spark, tmp_path, raw, monkeypatch):
@@ -210,3 +213,25 @@ def test_an_inventory_does_not_start_over_behind_its_checkpoint(spark, table, fe
     spark.sql(f"DROP VIEW {table}")
     with pytest.raises(LoadError, match="has lost"):
         feed.deliver(listed("b"))
+
+
+def stored_rows(warehouse):
+    return sum(pq.read_metadata(path).num_rows for path in Path(warehouse).rglob("*.parquet"))
+
+
+@pytest.mark.parametrize(
+    ("schema", "start", "row"),
+    [
+        (LISTING_SCHEMA, maintain_inventory, lambda n: listed(str(n))),
+        (TRIP_SCHEMA, maintain_hourly_counts, lambda n: trip(pickup=EARLY + timedelta(hours=n))),
+    ],
+    ids=["inventory", "counts"],
+)
+def test_a_batch_of_one_row_writes_one_row(spark, table, warehouse, feed_table, monkeypatch, schema, start, row):
+    monkeypatch.setattr(changes, "BATCHES_BETWEEN_CHECKS", 1)
+    feed = feed_table(schema, start)
+    feed.deliver(*map(row, range(500)))
+    # The first batch outnumbers the empty table, and so is compacted at once.
+    assert stored_rows(warehouse) == 1000
+    feed.deliver(row(7))
+    assert (stored_rows(warehouse), scan_table(spark, table).count()) == (1001, 500)
