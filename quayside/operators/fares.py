@@ -1,5 +1,6 @@
 """Learning the tariff from loaded trips, and flagging fares that it does not explain."""
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,17 +12,30 @@ from quayside.functions.times import months_apart, seconds_between
 from quayside.scratch import materialize_and_measure
 from quayside.trips import DROPOFF, FILE_MONTH, PICKUP
 
+log = logging.getLogger(__name__)
+
 METERED_RATE = 1
 CELLS_PER_DOUBLING = 16
 # Tariffs change, so a month counts this much less than the one after it.
 MONTHLY_DECAY = 0.25
-OLDEST_AGE_MONTHS = 12
 # Errors smaller than this are noise of the meter, and are weighed as in least squares.
 METER_NOISE = 0.5
-MAX_PASSES = 12
 SETTLED_FARE = 0.02
 
 
+@dataclass(frozen=True)
+class FitLimits:
+    """Bounds of the fit, none of which leaves a trip out.
+
+    Months more than ``oldest_age_months`` back weigh as much as one of that age. Fares count as at most
+    ``largest_fare``, so that their sums cannot overflow. After ``max_passes`` the fit stops with a warning.
+    """
+
+    oldest_age_months: int = 12
+    largest_fare: float = 1e12
+    max_passes: int = 12
+
+
 @dataclass(frozen=True)
 class Tariff:
     base: float
@@ -49,7 +63,7 @@ def _minutes() -> Column:
     return seconds_between(F.col(PICKUP), F.col(DROPOFF)) / 60
 
 
-def learn_tariff(metered: DataFrame) -> Tariff | None:
+def learn_tariff(metered: DataFrame, limits: FitLimits = FitLimits()) -> Tariff | None:
     """Fit fare to distance and duration so that absurd fares have little say; None without trips.
 
     One scan gathers the trips in a logarithmic grid, whose size does not follow their number.
@@ -63,19 +77,18 @@ def learn_tariff(metered: DataFrame) -> Tariff | None:
             F.count("*").alias("trips"),
             F.avg(values["miles"]).alias("miles"),
             F.avg(values["minutes"]).alias("minutes"),
-            # Clamped so that the sum cannot overflow. How far off an absurd fare is has no effect on the fit.
-            F.avg(F.least(values["fare"], F.lit(1e12))).alias("fare"),
+            F.avg(F.least(values["fare"], F.lit(limits.largest_fare))).alias("fare"),
         ),
         F.max(FILE_MONTH).cast("string"),
     )
     if newest is None:
         return None
-    age = F.least(months_apart(F.col(FILE_MONTH), F.lit(newest).cast("date")), F.lit(OLDEST_AGE_MONTHS))
+    age = F.least(months_apart(F.col(FILE_MONTH), F.lit(newest).cast("date")), F.lit(limits.oldest_age_months))
     grid = grid.withColumn("trips", F.col("trips") * F.pow(F.lit(MONTHLY_DECAY), age))
     terms = ("1", "miles", "minutes")
     sums = F.expr(f"array({', '.join(f'sum(weight * {a} * {b})' for a in terms for b in (*terms, 'fare'))})")
     rates = np.zeros(len(terms))
-    for _ in range(MAX_PASSES):
+    for _ in range(limits.max_passes):
         error = F.abs(F.col("fare") - Tariff(*rates.tolist()).fare(F.col("miles"), F.col("minutes")))
         weighted = grid.withColumn("weight", F.col("trips") / F.greatest(error, F.lit(METER_NOISE)))
         system = np.reshape(weighted.agg(sums).first()[0], (len(terms), -1))
@@ -84,10 +97,12 @@ def learn_tariff(metered: DataFrame) -> Tariff | None:
         step = rates - previous
         if step @ gram @ step <= SETTLED_FARE**2 * gram[0, 0]:
             break
+    else:
+        log.warning("The tariff had not settled after %d passes", limits.max_passes)
     return Tariff(*rates.tolist())
 
 
-def check_fares(trips: DataFrame, tolerance: float = 15.0) -> DataFrame:
+def check_fares(trips: DataFrame, tolerance: float = 15.0, limits: FitLimits = FitLimits()) -> DataFrame:
     """The newest month's metered trips, with the ``expected_fare`` that the earlier months teach.
 
     A trip is ``suspect`` if its fare is off by more than ``tolerance``. With nothing to learn
@@ -95,7 +110,7 @@ def check_fares(trips: DataFrame, tolerance: float = 15.0) -> DataFrame:
     """
     newest = F.lit(trips.agg(F.max(FILE_MONTH)).first()[0])
     metered = metered_trips(trips)
-    tariff = learn_tariff(metered.where(F.col(FILE_MONTH) < newest))
+    tariff = learn_tariff(metered.where(F.col(FILE_MONTH) < newest), limits)
     expected = (tariff or Tariff(0.0, 0.0, 0.0)).fare(F.col("trip_distance"), _minutes())
     return (
         metered.where((F.col(FILE_MONTH) == newest) & F.lit(tariff is not None))

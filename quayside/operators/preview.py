@@ -2,13 +2,18 @@
 
 import math
 from collections.abc import Sequence
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.errors import CountMismatch
 from quayside.functions.columns import all_quoted, column, other_columns
+from quayside.scratch import materialize_and_measure
 from quayside.session import report_frame
 
+SHORTLIST_DEVIATIONS = 10
+
 
 def preview(rows: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:
     """Any ``n`` rows, or with ``order_by`` the first ``n``, numbered in a leading ``row_no``.
@@ -36,21 +41,34 @@ def preview_schema(rows: DataFrame) -> DataFrame:
 def sample_per_month(rows: DataFrame, month: str, size: int = 1_000, seed: int = 0) -> DataFrame:
     """Exactly ``size`` rows of each month, drawn fairly without replacement, or all if it has fewer.
 
-    ``rows`` must be read straight from files. Each row's lot is a hash of its file and its
-    place in it, so copies are drawn independently, and neither the number of tasks nor a
-    retry changes the sample. The lowest lots win. Lots that cannot win are discarded during the
-    scan, with a margin of ten standard deviations, so little more than the sample is shuffled.
+    ``rows`` must be read straight from files. Each row's lot is a hash of its file's path within the
+    table and its place in that file, so copies are drawn independently, and neither moving the table,
+    nor the number of tasks, nor a retry changes the sample. The lowest lots win. Those that can hardly
+    win are discarded during the scan, so little more than the sample is shuffled; if a month
+    comes out short all the same, the draw is repeated with a longer shortlist.
     """
-    shortlist = size + 10 * math.sqrt(size) + 100
-    cutoffs = rows.groupBy(column(month).alias("_month")).agg((shortlist / F.count("*")).alias("_cutoff"))
-    lot = F.xxhash64(F.lit(seed), column(month), "_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+    spark, path = rows.sparkSession, rows.metadataColumn("_metadata")["file_path"]
+    per_file = rows.groupBy(column(month).alias("month"), path.alias("path")).count()
+    months = per_file.groupBy("month").agg(F.sum("count"), F.min("path"), F.max("path")).collect()
+    root = commonprefix([file for _, _, *files in months for file in files]).rpartition("/")[0]
+    within = F.substring(path, len(root) + 1, 2**30)
+    lots = rows.withColumn("_lot", F.xxhash64(F.lit(seed), within, rows.metadataColumn("_metadata")["row_index"]))
     place = F.row_number().over(Window.partitionBy("_month").orderBy("_lot"))
-    return (
-        rows.withColumn("_lot", lot)
-        # One row per calendar month.
-        .join(F.broadcast(cutoffs), column(month).eqNullSafe(F.col("_month")))
-        .where(F.col("_lot") / 2.0**64 + 0.5 <= F.col("_cutoff"))
-        .withColumn("_place", place)
-        .where(F.col("_place") <= size)
-        .select(all_quoted(rows.columns))
-    )
+    schema = f"_month {rows.schema[month].dataType.simpleString()}, _rows bigint"
+    # One row per calendar month.
+    counts = F.broadcast(report_frame(spark, [line[:2] for line in months], schema))
+    shortlist = size + SHORTLIST_DEVIATIONS * math.sqrt(size + 100)
+    while True:
+        sample, drawn = materialize_and_measure(
+            lots.join(counts, column(month).eqNullSafe(F.col("_month")))
+            .where(F.col("_lot") / 2.0**64 + 0.5 <= shortlist / F.col("_rows"))
+            .withColumn("_place", place)
+            .where(F.col("_place") <= size)
+            .select(all_quoted(rows.columns)),
+            F.count("*"),
+        )
+        if drawn == sum(min(size, line[1]) for line in months):
+            return sample
+        if shortlist >= max(line[1] for line in months):
+            raise CountMismatch("the rows changed while they were sampled")
+        shortlist *= 2
