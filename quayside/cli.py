@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,9 @@ from quayside.operators.landing import FAILED, land_missing
 from quayside.operators.loading import load_file, promote_file
 from quayside.operators.manifest_loads import load_latest_files, load_targets
 from quayside.operators.preview import preview
+from quayside.operators.repair import repair_zone
 from quayside.operators.retention import table_storage
+from quayside.operators.store_listing import publish_listing
 from quayside.operators.unattended import load_with_retries
 from quayside.operators.verification import verify_tables, verify_zone
 from quayside.plans.registry import all_jobs
@@ -51,6 +54,11 @@ def land(spark: SparkSession, arguments: Arguments) -> None:
     _fail_on(report.where(report.status == FAILED), "requests could not be landed")
 
 
+def repair(spark: SparkSession, arguments: Arguments) -> None:
+    """Fetch again the landed files of a manifest that are broken or outdated, and keep their old bytes."""
+    _deliver(repair_zone(scan_parquet(spark, arguments.manifest), arguments.raw_zone, arguments.backup), arguments)
+
+
 def load_manifest(spark: SparkSession, arguments: Arguments) -> None:
     """Land the files of a manifest, and replace every table that it names."""
     load_all = load_latest_files if arguments.latest_only else load_targets
@@ -79,6 +87,11 @@ def zones(spark: SparkSession, arguments: Arguments) -> None:
     print("\n".join(list_zones(spark, arguments.root)))
 
 
+def list_store(spark: SparkSession, arguments: Arguments) -> None:
+    """List all objects of a store into a table, and show what each bucket holds."""
+    _deliver(publish_listing(spark, arguments.root, arguments.table, arguments.warehouse, arguments.listed_on), arguments)
+
+
 def inventory(spark: SparkSession, arguments: Arguments) -> None:
     """List the files of a zone with their sizes."""
     _deliver(file_inventory(spark, arguments.root), arguments)
@@ -159,6 +172,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     settings(command(promote, "path", "table", reports=False), "warehouse", required=True)
     settings(command(land, "manifest"), "raw_zone", required=True)
+    settings(command(repair, "manifest", "backup"), "raw_zone", required=True)
 
     options = command(load_manifest, "manifest")
     settings(options, "raw_zone", "warehouse", required=True)
@@ -169,6 +183,10 @@ def build_parser() -> argparse.ArgumentParser:
     settings(options, "warehouse", required=True)
     options.add_argument("--how", required=True, choices=["append", "replace", "replace-unless-shrunk", "merge"])
 
+    options = command(list_store, "root", "table")
+    settings(options, "warehouse", required=True)
+    options.add_argument("--listed-on", type=date.fromisoformat, help="the listing's date (default: today)")
+
     command(zones, "root", reports=False)
     command(inventory, "root")
     command(check_zone, "root").add_argument("--show", metavar="KEY", help="also print this file's first rows")
@@ -200,7 +218,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("quayside").setLevel(logging.INFO)
     spark = build_session(conf=dict(setting.split("=", 1) for setting in arguments.conf))
     in_memory = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-    if arguments.handler in (load, load_manifest) and in_memory and not arguments.catalog:
+    external = getattr(arguments, "catalog", None) or (getattr(arguments, "table", None) or "").count(".") == 2
+    if arguments.handler in (load, load_manifest, promote, update, list_store) and in_memory and not external:
         log.warning("No lasting catalog is configured: the files will stay, but table names end with this run")
     try:
         arguments.handler(spark, arguments)

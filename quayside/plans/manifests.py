@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quayside.operators import manifests
 from quayside.operators.landing import land_missing
 from quayside.operators.manifest_loads import load_latest_files, load_targets
+from quayside.operators.repair import repair_zone
 from quayside.operators.store_reports import latest_listing, listed_objects
 from quayside.plans.dataset import Workspace, read, workspace_with_raw_zone
 from quayside.settings import environment_setting
@@ -52,6 +53,13 @@ def load_remote_file_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame
     return load_latest_files(requests, workspace.raw, workspace.warehouse, read(spark, data_dir, "source_files"))
 
 
+def repair_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch again the landed files that are broken or outdated, keeping their old bytes outside the zone."""
+    workspace = workspace_with_raw_zone(spark, data_dir)
+    requests, mirror = read(spark, data_dir, "load_requests"), read(spark, data_dir, "source_files")
+    return repair_zone(requests, workspace.raw, workspace.zone("replaced"), mirror)
+
+
 def audit_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find landed files that no longer equal their source, which a landing would never notice."""
     requests, mirror = read(spark, data_dir, "load_requests"), read(spark, data_dir, "source_files")

@@ -10,13 +10,18 @@ from quayside.plans import inspection, loads, manifests, quality, raw_zone, reco
 Job = Callable[[SparkSession, str], DataFrame]
 
 
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
 def all_jobs() -> dict[str, Job]:
     """Every public function of the job modules that turns ``(spark, data_dir)`` into a DataFrame."""
     modules = (loads, manifests, raw_zone, reissues, reconciliation, store, inspection, quality, streams)
-    job_signature = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
     return {
         name: function
         for module in modules
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and not name.startswith("_") and function.__annotations__ == job_signature
+        if inspect.isfunction(function) and not name.startswith("_") and _is_job(function)
     }

@@ -1,10 +1,9 @@
 """Jobs that bring a published trip table up to date with a later delivery."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside.operators import incremental
-from quayside.operators.retention import table_storage
+from quayside.operators.summaries import publish_summary, refresh_summary, scan_summary
 from quayside.operators.tables import replace_table, scan_table
 from quayside.plans.dataset import Workspace, read
 from quayside.trips import FILE_MONTH, TRIP_KEY
@@ -34,17 +33,14 @@ def replace_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, table)
 
 
-def reclaimable_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the reissued months, and count each month's stored copies and those that may now be removed."""
+def publish_gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish gold.daily_zone_trips, replace the reissued months of the trips, and bring the summary up to date."""
     table, warehouse = _published_trips(spark, data_dir)
-    incremental.replace_months(read(spark, data_dir, "reissued_trips"), table, warehouse, FILE_MONTH)
-    month = F.regexp_extract("folder", f"/{FILE_MONTH}=([^/]+)/", 1).try_cast("date")
-    return (
-        table_storage(spark, table, warehouse)
-        .where(month.isNotNull())
-        .groupBy(month.alias(FILE_MONTH))
-        .agg(F.count("*").alias("stored_copies"), F.count_if(~F.col("in_use")).alias("unused_copies"))
-    )
+    zones, summary = read(spark, data_dir, "taxi_zones"), "gold.daily_zone_trips"
+    publish_summary(scan_table(spark, table), zones, summary, warehouse)
+    months = incremental.replace_months(read(spark, data_dir, "reissued_trips"), table, warehouse, FILE_MONTH)
+    refresh_summary(scan_table(spark, table), zones, summary, warehouse, months)
+    return scan_summary(spark, summary)
 
 
 def upsert_reissued_trips(spark: SparkSession, data_dir: str) -> DataFrame:

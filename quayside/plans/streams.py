@@ -1,12 +1,7 @@
-"""Jobs that take a dataset's table as a stream of arriving files.
-
-Each stream is brought up in two steps: it runs on one file, stops, and is started again from
-its checkpoint for all the rest.
-"""
+"""Jobs that take a dataset's table as a stream of arriving files. A ``feed`` decides how and when they arrive."""
 
 import logging
-from collections.abc import Callable
-from urllib.parse import unquote
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -25,27 +20,23 @@ from quayside.trips import FILE_MONTH, PICKUP, TRIP_LAYOUT, VENDOR
 
 log = logging.getLogger(__name__)
 
+# Makes a query of a stream and a checkpoint folder.
+Start = Callable[[DataFrame, str], StreamingQuery]
+Feed = Callable[[SparkSession, str, Workspace, Start, Sequence[str]], None]
+
+
+def drain(spark: SparkSession, path: str, workspace: Workspace, start: Start, columns: Sequence[str]) -> None:
+    """Run a query until it has seen the given columns of the file at ``path``, or of all files below it."""
+    schema = scan_parquet(spark, path).select(*columns).schema
+    if open_zone(spark, path).is_folder(""):
+        stream = arriving_files(spark, path, schema)
+    else:
+        folder, _, name = path.rpartition("/")
+        stream = arriving_files(spark, folder, schema, literal_pattern(name))
+    start(stream, workspace.zone("checkpoint")).awaitTermination()
+
 
-def _drain(
-    spark: SparkSession,
-    path: str,
-    workspace: Workspace,
-    start: Callable[[DataFrame, str], StreamingQuery],
-    columns: tuple[str, ...] = ("*",),
-) -> None:
-    """Feed the files at ``path`` to the query that ``start`` makes of a stream and a checkpoint folder."""
-    rows = scan_parquet(spark, path).select(*columns)
-    if not open_zone(spark, path).is_folder(""):
-        # A stream watches a folder, so a table kept as a single file is handed over in pieces.
-        path = workspace.zone("arrivals")
-        rows.repartition(max(2, spark.sparkContext.defaultParallelism)).write.parquet(path)
-    one_file = spark.read.schema(rows.schema).parquet(literal_pattern(path)).select("_metadata.file_name").first()
-    for name_pattern in (literal_pattern(unquote(one_file.file_name)) if one_file else "*", "*"):
-        stream = arriving_files(spark, path, rows.schema, name_pattern)
-        start(stream, workspace.zone("checkpoint")).awaitTermination()
-
-
-def stream_load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_trips(spark: SparkSession, data_dir: str, feed: Feed = drain) -> DataFrame:
     """Append arriving trip files to a table, each exactly once, and verify the final count."""
     workspace, source = Workspace.new(spark), table_path(data_dir, "yellow_trips")
     table = workspace.table("trips")
@@ -53,13 +44,13 @@ def stream_load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(trips: DataFrame, checkpoint: str) -> StreamingQuery:
         return append_stream(trips, table, workspace.warehouse, checkpoint)
 
-    _drain(spark, source, workspace, start)
+    feed(spark, source, workspace, start, ["*"])
     loaded = scan_streamed_table(spark, table)
     require_count(loaded, scan_parquet(spark, source).count(), table)
     return loaded
 
 
-def stream_load_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_without_repeats(spark: SparkSession, data_dir: str, feed: Feed = drain) -> DataFrame:
     """Append arriving trips to a table, keeping out any that an earlier file, of any month, delivered."""
     workspace = Workspace.new(spark)
     table = workspace.table("trips")
@@ -67,11 +58,11 @@ def stream_load_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame
     def start(trips: DataFrame, checkpoint: str) -> StreamingQuery:
         return append_unseen(trips.drop(FILE_MONTH), table, workspace.warehouse, checkpoint)
 
-    _drain(spark, table_path(data_dir, "yellow_trips"), workspace, start)
+    feed(spark, table_path(data_dir, "yellow_trips"), workspace, start, ["*"])
     return scan_streamed_table(spark, table)
 
 
-def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_counts(spark: SparkSession, data_dir: str, feed: Feed = drain) -> DataFrame:
     """Keep a table of trips per pickup hour and provider up to date, so that a load can be watched."""
     workspace = Workspace.new(spark)
     table = workspace.table("hourly_counts")
@@ -79,11 +70,11 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(trips: DataFrame, checkpoint: str) -> StreamingQuery:
         return maintain_hourly_counts(trips, table, workspace.warehouse, checkpoint)
 
-    _drain(spark, table_path(data_dir, "yellow_trips"), workspace, start, (VENDOR, PICKUP, FILE_MONTH))
+    feed(spark, table_path(data_dir, "yellow_trips"), workspace, start, (VENDOR, PICKUP, FILE_MONTH))
     return scan_table(spark, table)
 
 
-def stream_load_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_raw_files(spark: SparkSession, data_dir: str, feed: Feed = drain) -> DataFrame:
     """Append each arriving raw file to a table, whatever its layout, and list the broken ones instead."""
     workspace = Workspace.new(spark)
     table, quarantine = workspace.table("trips"), workspace.table("unreadable_files")
@@ -91,13 +82,13 @@ def stream_load_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(files: DataFrame, checkpoint: str) -> StreamingQuery:
         return load_arriving_files(files, TRIP_LAYOUT, table, quarantine, workspace.warehouse, checkpoint)
 
-    _drain(spark, table_path(data_dir, "raw_objects"), workspace, start, ("object_key", "content"))
+    feed(spark, table_path(data_dir, "raw_objects"), workspace, start, ("object_key", "content"))
     trips, _ = scan_loaded_files(spark, table, quarantine)
     log.info("Files that could not be read are listed in %s", quarantine)
     return trips
 
 
-def stream_land_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_land_requests(spark: SparkSession, data_dir: str, feed: Feed = drain) -> DataFrame:
     """Land files as requests arrive, fetching each key at most once, and report on every key."""
     workspace = workspace_with_raw_zone(spark, data_dir)
     mirror, journal = read(spark, data_dir, "source_files"), workspace.zone("journal")
@@ -106,11 +97,11 @@ def stream_land_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         return land_arriving_requests(requests, workspace.raw, journal, checkpoint, mirror)
 
     columns = ("request_id", "source_uri", "object_key")
-    _drain(spark, table_path(data_dir, "load_requests"), workspace, start, columns)
+    feed(spark, table_path(data_dir, "load_requests"), workspace, start, columns)
     return landing_outcomes(spark, workspace.raw, journal)
 
 
-def stream_object_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_object_inventory(spark: SparkSession, data_dir: str, feed: Feed = drain) -> DataFrame:
     """Merge arriving listings into an inventory of every object that the store has ever held."""
     workspace = Workspace.new(spark)
     table = workspace.table("inventory")
@@ -118,5 +109,5 @@ def stream_object_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(listings: DataFrame, checkpoint: str) -> StreamingQuery:
         return maintain_inventory(listings, table, workspace.warehouse, checkpoint)
 
-    _drain(spark, table_path(data_dir, "object_listing"), workspace, start)
+    feed(spark, table_path(data_dir, "object_listing"), workspace, start, ["*"])
     return scan_inventory(spark, table)

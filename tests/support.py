@@ -24,6 +24,10 @@ TABLES = (
     "load_requests",
     "object_listing",
     "store_buckets",
+    "documents",
+    "labels",
+    "benchmark",
+    "pages",
 )
 
 NAN = math.nan
