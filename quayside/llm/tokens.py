@@ -2,11 +2,12 @@
 
 import os
 import string
-from itertools import chain, islice
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -14,7 +15,8 @@ from quayside.llm.batches import binary_array, bounds_of, raw_bytes
 
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 1_000_000
-WORDS_PER_CALL = 2048
+LONGEST_REMEMBERED_BYTES = 32
+WORDS_PER_CALL = 128
 
 # A word starts with a visible ASCII character, or with a UTF-8 lead byte that no white space has.
 _STARTS_WORD = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
@@ -59,35 +61,48 @@ class WordEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        # Words and their ids lie in flat arrays, and are found by a table of entry numbers. Entry 0 is no word.
+        self._entries = np.zeros(4 * REMEMBERED_WORDS, np.int32)
+        self._words = self._ids = pa.array([b""], pa.large_binary())
         self._by_word = np.array_equal(self._encode_by_word(pa.array([_PROBE]))[0], self._ask([_PROBE])[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return self._encode_by_word(texts) if self._by_word else self._ask(texts.to_pylist())
 
     def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = []
-        for first in range(0, len(texts), WORDS_PER_CALL):
-            some = texts[first : first + WORDS_PER_CALL]
-            ids += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         return np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(list(map(len, ids)))
 
+    def _ask_about_words(self, words: list[str]) -> pa.Array:
+        """The library encodes the words of a pre-tokenized text each by itself, and says which one gave which id."""
+        ids, counts = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)]
+        for some in batched(words, WORDS_PER_CALL):
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, ID_TYPE))
+            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+        return binary_array(np.concatenate(ids), bounds_of(np.concatenate(counts)) * ID_TYPE.itemsize)
+
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = raw_bytes(texts)
         cuts = _word_bounds(data, text_bounds)
         words = binary_array(data, cuts).dictionary_encode()
-        encoded, bounds = raw_bytes(self._ids_of(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices))
+        encoded, bounds = raw_bytes(self._ids_of(words.dictionary).take(words.indices))
         return encoded.view(ID_TYPE), bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
 
-    def _ids_of(self, words: np.ndarray) -> pa.Array:
-        found = np.fromiter(map(self._known.get, words), object, len(words))
-        new = np.equal(found, None)
-        ids, bounds = self._ask([word.decode() for word in words[new]])
-        found[new] = binary_array(ids, bounds * ID_TYPE.itemsize).to_numpy(zero_copy_only=False)
-        # Frequent words come early, so a full memory need not make room. Long ones rarely come again.
-        short = (pair for pair in zip(words[new], found[new]) if len(pair[0]) <= 32)
-        self._known.update(islice(short, REMEMBERED_WORDS - len(self._known)))
-        return pa.array(found, pa.large_binary())
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        slots = np.fromiter(map(hash, words.to_numpy(zero_copy_only=False)), np.int64, len(words)) % len(self._entries)
+        entries = self._entries[slots]
+        is_new = pc.not_equal(self._words.take(entries), words)
+        new_words, new_slots = words.filter(is_new), slots[is_new.to_numpy(zero_copy_only=False)]
+        new_ids = self._ask_about_words(new_words.cast(pa.large_string()).to_pylist())
+        # Frequent words come early, so neither a taken slot nor a full memory makes room.
+        fits = (self._entries[new_slots] == 0) & (pc.binary_length(new_words).to_numpy() <= LONGEST_REMEMBERED_BYTES)
+        if len(added := np.flatnonzero(fits)[: REMEMBERED_WORDS - len(self._words)]):
+            self._entries[new_slots[added]] = len(self._words) + np.arange(len(added))
+            self._words = pa.concat_arrays([self._words, new_words.take(added)])
+            self._ids = pa.concat_arrays([self._ids, new_ids.take(added)])
+            pa.default_memory_pool().release_unused()
+        return pc.replace_with_mask(self._ids.take(entries), is_new, new_ids)
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
