@@ -62,10 +62,13 @@ def find_contamination(
         (F.col("position") - _common_prefix("before", "item_before")).alias("start"),
         (F.col("position") + _common_prefix("onward", "item_onward")).alias("end"),
     ).where("end - start >= item_window")
+    distinct_runs = F.collect_set(F.struct("start", "end"))
     found = runs.groupBy("doc_id", "text_hash").agg(
-        _merged(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("spans"),
+        F.sort_array(distinct_runs["start"]).alias("starts"),
+        F.sort_array(distinct_runs["end"]).alias("ends"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
+    found = found.select("doc_id", "text_hash", _united(F.col("starts"), F.col("ends")).alias("spans"), "item_ids")
     n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
     return (
         Facts(found)
@@ -170,13 +173,8 @@ def _common_prefix(left: str, right: str) -> Column:
     return F.array_position(F.array_append(same, False), False) - 1
 
 
-def _merged(spans: Column) -> Column:
-    """Unite the sorted spans that overlap or touch."""
-
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span["start"] <= last["end"], extended).otherwise(F.array_append(merged, span))
-
-    return F.aggregate(spans, F.array().cast("array<struct<start: bigint, end: bigint>>"), add)
+def _united(starts: Column, ends: Column) -> Column:
+    """The union of some spans. With starts and ends each sorted, a gap lies wherever a start is past the end before."""
+    opening = F.filter(starts, lambda start, n: F.coalesce(start > F.get(ends, n - 1), F.lit(True)))
+    closing = F.filter(ends, lambda end, n: F.coalesce(F.get(starts, n + 1) > end, F.lit(True)))
+    return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))

@@ -74,6 +74,7 @@ def test_one_word_in_twenty_contaminates(spark):
 
 def test_odd_rows(spark):
     items = [(1, None), (2, "..."), (None, "One"), (4, "second text"), (4, "second text"), (10, "has no id"), (9, "at")]
+    items.append((11, "long"))
     docs = odd_documents(spark)
     expected = list(brute_force(ODD_ROWS, items))
     assert bag(find_contamination(docs, benchmark(spark, *items)).select(COLUMNS)) == bag(expected)
