@@ -66,7 +66,8 @@ def scan_licenses(
 
 def bigrams(text: Column) -> Column:
     """The pairs of adjacent words, without case, punctuation or the British spelling of 'license'."""
-    words = F.regexp_extract_all(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), F.lit(r"[\p{L}\p{N}]+"), 0)
+    plain = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    words = F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)
 
     def pairs(found: Column) -> Column:
         count = F.greatest(F.size(found) - 1, F.lit(0))

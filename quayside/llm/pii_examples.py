@@ -27,7 +27,10 @@ _FORMS = {
         "«<hex4>:<hex4>:<hex4>:<hex4>:<hex4>:<hex4>:<hex4>:<hex4>»",
         "«{2001:db8|2001:<hex4>|fe80}::<hex4>{|:<hex4>}»",
     ],
-    "card": ["{||card }«{################|###############|#### #### #### ####|####-####-####-####}»", "«####.####.####.####»"],
+    "card": [
+        "{||card }«{################|###############|#### #### #### ####|####-####-####-####}»",
+        "«####.####.####.####»",
+    ],
     "phone": [
         "{||call |tel. |phone: }«+{#|##} {(###) ###-####|### ### ####|## #### ####|###-###-####}»",
         "{||call |tel. |phone: }«{(###) ###-####|###-###-####|###.###.####|1-###-###-####}»",
@@ -41,7 +44,10 @@ _FORMS = {
         "«{ghp_|sk_live_|xoxb-}<code>»",
     ],
     "ssn": ["{||SSN |ssn: }«###-##-####»"],
-    "iban": ["{|IBAN |IBAN: }«{DE|FR|ES|GB|NL}## #### #### #### #### {##|####}»", "IBAN{|:} «{DE|ES}####################»"],
+    "iban": [
+        "{|IBAN |IBAN: }«{DE|FR|ES|GB|NL}## #### #### #### #### {##|####}»",
+        "IBAN{|:} «{DE|ES}####################»",
+    ],
     "name": [
         "{Mr|Mrs|Ms|Dr|Prof}{|.} «<Word>{|| <Word>| <Word>-<Word>}»",
         "{my name is|My name is|Name:|name:} «<Word> <Word>»",
@@ -85,7 +91,8 @@ _VALUES = {
 def invented_examples(count: int, seed: int = 0) -> Iterator[Example]:
     """Sentences of filler words around one or two entities or look-alikes."""
     rng = random.Random(seed)
-    forms = [(kind, form) for kind, some in _FORMS.items() for form in some] + [(None, form) for form in _LOOK_ALIKES] * 2
+    forms = [(kind, form) for kind, some in _FORMS.items() for form in some]
+    forms += [(None, form) for form in _LOOK_ALIKES] * 2
     for _ in range(count):
         text, spans = _filler(rng), []
         for kind, form in rng.choices(forms, k=rng.choice([1, 1, 2])):

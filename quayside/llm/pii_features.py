@@ -21,7 +21,7 @@ FEATURE_BITS = 18
 MAX_SPAN_TOKENS, MAX_SPAN_WORDS = 17, 8
 CUE_REACH_TOKENS = 4
 CONTEXT_CHARACTERS = 48
-REMEMBERED_TOKENS = 100_000
+REMEMBERED_TOKENS, LONGEST_REMEMBERED = 100_000, 32
 BLOCK_TOKENS = 2048
 
 STREET_WORDS = ["Street", "Avenue", "Road", "Lane", "Drive", "Boulevard", "St", "Ave", "Rd"]
@@ -65,7 +65,7 @@ class Candidates:
 
     def __init__(self, block_tokens: int = BLOCK_TOKENS) -> None:
         self._block_tokens = block_tokens
-        self._describe = lru_cache(REMEMBERED_TOKENS)(_describe)
+        self._recall = lru_cache(REMEMBERED_TOKENS)(_describe)
 
     def stretches(self, text: str) -> Iterator[Stretch]:
         for low, high in _around_anchors(text):
@@ -75,6 +75,9 @@ class Candidates:
             tokens = np.array([self._describe(match[0]) for match in matches]).T
             yield Stretch(_blocks(np.vstack([tokens, gaps, starts, ends]), self._block_tokens), starts, ends)
 
+    def _describe(self, token: str) -> Token:
+        return self._recall(token) if len(token) <= LONGEST_REMEMBERED else _describe(token)
+
 
 def _around_anchors(text: str) -> Iterator[tuple[int, int]]:
     """Disjoint ranges of whole words that cover every anchor with its context."""

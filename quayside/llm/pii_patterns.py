@@ -52,4 +52,7 @@ def pattern_spans(text: str) -> list[Span]:
     for match in _CARD.finditer(text):
         if 13 <= len(digits := digits_of(match[0])) <= 19 and luhn_sum(digits) % 10 == 0:
             spans.append(Span("card", *match.span()))
-    return spans + [Span("phone", *match.span()) for match in _PHONE.finditer(text) if 9 <= len(digits_of(match[0])) <= 15]
+    for match in _PHONE.finditer(text):
+        if 9 <= len(digits_of(match[0])) <= 15:
+            spans.append(Span("phone", *match.span()))
+    return spans

@@ -34,11 +34,14 @@ EXACT_DUPLICATE_GROUPS_SQL = r"""
     FROM texts WINDOW copies AS (PARTITION BY content)
 """
 BENCHMARK_CONTAMINATION_SQL = r"""
-    WITH docs AS (SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''),
-            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents),
-    items AS (SELECT item_id, regexp_extract_all(translate(coalesce(text, ''),
-            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words,
-            least(len(words), 13) AS n FROM benchmark),
+    WITH texts AS (SELECT 'doc' AS kind, doc_id AS id, text FROM documents
+                   UNION ALL SELECT 'item', item_id, text FROM benchmark),
+    lowered AS (SELECT kind, id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+                FROM texts),
+    split AS (SELECT kind, id, regexp_extract_all(coalesce(text, ''), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+              FROM lowered),
+    docs AS (SELECT id AS doc_id, words FROM split WHERE kind = 'doc'),
+    items AS (SELECT id AS item_id, words, least(len(words), 13) AS n FROM split WHERE kind = 'item'),
     windows AS (SELECT item_id, n, words[i:i + n - 1] AS run
                 FROM items, unnest(range(1, len(words) - n + 2)) AS starts(i) WHERE n > 0),
     runs AS (SELECT doc_id, i, words[i:i + n - 1] AS run

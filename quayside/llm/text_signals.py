@@ -19,7 +19,7 @@ _CHARACTER_CLASSES = {
     "symbols": "#$%&*+/<=>@[\\]^_`{|}~",
     "line_breaks": "\n",
 }
-_MEMBERSHIP = np.array([[chr(byte) in members for members in _CHARACTER_CLASSES.values()] for byte in range(256)], float)
+_MEMBERSHIP = np.array([[chr(byte) in some for some in _CHARACTER_CLASSES.values()] for byte in range(256)], float)
 
 SIGNALS = [
     *_CHARACTER_CLASSES,

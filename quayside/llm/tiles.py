@@ -98,7 +98,7 @@ def deal_into_tiles(texts: DataFrame, similarity: Similarity, heat: Broadcast) -
 
 
 def _shortlists(texts: DataFrame, similarity: Similarity, heat: Broadcast) -> DataFrame:
-    """Band ``b`` has the sizes from 2^b to below 2^(b+1), and is visited by larger sets that may have partners in it."""
+    """Band ``b`` has the sizes from 2^b to below 2^(b+1), and the larger sets that may have partners among them."""
 
     def shortlist(batch: pa.RecordBatch) -> list:
         lists, owners = [np.empty(0, np.int64)], [(0, 0, 0, 0)]

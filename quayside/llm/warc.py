@@ -100,6 +100,6 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     rows = pages.selectExpr("bigint(page_id)", "make_valid_utf8(url) AS url", "binary(coalesce(html, '')) AS payload")
     rows = rows.withColumn("digest", F.unhex(F.sha2("payload", 256)))
     equal = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
-    repeated = equal.agg(F.count("*").alias("copies"), F.max(F.struct("page_id", "url")).alias("original"))
-    originals = repeated.where("copies > 1").select("digest", "original.*").toDF("digest", "original_id", "original_url")
+    repeated = equal.agg(F.count("*").alias("copies"), F.max(F.struct("page_id", "url")).alias("last"))
+    originals = repeated.where("copies > 1").select("digest", "last.*").toDF("digest", "original_id", "original_url")
     return Facts(originals).join_to(rows, ["digest"]).drop("digest")

@@ -9,30 +9,11 @@ from quayside.llm import jaccard, joins, tiles
 from quayside.llm.batches import texts_of
 from quayside.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from quayside.llm.shingles import Similarity, bitmap_of, exact_overlap, folded, overlap_bound, shingle_sets
+from tests.llm import brute_force
 from tests.llm.support import ODD_ROWS, documents, numbered, odd_documents, words
 from tests.support import bag
 
 
-def shingles(text, length):
-    found = (text or "").encode().lower().split()
-    return {tuple(found[start : start + length]) for start in range(max(len(found) - length, 0) + 1) if found}
-
-
-def brute_force_links(sets, percent):
-    for (a, left), (b, right) in combinations(enumerate(sets), 2):
-        shared = len(left & right)
-        if shared and 100 * shared >= percent * (len(left) + len(right) - shared):
-            yield a, b, shared / (len(left) + len(right) - shared)
-
-
-def brute_force_groups(texts, similarity):
-    sets = [shingles(text, similarity.words) for text in texts]
-    roots = np.arange(len(sets))
-    for a, b, _ in brute_force_links(sets, similarity.percent):
-        roots[roots == max(roots[a], roots[b])] = min(roots[a], roots[b])
-    return [(number, len(sets[number]), root) for number, root in enumerate(roots.tolist())]
-
-
 def edited(rng, original, edits):
     copy = list(original)
     for _ in range(edits):
@@ -58,7 +39,7 @@ def families(seed):
 
 def test_bitmaps_of_any_width_never_underestimate_an_overlap():
     texts = families(0)[:120]
-    sets, expected = shingle_sets(pa.array(texts), 3), [shingles(text, 3) for text in texts]
+    sets, expected = shingle_sets(pa.array(texts), 3), [brute_force.shingles(text, 3) for text in texts]
     for a, b in combinations(range(len(texts)), 2):
         bits = folded([bitmap_of(sets[a]), bitmap_of(sets[b])])
         bound = overlap_bound(bits[0], bits[1:], np.array([len(sets[a]) + len(sets[b])]))
@@ -69,11 +50,12 @@ def test_bitmaps_of_any_width_never_underestimate_an_overlap():
 def test_pairs_equal_brute_force(spark, monkeypatch, similarity):
     monkeypatch.setattr(jaccard, "CELL_SIDE", 16)
     texts = families(similarity.words)
-    sets = [shingles(text, similarity.words) for text in texts]
+    sets = [brute_force.shingles(text, similarity.words) for text in texts]
     classes = [sets.index(own) if own else number for number, own in enumerate(sets)]
     links, membership = similar_pairs(numbered(spark, texts), similarity)
     assert bag(membership) == bag(enumerate(classes))
-    assert bag(links) == bag(link for link in brute_force_links(sets, similarity.percent) if {*link[:2]} <= {*classes})
+    expected = brute_force.similar_links(sets, similarity.percent)
+    assert bag(links) == bag(link for link in expected if {*link[:2]} <= {*classes})
 
 
 @pytest.mark.parametrize("crowded", [False, True])
@@ -84,7 +66,8 @@ def test_groups_equal_brute_force(spark, monkeypatch, crowded):
         monkeypatch.setattr(tiles, "LEAST_COMMON_COUNT", 4)
         monkeypatch.setattr(jaccard, "AFFORDABLE_COMPARISONS_PER_MEMBER", 1)
     texts = families(10 + crowded)
-    assert bag(near_duplicate_groups(numbered(spark, texts), similarity)) == bag(brute_force_groups(texts, similarity))
+    found = near_duplicate_groups(numbered(spark, texts), similarity)
+    assert bag(found) == bag(brute_force.similar_groups(texts, similarity))
 
 
 def test_a_large_group_of_copies_needs_few_intersections(spark, monkeypatch):

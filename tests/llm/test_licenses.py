@@ -42,11 +42,12 @@ def test_pruning_loses_no_match(spark):
     texts = []
     for original in originals * 40:
         cut = rng.randint(0, len(original) // 2)
-        texts.append(" ".join(rng.choice([original[cut:], original + words(rng, cut + 1), words(rng, cut) + original[cut:]])))
+        variants = [original[cut:], original + words(rng, cut + 1), words(rng, cut) + original[cut:]]
+        texts.append(" ".join(rng.choice(variants)))
     templates = [Template(str(number), "made-up", " ".join(original)) for number, original in enumerate(originals)]
-    expected = []
+    expected, wordings = [], {template.license: bigrams(template.text) for template in templates}
     for number, own in enumerate(map(bigrams, texts)):
-        dice, name = max((2 * len(own & bigrams(t.text)) / (len(own) + len(bigrams(t.text))), t.license) for t in templates)
+        dice, name = max((2 * len(own & other) / (len(own) + len(other)), name) for name, other in wordings.items())
         expected.append((number, name, dice) if dice >= 0.8 else (number, None, None))
     assert bag(scan_licenses(numbered(spark, texts), templates).select("doc_id", "license", "dice")) == bag(expected)
 

@@ -1,6 +1,5 @@
 import random
-from bisect import bisect_left, insort
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,29 +7,11 @@ import pytest
 from quayside.llm.packing import GROUPS, LARGE_SHARES, assemble_sequences, cut_pieces, pack_pieces
 from quayside.llm.packing_plan import plan_packing, round_up_in_groups
 from quayside.llm.tokens import tokenizer_file
+from tests.llm import brute_force
 from tests.llm.support import ODD_ROWS, documents, odd_documents
-from tests.llm.test_tokens import library_ids
 from tests.support import bag, frame
 
 
-def best_fit_decreasing(lengths, capacity):
-    rooms = []
-    for length in sorted(lengths, reverse=True):
-        tightest = bisect_left(rooms, length)
-        insort(rooms, (rooms.pop(tightest) if tightest < len(rooms) else capacity) - length)
-    return len(rooms)
-
-
-def count_valid_sequences(places, capacity):
-    """Check ``(sequence, offset, length)`` for gaps, overlaps and overflow."""
-    used = defaultdict(int)
-    for sequence, offset, length in sorted(places):
-        assert offset == used[sequence]
-        used[sequence] += length
-    assert sorted(used) == list(range(len(used))) and max(used.values()) <= capacity
-    return len(used)
-
-
 def planned_sequences(lengths, capacity, large_shares=LARGE_SHARES, groups=GROUPS):
     plan = plan_packing(Counter(lengths), capacity, large_shares, groups)
     pieces = [(step, nth) for step in plan for nth in range(step.sequences * step.each)]
@@ -40,7 +21,7 @@ def planned_sequences(lengths, capacity, large_shares=LARGE_SHARES, groups=GROUP
         (step.first_sequence + nth // step.each, step.offset + nth % step.each * step.length, step.length)
         for step, nth in pieces
     ]
-    return count_valid_sequences(places, capacity)
+    return brute_force.count_valid_sequences(places, capacity)
 
 
 def test_groups_are_equally_large_and_named_by_their_longest_member():
@@ -49,7 +30,7 @@ def test_groups_are_equally_large_and_named_by_their_longest_member():
 
 def test_the_worst_case_of_best_fit_decreasing_is_packed_optimally():
     lengths = [510] * 600 + [270] * 600 + [260] * 600 + [230] * 1200
-    assert best_fit_decreasing(lengths, 1000) == 1100
+    assert brute_force.best_fit_decreasing(lengths, 1000) == 1100
     assert planned_sequences(lengths, 1000, large_shares=[0.2]) == 900
 
 
@@ -81,8 +62,8 @@ def test_a_common_length_and_repeated_rows_each_get_their_own_place(spark):
     rows += rows[:20]
     placed = pack_pieces(frame(spark, "doc_id bigint, piece int, length bigint, offset string", *rows), 100).collect()
     assert bag(row[:3] for row in placed) == bag(row[:3] for row in rows)
-    sequences = count_valid_sequences([(row.sequence_id, row.offset, row.length) for row in placed], 100)
-    assert sequences <= best_fit_decreasing([row[2] for row in rows], 100) + 2
+    sequences = brute_force.count_valid_sequences([(row.sequence_id, row.offset, row.length) for row in placed], 100)
+    assert sequences <= brute_force.best_fit_decreasing([row[2] for row in rows], 100) + 2
 
 
 def test_sequences_of_odd_rows_hold_every_token(spark):
@@ -92,12 +73,7 @@ def test_sequences_of_odd_rows_hold_every_token(spark):
         (row.doc_id, row.piece, row.start, sequences[row.sequence_id][row.offset : row.offset + row.length].tolist())
         for row in placed.drop("ids").collect()
     ]
-    encoded = library_ids("word_bpe_49k.json", (text or "" for _, text in ODD_ROWS))
-    assert bag(found) == bag(
-        (doc_id, start // 4096, start, [*ids, 1][start : start + 4096])
-        for (doc_id, _), ids in zip(ODD_ROWS, encoded)
-        for start in range(0, len(ids) + 1, 4096)
-    )
+    assert bag(found) == bag(brute_force.pieces(ODD_ROWS))
 
 
 def test_no_documents_and_lengths_that_do_not_fit(spark):

@@ -25,7 +25,8 @@ def test_held_out_junk_is_told_from_prose(spark):
 def test_sites_shift_a_doubtful_text_as_far_as_their_evidence_reaches(spark):
     rng = random.Random(17)
     sites = [("good", "a", 200, 0.95), ("good", "b", 200, 0.95), ("good", "forum", 200, 0.5), ("bad", "a", 200, 0.05)]
-    sites += [("bad", "b", 200, 0.05), ("sparse", "a", 1, 0), ("bad", "new", 0, 0), ("new", None, 0, 0), (None, "a", 9, 0)]
+    sites += [("bad", "b", 200, 0.05), ("sparse", "a", 1, 0), ("bad", "new", 0, 0)]
+    sites += [("new", None, 0, 0), (None, "a", 9, 0)]
     rows = [(-1, host, path, 6.0 if rng.random() < rate else -6.0) for host, path, n, rate in sites for _ in range(n)]
     rows += [(number, host, path, 0.0) for number, (host, path, _, _) in enumerate(sites)]
     found = by_id(with_site_posteriors(frame(spark, "doc_id bigint, host string, path string, log_odds double", *rows)))
@@ -48,8 +49,9 @@ def test_the_variances_of_a_simulated_corpus_are_recovered(spark):
 
 
 def test_sites_of_addresses(spark):
-    addresses = frame(spark, "url string", ("https://WWW.A.example/news/1?x",), ("http://b.example/1",), ("a b",), (None,))
-    assert bag(addresses.select(*site_of(F.col("url")))) == bag([("a.example", "news"), ("b.example", ""), *[(None, None)] * 2])
+    addresses = frame(spark, "url string", *zip(["https://WWW.A.example/news/1?x", "http://b.example/1", "a b", None]))
+    sites = [("a.example", "news"), ("b.example", ""), (None, None), (None, None)]
+    assert bag(addresses.select(*site_of(F.col("url")))) == bag(sites)
 
 
 @pytest.mark.parametrize("known", [[], [(4, 1)], [(1, 0), (6, 1), (6, 1), (7, None), (None, 1), (5, 9)]])

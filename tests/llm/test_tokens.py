@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from quayside.llm import tokens
 from quayside.llm.token_files import read_token_files, with_packed_ids, write_token_files
 from quayside.llm.tokens import WordEncoder, tokenizer_file
+from tests.llm import brute_force
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose
 from tests.support import bag, plan_of
 
@@ -22,12 +23,6 @@ FRAGMENTS = [
 ]
 
 
-def library_ids(name, texts):
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
-    return [encoding.ids for encoding in tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
-
-
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_word_gives_the_ids_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 500)
@@ -36,7 +31,7 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts(name, monkeypatch):
     for _ in range(2):
         texts = ["".join(rng.choices(FRAGMENTS, k=rng.randint(0, 14))) for _ in range(4000)]
         ids, bounds = encoder.encode(pa.array(texts))
-        assert [ids[first:end].tolist() for first, end in pairwise(bounds)] == library_ids(name, texts)
+        assert [ids[first:end].tolist() for first, end in pairwise(bounds)] == brute_force.library_ids(name, texts)
 
 
 def test_a_tokenizer_that_marks_the_start_of_a_text_gets_whole_texts():
@@ -49,7 +44,7 @@ def test_a_tokenizer_that_marks_the_start_of_a_text_gets_whole_texts():
 def test_odd_rows_survive_the_round_trip(spark, tmp_path):
     write_token_files(odd_documents(spark), str(tmp_path), tokenizer_file("byte_bpe_50k.json"), 2)
     stored = with_packed_ids(read_token_files(spark, str(tmp_path))).orderBy("start").collect()
-    expected = library_ids("byte_bpe_50k.json", (text or "" for _, text in ODD_ROWS))
+    expected = brute_force.library_ids("byte_bpe_50k.json", (text or "" for _, text in ODD_ROWS))
     assert bag((row.doc_id, row.ids) for row in stored) == bag(
         (doc_id, np.array([*ids, 2], "<u4").tobytes()) for (doc_id, _), ids in zip(ODD_ROWS, expected)
     )
@@ -66,7 +61,7 @@ def test_files_have_stripes_and_lookups_reach_their_indexes(spark, tmp_path, cap
     assert {(file.row_index_stride, file.file_version) for file in files} == {(1000, "0.12")}
     assert [doc_id for file in files for doc_id in file.read(["doc_id"])[0].to_pylist()] == sorted(dict(rows))
 
-    ids = library_ids("byte_bpe_50k.json", (text for _, text in sorted(rows)))
+    ids = brute_force.library_ids("byte_bpe_50k.json", (text for _, text in sorted(rows)))
     found = read_token_files(spark, str(tmp_path), [30_000, 30_001])
     start = sum(len(some) + 1 for some in ids[:10_000])
     assert bag(found) == bag([(30_000, start, len(ids[10_000]) + 1, [*ids[10_000], 2])])

@@ -1,6 +1,4 @@
-import base64
 import gzip
-import hashlib
 import re
 from datetime import UTC, datetime
 
@@ -11,6 +9,7 @@ from quayside.llm import warc
 from quayside.llm.capture_index import find_captures, url_key
 from quayside.llm.warc import read_pages, write_archives
 from quayside.llm.warc_records import page_record, parse_record
+from tests.llm import brute_force
 from tests.support import bag, frame
 
 COLUMNS = ["page_id", "record_type", "payload_bytes", "payload_digest", "refers_to", "payload"]
@@ -37,17 +36,6 @@ def urls(spark, *addresses):
     return frame(spark, "url string", *((address,) for address in addresses))
 
 
-def expected_records(rows, min_revisit_bytes=0):
-    for page_id, _, html in rows:
-        payload = (html or "").encode()
-        original = max(other for other, _, twin in rows if (twin or "") == (html or "") and other is not None)
-        measures = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        if original == page_id or len(payload) < min_revisit_bytes:
-            yield page_id, "response", *measures, None, payload
-        else:
-            yield page_id, "revisit", *measures, original, None
-
-
 def test_url_keys():
     assert url_key("https://user@www.Example.com:443/A?y=1&x=2#top") == "com,example)/a?x=2&y=1"
     assert url_key("http://blog.example.com:8080") == "com,example,blog:8080)/"
@@ -58,7 +46,7 @@ def test_url_keys():
 def test_odd_pages_survive_the_round_trip(spark, tmp_path, min_revisit_bytes):
     write_archives(pages(spark, *ODD_PAGES), str(tmp_path), datetime(2025, 1, 2, tzinfo=UTC), min_revisit_bytes)
     found = read_pages(pages(spark, *ODD_PAGES), str(tmp_path))
-    assert bag(found.select(COLUMNS)) == bag(expected_records(ODD_PAGES, min_revisit_bytes))
+    assert bag(found.select(COLUMNS)) == bag(brute_force.archive_records(ODD_PAGES, min_revisit_bytes))
     stored = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("warc/*.warc.gz"))
     assert stored.startswith(b"WARC/1.1\r\nWARC-Type: warcinfo") and b"WARC-Date: 2025-01-02T00:00:00Z" in stored
     assert {*re.findall(rb"WARC-Refers-To: (\S+)", stored)} < {*re.findall(rb"WARC-Record-ID: (\S+)", stored)}
