@@ -89,7 +89,8 @@ def zones(spark: SparkSession, arguments: Arguments) -> None:
 
 def list_store(spark: SparkSession, arguments: Arguments) -> None:
     """List all objects of a store into a table, and show what each bucket holds."""
-    _deliver(publish_listing(spark, arguments.root, arguments.table, arguments.warehouse, arguments.listed_on), arguments)
+    overview = publish_listing(spark, arguments.root, arguments.table, arguments.warehouse, arguments.listed_on)
+    _deliver(overview, arguments)
 
 
 def inventory(spark: SparkSession, arguments: Arguments) -> None:

@@ -136,8 +136,8 @@ def load_latest_files(
                 outcome = _try_to_publish(file, zone, line, warehouse_root, catalog)
             return line.target, outcome[0], line.requests, line.request_id, line.object_key, *outcome[1:]
 
-        targets = keys.join(files, "object_key", "left").groupBy("target").agg(F.sum("requests").alias("requests"), last)
-        lines = targets.select("target", "requests", "last.*").collect()
+        targets = keys.join(files, "object_key", "left").groupBy("target")
+        lines = targets.agg(F.sum("requests").alias("requests"), last).select("target", "requests", "last.*").collect()
         return {outcome[0]: outcome for outcome in run_concurrently(spark, load, lines)}
 
     report = load_all(wanted, inspect_footers(landed, zone))

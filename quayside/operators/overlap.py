@@ -81,7 +81,8 @@ def _neighbour_counts(members: DataFrame) -> DataFrame:
     own = Window.partitionBy("object_key")
     path = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "circle")).over(own).alias(half) for half in "ab"))
     largest = F.row_number().over(own.orderBy(F.desc("size"), "circle")) == 1
-    steps, files = materialize_and_measure(members.withColumns({"largest": largest, "path": path}), F.count_if("largest"))
+    steps = members.withColumns({"largest": largest, "path": path})
+    steps, files = materialize_and_measure(steps, F.count_if("largest"))
     bitmaps = _circle_bitmaps(steps, files)
 
     paths = steps.select("path", "circle", "largest").distinct()

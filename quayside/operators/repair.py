@@ -40,7 +40,8 @@ def repair_zone(requests: DataFrame, raw_root: str, backup_root: str, sources: S
     if f"{backup.uri}/".startswith(f"{raw.uri}/"):
         raise ValueError("replaced files must be kept outside the raw zone")
     asked = requests.where("source_uri IS NOT NULL").groupBy("object_key")
-    landed = list_files(spark, raw).join(asked.agg(F.max_by("source_uri", "request_id").alias("source_uri")), "object_key")
+    latest = asked.agg(F.max_by("source_uri", "request_id").alias("source_uri"))
+    landed = list_files(spark, raw).join(latest, "object_key")
     landed = materialize(landed.select("object_key", "source_uri", "size_bytes"))
 
     def measure_landed(records: Iterator[tuple]) -> Iterator[tuple]:

@@ -67,7 +67,8 @@ def require_not_lost(spark: SparkSession, name: TableName, warehouse_root: str)
     zone = open_zone(spark, name.folder(warehouse_root))
     for entry in zone.entries(""):
         found = re.fullmatch(f"load-({_LOAD_ID})", entry.key)
-        if found and zone.exists(f"{entry.key}/_SUCCESS") and not spark.catalog.tableExists(load_name(name, found[1]).sql):
+        finished = found and zone.exists(f"{entry.key}/_SUCCESS")
+        if finished and not spark.catalog.tableExists(load_name(name, found[1]).sql):
             raise LoadError(
                 f"the catalog has lost {name}, whose rows lie in {zone.uri}; "
                 "configure a lasting catalog, or replace the table whole"

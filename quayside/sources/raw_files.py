@@ -35,7 +35,7 @@ SMALL_FILE_BYTES = 256 * 1024
 SCANNED_LAYOUTS = 32
 SCANNED_FILES = 500_000
 
-# Spark hides names that start with '.' or '_', Hadoop rejects colons, and what is not ASCII depends on the JVM's locale.
+# Spark hides names that start with '.' or '_', Hadoop rejects colons, and beyond ASCII the JVM's locale decides.
 _AWKWARD_KEY = r"(^|/)[._]|\._COPYING_$|[^ -~]|[:\\]"
 
 
@@ -182,7 +182,8 @@ def _needs_only_casts(stored: StructType, layout: StructType) -> bool:
 def _key_of(rows: DataFrame, zone: Zone) -> Column:
     """Spark gives a file's whole address, escaped."""
     depth = urlsplit(zone.uri.replace("?", "").replace("#", "")).path.count("/")
-    below = F.regexp_replace(rows.metadataColumn("_metadata")["file_path"], f"^[^:]+:(//[^/]*)?(/[^/]*){{{depth}}}/", "")
+    address = rows.metadataColumn("_metadata")["file_path"]
+    below = F.regexp_replace(address, f"^[^:]+:(//[^/]*)?(/[^/]*){{{depth}}}/", "")
     return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
 
 

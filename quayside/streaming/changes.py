@@ -36,7 +36,7 @@ class ChangingTable:
             if not self._name.catalog:
                 session_catalog.require_free_or_own(self.spark, self._name, "view_text", self._grouping)
         elif has_progress(self.spark, checkpoint):
-            raise LoadError(f"the catalog has lost {self.table}; a new one would lack the batches that are already done")
+            raise LoadError(f"the catalog has lost {self.table}; a new one would lack the batches that are done")
         elif self._name.catalog:
             replace_table(report_frame(self.spark, [], schema), self.table, self.warehouse_root)
         else:

@@ -54,7 +54,7 @@ def over_https(address):
 
 
 @pytest.mark.parametrize("name", ["object_key", "Object_Key"])
-def test_every_stored_column_is_loaded_by_sparks_own_reader(spark, raw, namespace, warehouse, monkeypatch, capsys, name):
+def test_sparks_own_reader_loads_every_stored_column(spark, raw, namespace, warehouse, monkeypatch, capsys, name):
     plans, publish = [], manifest_loads.publish_verified
 
     def recording(rows, *others, **options):
@@ -69,7 +69,8 @@ def test_every_stored_column_is_loaded_by_sparks_own_reader(spark, raw, namespac
     load_table(spark, request("a"), raw, f"{namespace}.a", warehouse, mirror)
     load_targets(request("b"), raw, warehouse, mirror)
     load_latest_files(request("c"), raw, warehouse, mirror)
-    assert [scan_table(spark, f"{namespace}.{table}").first().asDict() for table in "abc"] == [{"id": 1, name: "own"}] * 3
+    for table in "abc":
+        assert scan_table(spark, f"{namespace}.{table}").first().asDict() == {"id": 1, name: "own"}
     assert all("Scan parquet" in plan and "MapInArrow" not in plan for plan in plans)
 
 
@@ -105,7 +106,8 @@ def test_of_a_key_and_its_folder_the_earlier_servable_request_wins(spark, tmp_pa
 
 
 def test_the_deployed_job_fetches_over_https_and_loads_an_external_catalog(spark, tmp_path, raw, monkeypatch):
-    wanted = [(n, f"https://a.example/{name}.parquet", f"{name}.parquet", "nyc", name) for n, name in enumerate(["sound", "gone"])]
+    names = enumerate(["sound", "gone"])
+    wanted = [(n, f"https://a.example/{name}.parquet", f"{name}.parquet", "nyc", name) for n, name in names]
     pq.write_table(frame(spark, REQUEST_SCHEMA, *wanted).toArrow(), tmp_path / "load_requests.parquet")
     for name, value in {"RAW_ZONE": raw, "WAREHOUSE": str(tmp_path / "unused"), "CATALOG": "lake"}.items():
         monkeypatch.setenv(f"QUAYSIDE_{name}", value)

@@ -58,7 +58,8 @@ def test_a_live_store_is_listed_into_a_table(spark, tmp_path, table, warehouse,
     overview = publish_listing(spark, store, table, warehouse, FEB).select("bucket_name", "object_count", "total_bytes")
     assert bag(overview) == bag([("empty", 0, 0), ("gold", 1, 0), ("raw", 2, 8)])
     objects = [("a/.é", "raw", b"same"), ("_b", "raw", b"same"), ("c", "gold", b"")]
-    assert bag(scan_table(spark, table)) == bag((*name, FEB, len(body), modified, sha256(body)) for *name, body in objects)
+    expected = [(*name, FEB, len(body), modified, sha256(body)) for *name, body in objects]
+    assert bag(scan_table(spark, table)) == bag(expected)
     assert main(["list-store", store, table, "--warehouse", warehouse, "--listed-on", "2025-03-01"]) == 0
     assert "empty" in capsys.readouterr().out and scan_table(spark, table).first().listed_on == MAR
 
