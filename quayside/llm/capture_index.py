@@ -17,6 +17,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.batches import whole_text
 from quayside.llm.warc_records import target_uri
 from quayside.scratch import materialize, materialize_and_measure
 from quayside.sources.parquet import scan_parquet
@@ -116,9 +117,9 @@ def find_captures(urls: DataFrame, folder: str, match: str = "exact") -> DataFra
             lines = block(*place)
             yield from lines[bisect_left(lines, low, key=itemgetter(0)) : bisect_right(lines, high, key=itemgetter(0))]
 
-    # Sorted, the keys of a task lie in few parts.
-    ranges = materialize(map_records(urls.select("url"), to_ranges, "low string, high string").distinct())
+    ranges = materialize(map_records(urls.select(whole_text("url")), to_ranges, "low string, high string").distinct())
     schema = "part string, offset bigint, length bigint, low string, high string"
+    # Sorted, the keys of a task lie in few parts.
     wanted = map_records(ranges.orderBy("low"), find_blocks, schema)
     wanted, blocks = materialize_and_measure(wanted, F.approx_count_distinct(F.xxhash64("part", "offset")))
     tasks = max(spark.sparkContext.defaultParallelism, blocks // BLOCKS_PER_TASK)
