@@ -110,10 +110,11 @@ def changed_columns(new: DataFrame, old: DataFrame, month: str, key: Sequence[st
     picks, tallies = [], []
     for number, name in enumerate(names):
         was, now = f"_old_{number}", f"_new_{number}"
-        picks += [
-            f"max(if({_IN_SOURCE}, NULL, {quoted(name)})) AS {was}",
-            f"max(if({_IN_SOURCE}, {quoted(name)}, NULL)) AS {now}",
-        ]
+        value = quoted(name)
+        if dict(old.dtypes)[name] in ("string", "binary"):
+            # Only equality matters, and a value of varying width would make Spark sort all rows to aggregate them.
+            value = f"if({value} IS NULL, NULL, xxhash64({value}))"
+        picks += [f"max(if({_IN_SOURCE}, NULL, {value})) AS {was}", f"max(if({_IN_SOURCE}, {value}, NULL)) AS {now}"]
         tallies.append(
             f"struct(count_if(NOT {was} <=> {now}) AS changed,"
             f" count_if({was} IS NOT NULL AND {now} IS NULL) AS became_null,"

@@ -31,7 +31,7 @@ def shared_root(spark: SparkSession) -> str:
     if configured and f"{configured.rstrip('/')}/" not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(configured)
     if context.getCheckpointDir() is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise LoadError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
     return context.getCheckpointDir()
@@ -59,11 +59,26 @@ def _application_folder(spark: SparkSession) -> str:
     root = shared_root(spark)
     with _own_folders_lock:
         if root not in _own_folders:
-            _own_folders[root] = scratch_folder(spark, keep=True)
-            atexit.register(_remove_own_folder, _own_folders[root], s3_arguments(spark))
+            folder = scratch_folder(spark, keep=True)
+            atexit.register(_remove_own_folder, folder, s3_arguments(spark))
+            if folder.startswith("file:") and not _is_local(spark):
+                _require_shared(spark, f"{folder}/probe")
+            _own_folders[root] = folder
         return _own_folders[root]
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _require_shared(spark: SparkSession, folder: str) -> None:
+    """Rows that executors write to a folder of their own machine would be missing without any error."""
+    tasks = spark.sparkContext.defaultParallelism
+    spark.range(tasks, numPartitions=tasks).write.parquet(folder)
+    if sum(entry.key.endswith(".parquet") for entry in resolve_zone(folder, {}).entries("")) != tasks:
+        raise LoadError("spark.checkpoint.dir names a folder that is not mounted on every machine")
+
+
 def _remove_own_folder(folder: str, s3: Mapping[str, str]) -> None:
     """Only ever given a folder that ``scratch_folder`` named in this process."""
     try:

@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 import pytest
 
 from quayside.errors import LoadError
-from quayside.scratch import materialize, scratch_scope, shared_root
+from quayside.scratch import materialize, scratch_folder, scratch_scope, shared_root
 from quayside.session import session_settings
 
 
@@ -44,6 +44,16 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         shared_root(session_on(master, None))
 
 
+def test_a_folder_that_executors_do_not_share_is_refused(spark, tmp_path, monkeypatch):
+    elsewhere = session_on("yarn", f"file:{tmp_path}/unshared")
+    elsewhere.sparkContext.defaultParallelism = 2
+    with pytest.raises(LoadError, match="not mounted on every machine"):
+        scratch_folder(elsewhere)
+    monkeypatch.setattr("quayside.scratch._is_local", lambda _: False)
+    monkeypatch.setattr("quayside.scratch.shared_root", lambda _: f"file:{tmp_path}/shared")
+    assert scratch_folder(spark).startswith(f"file:{tmp_path}/shared/")
+
+
 def test_settings_are_put_back_after_a_failure(spark):
     settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxPartitionBytes": "1m"}
     before = [spark.conf.get(name) for name in settings]
