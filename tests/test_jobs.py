@@ -135,6 +135,22 @@ def test_verify_raw_zone(run, zone):
     assert bag(run("verify_raw_zone")) == bag(expected)
 
 
+def test_repair_raw_zone(run, zone, served, requests):
+    def rows_in(content):
+        return None if (stored := try_read(content)) is None else stored.num_rows
+
+    latest = {one["object_key"]: one["source_uri"] for one in requests if one["source_uri"] is not None}
+    expected = []
+    for key in latest.keys() & zone.keys():
+        old, new = zone[key], served.get(latest[key])
+        if new is None or new == old or rows_in(new) is None:
+            action, new = "source_gone" if new is None else "same" if new == old else "source_broken", old
+        else:
+            action = "repaired" if rows_in(old) is None else "refreshed"
+        expected.append((key, latest[key], action, rows_in(old), rows_in(new), hashlib.sha256(new).hexdigest()))
+    assert bag(run("repair_raw_zone")) == bag(expected)
+
+
 @pytest.mark.parametrize("name", ["scan_raw_files", "stream_load_raw_files"])
 def test_all_rows_of_sound_files_are_read(name, run, data_files, yellow):
     columns = yellow.drop("file_month").column_names
