@@ -187,8 +187,13 @@ def _compare_cell(
 def _verify(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Intersect the sorted arrays of each candidate pair once, and keep the links."""
     pairs = materialize(candidates.distinct())
-    halves = pairs.join(sets.selectExpr("doc_id AS member_id", "shingles AS member").hint("merge"), "member_id")
-    whole = lookup_join(halves, sets.selectExpr("doc_id AS probe_id", "shingles AS probe"), ["probe_id"], "inner")
+
+    def arrays(role: str) -> DataFrame:
+        named = sets.selectExpr(f"doc_id AS {role}_id", f"shingles AS {role}")
+        return Facts(pairs.select(f"{role}_id").distinct()).thin_out(named, [f"{role}_id"]).hint("merge")
+
+    # A scout is the probe of very many pairs.
+    whole = lookup_join(pairs.join(arrays("member"), "member_id"), arrays("probe"), ["probe_id"], "inner")
 
     def intersect(batch: pa.RecordBatch) -> list:
         overlaps = [

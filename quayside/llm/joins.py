@@ -29,6 +29,10 @@ class Facts:
         same_keys = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
         return rows.join(F.broadcast(self.rows.withColumnsRenamed(twins)), same_keys, how).drop(*twins.values())
 
+    def thin_out(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Spare a later join the rows that match no fact, if that can be done without a shuffle."""
+        return rows if self.size_bytes > BROADCAST_BYTES else self.join_to(rows, keys, "left_semi")
+
     def filter(self, docs: DataFrame, how: str, **keys: Column) -> DataFrame:
         """Semi- or anti-join documents of any columns, by expressions over them that are named like the facts' keys."""
         wrapped = docs.select(F.struct("*").alias("document"), *(value.alias(key) for key, value in keys.items()))
