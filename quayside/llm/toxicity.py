@@ -34,6 +34,7 @@ THRESHOLD = 0.3
 MAX_EXAMPLES = 40_000
 MAX_TRAINING_SUBWORDS = 8_000_000
 MAX_VOCABULARY = 30_000
+MOST_USES_PER_TEXT, LEAST_LIFT = 4, 10
 RIVAL_FACTOR, LEADING_SHARE = 10, 0.2
 SHORTEST_GRAM, LONGEST_GRAM = 3, 6
 DIMENSIONS = 8
@@ -138,7 +139,7 @@ def _subwords(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _bags(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a text and a vocabulary entry, by text: one for each subword of each of its distinct words."""
+    """Pairs of a text and a vocabulary entry, by text: one for each distinct word that has the subword."""
     shift, stride = np.uint64(64 - _FILTER_BITS), max(len(vocabulary), len(words.vocabulary), 1)
     perhaps_known = np.zeros(2**_FILTER_BITS, bool)
     perhaps_known[vocabulary >> shift] = True
@@ -147,7 +148,7 @@ def _bags(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]
         likely = np.flatnonzero(perhaps_known[hashes >> shift])
         entries = np.minimum(np.searchsorted(vocabulary, hashes[likely]), len(vocabulary) - 1)
         pairs.append((codes[likely] * stride + entries)[vocabulary[entries] == hashes[likely]])
-    codes, entries = np.divmod(np.sort(np.concatenate(pairs)), stride)
+    codes, entries = np.divmod(sorted_distinct(np.concatenate(pairs)), stride)
     per_word = np.bincount(codes, minlength=len(words.vocabulary))
     used = (owners_of(words.bounds) * stride + words.codes)[per_word[words.codes] > 0]
     texts, codes = np.divmod(sorted_distinct(used), stride)
@@ -173,35 +174,52 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
 
 
 def _telling_subwords(examples: DataFrame, clean: int, toxic: int) -> tuple[np.ndarray, np.ndarray]:
-    """The subwords that are commoner in toxic examples than chance allows, sorted, with their G statistics."""
+    """The subwords that are commoner in toxic examples than chance allows, sorted, with their G statistics.
+
+    Evidence is in how many texts a subword is. With few labels, it may also be in how many different words of
+    them; but uses within one text are not independent, so that counts only if the difference is large.
+    """
 
     def count(batch: pa.RecordBatch) -> list:
         words = _words(batch["text"])
         present = sorted_distinct(np.concatenate([hashes for hashes, _ in _subwords(words)]))
         texts, entries = _bags(words, present)
-        entries, texts = np.divmod(sorted_distinct(entries * batch.num_rows + texts), batch.num_rows)
-        in_toxic = entries[batch["label"].to_numpy()[texts] == 1]
-        return [present.view(np.int64), *(np.bincount(some, minlength=len(present)) for some in (entries, in_toxic))]
-
-    total = clean + toxic
-    counts = map_texts(examples, count, "subword bigint, texts bigint, toxic bigint").groupBy("subword")
-    counts = counts.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    having, having_toxic = F.col("texts"), F.col("toxic")
-    cells = [
-        (having_toxic, having * toxic),
-        (having - having_toxic, having * clean),
-        (toxic - having_toxic, (total - having) * toxic),
-        (clean - having + having_toxic, (total - having) * clean),
-    ]
-    g = 2 * sum(F.when(seen > 0, seen * F.log(seen * total / expected)).otherwise(0) for seen, expected in cells)
+        pairs, uses = np.unique_counts(entries * batch.num_rows + texts)
+        entries, texts = np.divmod(pairs, batch.num_rows)
+        uses, labels = np.minimum(uses, MOST_USES_PER_TEXT), batch["label"].to_numpy()[texts]
+        sums = (np.bincount(entries, weights, len(present)) for weights in (None, labels, uses, uses * labels))
+        return [present.view(np.int64), *sums]
+
+    measures = ["texts", "toxic_texts", "uses", "toxic_uses"]
+    counts = map_texts(examples, count, ", ".join(f"{name} bigint" for name in ["subword", *measures]))
+    counts = counts.groupBy("subword").agg(*(F.sum(name).cast("double").alias(name) for name in measures))
+    totals = F.array(*(F.zeroifnull(F.sum(name)) for name in ("uses", "toxic_uses")))
+    counts, (all_uses, all_toxic_uses) = materialize_and_measure(counts, totals)
+    texts, toxic_texts, uses, toxic_uses = map(F.col, measures)
+    by_texts = _excess(toxic_texts, texts, toxic, clean + toxic)
+    by_uses = _excess(toxic_uses, uses, all_toxic_uses, all_uses)
+    lifted = toxic_uses * (all_uses - all_toxic_uses) >= LEAST_LIFT * (uses - toxic_uses) * all_toxic_uses
     # More examples bring more subwords, and so more that look telling by chance.
-    telling = counts.where(having_toxic * total > having * toxic).select("subword", g.alias("g"))
-    telling = telling.where(F.col("g") > 2 * math.log1p(total) + 4)
+    chance = 2 * math.log1p(clean + toxic)
+    g = F.greatest(F.when(by_texts > chance + 4, by_texts), F.when(lifted & (by_uses > chance + 10), by_uses))
+    telling = counts.select("subword", g.alias("g")).where("g IS NOT NULL")
     chosen = telling.orderBy(F.desc("g"), "subword").limit(MAX_VOCABULARY).toArrow()
     subwords = chosen["subword"].to_numpy().view(np.uint64)
     return np.sort(subwords), chosen["g"].to_numpy()[np.argsort(subwords)]
 
 
+def _excess(own_toxic: Column, own: Column, toxic: float, total: float) -> Column:
+    """The G statistic of a subword's counts against those of all; null unless its toxic share is the greater."""
+    cells = [
+        (own_toxic, own * toxic),
+        (own - own_toxic, own * (total - toxic)),
+        (toxic - own_toxic, (total - own) * toxic),
+        (total - toxic - own + own_toxic, (total - own) * (total - toxic)),
+    ]
+    g = 2 * sum(F.when(seen > 0, seen * F.log(F.try_divide(seen * total, due))).otherwise(0) for seen, due in cells)
+    return F.when(own_toxic * total > own * toxic, g)
+
+
 def _not_explained_away(evidence: np.ndarray, owners: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Which subwords to keep, given the toxic bags: not those that nearly always stand beside a far better one."""
     best = np.zeros(owners.max(initial=0) + 1)
@@ -219,7 +237,7 @@ def _train(vocabulary: np.ndarray, bounds: np.ndarray, bags: np.ndarray, labels:
     decay = WEIGHT_DECAY / len(labels)
     vector_descent, output_descent = Adam(model.vectors), Adam(model.output)
     for step in range(STEPS):
-        batch = rng.integers(len(labels), size=BATCH_EXAMPLES)
+        batch = rng.choice(len(labels), min(BATCH_EXAMPLES, len(labels)), replace=False)
         lengths = bounds[batch + 1] - bounds[batch]
         shown = rng.random(lengths.sum()) >= DROPOUT
         owners, rows = owners_of(bounds_of(lengths))[shown], bags[ranges(bounds[batch], lengths)[shown]]
