@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-CONCURRENT_JOBS = 4
+CONCURRENCY_SETTING, CONCURRENT_JOBS = "spark.quayside.concurrentTables", "4"
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -61,6 +61,6 @@ def report_frame(spark: SparkSession, records: Sequence[tuple], schema: str) ->
 
 def run_concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run ``job`` for each item, a few at a time, so that small tables do not leave the cluster idle."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENCY_SETTING, CONCURRENT_JOBS))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]

@@ -58,8 +58,8 @@ def list_files(spark: SparkSession, zone: Zone, entries_per_walk: int = ENTRIES_
             elif (info := zone.info(key)).is_file:
                 yield _Found(_FILE, key, info.size, info.mtime_ns)
 
-    everything = f"{_KEY_RANGE if zone.api else _FOLDER} AS kind", "'' AS object_key", "string(NULL) AS until"
-    work = spark.range(1, numPartitions=1).selectExpr(*everything)
+    top = _KEY_RANGE if zone.api and zone.exists("") else _FOLDER
+    work = spark.range(1, numPartitions=1).selectExpr(f"{top} AS kind", "'' AS object_key", "string(NULL) AS until")
     is_file, passes = F.col("kind") == _FILE, []
     while True:
         found, left = materialize_and_measure(map_records(work, work_off, _FOUND_SCHEMA), F.count_if(~is_file))
