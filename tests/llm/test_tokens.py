@@ -13,9 +13,10 @@ from tokenizers import Tokenizer
 from quayside.llm import tokens
 from quayside.llm.token_files import read_token_files, with_packed_ids, write_token_files
 from quayside.llm.tokens import WordEncoder, tokenizer_file
+from quayside.session import session_settings
 from tests.llm import brute_force
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose
-from tests.support import bag, plan_of
+from tests.support import bag
 
 FRAGMENTS = [
     *"abZ1 ..,,\n\t'<=", "  ", "'s", "'ll", "é", "é", "̸", "İ", "Σ", "漢", "😀", " ", " ", "　",
@@ -23,6 +24,14 @@ FRAGMENTS = [
 ]
 
 
+def rows_decoded(spark, folder, doc_id):
+    """How many rows the ORC reader hands to Spark for one lookup."""
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = read_token_files(spark, folder, [doc_id])
+        found.collect()
+    return found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_word_gives_the_ids_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 500)
@@ -52,7 +61,7 @@ def test_odd_rows_survive_the_round_trip(spark, tmp_path):
     assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored)][:-1]
 
 
-def test_files_have_stripes_and_lookups_reach_their_indexes(spark, tmp_path, capsys):
+def test_files_have_stripes_and_lookups_reach_their_indexes(spark, tmp_path):
     rng = random.Random(3)
     rows = [(3 * number, prose(rng, 40)) for number in rng.sample(range(12_000), 12_000)]
     write_token_files(documents(spark, *rows), str(tmp_path), tokenizer_file("byte_bpe_50k.json"), 2, stripe_bytes=4096)
@@ -65,7 +74,9 @@ def test_files_have_stripes_and_lookups_reach_their_indexes(spark, tmp_path, cap
     found = read_token_files(spark, str(tmp_path), [30_000, 30_001])
     start = sum(len(some) + 1 for some in ids[:10_000])
     assert bag(found) == bag([(30_000, start, len(ids[10_000]) + 1, [*ids[10_000], 2])])
-    assert "In(doc_id, [30000,30001])" in plan_of(found, capsys)
+    # An absent id lies between the least and the greatest of some row group, so only the Bloom filter can skip that.
+    assert 0 < rows_decoded(spark, str(tmp_path), 30_000) <= 1000
+    assert rows_decoded(spark, str(tmp_path), 30_001) == 0
 
 
 def test_no_documents_and_no_overwriting(spark, tmp_path):
