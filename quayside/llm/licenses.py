@@ -48,12 +48,14 @@ def scan_licenses(
     )
     banded = Facts(wordings.withColumn("band", F.explode(F.sequence(_band(F.col("fewest")), _band(F.col("most"))))))
 
-    texts = texts_of(docs)
+    texts, may_match = texts_of(docs), _has_telling_bigram(wordings)
     parts = F.array_distinct(F.concat(F.array("text"), *(F.split("text", pattern) for pattern in _BREAKS)))
-    passages = _that_may_match(texts, wordings).select("doc_id", F.explode(parts).alias("passage"))
+    suspects = texts.withColumn("bigrams", bigrams(F.col("text"))).where(may_match)
+    passages = suspects.select("doc_id", F.explode(parts).alias("passage"))
     # Exploding keeps the optimizer from computing the bigrams again for each condition on them.
     passages = passages.withColumn("bigrams", F.explode(F.array(F.array_distinct(bigrams(F.col("passage"))))))
-    candidates = banded.join_to(passages.withColumn("band", _band(F.size("bigrams"))), ["band"], "inner")
+    passages = passages.where(may_match).withColumn("band", _band(F.size("bigrams")))
+    candidates = banded.join_to(passages, ["band"], "inner")
     compared = (
         candidates.where("size(bigrams) BETWEEN fewest AND most")
         .selectExpr("*", "size(array_intersect(bigrams, wording)) AS shared", "size(bigrams) + size(wording) AS total")
@@ -81,12 +83,16 @@ def _band(size: Column) -> Column:
     return F.floor(F.log1p(size) / math.log(BAND_RATIO))
 
 
-def _that_may_match(texts: DataFrame, wordings: DataFrame) -> DataFrame:
-    """A match shares at least ``fewest`` bigrams, so it cannot lack more than the others of a template's longest."""
+def _has_telling_bigram(wordings: DataFrame) -> Column:
+    """A condition on ``bigrams`` that every match meets, and so every text that holds one.
+
+    A match lacks at most ``size - fewest`` of a template's bigrams, so it has one of any that are more than that.
+    The longest are taken, as they are the rarest.
+    """
     longest_first = "sort_array(transform(wording, bigram -> struct(length(bigram) AS letters, bigram)), false)"
     telling = wordings.selectExpr(f"inline(slice({longest_first}, 1, size(wording) - fewest + 1))")
     listed = ", ".join(sorted({"''"} | {text_literal(row.bigram) for row in telling.collect()}))
-    return texts.withColumn("all", bigrams(F.col("text"))).where(f"exists(`all`, bigram -> bigram IN ({listed}))")
+    return F.expr(f"exists(bigrams, bigram -> bigram IN ({listed}))")
 
 
 def _per_document(matches: DataFrame) -> DataFrame:
