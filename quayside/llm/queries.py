@@ -71,7 +71,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark)
     vocabulary = tokenizer_file(STORAGE_VOCABULARY)
     token_files.write_token_files(read(spark, data_dir, "documents"), folder, vocabulary, STORAGE_END_ID)
-    stored = token_files.with_packed_ids(token_files.read_token_files(spark, folder))
+    stored = token_files.read_stripes(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

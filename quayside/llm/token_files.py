@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import orc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,14 +17,17 @@ from pyspark.sql import functions as F
 from quayside.llm.batches import binary_array, map_batches, text_slices, texts_of
 from quayside.llm.joins import Facts
 from quayside.llm.tokens import ID_TYPE, SharedTokenizer
+from quayside.scratch import materialize
 from quayside.sources.parquet import literal_pattern
+from quayside.sources.tasks import map_records, spread_files
+from quayside.sources.zones import full_address, open_zone
 
 STRIPE_BYTES = 16 * 1024 * 1024
 ROWS_PER_INDEX_ENTRY = 1000
 BLOOM_FALSE_POSITIVES = 0.01
 
 TOKENS_SCHEMA = "doc_id bigint, shard int, shard_offset bigint, ids array<int>, n_tokens bigint"
-SHARDS_SCHEMA = "shard int, shard_start bigint, documents bigint, tokens bigint"
+SHARDS_SCHEMA = "shard int, file_name string, shard_start bigint, documents bigint, tokens bigint"
 
 
 def write_token_files(
@@ -34,7 +38,7 @@ def write_token_files(
     An empty text is stored as the end id alone. Null ids come first, and rows with one id are all stored,
     next to each other. The shard table is written last, so a folder whose writing stopped cannot be read.
     """
-    spark = docs.sparkSession
+    spark, folder = docs.sparkSession, full_address(folder)
     tokenizer = SharedTokenizer(spark, tokenizer_path, end_id)
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -59,7 +63,7 @@ def write_token_files(
     encoded = map_batches(ordered, encode_shard, TOKENS_SCHEMA)
     encoded.write.options(**layout).orc(f"{folder}/tokens", compression="zstd")
 
-    sizes = _stored_tokens(spark, folder).groupBy("shard")
+    sizes = _stored_tokens(spark, folder).groupBy("shard", "_metadata.file_name")
     sizes = sizes.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens"))
     shard_start = F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens")
     sizes.withColumn("shard_start", shard_start).write.orc(f"{folder}/shards")
@@ -73,22 +77,40 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Iterable[int] |
     tokens = _stored_tokens(spark, folder)
     if doc_ids is not None:
         tokens = tokens.where(F.col("doc_id").isin(list(doc_ids)))
-    shards = spark.read.schema(SHARDS_SCHEMA).orc(literal_pattern(f"{folder}/shards"))
-    placed = Facts(shards.select("shard", "shard_start")).join_to(tokens, ["shard"])
+    placed = Facts(_shards(spark, folder).select("shard", "shard_start")).join_to(tokens, ["shard"])
     return placed.selectExpr("doc_id", "shard_start + shard_offset AS start", "n_tokens", "ids")
 
 
-def with_packed_ids(tokens: DataFrame) -> DataFrame:
-    """What ``read_token_files`` returns, with ``ids`` as little-endian unsigned 32-bit integers, as loaders want."""
-
-    def pack(batch: pa.RecordBatch) -> list:
-        bounds = batch["ids"].offsets.to_numpy().astype(np.int64)
-        ids = batch["ids"].flatten().to_numpy().astype(ID_TYPE)
-        return [*batch.columns[:3], binary_array(ids, (bounds - bounds[0]) * ID_TYPE.itemsize)]
+def read_stripes(spark: SparkSession, folder: str) -> DataFrame:
+    """All of ``read_token_files``, with ``ids`` as little-endian unsigned 32-bit integers, as loaders want them.
 
+    The stripes are dealt out to tasks, which decode each straight into one buffer.
+    """
+    zone = open_zone(spark, folder).child("tokens")
+
+    def list_stripes(shards: Iterator[tuple]) -> Iterator[tuple]:
+        for name, shard_start in shards:
+            with zone.store.open_input_file(zone.path(name)) as file:
+                count = orc.ORCFile(file).nstripes
+                yield from ((name, shard_start, stripe, file.size() // count) for stripe in range(count))
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for name, shard_start, stripe, _ in (row for batch in batches for row in zip(*batch.to_pydict().values())):
+            with zone.store.open_input_file(zone.path(name)) as file:
+                rows = orc.ORCFile(file).read_stripe(stripe)
+            ids = rows["ids"].values.to_numpy().astype("<i4", copy=False)
+            packed = binary_array(ids, rows["ids"].offsets.to_numpy() * np.int64(ID_TYPE.itemsize))
+            yield [rows["doc_id"], rows["shard_offset"].to_numpy() + shard_start, rows["n_tokens"], packed]
+
+    files = _shards(spark, folder).select("file_name", "shard_start").repartition(spark.sparkContext.defaultParallelism)
+    stripes = materialize(map_records(files, list_stripes, "name string, shard_start bigint, stripe int, bytes bigint"))
     schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
-    return map_batches(tokens.select("doc_id", "start", "n_tokens", "ids"), lambda batches: map(pack, batches), schema)
+    return map_batches(spread_files(stripes, F.col("bytes")), decode, schema)
 
 
 def _stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(TOKENS_SCHEMA).orc(literal_pattern(f"{folder}/tokens"))
+    return spark.read.schema(TOKENS_SCHEMA).orc(literal_pattern(f"{full_address(folder)}/tokens"))
+
+
+def _shards(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(SHARDS_SCHEMA).orc(literal_pattern(f"{full_address(folder)}/shards"))

@@ -2,6 +2,7 @@
 
 import os
 import string
+from array import array
 from itertools import batched, chain
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 from quayside.llm.batches import binary_array, bounds_of, raw_bytes
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 LONGEST_REMEMBERED_BYTES = 32
 WORDS_PER_CALL = 128
 
@@ -63,7 +64,7 @@ class WordEncoder:
         self._tokenizer.no_padding()
         # Words and their ids lie in flat arrays, and are found by a table of entry numbers. Entry 0 is no word.
         self._entries = np.zeros(4 * REMEMBERED_WORDS, np.int32)
-        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._words, self._ids = (_Shelf(size * LONGEST_REMEMBERED_BYTES) for size in (1, ID_TYPE.itemsize))
         self._by_word = np.array_equal(self._encode_by_word(pa.array([_PROBE]))[0], self._ask([_PROBE])[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,12 +76,13 @@ class WordEncoder:
 
     def _ask_about_words(self, words: list[str]) -> pa.Array:
         """The library encodes the words of a pre-tokenized text each by itself, and says which one gave which id."""
-        ids, counts = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)]
+        ids, starts = array("I"), []
         for some in batched(words, WORDS_PER_CALL):
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, ID_TYPE))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return binary_array(np.concatenate(ids), bounds_of(np.concatenate(counts)) * ID_TYPE.itemsize)
+            owners = np.frombuffer(bytes(encoding.word_ids), np.uint8)
+            starts.append(len(ids) + np.searchsorted(owners, np.arange(len(some), dtype=np.uint8)))
+            ids.fromlist(encoding.ids)
+        return binary_array(np.array(ids, ID_TYPE), np.concatenate([*starts, [len(ids)]]) * ID_TYPE.itemsize)
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = raw_bytes(texts)
@@ -96,15 +98,33 @@ class WordEncoder:
         new_words, new_slots = words.filter(is_new), slots[is_new.to_numpy(zero_copy_only=False)]
         new_ids = self._ask_about_words(new_words.cast(pa.large_string()).to_pylist())
         # Frequent words come early, so neither a taken slot nor a full memory makes room.
-        fits = (self._entries[new_slots] == 0) & (pc.binary_length(new_words).to_numpy() <= LONGEST_REMEMBERED_BYTES)
-        if len(added := np.flatnonzero(fits)[: REMEMBERED_WORDS - len(self._words)]):
-            self._entries[new_slots[added]] = len(self._words) + np.arange(len(added))
-            self._words = pa.concat_arrays([self._words, new_words.take(added)])
-            self._ids = pa.concat_arrays([self._ids, new_ids.take(added)])
-            pa.default_memory_pool().release_unused()
+        lengths = pc.binary_length(new_words).to_numpy(), pc.binary_length(new_ids).to_numpy() // ID_TYPE.itemsize
+        fits = (self._entries[new_slots] == 0) & (np.maximum(*lengths) <= LONGEST_REMEMBERED_BYTES)
+        added = np.flatnonzero(fits)[: REMEMBERED_WORDS - self._words.count]
+        self._entries[new_slots[added]] = self._words.count + np.arange(len(added))
+        self._words.extend(new_words.take(added))
+        self._ids.extend(new_ids.take(added))
         return pc.replace_with_mask(self._ids.take(entries), is_new, new_ids)
 
 
+class _Shelf:
+    """Room for ``REMEMBERED_WORDS`` byte strings, the first of them empty. It takes memory only as it is filled."""
+
+    def __init__(self, longest: int) -> None:
+        self.count = 1
+        self._data = np.empty(REMEMBERED_WORDS * longest, np.uint8)
+        self._bounds = np.zeros(REMEMBERED_WORDS + 1, np.int64)
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        return binary_array(self._data, self._bounds[: self.count + 1]).take(entries)
+
+    def extend(self, values: pa.Array) -> None:
+        (data, bounds), used = raw_bytes(values), self._bounds[self.count]
+        self._data[used : used + len(data)] = data
+        self._bounds[self.count : self.count + len(bounds)] = used + bounds
+        self.count += len(values)
+
+
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from quayside.llm import tokens
-from quayside.llm.token_files import read_token_files, with_packed_ids, write_token_files
+from quayside.llm.token_files import read_stripes, read_token_files, write_token_files
 from quayside.llm.tokens import WordEncoder, tokenizer_file
 from quayside.session import session_settings
 from tests.llm import brute_force
@@ -52,7 +52,7 @@ def test_a_tokenizer_that_marks_the_start_of_a_text_gets_whole_texts():
 
 def test_odd_rows_survive_the_round_trip(spark, tmp_path):
     write_token_files(odd_documents(spark), str(tmp_path), tokenizer_file("byte_bpe_50k.json"), 2)
-    stored = with_packed_ids(read_token_files(spark, str(tmp_path))).orderBy("start").collect()
+    stored = read_stripes(spark, str(tmp_path)).orderBy("start").collect()
     expected = brute_force.library_ids("byte_bpe_50k.json", (text or "" for _, text in ODD_ROWS))
     assert bag((row.doc_id, row.ids) for row in stored) == bag(
         (doc_id, np.array([*ids, 2], "<u4").tobytes()) for (doc_id, _), ids in zip(ODD_ROWS, expected)
@@ -74,6 +74,7 @@ def test_files_have_stripes_and_lookups_reach_their_indexes(spark, tmp_path):
     found = read_token_files(spark, str(tmp_path), [30_000, 30_001])
     start = sum(len(some) + 1 for some in ids[:10_000])
     assert bag(found) == bag([(30_000, start, len(ids[10_000]) + 1, [*ids[10_000], 2])])
+    assert read_stripes(spark, str(tmp_path)).where("doc_id = 30000").first()[:3] == found.first()[:3]
     # An absent id lies between the least and the greatest of some row group, so only the Bloom filter can skip that.
     assert 0 < rows_decoded(spark, str(tmp_path), 30_000) <= 1000
     assert rows_decoded(spark, str(tmp_path), 30_001) == 0
@@ -81,6 +82,6 @@ def test_files_have_stripes_and_lookups_reach_their_indexes(spark, tmp_path):
 
 def test_no_documents_and_no_overwriting(spark, tmp_path):
     write_token_files(documents(spark), str(tmp_path), tokenizer_file("byte_bpe_50k.json"), 2)
-    assert with_packed_ids(read_token_files(spark, str(tmp_path))).count() == 0
+    assert read_stripes(spark, str(tmp_path)).count() == 0
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_files(documents(spark, (1, "a")), str(tmp_path), tokenizer_file("byte_bpe_50k.json"), 2)
