@@ -18,8 +18,10 @@ from quayside.errors import SourceUnavailable, UnstorableKey
 from quayside.functions.keys import is_safe_key, key_depth, require_safe_key
 from quayside.operators.skew import lookup_join
 from quayside.scratch import materialize, materialize_and_measure
+from quayside.session import report_frame
 from quayside.sources.listing import keys_below, list_files
 from quayside.sources.publishers import Fetch, available_bodies, default_fetcher, is_web_address
+from quayside.sources.ranged_copies import copy_in_ranges, ranged_copier
 from quayside.sources.tasks import for_each_record, map_records, spread_files
 from quayside.sources.zones import STAGING_FOLDER, Zone, open_zone, resolve_zone, s3_arguments
 
@@ -43,7 +45,7 @@ _FINISHED = "_LANDING_FINISHED"
 def land_file(spark: SparkSession, source: str, raw_root: str, key: str, fetch: Fetch | None = None) -> str:
     """Copy one source to ``key`` byte for byte unless the key exists; give 'landed' or 'skipped'.
 
-    The source may be a folder of files, which are then copied in parallel. An unavailable source
+    The files of a folder, and the ranges of a large file, are copied in parallel. An unavailable source
     raises, and a copy that was stopped never counts as landed.
     """
     require_safe_key(key)
@@ -58,11 +60,21 @@ def land_file(spark: SparkSession, source: str, raw_root: str, key: str, fetch:
     elif zone.is_folder(key):
         raise UnstorableKey(f"{key} holds an unfinished copy of a folder; use a new key")
     else:
-        for_each_record(spark.range(1, numPartitions=1), lambda _: zone.put(key, fetch(source)))
+        _land_single_file(spark, source, zone, key, fetch)
     log.info("Landed %s", key)
     return LANDED
 
 
+def _land_single_file(spark: SparkSession, source: str, zone: Zone, key: str, fetch: Fetch) -> None:
+    """A large file whose ranges cannot all be had is tried once more, as one stream."""
+    copier, one_task = ranged_copier(spark, zone, fetch), spark.range(1, numPartitions=1)
+    for_each_record(one_task, lambda _: not copier.takes(source) and zone.put(key, fetch(source)))
+    if zone.exists(key):
+        return
+    if copy_in_ranges(report_frame(spark, [(key, source)], "object_key string, source_uri string"), copier).isEmpty():
+        for_each_record(one_task, lambda _: zone.put(key, fetch(source)))
+
+
 def _land_folder(spark: SparkSession, source: Zone, zone: Zone, key: str, fetch: Fetch) -> None:
     """A retry keeps the files that are already copied, provided that the source is still the same."""
     files = list_files(spark, source)
@@ -189,7 +201,7 @@ def copy_absent(requests: DataFrame, probed: DataFrame, zone: Zone, sources: Sou
     def copy(chosen: DataFrame) -> DataFrame:
         if isinstance(sources, DataFrame):
             return materialize(_copy_from_mirror(chosen, zone, sources))
-        return materialize(_copy_from_addresses(chosen, zone, sources or default_fetcher(requests.sparkSession)))
+        return _copy_from_addresses(chosen, zone, sources or default_fetcher(requests.sparkSession))
 
     rivals = _rival_keys(candidates)
     return copy(candidates) if rivals is None else _copy_in_turns(candidates, rivals, copy)
@@ -237,19 +249,35 @@ def _copy_from_mirror(candidates: DataFrame, zone: Zone, mirror: DataFrame) -> D
     return map_records(copies.hint("rebalance", "object_key"), work, _COPY_SCHEMA)
 
 
-def _copy_from_addresses(candidates: DataFrame, zone: Zone, fetch: Fetch) -> DataFrame:
+def _copy_from_addresses(candidates: DataFrame, zone: Zone, fetch: Fetch, *, in_ranges: bool = True) -> DataFrame:
+    """Large sources are put off and copied in ranges. A key for which that fails starts over, with whole streams."""
+    spark = candidates.sparkSession
+    copier = ranged_copier(spark, zone, fetch)
+
     def work(records: Iterator[tuple]) -> Iterator[tuple]:
         for key, attempts in groupby(records, itemgetter(0)):
             for _, address, request_id in attempts:
+                if in_ranges and copier.takes(address):
+                    yield key, None, request_id, address
+                    break
                 if (size := _store(zone, key, _lazily(fetch, address))) is not None:
-                    yield key, size, request_id
+                    yield key, size, request_id, None
                     break
 
     # Sizes are unknown before the fetch, so the tasks are many and are not merged by Spark.
-    spark = candidates.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ordered = candidates.repartition(tasks, "object_key").sortWithinPartitions("object_key", "request_id")
-    return map_records(ordered.select("object_key", "source_uri", "request_id"), work, _COPY_SCHEMA)
+    attempts = ordered.select("object_key", "source_uri", "request_id")
+    outcomes = map_records(attempts, work, f"{_COPY_SCHEMA}, source_uri string")
+    outcomes, put_off = materialize_and_measure(outcomes, F.count("source_uri"))
+    small = outcomes.where("source_uri IS NULL").drop("source_uri")
+    if not put_off:
+        return small
+    large = outcomes.where("source_uri IS NOT NULL").drop("size_bytes")
+    large = large.join(copy_in_ranges(large, copier), "object_key", "left").select(small.columns)
+    again = candidates.join(large.where("size_bytes IS NULL"), "object_key", "left_semi")
+    streamed = _copy_from_addresses(again, zone, fetch, in_ranges=False)
+    return small.union(large.where("size_bytes IS NOT NULL")).union(streamed)
 
 
 def _lazily(fetch: Fetch, address: str) -> Iterator[bytes]:

@@ -4,15 +4,16 @@ Both go through a client of the S3 API, which the optional package ``boto3`` pro
 """
 
 import string
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import suppress
 from importlib import import_module
 from importlib.util import find_spec
 from os.path import commonprefix
 from typing import Any
 
-# S3 takes at most this much in one upload or copy, and 10,000 parts in all.
+# S3 takes at most this much in one upload or copy, and so many parts in all.
 LARGEST_REQUEST_BYTES = 5 * 1024**3
+MOST_PARTS = 10_000
 FIRST_PART_BYTES = 16 * 1024 * 1024
 PARTS_PER_DOUBLING = 1000
 KEYS_PER_PAGE = 1000
@@ -43,25 +44,34 @@ class ObjectApi:
 
     def upload(self, path: str, parts: Iterable[bytes], still_wanted: Callable[[], bool]) -> bool:
         """A multipart upload: the key appears after the last byte, and any failure leaves nothing behind."""
-        bucket, _, key = path.partition("/")
-        upload = {"Bucket": bucket, "Key": key}
-        upload["UploadId"] = self._client.create_multipart_upload(**upload)["UploadId"]
-        completed = False
+        upload, completed = self.begin(path), False
         try:
-            receipts = [
-                {"PartNumber": number, "ETag": self._client.upload_part(**upload, PartNumber=number, Body=part)["ETag"]}
-                for number, part in enumerate(parts, 1)
-            ]
+            receipts = [self.put_part(path, upload, number, part) for number, part in enumerate(parts, 1)]
             if still_wanted():
-                self._client.complete_multipart_upload(**upload, MultipartUpload={"Parts": receipts})
+                self.complete(path, upload, receipts)
                 completed = True
         finally:
             if not completed:
-                # The failure that brought us here is the one to report.
-                with suppress(Exception):
-                    self._client.abort_multipart_upload(**upload)
+                self.abandon(path, upload)
         return completed
 
+    def begin(self, path: str) -> str:
+        """The id of a new multipart upload, to which any task may add parts."""
+        return self._client.create_multipart_upload(**_object_at(path))["UploadId"]
+
+    def put_part(self, path: str, upload: str, number: int, body: bytes) -> str:
+        """Store a part, numbered from 1, and give its receipt. Sending it again does no harm."""
+        return self._client.upload_part(**_object_at(path), UploadId=upload, PartNumber=number, Body=body)["ETag"]
+
+    def complete(self, path: str, upload: str, receipts: Sequence[str]) -> None:
+        parts = [{"PartNumber": number, "ETag": receipt} for number, receipt in enumerate(receipts, 1)]
+        self._client.complete_multipart_upload(**_object_at(path), UploadId=upload, MultipartUpload={"Parts": parts})
+
+    def abandon(self, path: str, upload: str) -> None:
+        # The failure that brought us here is the one to report.
+        with suppress(Exception):
+            self._client.abort_multipart_upload(**_object_at(path), UploadId=upload)
+
     def objects(self, folder: str, after: str = "", until: str | None = None) -> Iterator[tuple[str, int, int]]:
         """Key below the folder, size and modification time in nanoseconds of the objects in ``(after, until]``."""
         bucket, _, prefix = f"{folder}/".partition("/")
@@ -78,6 +88,11 @@ class ObjectApi:
                 return
 
 
+def _object_at(path: str) -> dict[str, str]:
+    bucket, _, key = path.partition("/")
+    return {"Bucket": bucket, "Key": key}
+
+
 def s3_api(s3: Mapping[str, str]) -> ObjectApi | None:
     """The API of the store that these arguments of Arrow's file system lead to; None without ``boto3``."""
     if find_spec("boto3") is None:

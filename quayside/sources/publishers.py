@@ -2,8 +2,10 @@
 
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from http.client import HTTPException
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,13 @@ def is_web_address(address: str) -> bool:
     return address.lower().startswith(("https://", "http://"))
 
 
+class Version(NamedTuple):
+    """One state of a source. The ``tag`` changes when its bytes do."""
+
+    size_bytes: int
+    tag: str
+
+
 @dataclass(frozen=True)
 class Fetcher:
     """Streams a source from the web or from any store, without holding it in memory."""
@@ -27,14 +36,45 @@ class Fetcher:
     timeout_seconds: float = 300.0
 
     def __call__(self, address: str) -> Iterator[bytes]:
-        try:
+        with _source_errors(address):
             if is_web_address(address):
                 yield from self._download(address)
             else:
                 yield from resolve_zone(address, self.s3).chunks("")
-        except (OSError, ValueError, HTTPException) as error:
-            # The query of a signed address is a credential, so it stays out of the message.
-            raise SourceUnavailable(f"{address.partition('?')[0]}: {type(error).__name__}") from error
+
+    def version(self, address: str) -> Version | None:
+        """The source's present version, or None if it cannot be read in ranges that surely belong together."""
+        with suppress(SourceUnavailable), _source_errors(address):
+            return self._download_range(address, 0, 1)[1] if is_web_address(address) else self._stored_version(address)
+        return None
+
+    def read_range(self, address: str, version: Version, start: int, length: int) -> bytes:
+        """Some bytes of a source, which is unavailable unless it still has the given version."""
+        with _source_errors(address):
+            if is_web_address(address):
+                body, found = self._download_range(address, start, length)
+            else:
+                source = resolve_zone(address, self.s3)
+                with source.store.open_input_file(source.root) as file:
+                    body, found = file.read_at(length, start), self._stored_version(address)
+            if found != version or len(body) != length:
+                raise ValueError("the range is incomplete, or belongs to another version")
+            return body
+
+    def _stored_version(self, address: str) -> Version | None:
+        info = resolve_zone(address, self.s3).info("")
+        return Version(info.size, str(info.mtime_ns)) if info.is_file and info.mtime_ns is not None else None
+
+    def _download_range(self, address: str, start: int, length: int) -> tuple[bytes, Version]:
+        wanted = f"{start}-{start + length - 1}"
+        request = urllib.request.Request(address, headers={"Range": f"bytes={wanted}"})
+        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
+            given, _, size = response.headers.get("Content-Range", "").partition("/")
+            # A weak tag starts with 'W/', and does not promise equal bytes.
+            tag = response.headers.get("ETag", "")
+            if response.status != 206 or given != f"bytes {wanted}" or not tag.startswith('"'):
+                raise HTTPException("the publisher does not serve ranges of one version")
+            return response.read(length), Version(int(size), tag)
 
     def _download(self, address: str) -> Iterator[bytes]:
         with urllib.request.urlopen(address, timeout=self.timeout_seconds) as response:
@@ -50,6 +90,15 @@ class Fetcher:
                 raise HTTPException(f"received {received} of {announced} bytes")
 
 
+@contextmanager
+def _source_errors(address: str) -> Iterator[None]:
+    try:
+        yield
+    except (OSError, ValueError, HTTPException) as error:
+        # The query of a signed address is a credential, so it stays out of the message.
+        raise SourceUnavailable(f"{address.partition('?')[0]}: {type(error).__name__}") from error
+
+
 def default_fetcher(spark: SparkSession) -> Fetcher:
     return Fetcher(s3_arguments(spark))
 
