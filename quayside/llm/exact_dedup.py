@@ -41,7 +41,7 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS, digest: Callable[[Colu
     marks = materialize(digested(texts).drop("content"))
     repeated = Facts(marks.groupBy("digest").count().where("count > 1").select("digest"))
     suspect_ids = Facts(repeated.join_to(marks, ["digest"], "left_semi").select("doc_id"))
-    suspects = digested(suspect_ids.join_to(texts, ["doc_id"], "left_semi"))
+    suspects = digested(suspect_ids.join_to_texts(texts, ["doc_id"], "left_semi"))
 
     groups, collisions = materialize_and_measure(_combine(suspects, salts), F.count("content"))
     verdicts = Facts(groups.where("content IS NULL").drop("content")).join_to(marks, ["digest"])
@@ -80,7 +80,7 @@ def drop_exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     keys = {"doc_id": F.col("doc_id"), "digest": sha256(normalized(whole_text()))}
     fates = Facts(copies.groupBy(*keys).agg(F.count_if("kept").alias("kept_rows")))
     wrapped = docs.select(F.struct("*").alias("document"), *(value.alias(key) for key, value in keys.items()))
-    judged = fates.join_to(wrapped, list(keys))
+    judged = fates.join_to_texts(wrapped, list(keys))
     kept = judged.where("coalesce(kept_rows, 1) = 1")
     if not fates.rows.where("kept_rows > 1").isEmpty():
         kept = kept.unionByName(judged.where("kept_rows > 1").dropDuplicates(list(keys)))

@@ -100,7 +100,7 @@ def _sets_of(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
         sets = shingle_sets(batch["text"], similarity.words)
         return [batch["doc_id"], list(map(bitmap_of, sets)), [shingles.tobytes() for shingles in sets]]
 
-    needed = Facts(members.select("doc_id").distinct()).join_to(texts, ["doc_id"], "left_semi")
+    needed = Facts(members.select("doc_id").distinct()).join_to_texts(texts, ["doc_id"], "left_semi")
     sets = map_texts(needed, sign, "doc_id bigint, bitmap binary, shingles binary")
     return materialize(sets.where("length(shingles) > 0"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, NumericType, StringType, StructField
 
 from quayside.functions.columns import column
+from quayside.llm import bloom
 from quayside.operators.skew import lookup_join
 from quayside.scratch import materialize_and_measure
 
@@ -19,7 +20,8 @@ class Facts:
 
     def __init__(self, rows: DataFrame) -> None:
         row_bytes = sum(map(_value_bytes, rows.schema), F.lit(ROW_OVERHEAD_BYTES).cast("bigint"))
-        self.rows, self.size_bytes = materialize_and_measure(rows, F.zeroifnull(F.sum(row_bytes)))
+        measures = F.array(F.count("*"), F.zeroifnull(F.sum(row_bytes)))
+        self.rows, (self.count, self.size_bytes) = materialize_and_measure(rows, measures)
 
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """Broadcast the facts if they are small, or else shuffle and salt the hot keys. Null keys match each other."""
@@ -29,14 +31,30 @@ class Facts:
         same_keys = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
         return rows.join(F.broadcast(self.rows.withColumnsRenamed(twins)), same_keys, how).drop(*twins.values())
 
+    def join_to_texts(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+        """Like ``join_to``, for rows that are cheaper to read twice than to shuffle.
+
+        If the facts are too many to broadcast, a Bloom filter of their first key is broadcast instead, and only
+        the rows that pass it are shuffled. All are, once the facts are so many that they would fill the filter.
+        """
+        if self.size_bytes <= BROADCAST_BYTES or self.count > bloom.MOST_KEYS:
+            return self.join_to(rows, keys, how)
+        likely, unmatched = bloom.BloomFilter(self.rows, keys[0], self.count).split(rows)
+        joined = self.join_to(likely, keys, how)
+        return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
     def thin_out(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Spare a later join the rows that match no fact, if that can be done without a shuffle."""
-        return rows if self.size_bytes > BROADCAST_BYTES else self.join_to(rows, keys, "left_semi")
+        """Spare a later join those of the rows that match no fact and can be told without a shuffle."""
+        if self.size_bytes <= BROADCAST_BYTES:
+            return self.join_to(rows, keys, "left_semi")
+        if self.count > bloom.MOST_KEYS:
+            return rows
+        return bloom.BloomFilter(self.rows, keys[0], self.count).split(rows)[0]
 
     def filter(self, docs: DataFrame, how: str, **keys: Column) -> DataFrame:
         """Semi- or anti-join documents of any columns, by expressions over them that are named like the facts' keys."""
         wrapped = docs.select(F.struct("*").alias("document"), *(value.alias(key) for key, value in keys.items()))
-        return self.join_to(wrapped, list(keys), how).select("document.*")
+        return self.join_to_texts(wrapped, list(keys), how).select("document.*")
 
 
 def _value_bytes(field: StructField) -> Column:

@@ -16,7 +16,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
     known = labels.select(F.col("doc_id").cast("bigint"), F.col(label).try_cast("double").alias("label"))
     known = known.where("doc_id IS NOT NULL AND label IN (0, 1)").withColumn("label", F.col("label").cast("int"))
     drawn = known.orderBy(F.xxhash64("doc_id"), "label").limit(max_examples)
-    return Facts(drawn).join_to(texts_of(docs), ["doc_id"], "inner")
+    return Facts(drawn).join_to_texts(texts_of(docs), ["doc_id"], "inner")
 
 
 def log_sum_exp(values: np.ndarray, axis: int) -> np.ndarray:

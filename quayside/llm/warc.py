@@ -102,4 +102,4 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     equal = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
     repeated = equal.agg(F.count("*").alias("copies"), F.max(F.struct("page_id", "url")).alias("last"))
     originals = repeated.where("copies > 1").select("digest", "last.*").toDF("digest", "original_id", "original_url")
-    return Facts(originals).join_to(rows, ["digest"]).drop("digest")
+    return Facts(originals).join_to_texts(rows, ["digest"]).drop("digest")
