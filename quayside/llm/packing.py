@@ -68,23 +68,28 @@ def pack_pieces(
         raise ValueError(f"{counts[None]} pieces have no length between 1 and {capacity}")
 
     plan = report_frame(pieces.sparkSession, plan_packing(counts, capacity, large_shares, groups), _PLAN_SCHEMA)
-    offered = _with_rank(stored, counts).join(F.broadcast(plan), "length")
-    placed = offered.withColumn("nth", F.expr("rank - first_rank")).where("nth >= 0 AND nth < sequences * each")
-    return placed.selectExpr(
+    return _with_placement(stored, counts, plan).selectExpr(
         "row.*", "first_sequence + nth DIV each AS sequence_id", "base + nth % each * length AS offset"
     )
 
 
-def _with_rank(pieces: DataFrame, counts: dict[int, int]) -> DataFrame:
-    """Number the pieces of each length from 0. Both broadcasts have at most a row per length and per shard."""
+def _with_placement(pieces: DataFrame, counts: dict[int, int], plan: DataFrame) -> DataFrame:
+    """Rank the pieces of each length, and add the step of the plan of which each is the ``nth`` piece.
+
+    Short pieces may fill the gaps of thousands of steps, so a piece meets only the steps that reach into its shard.
+    The broadcasts have at most a row per length, per shard and per step.
+    """
     shard_rows = max(SMALLEST_SHARD_ROWS, sum(counts.values()) // RANK_SHARDS)
     splits = [(length, -(-count // shard_rows)) for length, count in counts.items()]
     shards = report_frame(pieces.sparkSession, splits, "length bigint, shards bigint")
     sharded = pieces.join(F.broadcast(shards), "length").withColumn("shard", F.pmod("lot", "shards"))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
-    starts = sharded.groupBy("length", "shard").count().select("length", "shard", before.alias("before"))
+    starts = sharded.groupBy("length", "shard").count().withColumn("before", before)
+    reaches_in = "first_rank < before + count AND before < first_rank + sequences * each"
+    steps = starts.join(F.broadcast(plan), "length").where(reaches_in)
     within = F.row_number().over(Window.partitionBy("length", "shard").orderBy("lot")) - 1
-    return sharded.join(F.broadcast(starts), ["length", "shard"]).withColumn("rank", F.col("before") + within)
+    offered = sharded.withColumn("place", within).join(F.broadcast(steps), ["length", "shard"])
+    return offered.withColumn("nth", F.expr("before + place - first_rank")).where("nth >= 0 AND nth < sequences * each")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
