@@ -6,7 +6,7 @@ classes apart get a vector and count in the average; otherwise a long text would
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.batches import (
     bounds_of,
+    map_batches,
     map_texts,
     owners_of,
     ranges,
@@ -138,13 +139,16 @@ def _subwords(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield grams[within_word], owners[within_word]
 
 
-def _bags(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a text and a vocabulary entry, by text: one for each distinct word that has the subword."""
+def _bags(words: Words, vocabulary: np.ndarray, kinds: Iterable[tuple] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a text and a vocabulary entry, by text: one for each distinct word that has the subword.
+
+    ``kinds`` narrows the search to some of what ``_subwords`` gives.
+    """
     shift, stride = np.uint64(64 - _FILTER_BITS), max(len(vocabulary), len(words.vocabulary), 1)
     perhaps_known = np.zeros(2**_FILTER_BITS, bool)
     perhaps_known[vocabulary >> shift] = True
     pairs = []
-    for hashes, codes in _subwords(words):
+    for hashes, codes in kinds or _subwords(words):
         likely = np.flatnonzero(perhaps_known[hashes >> shift])
         entries = np.minimum(np.searchsorted(vocabulary, hashes[likely]), len(vocabulary) - 1)
         pairs.append((codes[likely] * stride + entries)[vocabulary[entries] == hashes[likely]])
@@ -180,18 +184,21 @@ def _telling_subwords(examples: DataFrame, clean: int, toxic: int) -> tuple[np.n
     them; but uses within one text are not independent, so that counts only if the difference is large.
     """
 
-    def count(batch: pa.RecordBatch) -> list:
-        words = _words(batch["text"])
-        present = sorted_distinct(np.concatenate([hashes for hashes, _ in _subwords(words)]))
-        texts, entries = _bags(words, present)
-        pairs, uses = np.unique_counts(entries * batch.num_rows + texts)
-        entries, texts = np.divmod(pairs, batch.num_rows)
-        uses, labels = np.minimum(uses, MOST_USES_PER_TEXT), batch["label"].to_numpy()[texts]
-        sums = (np.bincount(entries, weights, len(present)) for weights in (None, labels, uses, uses * labels))
-        return [present.view(np.int64), *sums]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in text_slices(batches):
+            words = _words(batch["text"])
+            # One length at a time, as all subwords together take over a hundred times the room of their texts.
+            for hashes, codes in _subwords(words):
+                present = sorted_distinct(hashes)
+                texts, entries = _bags(words, present, [(hashes, codes)])
+                pairs, uses = np.unique_counts(entries * batch.num_rows + texts)
+                entries, texts = np.divmod(pairs, batch.num_rows)
+                uses, labels = np.minimum(uses, MOST_USES_PER_TEXT), batch["label"].to_numpy()[texts]
+                sums = (np.bincount(entries, weights, len(present)) for weights in (None, labels, uses, uses * labels))
+                yield [present.view(np.int64), *sums]
 
     measures = ["texts", "toxic_texts", "uses", "toxic_uses"]
-    counts = map_texts(examples, count, ", ".join(f"{name} bigint" for name in ["subword", *measures]))
+    counts = map_batches(examples, count, ", ".join(f"{name} bigint" for name in ["subword", *measures]))
     counts = counts.groupBy("subword").agg(*(F.sum(name).cast("double").alias(name) for name in measures))
     totals = F.array(*(F.zeroifnull(F.sum(name)) for name in ("uses", "toxic_uses")))
     counts, (all_uses, all_toxic_uses) = materialize_and_measure(counts, totals)
