@@ -13,11 +13,14 @@ from quayside import land_file, land_missing
 from quayside.errors import SourceUnavailable
 from quayside.session import session_settings
 from quayside.sources.publishers import Fetcher, Version
+from quayside.streaming.arrivals import arriving_files
+from quayside.streaming.requests import land_arriving_requests
 from tests import brute_force
 from tests.support import bag, frame, stored_files, write_files
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+MANIFEST = "request_id bigint, source_uri string, object_key string"
 SMALL_RANGES = {"spark.quayside.copyRangeBytes": "1000"}
 CONTENT = random.Random(0).randbytes(20_500)
 ADDRESS = "https://files.example/trips.parquet"
@@ -80,12 +83,23 @@ def test_a_manifest_of_large_and_small_files_ends_as_if_its_requests_ran_one_by_
     requests = [(number, f"{folder}/{name}", key) for number, (name, key) in enumerate(wishes)]
     served = {f"{folder}/{name}": body for name, body in bodies.items() if name != "gone"}
     report, after = brute_force.land_one_by_one(requests, {}, served)
-    manifest = frame(spark, "request_id bigint, source_uri string, object_key string", *requests)
     with session_settings(spark, SMALL_RANGES):
-        assert bag(land_missing(manifest, raw, Unreliable())) == bag(report)
+        assert bag(land_missing(frame(spark, MANIFEST, *requests), raw, Unreliable())) == bag(report)
     assert stored_files(raw) == after
 
 
+def test_a_stream_of_requests_lands_large_and_small_files(spark, tmp_path, raw):
+    bodies = {"large": CONTENT, "small": b"1"}
+    folder, inbox = write_files(tmp_path / "sources", bodies), str(tmp_path / "inbox")
+    requests = frame(spark, MANIFEST, *((number, f"{folder}/{name}", name) for number, name in enumerate(bodies)))
+    requests.write.parquet(inbox)
+    with session_settings(spark, SMALL_RANGES):
+        arrivals = arriving_files(spark, inbox, requests.schema)
+        stream = land_arriving_requests(arrivals, raw, str(tmp_path / "journal"), str(tmp_path / "progress"))
+        assert stream.awaitTermination(300)
+    assert stored_files(raw) == bodies
+
+
 def test_ranges_of_a_stored_file_that_has_changed_are_refused(tmp_path):
     source = f"{write_files(tmp_path, {'source': CONTENT})}/source"
     version = Fetcher().version(source)
