@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark import TaskContext
 
-from quayside.llm import warc
+from quayside.llm import joins, warc
 from quayside.llm.capture_index import find_captures, url_key
 from quayside.llm.warc import read_pages, write_archives
 from quayside.llm.warc_records import page_record, parse_record
@@ -42,8 +42,10 @@ def test_url_keys():
     assert url_key("no address\n") == "no%20address%0a"
 
 
-@pytest.mark.parametrize("min_revisit_bytes", [0, 4])
-def test_odd_pages_survive_the_round_trip(spark, tmp_path, min_revisit_bytes):
+@pytest.mark.parametrize("min_revisit_bytes, broadcast", [(0, True), (4, True), (0, False)])
+def test_odd_pages_survive_the_round_trip(spark, tmp_path, monkeypatch, min_revisit_bytes, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     write_archives(pages(spark, *ODD_PAGES), str(tmp_path), datetime(2025, 1, 2, tzinfo=UTC), min_revisit_bytes)
     found = read_pages(pages(spark, *ODD_PAGES), str(tmp_path))
     assert bag(found.select(COLUMNS)) == bag(brute_force.archive_records(ODD_PAGES, min_revisit_bytes))
