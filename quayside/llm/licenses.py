@@ -1,8 +1,9 @@
 """Finding licences by the Dice coefficient of word bigrams, with Spark's own functions alone.
 
-A licence may be a whole file, a header or one sentence among prose, so each text is compared as a whole and by
-its paragraphs, lines and sentences. Two sets of ``a`` and ``b`` bigrams have a coefficient of at most
-``2 min(a, b) / (a + b)``, so a passage meets only the templates of about its own size.
+A licence may be a whole file, a header or one sentence among prose. So a text is cut into pieces wherever a line or a
+sentence ends, and every run of consecutive pieces is a passage, which includes all runs of paragraphs and the whole
+text. Two sets of ``a`` and ``b`` bigrams have a coefficient of at most ``2 min(a, b) / (a + b)``, so a passage meets
+only the templates of about its own size.
 """
 
 import math
@@ -19,10 +20,13 @@ from quayside.session import report_frame
 
 MIN_DICE_PERCENT = 80
 BAND_RATIO = 1.25
+BLOCK_PIECES = 32
 UNIDENTIFIED = "Unidentified"
 
-# Where paragraphs, lines and sentences end. A line of nothing but comment signs is blank.
-_BREAKS = [r"\n[ \t\r#*/]*+\n", r"\n", r"(?<=[.!?])\s", r"\n|(?<=[.!?])\s"]
+_WORD, _NO_WORD, _BREAK = r"[\p{L}\p{N}]+", r"[^\p{L}\p{N}]*", r"\n|(?<=[.!?])\s"
+# Lines without a word, such as those of nothing but comment signs, belong to the next piece.
+_PIECE = rf"(?s)\G(?>{_NO_WORD}{_WORD}).*?(?:{_BREAK}|\z)"
+_MARGINS = rf"\A{_NO_WORD}(?:{_BREAK})|\s\z"
 
 
 def scan_licenses(
@@ -32,7 +36,8 @@ def scan_licenses(
 
     A passage has the licence of its closest template, or 'Unidentified' if those of several are equally close. A
     document has that of the passage with the most matching bigrams. Without any, the columns are null and the
-    list is empty. Rows that share an id are scanned as one document.
+    list is empty. A mere part of a larger match is not listed, as the first clauses of BSD-3-Clause would read as
+    BSD-2-Clause. Rows that share an id are scanned as one document.
     """
     if not 0 < min_dice_percent <= 100:
         raise ValueError("min_dice_percent is between 1 and 100")
@@ -48,19 +53,14 @@ def scan_licenses(
     )
     banded = Facts(wordings.withColumn("band", F.explode(F.sequence(_band(F.col("fewest")), _band(F.col("most"))))))
 
-    texts, may_match = texts_of(docs), _has_telling_bigram(wordings)
-    parts = F.array_distinct(F.concat(F.array("text"), *(F.split("text", pattern) for pattern in _BREAKS)))
-    suspects = texts.withColumn("bigrams", bigrams(F.col("text"))).where(may_match)
-    passages = suspects.select("doc_id", F.explode(parts).alias("passage"))
-    # Exploding keeps the optimizer from computing the bigrams again for each condition on them.
-    passages = passages.withColumn("bigrams", F.explode(F.array(F.array_distinct(bigrams(F.col("passage"))))))
-    passages = passages.where(may_match).withColumn("band", _band(F.size("bigrams")))
+    texts = texts_of(docs)
+    passages = _passages(texts, wordings, min_dice_percent).withColumn("band", _band(F.size("bigrams")))
     candidates = banded.join_to(passages, ["band"], "inner")
     compared = (
         candidates.where("size(bigrams) BETWEEN fewest AND most")
         .selectExpr("*", "size(array_intersect(bigrams, wording)) AS shared", "size(bigrams) + size(wording) AS total")
         .where(f"200 * shared >= {min_dice_percent:d} * total")
-        .withColumn("dice", F.expr("2 * shared / total"))
+        .withColumns({"dice": F.expr("2 * shared / total"), "common": F.array_intersect("bigrams", "wording")})
     )
     found = Facts(_per_document(compared)).join_to(texts.select("doc_id"), ["doc_id"])
     return found.withColumn("licenses", F.coalesce("licenses", F.array()))
@@ -68,9 +68,14 @@ def scan_licenses(
 
 def bigrams(text: Column) -> Column:
     """The pairs of adjacent words, without case, punctuation or the British spelling of 'license'."""
-    plain = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    words = F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)
+    return _pairs(_words(text))
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), F.lit(_WORD), 0)
 
+
+def _pairs(words: Column) -> Column:
     def pairs(found: Column) -> Column:
         count = F.greatest(F.size(found) - 1, F.lit(0))
         return F.zip_with(F.slice(found, 1, count), F.slice(found, 2, count), lambda a, b: F.concat(a, F.lit(" "), b))
@@ -79,6 +84,97 @@ def bigrams(text: Column) -> Column:
     return F.transform(F.array(words), pairs)[0]
 
 
+def _passages(texts: DataFrame, wordings: DataFrame, min_dice_percent: int) -> DataFrame:
+    """Every run of pieces that may match, with its distinct ``bigrams`` and its place in its text.
+
+    The search narrows from texts to blocks of starts and then to single starts. A match takes most of its bigrams
+    from a template, so the number of those that a stretch shares with any template gives the ``room`` for one.
+    """
+    may_match = _has_telling_bigram(wordings)
+    known = _listed(wordings.selectExpr("explode(wording) AS bigram"))
+    room = F.expr(f"size(filter(bigrams, b -> b IN ({known}))) * {200 - min_dice_percent}L DIV {min_dice_percent:d}")
+    largest = wordings.agg(F.zeroifnull(F.max("most"))).first()[0]
+
+    suspects = texts.withColumn("bigrams", bigrams(F.col("text"))).where(may_match)
+    stretches = _in_pieces(suspects.withColumn("room", F.least(F.lit(largest), room)))
+    for starts in (BLOCK_PIECES, 1):
+        stretches = stretches.select("doc_id", "text_hash", "room", F.inline(_stretches(starts)))
+        stretches = stretches.withColumn("bigrams", _once(F.array_distinct(_bigrams_in(F.col("pieces")))))
+        stretches = stretches.where(may_match).withColumn("room", _once(F.least("room", room)))
+    return _leading_runs(stretches).where(may_match & (F.size("bigrams") <= room))
+
+
+def _once(value: Column) -> Column:
+    """Exploding keeps the optimizer from computing a column again for each use of it."""
+    return F.explode(F.array(value))
+
+
+def _in_pieces(texts: DataFrame) -> DataFrame:
+    """Add ``pieces``, which all are ``starts``. A piece's first bigram links it to the piece before."""
+
+    def piece(words: Column, place: Column) -> Column:
+        before = F.coalesce(F.element_at(F.get("words", place - 1), -1), F.lit(""))
+        linked = _pairs(F.concat(F.array(before), words))
+        return F.struct(place.alias("place"), F.get("parts", place).alias("text"), linked.alias("bigrams"))
+
+    return (
+        texts.withColumn("parts", _once(F.regexp_extract_all("text", F.lit(_PIECE), 0)))
+        .withColumn("words", _once(F.transform("parts", _words)))
+        .withColumn("pieces", _once(F.transform("words", piece)))
+        .withColumns({"starts": F.size("pieces"), "text_hash": F.xxhash64("text")})
+    )
+
+
+def _bigrams_in(run: Column) -> Column:
+    return F.filter(F.flatten(run["bigrams"]), lambda _, place: place > 0)
+
+
+def _stretches(starts: int) -> Column:
+    """Divide the ``starts`` of ``pieces`` into groups, each with all the pieces that a run from it may need."""
+    count = F.size("pieces")
+
+    def run(first: Column, end: Column) -> Column:
+        return F.transform(F.sequence(first, F.least(end, count) - 1), lambda place: F.get("pieces", place))
+
+    def too_long(first: Column, last: Column, end: Column) -> Column:
+        """Whether a group's runs up to ``end``, and so all longer ones, exceed the room or equal a later start's."""
+        widest, own, later = (F.size(F.array_distinct(_bigrams_in(run(at, end)))) for at in (first, last, last + 1))
+        return F.exists(F.array(own), lambda n: (n > F.col("room")) | ((end > last + 1) & (n == later) & (n == widest)))
+
+    def stretch(first: Column) -> Column:
+        last = F.least(first + starts, F.col("starts")) - 1
+
+        def doubled(length: Column, step: Column) -> Column:
+            settled = (length < F.pow(2, step)) | (last + length >= count) | too_long(first, last, last + length)
+            return F.when(settled, length).otherwise(2 * length)
+
+        length = F.aggregate(F.sequence(F.lit(0), F.ceil(F.log2(count))), F.lit(1), doubled)
+        return F.struct((last - first + 1).alias("starts"), run(first, last + length).alias("pieces"))
+
+    return F.transform(F.sequence(F.lit(0), F.col("starts") - 1, F.lit(starts)), stretch)
+
+
+def _leading_runs(stretches: DataFrame) -> DataFrame:
+    """The runs from each stretch's first piece that fit its room; of those with the same bigrams, the shortest.
+
+    ``bigrams`` are in the order of their first use, so those of a run are the first few of its stretch.
+    """
+    owners = "flatten(transform(pieces, (piece, place) -> array_repeat(place + 1, size(piece.bigrams))))"
+    lengths = "transform(slice(bigrams, 1, int(room) + 1), bigram -> owners[int(array_position(uses, bigram))])"
+    runs = """transform(
+        filter(sequence(1, int(least(room, size(bigrams)))), n -> NOT lengths[n - 1] <=> get(lengths, n)),
+        n -> struct(
+            slice(bigrams, 1, n) AS bigrams, array_join(slice(pieces.text, 1, lengths[n - 1]), '') AS passage,
+            pieces[0].place AS first_piece, pieces[0].place + lengths[n - 1] AS end_piece))"""
+    return (
+        stretches.withColumn("uses", _once(_bigrams_in(F.col("pieces"))))
+        .withColumn("owners", _once(F.expr(owners)))
+        .withColumn("lengths", _once(F.expr(lengths)))
+        .select("doc_id", "text_hash", F.inline(F.expr(runs)))
+        .withColumn("passage", F.regexp_replace("passage", _MARGINS, ""))
+    )
+
+
 def _band(size: Column) -> Column:
     return F.floor(F.log1p(size) / math.log(BAND_RATIO))
 
@@ -91,20 +187,29 @@ def _has_telling_bigram(wordings: DataFrame) -> Column:
     """
     longest_first = "sort_array(transform(wording, bigram -> struct(length(bigram) AS letters, bigram)), false)"
     telling = wordings.selectExpr(f"inline(slice({longest_first}, 1, size(wording) - fewest + 1))")
-    listed = ", ".join(sorted({"''"} | {text_literal(row.bigram) for row in telling.collect()}))
-    return F.expr(f"exists(bigrams, bigram -> bigram IN ({listed}))")
+    return F.expr(f"exists(bigrams, bigram -> bigram IN ({_listed(telling)}))")
+
+
+def _listed(rows: DataFrame) -> str:
+    return ", ".join(sorted({"''"} | {text_literal(row.bigram) for row in rows.collect()}))
 
 
 def _per_document(matches: DataFrame) -> DataFrame:
-    closest = matches.groupBy("doc_id", "passage").agg(
-        F.expr("max(struct(dice, license, category, shared)) AS last"),
+    closest = matches.groupBy("doc_id", "text_hash", "first_piece", "end_piece").agg(
+        F.expr("max(struct(dice, license, category, shared, common, passage)) AS last"),
         F.expr("min(struct(-dice AS distance, license)) AS first"),
     )
-    named = closest.selectExpr("doc_id", "passage", "first.license = last.license AS sure", "last.*").withColumns(
+    named = closest.selectExpr("*", "first.license = last.license AS sure", "last.*").withColumns(
         {"license": F.expr(f"if(sure, license, '{UNIDENTIFIED}')"), "category": F.expr("if(sure, category, null)")}
     )
     summary = named.groupBy("doc_id").agg(
         F.expr("max(struct(sure, shared, dice, -length(passage) AS brevity, license, category, passage)) AS best"),
-        F.sort_array(F.collect_set("license")).alias("licenses"),
+        F.expr("collect_list(struct(shared, license, text_hash, first_piece, end_piece, common)) AS matches"),
     )
-    return summary.select("doc_id", "best.license", "best.category", "best.dice", "best.passage", "licenses")
+    is_part = """exists(matches, other ->
+        other.first_piece < own.end_piece AND own.first_piece < other.end_piece AND other.text_hash = own.text_hash
+        AND other.shared > own.shared AND size(array_except(own.common, other.common)) = 0)"""
+    licenses = f"""filter(
+        sort_array(array_distinct(matches.license)),
+        name -> name = best.license OR exists(matches, own -> own.license = name AND NOT {is_part})) AS licenses"""
+    return summary.selectExpr("doc_id", "best.license", "best.category", "best.dice", "best.passage", licenses)

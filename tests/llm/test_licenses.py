@@ -1,7 +1,7 @@
 import random
 import re
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 from quayside.llm.license_templates import Template, standard_templates, templates_from_folder
 from quayside.llm.licenses import scan_licenses
@@ -52,6 +52,53 @@ def test_pruning_loses_no_match(spark):
     assert bag(scan_licenses(numbered(spark, texts), templates).select("doc_id", "license", "dice")) == bag(expected)
 
 
+def test_a_licence_of_several_paragraphs_is_found_in_a_long_text(spark):
+    rng = random.Random(16)
+    longest = {template.license: template.text for template in standard_templates()}
+
+    def published(name):
+        clauses = re.split(r"\s(?=\d\. |THIS SOFTWARE IS)", longest[name])
+        return "\n\n".join(textwrap.fill(clause, 72) for clause in clauses)
+
+    two, three = published("BSD-2-Clause"), published("BSD-3-Clause")
+    header = textwrap.indent(f"Copyright 2020 Nobody.\nAll rights reserved.\n\n{two}", "# ", lambda _: True)
+    notices = "This software is released under the MIT License. Released under CC BY 4.0."
+    texts = [f"{top}\n\n{prose(rng, 2000)}" for top in (two, header, three, f"{three}\n\n{two}", notices)]
+    found = by_id(scan_licenses(numbered(spark, texts)))
+    assert found[0][1:] == ("BSD-2-Clause", "permissive", 1.0, two, ["BSD-2-Clause"])
+    assert (found[1].license, found[1].licenses) == ("BSD-2-Clause", ["All-Rights-Reserved", "BSD-2-Clause"])
+    assert found[2][1:] == ("BSD-3-Clause", "permissive", 1.0, three, ["BSD-3-Clause"])
+    assert found[3].licenses == ["BSD-2-Clause", "BSD-3-Clause"]
+    assert found[4].licenses == ["CC-BY-4.0", "MIT"]
+
+
+def test_the_best_of_all_runs_of_lines_and_sentences_is_found(spark):
+    rng = random.Random(17)
+    original = words(rng, 40)
+    wording, texts, expected = bigrams(" ".join(original)), [], []
+    for number in range(80):
+        cuts = [0, *sorted(rng.sample(range(1, 40), rng.randint(1, 39))), 40]
+        pieces = [" ".join(original[start:end]) for start, end in pairwise(cuts)]
+        for _ in range(rng.randint(0, 6)):
+            place = rng.randrange(len(pieces))
+            pieces[place:place] = words(rng, rng.randint(1, 2)) * rng.choice([1, 1, 6])
+        pieces = words(rng, rng.randint(0, 40)) + pieces + words(rng, rng.randint(0, 20))
+        texts.append("".join(piece + rng.choice(["\n", ". ", "\n#\n", "!\r\n\r\n"]) for piece in pieces))
+        runs = (bigrams(" ".join(pieces[start:end])) for start, end in combinations(range(len(pieces) + 1), 2))
+        scores = [(len(own & wording), 2 * len(own & wording) / (len(own) + len(wording))) for own in runs]
+        expected.append((number, max((score for score in scores if score[1] >= 0.8), default=(0, None))[1]))
+    found = scan_licenses(numbered(spark, texts), [Template("Own", "made-up", " ".join(original))])
+    assert bag(found.select("doc_id", "dice")) == bag(expected)
+
+
+def test_a_run_may_hold_any_number_of_repeated_lines(spark):
+    rng = random.Random(18)
+    first, second = (" ".join(words(rng, 20)) for _ in range(2))
+    text = "\n".join([prose(rng, 100), first, *["to", "fro"] * 2500, second, prose(rng, 100)])
+    found = scan_licenses(numbered(spark, [text]), [Template("Own", "made-up", f"{first} {second}")])
+    assert found.first().license == "Own"
+
+
 def test_odd_rows_with_templates_from_a_folder(spark, tmp_path):
     (tmp_path / "Own.txt").write_text("A row that has no ID at all!")
     found = scan_licenses(odd_documents(spark), templates_from_folder(str(tmp_path))).select("doc_id", "licenses")
