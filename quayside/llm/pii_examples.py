@@ -41,7 +41,7 @@ _FORMS = {
         '{password|secret|token|api_key|secret_key|TOKEN}{=|: | = }"«{<hex>|<code>}»"',
         "{password|secret|token|api_key}{=|: | = }'«{<hex>|<code>}»'",
         "«AKIA<capitals>»",
-        "«{ghp_|sk_live_|xoxb-}<code>»",
+        "«{ghp_|sk_live_|xoxb-}{<code>|<letters>}»",
     ],
     "ssn": ["{||SSN |ssn: }«###-##-####»"],
     "iban": [
@@ -84,6 +84,7 @@ _VALUES = {
     "hex4": lambda rng: f"{rng.randrange(2**16):x}",
     "hex": lambda rng: _drawn(rng, "0123456789abcdef", 12, 48),
     "code": lambda rng: _drawn(rng, string.ascii_letters + string.digits * 2, 10, 40),
+    "letters": lambda rng: _drawn(rng, string.ascii_letters, 16, 40),
     "capitals": lambda rng: _drawn(rng, string.ascii_uppercase + "234567", 16, 16),
 }
 

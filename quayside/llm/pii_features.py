@@ -1,7 +1,8 @@
 """The candidate spans of a text, and the features of each span as a whole.
 
-An entity holds an *anchor* (a digit, an '@' or a cue such as 'password' or 'Mrs'), or closely follows a cue. Far
-from any anchor all tokens are outside, so a text falls into independent stretches, and plain prose costs one search.
+An entity holds an *anchor* (a digit, an '@', a key's prefix or a cue such as 'password' or 'Mrs'), or closely follows
+a cue. Far from any anchor all tokens are outside, so a text falls into independent stretches, and plain prose costs
+one search. A stretch has all the tokens that its candidates cover or see, so it decodes as in the whole text.
 """
 
 import re
@@ -20,18 +21,22 @@ from quayside.llm.words import MULTIPLIER
 FEATURE_BITS = 18
 MAX_SPAN_TOKENS, MAX_SPAN_WORDS = 17, 8
 CUE_REACH_TOKENS = 4
-CONTEXT_CHARACTERS = 48
+CONTEXT_TOKENS = MAX_SPAN_TOKENS + CUE_REACH_TOKENS + 1
 REMEMBERED_TOKENS, LONGEST_REMEMBERED = 100_000, 32
 BLOCK_TOKENS = 2048
 
 STREET_WORDS = ["Street", "Avenue", "Road", "Lane", "Drive", "Boulevard", "St", "Ave", "Rd"]
 _CUES = ["mr", "mrs", "ms", "dr", "prof", "name", "password", "passwd", "pwd", "secret", "token", "key", "dot"]
-# Valid for both Python and RE2. AKIA begins a widely used kind of cloud access key, which may have no digit.
-ANCHOR = rf"[0-9@]|\b(?:AKIA|(?i:{'|'.join(_CUES)})\b)"
-
-_ANCHOR = re.compile(ANCHOR, re.ASCII)
+# These begin widely used kinds of access keys, which may have no digit.
+_KEY_PREFIXES = ["AKIA", "ghp_", "sk_live_", "xoxb-"]
+_ANY_CUE, _ANY_PREFIX = f"(?i:{'|'.join(_CUES)})", "|".join(_KEY_PREFIXES)
+# As between tokens, an underscore separates. The first form is for RE2, which cannot look around.
+ANCHOR = rf"[0-9@]|(?:^|[^A-Za-z])(?:{_ANY_PREFIX}|{_ANY_CUE}(?:[^A-Za-z]|$))"
+_ANCHOR = re.compile(rf"(?:[0-9@]|(?<![A-Za-z])(?:{_ANY_PREFIX}|{_ANY_CUE}(?![A-Za-z])))[^\W_]*")
+
+_KEY_PREFIX = re.compile(rf"(?<![A-Za-z])(?:{_ANY_PREFIX})")
 _TOKEN = re.compile(r"[^\W_]+|\S")
-_REST_OF_WORD = re.compile(r"\S*")
+_CONTEXT = re.compile(rf"(?:\s*+(?:{_TOKEN.pattern})){{0,{CONTEXT_TOKENS}}}")
 
 
 class Token(NamedTuple):
@@ -73,6 +78,9 @@ class Candidates:
             starts, ends = np.array([match.span() for match in matches]).T
             gaps = [1] + [(a < b) + ("\n" in text[a:b]) for a, b in zip(ends.tolist(), starts[1:].tolist())]
             tokens = np.array([self._describe(match[0]) for match in matches]).T
+            # A key's prefix may be several tokens, of which the first is the anchor.
+            keys = [key.start() for key in _KEY_PREFIX.finditer(text, low, high)]
+            tokens[Token._fields.index("anchors"), np.searchsorted(ends, keys, "right")] = 1
             yield Stretch(_blocks(np.vstack([tokens, gaps, starts, ends]), self._block_tokens), starts, ends)
 
     def _describe(self, token: str) -> Token:
@@ -80,15 +88,17 @@ class Candidates:
 
 
 def _around_anchors(text: str) -> Iterator[tuple[int, int]]:
-    """Disjoint ranges of whole words that cover every anchor with its context."""
+    """Disjoint ranges of whole tokens that cover every anchor with its context."""
     low = high = 0
+    backwards = text[::-1]
     for anchor in _ANCHOR.finditer(text):
-        if anchor.start() - CONTEXT_CHARACTERS > high:
-            if high:
-                yield low, high
-            low = max(high, *(text.rfind(space, high, anchor.start() - CONTEXT_CHARACTERS) for space in " \n"))
-        if anchor.end() + CONTEXT_CHARACTERS > high:
-            high = _REST_OF_WORD.match(text, anchor.end() + CONTEXT_CHARACTERS).end()
+        if anchor.start() > high:
+            start = len(text) - _CONTEXT.match(backwards, len(text) - anchor.start()).end()
+            if start > high:
+                if high:
+                    yield low, high
+                low = start
+        high = _CONTEXT.match(text, anchor.end()).end()
     if high:
         yield low, high
 
