@@ -34,9 +34,7 @@ from quayside.scratch import materialize_and_measure
 THRESHOLD = 0.3
 MAX_EXAMPLES = 40_000
 MAX_TRAINING_SUBWORDS = 8_000_000
-MAX_VOCABULARY = 30_000
 MOST_USES_PER_TEXT, LEAST_LIFT = 4, 10
-RIVAL_FACTOR, LEADING_SHARE = 10, 0.2
 SHORTEST_GRAM, LONGEST_GRAM = 3, 6
 DIMENSIONS = 8
 STEPS, BATCH_EXAMPLES, LEARNING_RATE, WEIGHT_DECAY = 800, 192, 0.05, 0.05
@@ -78,7 +76,7 @@ def fit_toxicity(
         _without_near_copies(labelled_sample(docs, labels, "toxic", max_examples)),
         F.array(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)),
     )
-    vocabulary, evidence = _telling_subwords(examples, clean, toxic)
+    vocabulary = _telling_subwords(examples, clean, toxic)
 
     def bag(batch: pa.RecordBatch) -> list:
         owners, rows = _bags(_words(batch["text"]), vocabulary)
@@ -91,10 +89,7 @@ def fit_toxicity(
     table = bags.where(F.pmod(F.xxhash64("lot"), F.lit(2**32)) < share * 2**32).toArrow()
     table = table.sort_by([("lot", "ascending"), ("label", "ascending")])
     lists, targets = table["rows"].combine_chunks(), table["label"].to_numpy()
-    owners, rows = owners_of(lists.offsets.to_numpy()), lists.values.to_numpy()
-    needed = _not_explained_away(evidence, owners[targets[owners] == 1], rows[targets[owners] == 1])
-    bounds = np.searchsorted(owners[needed[rows]], np.arange(len(targets) + 1))
-    return _train(vocabulary[needed], bounds, (np.cumsum(needed) - 1)[rows[needed[rows]]], targets)
+    return _train(vocabulary, lists.offsets.to_numpy(), lists.values.to_numpy(), targets)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -177,8 +172,8 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
     return thinned.groupBy("lot", "label").agg(F.min("text").alias("text"))
 
 
-def _telling_subwords(examples: DataFrame, clean: int, toxic: int) -> tuple[np.ndarray, np.ndarray]:
-    """The subwords that are commoner in toxic examples than chance allows, sorted, with their G statistics.
+def _telling_subwords(examples: DataFrame, clean: int, toxic: int) -> np.ndarray:
+    """All subwords that are commoner in toxic examples than chance allows, sorted.
 
     Evidence is in how many texts a subword is. With few labels, it may also be in how many different words of
     them; but uses within one text are not independent, so that counts only if the difference is large.
@@ -208,11 +203,8 @@ def _telling_subwords(examples: DataFrame, clean: int, toxic: int) -> tuple[np.n
     lifted = toxic_uses * (all_uses - all_toxic_uses) >= LEAST_LIFT * (uses - toxic_uses) * all_toxic_uses
     # More examples bring more subwords, and so more that look telling by chance.
     chance = 2 * math.log1p(clean + toxic)
-    g = F.greatest(F.when(by_texts > chance + 4, by_texts), F.when(lifted & (by_uses > chance + 10), by_uses))
-    telling = counts.select("subword", g.alias("g")).where("g IS NOT NULL")
-    chosen = telling.orderBy(F.desc("g"), "subword").limit(MAX_VOCABULARY).toArrow()
-    subwords = chosen["subword"].to_numpy().view(np.uint64)
-    return np.sort(subwords), chosen["g"].to_numpy()[np.argsort(subwords)]
+    telling = counts.where((by_texts > chance + 4) | (lifted & (by_uses > chance + 10)))
+    return np.sort(telling.select("subword").toArrow()["subword"].to_numpy().view(np.uint64))
 
 
 def _excess(own_toxic: Column, own: Column, toxic: float, total: float) -> Column:
@@ -227,14 +219,6 @@ def _excess(own_toxic: Column, own: Column, toxic: float, total: float) -> Colum
     return F.when(own_toxic * total > own * toxic, g)
 
 
-def _not_explained_away(evidence: np.ndarray, owners: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Which subwords to keep, given the toxic bags: not those that nearly always stand beside a far better one."""
-    best = np.zeros(owners.max(initial=0) + 1)
-    np.maximum.at(best, owners, evidence[rows])
-    leading = rows[RIVAL_FACTOR * evidence[rows] >= best[owners]]
-    return np.bincount(leading, minlength=len(evidence)) > LEADING_SHARE * np.bincount(rows, minlength=len(evidence))
-
-
 def _train(vocabulary: np.ndarray, bounds: np.ndarray, bags: np.ndarray, labels: np.ndarray) -> ToxicityModel:
     """Fit the vectors and the softmax together, by minibatch descent on the cross-entropy."""
     if not len(labels):

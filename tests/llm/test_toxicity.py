@@ -53,6 +53,16 @@ def test_one_word_at_the_end_of_a_very_long_text_counts(spark, model):
     assert verdicts(spark, model, [text, f"{text} {INSULTS[0]}", "harmless"]) == [False, True, False]
 
 
+def test_a_rare_insult_that_mostly_stands_beside_a_common_one_counts_alone(spark):
+    rng = random.Random(25)
+    common, rare = INSULTS[:2]
+    uses = [common] * 400 + [f"{common} {rare}"] * 25 + [rare] * 5 + [""] * 1570
+    texts = [f"{prose(rng, 20)} {insults} {prose(rng, 20)}" for insults in uses]
+    fitted = fit_toxicity(numbered(spark, texts), labels(spark, *enumerate(int(bool(insults)) for insults in uses)))
+    unseen = [f"{prose(rng, 20)} {insult} {prose(rng, 20)}" for insult in (common, rare, "")]
+    assert verdicts(spark, fitted, unseen) == [True, True, False]
+
+
 def test_training_does_not_depend_on_partitions(training, model):
     again = fit_toxicity(*(rows.repartition(3) for rows in training))
     assert all(np.array_equal(*pair) for pair in zip(again, model))
