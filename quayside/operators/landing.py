@@ -19,7 +19,7 @@ from quayside.functions.keys import is_safe_key, key_depth, require_safe_key
 from quayside.operators.skew import lookup_join
 from quayside.scratch import materialize, materialize_and_measure
 from quayside.session import report_frame
-from quayside.sources.listing import keys_below, list_files
+from quayside.sources.listing import list_files, list_folders
 from quayside.sources.publishers import Fetch, available_bodies, default_fetcher, is_web_address
 from quayside.sources.ranged_copies import copy_in_ranges, ranged_copier
 from quayside.sources.tasks import for_each_record, map_records, spread_files
@@ -108,23 +108,25 @@ def expand_folders(requests: DataFrame) -> DataFrame | None:
     """
     s3 = s3_arguments(requests.sparkSession)
 
-    def files_in(address: str) -> Iterator[str]:
-        if not is_web_address(address) and (folder := resolve_zone(address, s3)).is_folder(""):
-            yield from (part for part in keys_below(folder) if "/." not in f"/{part}" and "/_" not in f"/{part}")
-
     def work(records: Iterator[tuple]) -> Iterator[tuple]:
         for key, address, request_id in records:
-            part = None
-            for part in files_in(address) if address else ():
-                yield f"{key}/{part}", f"{address}/{part}", request_id, True
-            if part is None:
-                yield key, address, request_id, False
+            in_store = bool(address) and not is_web_address(address)
+            yield key, address, request_id, in_store and resolve_zone(address, s3).is_folder("")
 
     distinct = requests.groupBy("object_key", "source_uri").agg(F.min("request_id").cast("bigint"))
     spread = distinct.repartition(requests.sparkSession.sparkContext.defaultParallelism)
-    schema = "object_key string, source_uri string, request_id bigint, in_folder boolean"
-    expanded, any_folder = materialize_and_measure(map_records(spread, work, schema), F.bool_or("in_folder"))
-    return expanded.drop("in_folder") if any_folder else None
+    schema = "object_key string, source_uri string, request_id bigint, is_folder boolean"
+    probed, any_folder = materialize_and_measure(map_records(spread, work, schema), F.bool_or("is_folder"))
+    if not any_folder:
+        return None
+    files = list_folders(probed.where("is_folder")).select("source_uri", F.col("object_key").alias("part"))
+    files = files.where(~F.col("part").rlike("(^|/)[._]"))
+    if files.isEmpty():
+        return None
+    below = (F.concat_ws("/", name, "part").alias(name) for name in ("object_key", "source_uri"))
+    expanded = lookup_join(files, probed.where("is_folder"), ["source_uri"], "inner").select(*below, "request_id")
+    others = probed.join(files.select("source_uri").distinct(), "source_uri", "left_anti").drop("is_folder")
+    return materialize(expanded.unionByName(others))
 
 
 def land_missing(manifest: DataFrame, raw_root: str, sources: Sources = None) -> DataFrame:

@@ -1,9 +1,8 @@
 """Listing a zone from storage, on executors."""
 
-import math
 from collections import deque
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +12,12 @@ from quayside.functions.numbers import size_mb
 from quayside.scratch import materialize_and_measure
 from quayside.sources.object_store import split_range
 from quayside.sources.tasks import map_records
-from quayside.sources.zones import Zone, open_zone
+from quayside.sources.zones import Zone, open_zone, resolve_zone, s3_arguments
 
 ENTRIES_PER_WALK = 5_000
 
-_FILE, _UNMEASURED_FILE, _FOLDER, _KEY_RANGE = range(4)
-_FOUND_SCHEMA = "kind int, object_key string, size_bytes bigint, modified_ns bigint, until string"
+_FILE, _UNMEASURED_FILE, _FOLDER, _KEY_RANGE, _ZONE = range(5)
+_FOUND_SCHEMA = "source_uri string, kind int, object_key string, size_bytes bigint, modified_ns bigint, until string"
 
 
 class _Found(NamedTuple):
@@ -48,18 +47,35 @@ def list_files(spark: SparkSession, zone: Zone, entries_per_walk: int = ENTRIES_
     ranges of an object store's keys. So a small zone takes one pass however deep it is, and neither a
     large branch nor a large flat folder stays with one task.
     """
-
-    def work_off(items: Iterator[tuple]) -> Iterator[_Found]:
-        for kind, key, until in items:
-            if kind == _FOLDER:
-                yield from _walk(zone, key, entries_per_walk)
-            elif kind == _KEY_RANGE:
-                yield from _page_through(zone, key, until, entries_per_walk)
-            elif (info := zone.info(key)).is_file:
-                yield _Found(_FILE, key, info.size, info.mtime_ns)
-
-    top = _KEY_RANGE if zone.api and zone.exists("") else _FOLDER
-    work = spark.range(1, numPartitions=1).selectExpr(f"{top} AS kind", "'' AS object_key", "string(NULL) AS until")
+    top = spark.range(1, numPartitions=1).select(F.lit(zone.uri).alias("source_uri"))
+    return _list_in_passes(top, lambda _: zone, entries_per_walk).drop("source_uri")
+
+
+def list_folders(folders: DataFrame, entries_per_walk: int = ENTRIES_PER_WALK) -> DataFrame:
+    """Like ``list_files``, for all folders named in ``source_uri`` at once. Each file keeps that column."""
+    spark = folders.sparkSession
+    tops = folders.select("source_uri").distinct().repartition(spark.sparkContext.defaultParallelism)
+    return _list_in_passes(tops, partial(resolve_zone, s3=s3_arguments(spark)), entries_per_walk)
+
+
+def _list_in_passes(tops: DataFrame, zone_at: Callable[[str], Zone], entries_per_walk: int) -> DataFrame:
+    def find(zone: Zone, kind: int, key: str, until: str | None) -> Iterator[_Found]:
+        if kind == _ZONE:
+            kind = _KEY_RANGE if zone.api and zone.exists("") else _FOLDER
+        if kind == _FOLDER:
+            yield from _walk(zone, key, entries_per_walk)
+        elif kind == _KEY_RANGE:
+            yield from _page_through(zone, key, until, entries_per_walk)
+        elif (info := zone.info(key)).is_file:
+            yield _Found(_FILE, key, info.size, info.mtime_ns)
+
+    def work_off(items: Iterator[tuple]) -> Iterator[tuple]:
+        opened = lru_cache(zone_at)
+        for address, *item in items:
+            yield from ((address, *found) for found in find(opened(address), *item))
+
+    spark = tops.sparkSession
+    work = tops.selectExpr("source_uri", f"{_ZONE} AS kind", "'' AS object_key", "string(NULL) AS until")
     is_file, passes = F.col("kind") == _FILE, []
     while True:
         found, left = materialize_and_measure(map_records(work, work_off, _FOUND_SCHEMA), F.count_if(~is_file))
@@ -67,13 +83,7 @@ def list_files(spark: SparkSession, zone: Zone, entries_per_walk: int = ENTRIES_
         if not left:
             return reduce(DataFrame.union, passes)
         tasks = min(left, 2 * spark.sparkContext.defaultParallelism)
-        work = found.where(~is_file).select("kind", "object_key", "until").repartition(tasks)
-
-
-def keys_below(zone: Zone) -> Iterator[str]:
-    """The keys of a zone's files, one after the other, for use inside a task."""
-    found = _page_through(zone, "", None, math.inf) if zone.api else _walk(zone, "", math.inf)
-    return (file.key for file in found)
+        work = found.where(~is_file).select(work.columns).repartition(tasks)
 
 
 def _walk(zone: Zone, top: str, budget: float) -> Iterator[_Found]:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,10 @@ from pyspark.sql import functions as F
 from quayside import land_file, land_missing
 from quayside.errors import SourceUnavailable
 from quayside.functions.keys import is_data_file, is_safe_key, require_safe_key
+from quayside.operators import landing
+from quayside.sources import listing
 from quayside.sources.publishers import Fetcher
+from quayside.sources.zones import Zone, resolve_zone
 from tests import brute_force
 from tests.support import bag, frame, mirror_of, stored_files, write_files
 
@@ -129,3 +133,27 @@ def test_files_of_an_older_version_of_a_folder_are_not_mixed_in(spark, tmp_path,
     write_files(source, {"a": b"newer", "b": b"newer"})
     land_file(spark, source, raw, "key")
     assert visible(stored_files(raw)) == {"key/a": b"newer", "key/b": b"newer"}
+
+
+def test_a_large_folder_source_is_listed_completely_by_several_tasks(spark, tmp_path, monkeypatch):
+    class WatchedZone(Zone):
+        def entries(self, folder, measured):
+            (tmp_path / f"task-{TaskContext.get().taskAttemptId()}.in-{folder}").touch()
+            return Zone.entries(self, folder, measured)
+
+    def watched(address, s3):
+        return WatchedZone(**vars(resolve_zone(address, s3)))
+
+    for module in (landing, listing):
+        monkeypatch.setattr(module, "resolve_zone", watched, raising=False)
+    parts = [f"{branch}/{number}" for branch in range(60) for number in range(250)]
+    files = [*(f"big/{part}" for part in parts), "big/_SUCCESS", "big/7/.x", "small/a", "marks/_SUCCESS", "single"]
+    root = write_files(tmp_path / "in", dict.fromkeys(files, b""))
+    folders = [(1, f"{root}/big", "k"), (2, f"{root}/small", "s"), (3, f"{root}/small", "t")]
+    others = [(4, f"{root}/marks", "m"), (5, f"{root}/single", "one"), (6, None, "n"), (7, "https://a.example/", "w")]
+    expanded = landing.expand_folders(frame(spark, MANIFEST, *folders, *others))
+    expected = [(1, f"{root}/big/{part}", f"k/{part}") for part in parts]
+    expected += [(2, f"{root}/small/a", "s/a"), (3, f"{root}/small/a", "t/a"), *others]
+    assert bag(expanded.select("request_id", "source_uri", "object_key")) == bag(expected)
+    assert max(Counter(path.stem for path in tmp_path.glob("task-*")).values()) < 30
+    assert landing.expand_folders(frame(spark, MANIFEST, *others)) is None
