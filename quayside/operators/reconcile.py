@@ -2,9 +2,10 @@
 
 Everywhere here null equals null, NaN equals NaN, 0.0 equals -0.0, and text compares exactly.
 The two sides are stacked and grouped rather than joined: that takes one shuffle, before which
-each task has already merged its copies of a row, so a much-repeated row is no hot spot.
+each task merges its copies of a much-repeated row, so that such a row is no hot spot.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,12 @@ from pyspark.sql import functions as F
 from quayside.functions.columns import all_quoted, column, is_one_of, other_columns, quoted, row_hash
 from quayside.functions.numbers import whole_cents
 from quayside.functions.times import day_of
+from quayside.operators.skew import SLOTS
+
+TASK_BYTES_SETTING, TASK_BYTES = "spark.quayside.reconcileTaskBytes", 64 * 1024 * 1024
 
 _IN_SOURCE = "_in_source"
+_KEY_HASH = "_key_hash"
 
 
 def _stacked(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -32,17 +37,48 @@ def _side_counts(source_name: str, target_name: str) -> list[Column]:
     return [F.count_if(_IN_SOURCE).alias(source_name), F.count_if(~F.col(_IN_SOURCE)).alias(target_name)]
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    """About what a row takes in memory: eight bytes a column, and the length of its texts."""
+    texts = [column(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    return sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(8 * len(rows.columns)).cast("bigint"))
+
+
+def _aggregate_by_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Like ``groupBy(key).agg(...)``, for a key that is nearly unique: more rows make more tasks, not larger ones.
+
+    A plain grouping would hold a group for almost every row, first of a task's input and then of one of a fixed
+    number of partitions. Here one pass weighs the rows in each hash slot, and they are dealt to as many tasks as
+    their size needs before they are grouped. Only the rows of overfull slots, where a key must be much repeated,
+    are merged before their shuffle.
+    """
+    spark = rows.sparkSession
+    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(TASK_BYTES)))
+    # Spark groups by maps but does not hash them. The rest of a key brings equal keys together as well.
+    with_maps = {name for name, kind in rows.dtypes if "map<" in kind}
+    hashed = rows.withColumn(_KEY_HASH, row_hash([name for name in key if name not in with_maps]))
+    slot = F.pmod(F.col(_KEY_HASH), F.lit(SLOTS))
+    sizes = dict(hashed.groupBy(slot).agg(F.sum(_row_bytes(rows))).collect())
+    total = sum(sizes.values())
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / task_bytes))
+    overfull = [number for number, size in sizes.items() if size > max(task_bytes, 4 * total / SLOTS)]
+
+    def aggregate(part: DataFrame) -> DataFrame:
+        return part.groupBy(_KEY_HASH, *all_quoted(key)).agg(*aggregates).drop(_KEY_HASH)
+
+    if not overfull:
+        return aggregate(hashed.repartition(tasks, _KEY_HASH))
+    is_hot = slot.isin(overfull)
+    return aggregate(hashed.where(~is_hot).repartition(tasks, _KEY_HASH)).union(aggregate(hashed.where(is_hot)))
+
+
 def differing_rows(source: DataFrame, target: DataFrame, month: str) -> DataFrame:
     """Each distinct row of the shared months whose ``source_copies`` and ``target_copies`` differ.
 
     This shuffles the rows themselves. ``monthly_fingerprints`` tells without that which months need it.
     """
-    return (
-        _stacked_shared_months(source, target, month)
-        .groupBy(all_quoted(target.columns))
-        .agg(*_side_counts("source_copies", "target_copies"))
-        .where("source_copies != target_copies")
-    )
+    rows = _stacked_shared_months(source, target, month)
+    copies = _aggregate_by_key(rows, target.columns, *_side_counts("source_copies", "target_copies"))
+    return copies.where("source_copies != target_copies")
 
 
 def monthly_fingerprints(rows: DataFrame, month: str) -> DataFrame:
@@ -107,25 +143,22 @@ def changed_columns(new: DataFrame, old: DataFrame, month: str, key: Sequence[st
     row a new one corrects. ``became_null`` and ``became_filled`` are parts of ``changed``.
     """
     names = other_columns(old, month, *key)
-    picks, tallies = [], []
+    picks, tallies, digests = [], [], {}
     for number, name in enumerate(names):
         was, now = f"_old_{number}", f"_new_{number}"
         value = quoted(name)
         if dict(old.dtypes)[name] in ("string", "binary"):
             # Only equality matters, and a value of varying width would make Spark sort all rows to aggregate them.
-            value = f"if({value} IS NULL, NULL, xxhash64({value}))"
+            digests[name] = F.expr(f"if({value} IS NULL, NULL, xxhash64({value}))")
         picks += [f"max(if({_IN_SOURCE}, NULL, {value})) AS {was}", f"max(if({_IN_SOURCE}, {value}, NULL)) AS {now}"]
         tallies.append(
             f"struct(count_if(NOT {was} <=> {now}) AS changed,"
             f" count_if({was} IS NOT NULL AND {now} IS NULL) AS became_null,"
             f" count_if({was} IS NULL AND {now} IS NOT NULL) AS became_filled) AS {quoted(name)}"
         )
-    pairs = (
-        _stacked_shared_months(new, old, month)
-        .groupBy(all_quoted([*key, month]))
-        .agg(*_side_counts("_new_rows", "_old_rows"), *map(F.expr, picks))
-        .where("_new_rows = 1 AND _old_rows = 1")
-    )
+    rows = _stacked_shared_months(new, old, month).withColumns(digests)
+    keys = _aggregate_by_key(rows, [*key, month], *_side_counts("_new_rows", "_old_rows"), *map(F.expr, picks))
+    pairs = keys.where("_new_rows = 1 AND _old_rows = 1")
     return (
         pairs.groupBy(column(month))
         .agg(F.count("*").alias("pair_count"), *map(F.expr, tallies))

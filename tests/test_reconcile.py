@@ -1,15 +1,19 @@
 import random
+import re
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import whole_cents
 from quayside.operators import reconcile
 from quayside.operators.counts import reconcile_counts_by
-from tests.support import FEB, INF, JAN, MAR, NAN, OTHER_NAN, bag, frame
+from quayside.session import session_settings
+from tests.support import FEB, INF, JAN, MAR, NAN, OTHER_NAN, bag, frame, plan_of
 
 SCHEMA = "month date, a double, b double, note string"
+SMALL_TASKS = {"spark.quayside.reconcileTaskBytes": "4000"}
 
 
 def test_monthly_counts_add_up_to_the_total(spark):
@@ -86,3 +90,47 @@ def test_only_keys_with_one_row_a_side_are_compared(spark):
     assert bag(reconcile.changed_columns(new, old, "month", ["key"])) == bag(
         [(JAN, "a.b", 3, 1, 1, 0), (JAN, "note", 3, 2, 0, 1)]
     )
+
+
+def numbered(spark, count, note="'x'"):
+    values = ["CAST(id AS double) AS a", "1D AS b", f"{note} AS note"]
+    return spark.range(count, numPartitions=2).select(F.lit(JAN).alias("month"), *map(F.expr, values))
+
+
+@pytest.mark.parametrize(("compare", "more"), [(reconcile.changed_columns, [["a"]]), (reconcile.differing_rows, [])])
+def test_more_rows_are_grouped_by_more_tasks(spark, capsys, compare, more):
+    def tasks(count):
+        with session_settings(spark, SMALL_TASKS):
+            plan = plan_of(compare(numbered(spark, count), numbered(spark, count), "month", *more), capsys)
+        assert re.search(r"^\(\d+\) (Exchange|\w+Aggregate)", plan, re.MULTILINE)[1] == "Exchange"
+        return int(re.search(r"hashpartitioning\(.*, (\d+)\)", plan)[1])
+
+    count = 100 * spark.sparkContext.defaultParallelism
+    assert tasks(10 * count) >= 8 * tasks(count)
+
+
+def test_long_texts_leave_room_for_fewer_rows_in_a_task(spark):
+    source, target = numbered(spark, 200, "repeat('x', 400)"), numbered(spark, 200, "repeat('y', 400)")
+    with session_settings(spark, SMALL_TASKS):
+        rows_per_task = bag(reconcile.differing_rows(source, target, "month").select(F.spark_partition_id()))
+    assert rows_per_task.total() == 400
+    assert max(rows_per_task.values()) <= 25
+
+
+def test_a_much_repeated_row_is_merged_before_its_shuffle_and_counted_in_full(spark, capsys):
+    same = [(JAN, float(number), 1.0, "x") for number in range(200)]
+    source = frame(spark, SCHEMA, *same, *[(JAN, NAN, 0.0, None)] * 300, (JAN, None, 2.0, "y"))
+    target = frame(spark, SCHEMA, *same, (JAN, OTHER_NAN, -0.0, None), (JAN, None, None, "y"))
+    with session_settings(spark, SMALL_TASKS):
+        rows = reconcile.differing_rows(source, target, "month")
+        columns = reconcile.changed_columns(source, target, "month", ["a"])
+    assert re.search(r"Exchange \(\d+\)\W+HashAggregate", plan_of(rows, capsys))
+    assert bag(rows) == bag([(JAN, NAN, 0.0, None, 300, 1), (JAN, None, 2.0, "y", 1, 0), (JAN, None, None, "y", 0, 1)])
+    assert bag(columns) == bag([(JAN, "b", 201, 1, 0, 1), (JAN, "note", 201, 0, 0, 0)])
+
+
+def test_rows_with_maps_are_compared(spark):
+    schema = "month date, tags map<string, int>"
+    source = frame(spark, schema, (None, {"a": 1, "b": 2}), (None, {"a": 3}))
+    target = frame(spark, schema, (None, {"b": 2, "a": 1}))
+    assert reconcile.differing_rows(source, target, "month").collect() == [(None, {"a": 3}, 1, 0)]
